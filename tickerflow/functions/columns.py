@@ -177,3 +177,19 @@ def row_mean(*cols: Column) -> Column:
 def clip(x: Column, bound: float) -> Column:
     """Limit to [-bound, bound]; NULL stays NULL."""
     return F.when(x.isNotNull(), F.greatest(F.least(x, F.lit(bound)), F.lit(-bound)))
+
+
+# The same publish-time rule in DuckDB SQL, for the reference statements that
+# check the jobs; ``{col}`` is the text column.
+PUBLISH_TS_SQL = """CASE
+  WHEN regexp_full_match({col}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}')
+    THEN try_strptime({col}, '%m/%d/%Y %H:%M')
+  WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+    THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') - INTERVAL 7 HOUR
+  WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z')
+    THEN try_strptime({col}, '%Y-%m-%dT%H:%M:%SZ') - INTERVAL 7 HOUR
+  WHEN regexp_full_match({col}, '\\d{{8}}T\\d{{6}}')
+    THEN try_strptime({col}, '%Y%m%dT%H%M%S') - INTERVAL 7 HOUR
+END"""
+
+ISO_DATE_SQL = "CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END"

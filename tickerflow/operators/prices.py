@@ -141,3 +141,132 @@ def pad_non_trading_days(bars: DataFrame, article_days: DataFrame) -> DataFrame:
             .select("ticker", "trade_date", F.lit(None).cast("double").alias("close"),
                     F.lit(None).cast("double").alias("ret")))
     return bars.select("ticker", "trade_date", "close", "ret").unionByName(pads)
+
+
+# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+
+_CLEAN_BARS_CTE = """
+universe AS (SELECT DISTINCT ticker, kind FROM tickers),
+raw AS (SELECT DISTINCT * FROM daily_bars WHERE ticker IN (SELECT ticker FROM universe)),
+parsed AS (
+  SELECT ticker, {trade_date} AS trade_date, open, high, low, close, volume FROM raw
+),
+one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
+                                 ORDER BY close DESC NULLS LAST, volume DESC NULLS LAST, open, high, low) AS rn
+    FROM parsed WHERE trade_date IS NOT NULL)
+  WHERE rn = 1
+),
+kept AS (
+  SELECT o.* FROM one o JOIN universe u USING (ticker)
+  WHERE NOT (u.kind = 'stock' AND o.close IS NULL)
+),
+with_prev AS (
+  SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev FROM kept
+),
+bar_returns AS (
+  SELECT ticker, trade_date, open, high, low, close, volume, ret,
+         lead(ret) OVER (PARTITION BY ticker ORDER BY trade_date) AS next_ret
+  FROM (SELECT *, CASE WHEN prev IS NULL OR prev = 0 OR close IS NULL THEN NULL
+                       ELSE (close - prev) / prev END AS ret FROM with_prev)
+)""".format(trade_date=C.ISO_DATE_SQL.format(col="trade_date"))
+
+CLEAN_BARS_SQL_CTE = _CLEAN_BARS_CTE
+
+BAR_RETURNS_SQL = "WITH " + _CLEAN_BARS_CTE + """
+SELECT ticker, trade_date, open, high, low, close, volume, ret, next_ret FROM bar_returns"""
+
+UNIVERSE_DAILY_RETURN_SQL = "WITH " + _CLEAN_BARS_CTE + """
+SELECT b.trade_date, avg(coalesce(b.ret, 0.0)) AS avg_ret, count(*) AS n_tickers
+FROM bar_returns b JOIN universe u USING (ticker) WHERE u.kind = 'stock'
+GROUP BY b.trade_date"""
+
+PIVOT_BARS_SQL = "WITH " + _CLEAN_BARS_CTE + """
+SELECT trade_date,
+  max(close) FILTER (WHERE ticker = 'NOVQX') AS novqx_close,
+  max(volume) FILTER (WHERE ticker = 'NOVQX') AS novqx_volume,
+  max(100 * ret) FILTER (WHERE ticker = 'NOVQX') AS novqx_pct,
+  max(close) FILTER (WHERE ticker = '^CMPI') AS cmpi_close,
+  max(volume) FILTER (WHERE ticker = '^CMPI') AS cmpi_volume,
+  max(100 * ret) FILTER (WHERE ticker = '^CMPI') AS cmpi_pct,
+  max(close) FILTER (WHERE ticker = '^BRDI') AS brdi_close,
+  max(volume) FILTER (WHERE ticker = '^BRDI') AS brdi_volume,
+  max(100 * ret) FILTER (WHERE ticker = '^BRDI') AS brdi_pct
+FROM bar_returns WHERE ticker IN ('NOVQX', '^CMPI', '^BRDI')
+GROUP BY trade_date"""
+
+SIMPLE_MOVING_AVERAGE_SQL = "WITH " + _CLEAN_BARS_CTE + """
+SELECT ticker, trade_date, close,
+  CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma_20,
+  CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS sma_50
+FROM bar_returns
+WINDOW w20 AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       w50 AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)"""
+
+LATEST_QUOTE_SNAPSHOT_SQL = "WITH " + _CLEAN_BARS_CTE + """
+SELECT ticker, TIMESTAMP '2025-03-14 13:00:00' AS polled_at, close AS current_price, open, high, low, volume,
+       prev AS previous_close, CASE WHEN prev <> 0 THEN close / prev - 1 END AS percent_difference
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS last_rn FROM with_prev)
+WHERE last_rn = 1"""
+
+_QUOTE_GRID_CTE = """
+polls AS (
+  SELECT *, date_trunc('minute', polled_ts) AS minute FROM (
+    SELECT * REPLACE (polled_at AS polled_at),
+           CASE WHEN regexp_full_match(polled_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                THEN try_strptime(polled_at, '%Y-%m-%d %H:%M:%S') END AS polled_ts
+    FROM quote_polls)
+  WHERE polled_ts IS NOT NULL
+),
+grid AS (
+  SELECT ticker, minute, polled_ts AS polled_at, current_price, open, high, low, previous_close,
+         percent_difference, volume
+  FROM (SELECT *, row_number() OVER (PARTITION BY ticker, minute
+                                     ORDER BY polled_ts, current_price DESC NULLS LAST) AS rn FROM polls)
+  WHERE rn = 1
+)"""
+
+QUOTE_MINUTE_GRID_SQL = "WITH " + _QUOTE_GRID_CTE + "\nSELECT * FROM grid"
+
+ARTICLE_FORWARD_RETURNS_SQL = "WITH " + _QUOTE_GRID_CTE + """,
+arts AS (
+  SELECT DISTINCT ticker, publish_ts AS publish_date, title FROM (
+    SELECT ticker, title, {publish_ts} AS publish_ts FROM news_raw
+    WHERE title IS NOT NULL AND regexp_matches(ticker, '\\S'))
+  WHERE publish_ts IS NOT NULL
+),
+bucketed AS (
+  SELECT *, date_trunc('day', publish_date)
+      + to_seconds(CAST(floor((hour(publish_date) * 3600 + minute(publish_date) * 60
+                               + floor(second(publish_date)) + 450) / 900) * 900 AS BIGINT)) AS bucket
+  FROM arts
+)
+SELECT a.ticker, a.publish_date, a.title, a.bucket, g0.current_price, g0.percent_difference AS ret_0,
+  CASE WHEN g0.ticker IS NOT NULL THEN g15.percent_difference END AS fwd_15,
+  CASE WHEN g0.ticker IS NOT NULL THEN g30.percent_difference END AS fwd_30,
+  CASE WHEN g0.ticker IS NOT NULL THEN g45.percent_difference END AS fwd_45,
+  CASE WHEN g0.ticker IS NOT NULL THEN g60.percent_difference END AS fwd_60,
+  CASE WHEN g0.ticker IS NOT NULL THEN g15.percent_difference END - g0.percent_difference AS diff_15,
+  CASE WHEN g0.ticker IS NOT NULL THEN g30.percent_difference END - g0.percent_difference AS diff_30,
+  CASE WHEN g0.ticker IS NOT NULL THEN g45.percent_difference END - g0.percent_difference AS diff_45,
+  CASE WHEN g0.ticker IS NOT NULL THEN g60.percent_difference END - g0.percent_difference AS diff_60
+FROM bucketed a
+LEFT JOIN grid g0 ON g0.ticker = a.ticker AND g0.minute = a.bucket
+LEFT JOIN grid g15 ON g15.ticker = a.ticker AND g15.minute = a.bucket + INTERVAL 15 MINUTE
+LEFT JOIN grid g30 ON g30.ticker = a.ticker AND g30.minute = a.bucket + INTERVAL 30 MINUTE
+LEFT JOIN grid g45 ON g45.ticker = a.ticker AND g45.minute = a.bucket + INTERVAL 45 MINUTE
+LEFT JOIN grid g60 ON g60.ticker = a.ticker AND g60.minute = a.bucket + INTERVAL 60 MINUTE""".format(
+    publish_ts=C.PUBLISH_TS_SQL.format(col="publish_date"))
+
+PAD_NON_TRADING_DAYS_SQL = "WITH " + _CLEAN_BARS_CTE + """,
+article_days AS (
+  SELECT DISTINCT ticker, CAST(ts + INTERVAL 7 HOUR AS DATE) AS trade_date FROM (
+    SELECT ticker, {publish_ts} AS ts FROM news_raw WHERE ticker IN (SELECT ticker FROM universe))
+  WHERE ts IS NOT NULL
+)
+SELECT ticker, trade_date, close, ret FROM bar_returns
+UNION ALL
+SELECT ticker, trade_date, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) FROM article_days
+WHERE trade_date NOT IN (SELECT trade_date FROM bar_returns)""".format(
+    publish_ts=C.PUBLISH_TS_SQL.format(col="publish_date"))

@@ -1,3 +1,22 @@
-"""DuckDB statements stating the expected result of fixed-output queries."""
+"""DuckDB statements stating the expected result of the fixed-output queries.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement lives beside the code of its query (a ``*_SQL`` constant in
+the same module) and reads the landed tables registered as views under
+their own names.  Tests run the job and the statement over the same data
+and compare the two results as bags of rows.
+"""
+
+from __future__ import annotations
+
+from tickerflow.operators import prices
+
+ORACLE_SQL: dict[str, str] = {
+    "bar_returns": prices.BAR_RETURNS_SQL,
+    "universe_daily_return": prices.UNIVERSE_DAILY_RETURN_SQL,
+    "pivot_bars": prices.PIVOT_BARS_SQL,
+    "simple_moving_average": prices.SIMPLE_MOVING_AVERAGE_SQL,
+    "latest_quote_snapshot": prices.LATEST_QUOTE_SNAPSHOT_SQL,
+    "quote_minute_grid": prices.QUOTE_MINUTE_GRID_SQL,
+    "article_forward_returns": prices.ARTICLE_FORWARD_RETURNS_SQL,
+    "pad_non_trading_days": prices.PAD_NON_TRADING_DAYS_SQL,
+}
