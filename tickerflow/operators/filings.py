@@ -76,3 +76,43 @@ def render_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.select("ticker", "info",
                          F.concat(F.lit("New Notification for "), v("ticker")).alias("subject"),
                          body.alias("body"))
+
+
+# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+
+ARCHIVE_FILINGS_SQL = """
+WITH complete AS (
+  SELECT ticker, cik, form_type, {filing_date} AS filing_date, accession_number, filing_url FROM filings
+  WHERE ticker <> '' AND cik <> '' AND form_type <> '' AND filing_date <> '' AND accession_number <> ''
+    AND filing_url <> ''
+)
+SELECT ticker, cik, form_type, filing_date, accession_number, filing_url FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, filing_date, form_type
+                               ORDER BY accession_number, cik, filing_url) AS rn
+  FROM complete WHERE filing_date IS NOT NULL)
+WHERE rn = 1""".format(filing_date=C.ISO_DATE_SQL.format(col="filing_date"))
+
+_ALERTS_CTE = """
+candidates AS (
+  SELECT * FROM (
+    SELECT ticker, filing_url AS info, filing_date AS date, 'SEC' AS source FROM filings
+    UNION ALL
+    SELECT ticker, link, publish_date, publisher FROM news_raw)
+  WHERE info IS NOT NULL AND ticker IN (SELECT ticker FROM tickers WHERE watched)
+),
+alerts AS (
+  SELECT ticker, 'News Notification' AS notification, 'Informational' AS type, info, date, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, info ORDER BY date NULLS LAST, source NULLS LAST) AS rn
+    FROM candidates)
+  WHERE rn = 1
+)"""
+
+WATCHLIST_ALERTS_SQL = "WITH " + _ALERTS_CTE + "\nSELECT * FROM alerts"
+
+RENDER_ALERTS_SQL = "WITH " + _ALERTS_CTE + """
+SELECT ticker, info, 'New Notification for ' || coalesce(ticker, 'None') AS subject,
+  'New Notification:' || chr(10) || 'Ticker: ' || coalesce(ticker, 'None') || chr(10)
+  || 'Notification: ' || notification || chr(10) || 'Type: ' || type || chr(10)
+  || 'Info: ' || coalesce(info, 'None') || chr(10) || 'Date: ' || coalesce(date, 'None') || chr(10)
+  || 'Source: ' || coalesce(source, 'None') AS body
+FROM alerts"""

@@ -147,3 +147,136 @@ def friday_rankings(aligned: DataFrame) -> DataFrame:
     out = out.withColumn("friday_mean_4", carried.getField("v"))
     return out.select("ticker", "date", "friday_change",
                       cross_rank(F.col("friday_change")).alias("friday_rank"), "friday_mean_4")
+
+
+# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+
+def _aligned_cte() -> str:
+    from tickerflow.operators.prices import CLEAN_BARS_SQL_CTE
+    return CLEAN_BARS_SQL_CTE + """,
+news_scores AS (
+  SELECT ticker, CAST(ts + INTERVAL 7 HOUR AS DATE) AS date, avg(overall_sentiment_score) AS score
+  FROM (SELECT ticker, overall_sentiment_score, {publish_ts} AS ts FROM news_raw
+        WHERE ticker IN (SELECT ticker FROM universe) AND overall_sentiment_score IS NOT NULL)
+  WHERE ts IS NOT NULL GROUP BY ALL
+),
+aligned AS (
+  SELECT coalesce(s.ticker, b.ticker) AS ticker, coalesce(s.date, b.trade_date) AS date, s.score,
+         b.close, b.ret, b.next_ret
+  FROM news_scores s FULL OUTER JOIN bar_returns b ON s.ticker = b.ticker AND s.date = b.trade_date
+),
+rolling AS (
+  SELECT ticker, date, score_7, score_change,
+    CASE WHEN score_7 IS NOT NULL THEN rank() OVER (PARTITION BY date ORDER BY round(score_7, 9) DESC NULLS LAST) END AS rank_7,
+    CASE WHEN score_change IS NOT NULL
+         THEN rank() OVER (PARTITION BY date ORDER BY round(score_change, 9) DESC NULLS LAST) END AS rank_change
+  FROM (
+    SELECT ticker, date, score_7,
+           CASE WHEN fp IS NULL OR fp = 0 THEN NULL ELSE (f - fp) / fp * 100 END AS score_change
+    FROM (SELECT *, lag(f) OVER (PARTITION BY ticker ORDER BY date) AS fp FROM (
+      SELECT ticker, date,
+        avg(score) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS score_7,
+        last_value(score IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f
+      FROM aligned)))
+),
+trailing_scores AS (
+  SELECT ticker, date, week_index, week_label, trailing_score,
+    CASE WHEN trailing_score IS NOT NULL
+         THEN rank() OVER (PARTITION BY date ORDER BY round(trailing_score, 9) DESC NULLS LAST) END AS trailing_rank
+  FROM (
+    SELECT ticker, date, week_index, week_label,
+      avg(score) OVER (PARTITION BY ticker ORDER BY week_index RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS trailing_score
+    FROM (SELECT *, CAST(floor((date_diff('day', DATE '1970-01-01', date) - 2) / 7.0) AS BIGINT) AS week_index,
+                 CAST(weekofyear(date + INTERVAL 2 DAY) AS BIGINT) AS week_label FROM aligned))
+)""".format(publish_ts=C.PUBLISH_TS_SQL.format(col="publish_date"))
+
+
+ALIGNED_DAILY_SCORES_SQL = "WITH " + _aligned_cte() + "\nSELECT ticker, date, score, close, ret, next_ret FROM aligned"
+
+ROLLING_RANK_COMPOSITE_SQL = "WITH " + _aligned_cte() + """
+SELECT ticker, date, score_7, score_change, rank_7, rank_change, (rank_7 + rank_change) / 2 AS composite_rank
+FROM rolling"""
+
+TRAILING_WEEKS_RANK_SQL = "WITH " + _aligned_cte() + """
+SELECT ticker, date, week_index, week_label, trailing_score, trailing_rank FROM trailing_scores"""
+
+TOP10_ROLLING_BASKET_SQL = "WITH " + _aligned_cte() + """,
+stock_rows AS (
+  SELECT r.ticker, r.date, r.rank_7, a.ret, a.next_ret
+  FROM rolling r JOIN aligned a USING (ticker, date) JOIN universe u USING (ticker) WHERE u.kind = 'stock'
+),
+chosen AS (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY rank_7 ASC NULLS LAST, ticker) AS rn FROM stock_rows
+),
+per_date AS (
+  SELECT date, list(ticker ORDER BY rn) AS members, avg(coalesce(ret, 0.0)) AS basket_today,
+         avg(coalesce(next_ret, 0.0)) AS basket_tomorrow
+  FROM chosen WHERE rn <= 10 GROUP BY date
+)
+SELECT date, members, basket_today, basket_tomorrow,
+  CASE WHEN date >= DATE '2025-01-01' THEN sum(CASE WHEN date >= DATE '2025-01-01' THEN basket_today ELSE 0 END)
+       OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) ELSE 0 END AS cum_today,
+  CASE WHEN date >= DATE '2025-01-01' THEN sum(CASE WHEN date >= DATE '2025-01-01' THEN basket_tomorrow ELSE 0 END)
+       OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) ELSE 0 END AS cum_tomorrow
+FROM per_date"""
+
+WEEKLY_TOP10_BASKETS_SQL = "WITH " + _aligned_cte() + """,
+stock_rows AS (
+  SELECT t.*, a.ret FROM trailing_scores t JOIN aligned a USING (ticker, date) JOIN universe u USING (ticker)
+  WHERE u.kind = 'stock'
+),
+weekly AS (
+  SELECT week_index, ticker, sum(coalesce(ret, 0.0)) AS weekly_return,
+         arg_max(trailing_rank, date) FILTER (WHERE trailing_rank IS NOT NULL) AS last_rank,
+         max(date) AS last_day
+  FROM stock_rows GROUP BY week_index, ticker
+),
+members AS (
+  SELECT *, row_number() OVER (PARTITION BY week_index ORDER BY last_rank ASC NULLS LAST, ticker) <= 10 AS is_member
+  FROM weekly
+),
+baskets AS (
+  SELECT week_index, avg(weekly_return) FILTER (WHERE is_member) AS basket_mean, max(last_day) AS week_last
+  FROM members GROUP BY week_index
+),
+running AS (
+  SELECT week_index, basket_mean,
+    CASE WHEN week_last >= DATE '2025-01-01'
+         THEN sum(CASE WHEN week_last >= DATE '2025-01-01' THEN coalesce(basket_mean, 0) ELSE 0 END)
+              OVER (ORDER BY week_index ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         ELSE 0 END AS basket_cumulative
+  FROM baskets
+)
+SELECT m.week_index, m.ticker, m.weekly_return, m.last_rank, m.is_member,
+       CASE WHEN m.is_member THEN m.weekly_return ELSE 0 END AS member_return, r.basket_mean, r.basket_cumulative
+FROM members m JOIN running r USING (week_index)"""
+
+FRIDAY_RANKINGS_SQL = "WITH " + _aligned_cte() + """,
+anchors AS (
+  SELECT ticker, last_day - CAST((dayofweek(last_day) + 2) % 7 AS INTEGER) AS f1
+  FROM (SELECT ticker, max(date) AS last_day FROM aligned GROUP BY ticker)
+),
+ends AS (
+  SELECT a.ticker, s1.score AS s1, s0.score AS s0 FROM anchors a
+  LEFT JOIN aligned s1 ON s1.ticker = a.ticker AND s1.date = a.f1
+  LEFT JOIN aligned s0 ON s0.ticker = a.ticker AND s0.date = a.f1 - 7
+),
+changes AS (
+  SELECT ticker, CASE WHEN s0 IS NULL OR s1 IS NULL OR s0 = 0 THEN 0.0 ELSE (s1 - s0) / s0 * 100 END AS friday_change
+  FROM ends
+),
+fridays AS (
+  SELECT ticker, date, avg(score) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS m4
+  FROM aligned WHERE dayofweek(date) = 5
+),
+friday_rows AS (
+  SELECT a.ticker, a.date, c.friday_change, f.m4 AS friday_mean_4
+  FROM aligned a JOIN changes c USING (ticker)
+  ASOF LEFT JOIN fridays f ON f.ticker = a.ticker AND a.date >= f.date
+)
+SELECT ticker, date, friday_change,
+  CASE WHEN friday_change IS NOT NULL
+       THEN rank() OVER (PARTITION BY date ORDER BY round(friday_change, 9) DESC NULLS LAST) END AS friday_rank,
+  friday_mean_4
+FROM friday_rows"""

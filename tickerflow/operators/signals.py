@@ -212,3 +212,90 @@ def densify_calendar(merged: DataFrame, tickers: DataFrame) -> DataFrame:
         "ticker", "date", F.col("date").cast("timestamp_ntz").alias("publish_date"),
         F.lit(None).cast("string").alias("title"), F.lit(True).alias("is_fill"))
     return real.unionByName(fill)
+
+
+# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+
+_ANALYST_CTE = """
+analyst_one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, fetch_date ORDER BY
+      current_price NULLS LAST, target_high_price NULLS LAST, target_low_price NULLS LAST,
+      target_mean_price NULLS LAST, target_median_price NULLS LAST, strong_buy NULLS LAST, buy NULLS LAST,
+      hold NULLS LAST, sell NULLS LAST, strong_sell NULLS LAST) AS rn
+    FROM analyst_snapshots)
+  WHERE rn = 1
+),
+analyst_scored AS (
+  SELECT symbol, fetch_date,
+    CASE WHEN n = 0 THEN NULL ELSE (100 * sb + 75 * b + 50 * h + 25 * s) / n + n / 4.0 END AS analyst_score,
+    CASE WHEN current_price <> 0 THEN (target_high_price - current_price) / current_price * 100 END AS reward_score,
+    CASE WHEN current_price <> 0 THEN (target_low_price - current_price) / current_price * 100 END AS risk_score,
+    CASE WHEN current_price <> 0 THEN (target_median_price - current_price) / current_price * 100 END AS target_score,
+    target_median_price
+  FROM (SELECT *, coalesce(strong_buy, 0) AS sb, coalesce(buy, 0) AS b, coalesce(hold, 0) AS h,
+               coalesce(sell, 0) AS s, coalesce(strong_sell, 0) AS ss,
+               coalesce(strong_buy, 0) + coalesce(buy, 0) + coalesce(hold, 0) + coalesce(sell, 0)
+                 + coalesce(strong_sell, 0) AS n
+        FROM analyst_one)
+)"""
+
+ANALYST_SCORES_SQL = "WITH " + _ANALYST_CTE + """
+SELECT symbol, fetch_date, analyst_score, reward_score, risk_score, target_score,
+  CASE WHEN target_score IS NULL THEN 'Unknown' WHEN target_score > 3 THEN 'Overvalued'
+       WHEN target_score >= 0 THEN 'Slightly Overvalued' WHEN target_score >= -3 THEN 'Slightly Undervalued'
+       ELSE 'Undervalued' END AS valuation_status
+FROM analyst_scored"""
+
+_RATING_CTE = """
+rating_one AS (
+  SELECT symbol, rating_date, rating_score FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, rating_date ORDER BY
+      overall_rating NULLS LAST, recommendation NULLS LAST, rating_score NULLS LAST, dcf_score NULLS LAST,
+      dcf_recommendation NULLS LAST, roe_score NULLS LAST, roe_recommendation NULLS LAST, roa_score NULLS LAST,
+      roa_recommendation NULLS LAST, pe_score NULLS LAST, pe_recommendation NULLS LAST, pb_score NULLS LAST,
+      pb_recommendation NULLS LAST) AS rn
+    FROM (SELECT * REPLACE ({rating_date} AS rating_date) FROM stock_ratings))
+  WHERE rn = 1 AND rating_date IS NOT NULL
+)""".format(rating_date=C.ISO_DATE_SQL.format(col="rating_date"))
+
+
+def _status(cur: str, prev: str, up: str = "Upgrade", down: str = "Down Grade") -> str:
+    return (f"CASE WHEN round({cur}, 9) IS NULL OR round({prev}, 9) IS NULL THEN 'Unknown' "
+            f"WHEN round({cur}, 9) > round({prev}, 9) THEN '{up}' "
+            f"WHEN round({cur}, 9) < round({prev}, 9) THEN '{down}' ELSE 'No Change' END")
+
+
+TICKER_DAY_STATUSES_SQL = "WITH " + _ANALYST_CTE + "," + _RATING_CTE + """,
+r AS (
+  SELECT symbol, rating_date AS date, rating_score,
+         lag(rating_score) OVER (PARTITION BY symbol ORDER BY rating_date) AS prev_rating
+  FROM rating_one
+),
+a AS (
+  SELECT symbol, fetch_date AS date, analyst_score, target_median_price,
+         lag(analyst_score) OVER (PARTITION BY symbol ORDER BY fetch_date) AS prev_score,
+         lag(target_median_price) OVER (PARTITION BY symbol ORDER BY fetch_date) AS prev_target
+  FROM analyst_scored
+)
+SELECT coalesce(r.symbol, a.symbol) AS symbol, coalesce(r.date, a.date) AS date, r.rating_score,
+  CASE r.rating_score WHEN 5 THEN 'Great' WHEN 4 THEN 'Good' WHEN 3 THEN 'Neutral' WHEN 2 THEN 'Bad'
+       WHEN 1 THEN 'Worst' ELSE 'Unknown' END AS rating_category,
+  CASE WHEN r.symbol IS NULL THEN 'Unknown' ELSE """ + _status("r.rating_score", "r.prev_rating") + """ END AS rating_status,
+  a.analyst_score,
+  CASE WHEN a.symbol IS NULL THEN 'Unknown' ELSE """ + _status("a.analyst_score", "a.prev_score") + """ END AS analyst_status,
+  a.target_median_price,
+  CASE WHEN a.symbol IS NULL THEN 'Unknown' ELSE """ + _status("a.target_median_price", "a.prev_target",
+                                                           "Increase", "Decrease") + """ END AS price_change_status,
+  coalesce(CASE WHEN a.prev_target <> 0 THEN (a.target_median_price - a.prev_target) / a.prev_target * 100 END, 0.0)
+    AS target_pct_change
+FROM r FULL OUTER JOIN a ON r.symbol = a.symbol AND r.date = a.date"""
+
+SCORE_HEADLINE_IMPACT_SQL = """
+SELECT ticker, title, reply,
+  CAST(CASE WHEN v BETWEEN -10 AND 10 THEN trunc(v) ELSE 0 END AS BIGINT) AS impact
+FROM (
+  SELECT ticker, title, reply, TRY_CAST(regexp_extract(reply, '(-?\\d+(\\.\\d+)?)', 1) AS DOUBLE) AS v
+  FROM (SELECT *, row_number() OVER (PARTITION BY ticker, title ORDER BY replied_at DESC, reply ASC NULLS LAST) AS rn
+        FROM impact_replies WHERE title IS NOT NULL)
+  WHERE rn = 1)"""

@@ -8,7 +8,7 @@ and compare the two results as bags of rows.
 
 from __future__ import annotations
 
-from tickerflow.operators import prices
+from tickerflow.operators import filings, prices, ranking, signals
 
 ORACLE_SQL: dict[str, str] = {
     "bar_returns": prices.BAR_RETURNS_SQL,
@@ -19,4 +19,16 @@ ORACLE_SQL: dict[str, str] = {
     "quote_minute_grid": prices.QUOTE_MINUTE_GRID_SQL,
     "article_forward_returns": prices.ARTICLE_FORWARD_RETURNS_SQL,
     "pad_non_trading_days": prices.PAD_NON_TRADING_DAYS_SQL,
+    "aligned_daily_scores": ranking.ALIGNED_DAILY_SCORES_SQL,
+    "rolling_rank_composite": ranking.ROLLING_RANK_COMPOSITE_SQL,
+    "trailing_weeks_rank": ranking.TRAILING_WEEKS_RANK_SQL,
+    "top10_rolling_basket": ranking.TOP10_ROLLING_BASKET_SQL,
+    "weekly_top10_baskets": ranking.WEEKLY_TOP10_BASKETS_SQL,
+    "friday_rankings": ranking.FRIDAY_RANKINGS_SQL,
+    "analyst_scores": signals.ANALYST_SCORES_SQL,
+    "ticker_day_statuses": signals.TICKER_DAY_STATUSES_SQL,
+    "score_headline_impact": signals.SCORE_HEADLINE_IMPACT_SQL,
+    "archive_filings": filings.ARCHIVE_FILINGS_SQL,
+    "watchlist_alerts": filings.WATCHLIST_ALERTS_SQL,
+    "render_alerts": filings.RENDER_ALERTS_SQL,
 }
