@@ -116,3 +116,38 @@ def score_text(df: DataFrame, text_col: str, polarity: str | None = None, compou
 
 def reliability(polarity_value: Column) -> Column:
     return F.greatest(F.lit(0.0), 1 - F.abs(polarity_value))
+
+
+# --- the same scoring rules in DuckDB SQL, for the reference statements ------------------
+# ``texts`` must be a CTE with one column ``text``; these CTEs add
+# ``text_scores(text, polarity, compound)`` by unnesting tokens with positions,
+# an independent relational formulation of the array code above.
+
+UNICODE_WHITE_SPACE_SQL = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+TEXT_SCORES_SQL_CTE = r"""
+token_rows AS (
+  SELECT text, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos
+  FROM (SELECT text, regexp_extract_all(lower(text), '[\pL\pN'']+') AS toks FROM texts)
+),
+token_hits AS (
+  SELECT t.text, t.pos, l.polarity, l.valence, coalesce(l.is_negator, false) AS neg, l.token IS NOT NULL AS known
+  FROM token_rows t LEFT JOIN lexicon l ON l.token = t.tok
+),
+token_context AS (
+  SELECT *, coalesce(lag(neg) OVER (PARTITION BY text ORDER BY pos), false) AS after_negator,
+         coalesce(bool_or(neg) OVER (PARTITION BY text ORDER BY pos ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), false)
+           AS near_negator
+  FROM token_hits
+),
+matched AS (
+  SELECT text,
+         avg(polarity * CASE WHEN after_negator THEN -0.5 ELSE 1 END) AS polarity,
+         sum(valence * CASE WHEN near_negator THEN -0.74 ELSE 1 END) AS s
+  FROM token_context WHERE known AND NOT neg GROUP BY text
+),
+text_scores AS (
+  SELECT x.text, coalesce(m.polarity, 0.0) AS polarity,
+         CASE WHEN m.s IS NULL THEN 0.0 ELSE m.s / sqrt(m.s * m.s + 15) END AS compound
+  FROM texts x LEFT JOIN matched m USING (text)
+)"""

@@ -124,3 +124,120 @@ def merge_feeds(enriched: DataFrame, tickers: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(k), F.col(f"b_{k}")).alias(k) for k in keys],
         *[F.coalesce(F.col(f"a_{c}"), F.col(f"b_{c}")).alias(c) for c in MERGED_FIELDS])
     return in_universe(merged, tickers).distinct()
+
+
+# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+
+def _staging_sql() -> str:
+    """CTEs staged_a, staged_b, enriched and merged over news_raw, lexicon and tickers."""
+    ws = X.UNICODE_WHITE_SPACE_SQL
+    return """
+base AS (
+  SELECT * REPLACE (trim(split_part(coalesce(ticker, ''), ',', 1)) AS ticker, {publish_ts} AS publish_date)
+  FROM news_raw
+),
+picked AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY CASE WHEN feed = 'search' THEN 'b' ELSE 'a' END, ticker, publish_date
+      ORDER BY fetched_at, title NULLS LAST, link NULLS LAST, summary NULLS LAST, publisher NULLS LAST) AS rn
+    FROM base
+    WHERE feed IN ('multi', 'headline', 'search') AND ticker <> '' AND publish_date IS NOT NULL)
+  WHERE rn = 1
+),
+texts AS (
+  SELECT DISTINCT text FROM (SELECT title AS text FROM picked UNION ALL SELECT summary FROM picked)
+  WHERE text IS NOT NULL
+),
+{text_scores},
+word_stats AS (
+  SELECT text, len(w) AS word_count,
+         CASE WHEN len(w) > 0 THEN len(list_distinct(w)) / len(w) ELSE 0.0 END AS lexical_diversity
+  FROM (SELECT text, regexp_extract_all(text, '[^{ws}]+') AS w FROM texts)
+),
+staged AS (
+  SELECT CASE WHEN p.feed = 'search' THEN 'b' ELSE 'a' END AS grp, p.feed, p.ticker, p.title, p.summary,
+    p.publisher, p.link, p.publish_date,
+    CASE WHEN p.feed = 'search' THEN 'Story' ELSE p.type END AS type,
+    CASE WHEN p.feed = 'search' THEN p.ticker ELSE p.related_tickers END AS related_tickers, p.source,
+    CASE WHEN p.feed = 'search' THEN NULL ELSE p.overall_sentiment_label END AS overall_sentiment_label,
+    CASE WHEN p.feed = 'search' THEN NULL ELSE p.overall_sentiment_score END AS overall_sentiment_score,
+    CASE WHEN p.feed = 'search' THEN coalesce(p.summary_polarity, 0.0) ELSE coalesce(ss.polarity, 0.0) END
+      AS summary_sentiment,
+    CASE WHEN p.feed = 'search' THEN NULL ELSE coalesce(ts.polarity, 0.0) END AS title_sentiment,
+    coalesce(ss.polarity, 0.0) AS summary_polarity_now,
+    coalesce(ss.compound, 0.0) AS summary_compound, coalesce(ts.compound, 0.0) AS title_compound,
+    coalesce(wsum.word_count, 0) AS word_count, coalesce(wsum.lexical_diversity, 0.0) AS lexical_diversity
+  FROM picked p
+  LEFT JOIN text_scores ss ON ss.text = p.summary
+  LEFT JOIN text_scores ts ON ts.text = p.title
+  LEFT JOIN word_stats wsum ON wsum.text = p.summary
+),
+staged_rows AS (
+  SELECT *, greatest(0.0, 1 - abs(summary_sentiment)) AS reliability_score FROM staged
+),
+enriched AS (
+  SELECT grp, ticker, title, summary, publisher, link, type, related_tickers, source, publish_date, word_count,
+    lexical_diversity, reliability_score,
+    CASE WHEN grp = 'a' THEN summary_sentiment ELSE summary_polarity_now END AS textblob_sentiment,
+    summary_compound AS vader_sentiment, 0.0 AS bert_sentiment, 0.0 AS bert_confidence,
+    title_compound AS headline_sentiment
+  FROM staged_rows
+),
+merged AS (
+  SELECT DISTINCT * FROM (
+    SELECT coalesce(a.ticker, b.ticker) AS ticker, coalesce(a.publish_date, b.publish_date) AS publish_date,
+      coalesce(a.title, b.title) AS title, coalesce(a.source, b.source) AS source,
+      coalesce(a.publisher, b.publisher) AS publisher, coalesce(a.link, b.link) AS link,
+      coalesce(a.summary, b.summary) AS summary, coalesce(a.related_tickers, b.related_tickers) AS related_tickers,
+      coalesce(a.word_count, b.word_count) AS word_count,
+      coalesce(a.reliability_score, b.reliability_score) AS reliability_score,
+      coalesce(a.textblob_sentiment, b.textblob_sentiment) AS textblob_sentiment,
+      coalesce(a.vader_sentiment, b.vader_sentiment) AS vader_sentiment,
+      coalesce(a.bert_sentiment, b.bert_sentiment) AS bert_sentiment,
+      coalesce(a.bert_confidence, b.bert_confidence) AS bert_confidence
+    FROM (SELECT * FROM enriched WHERE grp = 'a') a
+    FULL OUTER JOIN (SELECT * FROM enriched WHERE grp = 'b') b
+      ON a.ticker = b.ticker AND a.publish_date = b.publish_date AND a.title = b.title)
+  WHERE ticker IN (SELECT ticker FROM tickers)
+)""".format(publish_ts=C.PUBLISH_TS_SQL.format(col="publish_date"), text_scores=X.TEXT_SCORES_SQL_CTE, ws=ws)
+
+
+STAGING_SQL_CTE = _staging_sql()
+
+_STAGED_SELECT = """
+SELECT feed, ticker, title, summary, publisher, link, publish_date, type, related_tickers, source,
+  overall_sentiment_label, overall_sentiment_score, summary_sentiment, title_sentiment, reliability_score,
+  lexical_diversity
+FROM staged_rows WHERE grp = '{grp}'"""
+
+STAGE_NEWS_MULTI_HEADLINE_SQL = "WITH " + STAGING_SQL_CTE + _STAGED_SELECT.format(grp="a")
+STAGE_NEWS_SEARCH_SQL = "WITH " + STAGING_SQL_CTE + _STAGED_SELECT.format(grp="b")
+ENRICH_NEWS_SQL = "WITH " + STAGING_SQL_CTE + "\nSELECT * FROM enriched"
+MERGE_FEEDS_SQL = "WITH " + STAGING_SQL_CTE + "\nSELECT * FROM merged"
+
+NORMALIZE_TIMESTAMPS_SQL = """
+SELECT feed, ticker, title, link, fetched_at, publish_ts, strftime(publish_ts, '%Y-%m-%d %H:%M:%S') AS publish_text
+FROM (SELECT *, {publish_ts} AS publish_ts FROM news_raw) WHERE publish_ts IS NOT NULL""".format(
+    publish_ts=C.PUBLISH_TS_SQL.format(col="publish_date"))
+
+FILTER_STORIES_SQL = """
+SELECT feed, ticker, title, summary, publisher, link, publish_date, related_tickers, source, type,
+  overall_sentiment_score, overall_sentiment_label, summary_polarity, fetched_at
+FROM news_raw WHERE lower(type) = 'story'"""
+
+_ALL_TEXTS = """
+texts AS (
+  SELECT DISTINCT text FROM (SELECT title AS text FROM news_raw UNION ALL SELECT summary FROM news_raw)
+  WHERE text IS NOT NULL
+),"""
+
+SCORE_POLARITY_SQL = "WITH " + _ALL_TEXTS + X.TEXT_SCORES_SQL_CTE + "\nSELECT text, polarity FROM text_scores"
+SCORE_COMPOUND_SQL = "WITH " + _ALL_TEXTS + X.TEXT_SCORES_SQL_CTE + "\nSELECT text, compound FROM text_scores"
+TEXT_STATS_SQL = """WITH texts AS (SELECT DISTINCT summary AS text FROM news_raw WHERE summary IS NOT NULL),
+""" + X.TEXT_SCORES_SQL_CTE + """
+SELECT s.text, len(w) AS word_count,
+  CASE WHEN len(w) > 0 THEN len(list_distinct(w)) / len(w) ELSE 0.0 END AS lexical_diversity,
+  greatest(0.0, 1 - abs(s.polarity)) AS reliability_score
+FROM (SELECT text, polarity, regexp_extract_all(text, '[^{ws}]+') AS w FROM text_scores) s""".format(
+    ws=X.UNICODE_WHITE_SPACE_SQL)

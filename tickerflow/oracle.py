@@ -8,7 +8,7 @@ and compare the two results as bags of rows.
 
 from __future__ import annotations
 
-from tickerflow.operators import filings, prices, ranking, signals
+from tickerflow.operators import filings, news, prices, ranking, signals
 
 ORACLE_SQL: dict[str, str] = {
     "bar_returns": prices.BAR_RETURNS_SQL,
@@ -31,4 +31,13 @@ ORACLE_SQL: dict[str, str] = {
     "archive_filings": filings.ARCHIVE_FILINGS_SQL,
     "watchlist_alerts": filings.WATCHLIST_ALERTS_SQL,
     "render_alerts": filings.RENDER_ALERTS_SQL,
+    "normalize_timestamps": news.NORMALIZE_TIMESTAMPS_SQL,
+    "filter_stories": news.FILTER_STORIES_SQL,
+    "score_polarity": news.SCORE_POLARITY_SQL,
+    "score_compound": news.SCORE_COMPOUND_SQL,
+    "text_stats": news.TEXT_STATS_SQL,
+    "stage_news_multi_headline": news.STAGE_NEWS_MULTI_HEADLINE_SQL,
+    "stage_news_search": news.STAGE_NEWS_SEARCH_SQL,
+    "enrich_news": news.ENRICH_NEWS_SQL,
+    "merge_feeds": news.MERGE_FEEDS_SQL,
 }
