@@ -23,7 +23,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 def _canon(v, digits: int):
     if isinstance(v, np.generic):
         v = v.item()
-    if v is None:
+    if v is None or v is pd.NaT:
         return "<null>"
     if isinstance(v, float):
         if math.isnan(v):

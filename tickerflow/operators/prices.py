@@ -227,6 +227,8 @@ grid AS (
   WHERE rn = 1
 )"""
 
+QUOTE_GRID_SQL_CTE = _QUOTE_GRID_CTE
+
 QUOTE_MINUTE_GRID_SQL = "WITH " + _QUOTE_GRID_CTE + "\nSELECT * FROM grid"
 
 ARTICLE_FORWARD_RETURNS_SQL = "WITH " + _QUOTE_GRID_CTE + """,

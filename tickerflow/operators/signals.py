@@ -266,18 +266,19 @@ def _status(cur: str, prev: str, up: str = "Upgrade", down: str = "Down Grade")
             f"WHEN round({cur}, 9) < round({prev}, 9) THEN '{down}' ELSE 'No Change' END")
 
 
-TICKER_DAY_STATUSES_SQL = "WITH " + _ANALYST_CTE + "," + _RATING_CTE + """,
-r AS (
+_STATUSES_CTE = """
+rating_days AS (
   SELECT symbol, rating_date AS date, rating_score,
          lag(rating_score) OVER (PARTITION BY symbol ORDER BY rating_date) AS prev_rating
   FROM rating_one
 ),
-a AS (
+analyst_days AS (
   SELECT symbol, fetch_date AS date, analyst_score, target_median_price,
          lag(analyst_score) OVER (PARTITION BY symbol ORDER BY fetch_date) AS prev_score,
          lag(target_median_price) OVER (PARTITION BY symbol ORDER BY fetch_date) AS prev_target
   FROM analyst_scored
-)
+),
+statuses AS (
 SELECT coalesce(r.symbol, a.symbol) AS symbol, coalesce(r.date, a.date) AS date, r.rating_score,
   CASE r.rating_score WHEN 5 THEN 'Great' WHEN 4 THEN 'Good' WHEN 3 THEN 'Neutral' WHEN 2 THEN 'Bad'
        WHEN 1 THEN 'Worst' ELSE 'Unknown' END AS rating_category,
@@ -289,13 +290,134 @@ SELECT coalesce(r.symbol, a.symbol) AS symbol, coalesce(r.date, a.date) AS date,
                                                            "Increase", "Decrease") + """ END AS price_change_status,
   coalesce(CASE WHEN a.prev_target <> 0 THEN (a.target_median_price - a.prev_target) / a.prev_target * 100 END, 0.0)
     AS target_pct_change
-FROM r FULL OUTER JOIN a ON r.symbol = a.symbol AND r.date = a.date"""
+FROM rating_days r FULL OUTER JOIN analyst_days a ON r.symbol = a.symbol AND r.date = a.date
+)"""
 
-SCORE_HEADLINE_IMPACT_SQL = """
+TICKER_DAY_STATUSES_SQL = "WITH " + _ANALYST_CTE + "," + _RATING_CTE + "," + _STATUSES_CTE + "\nSELECT * FROM statuses"
+
+_IMPACTS_CTE = """
+impacts AS (
 SELECT ticker, title, reply,
   CAST(CASE WHEN v BETWEEN -10 AND 10 THEN trunc(v) ELSE 0 END AS BIGINT) AS impact
 FROM (
   SELECT ticker, title, reply, TRY_CAST(regexp_extract(reply, '(-?\\d+(\\.\\d+)?)', 1) AS DOUBLE) AS v
   FROM (SELECT *, row_number() OVER (PARTITION BY ticker, title ORDER BY replied_at DESC, reply ASC NULLS LAST) AS rn
         FROM impact_replies WHERE title IS NOT NULL)
-  WHERE rn = 1)"""
+  WHERE rn = 1)
+)"""
+
+SCORE_HEADLINE_IMPACT_SQL = "WITH " + _IMPACTS_CTE + "\nSELECT * FROM impacts"
+
+
+def _article_sql() -> str:
+    from tickerflow.operators.news import STAGING_SQL_CTE
+    from tickerflow.operators.prices import CLEAN_BARS_SQL_CTE, QUOTE_GRID_SQL_CTE
+    return ",".join([STAGING_SQL_CTE, CLEAN_BARS_SQL_CTE, QUOTE_GRID_SQL_CTE, _ANALYST_CTE, _RATING_CTE,
+                     _STATUSES_CTE, _IMPACTS_CTE]) + """,
+arts AS (
+  SELECT *, CAST(bucket AS DATE) AS day FROM (
+    SELECT *, date_trunc('day', publish_date)
+        + to_seconds(CAST(floor((hour(publish_date) * 3600 + minute(publish_date) * 60
+                                 + floor(second(publish_date)) + 450) / 900) * 900 AS BIGINT)) AS bucket
+    FROM merged WHERE title IS NOT NULL)
+),
+context AS (
+  SELECT a.ticker, a.publish_date, a.title, a.bucket, a.day, g.current_price, g.percent_difference AS ret_0,
+    r.rating_score, s.analyst_score,
+    CASE WHEN g.current_price <> 0 THEN (o.target_high_price - g.current_price) / g.current_price * 100 END
+      AS reward_score,
+    CASE WHEN g.current_price <> 0 THEN (o.target_low_price - g.current_price) / g.current_price * 100 END
+      AS risk_score,
+    CASE WHEN g.current_price <> 0 THEN (o.target_median_price - g.current_price) / g.current_price * 100 END
+      AS target_score,
+    o.target_median_price, b.close, a.publisher, a.textblob_sentiment, a.vader_sentiment
+  FROM arts a
+  LEFT JOIN grid g ON g.ticker = a.ticker AND g.minute = a.bucket
+  LEFT JOIN rating_one r ON r.symbol = a.ticker AND r.rating_date = a.day
+  LEFT JOIN analyst_scored s ON s.symbol = a.ticker AND s.fetch_date = a.day
+  LEFT JOIN analyst_one o ON o.symbol = a.ticker AND o.fetch_date = a.day
+  LEFT JOIN bar_returns b ON b.ticker = a.ticker AND b.trade_date = a.day
+),
+sentiment AS (
+  SELECT *, avg(article_sentiment) OVER (PARTITION BY ticker, day) AS ticker_day_sentiment,
+         avg(article_sentiment) OVER (PARTITION BY day) AS market_sentiment
+  FROM (SELECT *, CASE WHEN textblob_sentiment IS NULL AND vader_sentiment IS NULL THEN NULL
+                       ELSE (coalesce(textblob_sentiment, 0) + coalesce(vader_sentiment, 0))
+                            / ((textblob_sentiment IS NOT NULL)::INT + (vader_sentiment IS NOT NULL)::INT) END
+                    AS article_sentiment
+        FROM context)
+),
+weighted AS (
+  SELECT *, 0.5 * w + 0.5 * avg(w) OVER (PARTITION BY ticker, CAST(publish_date AS DATE)) AS ai_score FROM (
+    SELECT c.ticker, c.publish_date, c.title, c.publisher, coalesce(p.weight, 0) AS weight,
+           coalesce(i.impact, 0) AS impact, CAST(coalesce(i.impact, 0) * coalesce(p.weight, 0) AS DOUBLE) AS w
+    FROM arts c LEFT JOIN publishers p ON p.publisher = c.publisher
+    LEFT JOIN impacts i ON i.ticker = c.ticker AND i.title = c.title)
+)"""
+
+
+def _class(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN 'Unknown' WHEN {col} >= 0.4 THEN 'Bullish' "
+            f"WHEN {col} >= -0.2 THEN 'Neutral' ELSE 'Bearish' END")
+
+
+ARTICLE_SQL_CTE = _article_sql()
+
+ARTICLE_MARKET_CONTEXT_SQL = "WITH " + ARTICLE_SQL_CTE + """
+SELECT ticker, publish_date, title, bucket, day, current_price, rating_score, analyst_score, reward_score,
+  risk_score, target_score, target_median_price, close FROM context"""
+
+SENTIMENT_CLASSES_SQL = "WITH " + ARTICLE_SQL_CTE + """
+SELECT ticker, publish_date, title, day, article_sentiment, """ + _class("article_sentiment") + """ AS article_class,
+  ticker_day_sentiment, """ + _class("ticker_day_sentiment") + """ AS ticker_day_class,
+  market_sentiment, """ + _class("market_sentiment") + """ AS market_class
+FROM sentiment"""
+
+MARKET_DAILY_MEANS_SQL = "WITH " + ARTICLE_SQL_CTE + """
+SELECT day, avg(article_sentiment) AS market_sentiment, avg(ret_0) AS market_return, count(*) AS n_articles
+FROM sentiment GROUP BY day"""
+
+NEXT_ARTICLE_DAY_VALUES_SQL = "WITH " + ARTICLE_SQL_CTE + """
+SELECT ticker, day, ticker_day_sentiment,
+  lead(day) OVER (PARTITION BY ticker ORDER BY day) AS next_day,
+  lead(ticker_day_sentiment) OVER (PARTITION BY ticker ORDER BY day) AS next_day_sentiment
+FROM (SELECT DISTINCT ticker, day, ticker_day_sentiment FROM sentiment)"""
+
+PUBLISHER_WEIGHTED_IMPACT_SQL = "WITH " + ARTICLE_SQL_CTE + """
+SELECT ticker, publish_date, title, publisher, weight, impact, ai_score FROM weighted"""
+
+PANEL_SCORES_SQL = "WITH " + ARTICLE_SQL_CTE + """,
+scored AS (
+  SELECT c.ticker, c.publish_date, c.title, w.ai_score,
+    0.5 * s.article_sentiment + 0.3 * s.ticker_day_sentiment + 0.2 * s.market_sentiment AS sentiment_score,
+    25 * coalesce(c.rating_score, 2) + 0.5 * c.analyst_score + 1.25 * c.target_score + 6.25 * st.target_pct_change
+      AS health_score
+  FROM context c
+  JOIN sentiment s ON s.ticker = c.ticker AND s.publish_date = c.publish_date AND s.title = c.title
+  JOIN weighted w ON w.ticker = c.ticker AND w.publish_date = c.publish_date AND w.title = c.title
+  LEFT JOIN statuses st ON st.symbol = c.ticker AND st.date = c.day
+)
+SELECT *, CASE WHEN ai_score IS NULL AND sentiment_score IS NULL AND health_score IS NULL THEN NULL
+  ELSE (coalesce(ai_score, 0) + coalesce(sentiment_score, 0) + coalesce(health_score, 0))
+       / ((ai_score IS NOT NULL)::INT + (sentiment_score IS NOT NULL)::INT + (health_score IS NOT NULL)::INT)
+  END AS composite_score
+FROM scored"""
+
+PENDING_IMPACT_PAIRS_SQL = "WITH " + ARTICLE_SQL_CTE + """
+SELECT DISTINCT ticker, title FROM arts
+WHERE (ticker, title) NOT IN (SELECT (ticker, title) FROM impact_replies WHERE title IS NOT NULL)"""
+
+DENSIFY_CALENDAR_SQL = "WITH " + ARTICLE_SQL_CTE + """,
+dated AS (SELECT *, CAST(publish_date AS DATE) AS date FROM merged),
+days AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM (SELECT min(date) AS lo, max(date) AS hi FROM dated), generate_series(lo, hi, INTERVAL 1 DAY) g(d)
+),
+grid_days AS (SELECT t.ticker, d.date FROM (SELECT DISTINCT ticker FROM tickers) t, days d)
+SELECT m.ticker || '_' || strftime(m.publish_date, '%Y-%m-%d_%H:%M:%S') AS unique_id, m.ticker, m.date,
+       m.publish_date, m.title, false AS is_fill
+FROM dated m WHERE m.ticker IN (SELECT ticker FROM tickers)
+UNION ALL
+SELECT g.ticker || '_' || strftime(g.date, '%Y%m%d') || '_fill', g.ticker, g.date, CAST(g.date AS TIMESTAMP),
+       NULL, true
+FROM grid_days g WHERE NOT EXISTS (SELECT 1 FROM dated m WHERE m.ticker = g.ticker AND m.date = g.date)"""

@@ -40,4 +40,12 @@ ORACLE_SQL: dict[str, str] = {
     "stage_news_search": news.STAGE_NEWS_SEARCH_SQL,
     "enrich_news": news.ENRICH_NEWS_SQL,
     "merge_feeds": news.MERGE_FEEDS_SQL,
+    "article_market_context": signals.ARTICLE_MARKET_CONTEXT_SQL,
+    "sentiment_classes": signals.SENTIMENT_CLASSES_SQL,
+    "market_daily_means": signals.MARKET_DAILY_MEANS_SQL,
+    "next_article_day_values": signals.NEXT_ARTICLE_DAY_VALUES_SQL,
+    "publisher_weighted_impact": signals.PUBLISHER_WEIGHTED_IMPACT_SQL,
+    "panel_scores": signals.PANEL_SCORES_SQL,
+    "pending_impact_pairs": signals.PENDING_IMPACT_PAIRS_SQL,
+    "densify_calendar": signals.DENSIFY_CALENDAR_SQL,
 }
