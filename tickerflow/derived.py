@@ -35,19 +35,9 @@ class Derived:
         return prices.quote_minute_grid(self.t.quote_polls)
 
     # news
-    @cached_property
-    def staged_a(self) -> DataFrame:
-        return news.stage_multi_headline(self.t.news_raw, self.t.lexicon)
-
-    @cached_property
-    def staged_b(self) -> DataFrame:
-        return news.stage_search(self.t.news_raw)
-
     @cached_property
     def enriched(self) -> DataFrame:
-        a = news.enrich(self.staged_a, self.t.lexicon, "a", recompute_polarity=False)
-        b = news.enrich(self.staged_b, self.t.lexicon, "b", recompute_polarity=True)
-        return a.unionByName(b)
+        return news.enrich_news(self.t.news_raw, self.t.lexicon)
 
     @cached_property
     def merged(self) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Tokens are matched against a sentiment lexicon held as one map value.  The
 lexicon is a small, fixed table; :func:`lexicon_map` turns it into a single
-row that is broadcast to every task, after checking its size, so scoring a
-text is a pass of higher-order functions over its token array with no
-shuffle and no Python.
+value (a scalar subquery, size-checked) that every task receives, so
+scoring a text is a pass of higher-order functions over its token array
+with no join, no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -31,23 +31,32 @@ LEX_COL = "_lexicon"
 
 
 def lexicon_map(lexicon: DataFrame) -> DataFrame:
-    """One row, one column: token -> (polarity, valence, is_negator)."""
-    n = lexicon.count()
-    if n > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon has {n} entries; at most {MAX_LEXICON_ENTRIES} can be broadcast")
+    """One row, one column: token -> (polarity, valence, is_negator).
+
+    The size bound is checked inside the job (no extra pass): a lexicon with
+    more than MAX_LEXICON_ENTRIES tokens fails the query instead of being
+    broadcast.
+    """
     entry = F.struct(
         F.col("token").alias("key"),
         F.struct(F.col("polarity").cast("double").alias("polarity"),
                  F.col("valence").cast("double").alias("valence"),
                  F.col("is_negator").alias("neg")).alias("value"))
-    return (lexicon.where(F.col("token").isNotNull())
-            .agg(F.map_from_entries(F.collect_list(entry)).alias(LEX_COL)))
+    lex = F.map_from_entries(F.collect_list(entry))
+    checked = F.when(F.size(lex) > MAX_LEXICON_ENTRIES,
+                     F.raise_error(F.lit(f"lexicon exceeds {MAX_LEXICON_ENTRIES} tokens; refusing to broadcast"))
+                     .cast("map<string,struct<polarity:double,valence:double,neg:boolean>>")
+                     ).otherwise(lex)
+    return lexicon.where(F.col("token").isNotNull()).agg(checked.alias(LEX_COL))
 
 
 def with_lexicon(df: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Attach the one-row lexicon map to every row (broadcast hash join on a constant key)."""
-    lex = lexicon_map(lexicon).withColumn("_lk", F.lit(0))
-    return df.withColumn("_lk", F.lit(0)).join(F.broadcast(lex), "_lk").drop("_lk")
+    """Attach the lexicon map to every row as a scalar subquery.
+
+    Spark evaluates the one-row subquery once per query and ships the value
+    with the tasks, so no join (and no shuffle) is planned.
+    """
+    return df.withColumn(LEX_COL, lexicon_map(lexicon).scalar())
 
 
 def tokens(text: Column) -> Column:
@@ -67,51 +76,75 @@ def lexical_diversity(text: Column) -> Column:
     return F.when(F.size(w) > 0, F.size(F.array_distinct(w)) / F.size(w)).otherwise(F.lit(0.0))
 
 
-def _neg(hit: Column) -> Column:
-    return F.coalesce(hit.getField("neg"), F.lit(False))
-
-
-def _polarity_of(hits: Column) -> Column:
-    """Mean polarity of matched tokens; x -0.5 right after a negator; 0 with no match."""
-    marked = F.transform(hits, lambda h, i: F.struct(
-        h.alias("m"), F.when(i > 0, _neg(F.element_at(hits, i))).otherwise(F.lit(False)).alias("negated")))
-    matched = F.filter(marked, lambda x: x["m"].isNotNull() & ~x["m"]["neg"])
-    total = F.aggregate(matched, F.lit(0.0), lambda acc, x: acc + x["m"]["polarity"] * F.when(
-        x["negated"], F.lit(NEGATED_POLARITY_FACTOR)).otherwise(F.lit(1.0)))
-    return F.when(F.size(matched) > 0, total / F.size(matched)).otherwise(F.lit(0.0))
-
+def _fold_scores(hits: Column) -> Column:
+    """One pass over a text's lexicon hits: struct(polarity, compound).
 
-def _compound_of(hits: Column) -> Column:
-    """Valence sum s (x -0.74 within three tokens after a negator), s / sqrt(s^2 + 15)."""
-    def negated(i):
-        start = F.greatest(i - (NEGATION_SPAN - 1), F.lit(1))
-        length = F.least(i, F.lit(NEGATION_SPAN))
-        return F.exists(F.slice(hits, start, length), _neg)
-
-    marked = F.transform(hits, lambda h, i: F.struct(
-        h.alias("m"), F.when(i > 0, negated(i)).otherwise(F.lit(False)).alias("negated")))
-    matched = F.filter(marked, lambda x: x["m"].isNotNull() & ~x["m"]["neg"])
-    s = F.aggregate(matched, F.lit(0.0), lambda acc, x: acc + x["m"]["valence"] * F.when(
-        x["negated"], F.lit(NEGATED_VALENCE_FACTOR)).otherwise(F.lit(1.0)))
-    return F.when(F.size(matched) > 0, s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA))).otherwise(F.lit(0.0))
+    The accumulator carries the running polarity and valence sums, the
+    number of matched tokens and whether each of the last three tokens was
+    a negator, so negation needs no look-back into the array.
+    """
+    def step(acc, h):
+        is_neg = F.coalesce(h.getField("neg"), F.lit(False))
+        matched = h.isNotNull() & ~is_neg
+        after_neg = acc["n1"]
+        near_neg = acc["n1"] | acc["n2"] | acc["n3"]
+        pol = h.getField("polarity") * F.when(after_neg, F.lit(NEGATED_POLARITY_FACTOR)).otherwise(F.lit(1.0))
+        val = h.getField("valence") * F.when(near_neg, F.lit(NEGATED_VALENCE_FACTOR)).otherwise(F.lit(1.0))
+        return F.struct(
+            F.when(matched, acc["sp"] + pol).otherwise(acc["sp"]).alias("sp"),
+            F.when(matched, acc["sv"] + val).otherwise(acc["sv"]).alias("sv"),
+            F.when(matched, acc["n"] + 1).otherwise(acc["n"]).alias("n"),
+            is_neg.alias("n1"), acc["n1"].alias("n2"), acc["n2"].alias("n3"))
+
+    zero = F.struct(F.lit(0.0).alias("sp"), F.lit(0.0).alias("sv"), F.lit(0).alias("n"),
+                    F.lit(False).alias("n1"), F.lit(False).alias("n2"), F.lit(False).alias("n3"))
+
+    def finish(acc):
+        n, sv = acc["n"], acc["sv"]
+        return F.struct(
+            F.when(n > 0, acc["sp"] / n).otherwise(F.lit(0.0)).alias("polarity"),
+            F.when(n > 0, sv / F.sqrt(sv * sv + F.lit(COMPOUND_ALPHA))).otherwise(F.lit(0.0)).alias("compound"))
+
+    return F.aggregate(hits, zero, step, finish)
 
 
 def score_text(df: DataFrame, text_col: str, polarity: str | None = None, compound: str | None = None,
                lex: Column | None = None) -> DataFrame:
     """Add lexicon polarity and/or compound columns for one text column.
 
-    The token array and its lexicon hits are materialised once per row as
-    their own columns, so the per-token lambdas index an existing array
-    (linear in the text length) instead of re-tokenising the text.
+    polarity: mean polarity of matched tokens (lexicon tokens that are not
+    negators), a token right after a negator counting x -0.5; 0 with no match.
+    compound: valence sum s, a token within three tokens after a negator
+    counting x -0.74; s / sqrt(s^2 + 15); 0 with no match.
+
+    The lexicon hits are materialised once per row as their own column and
+    folded in a single pass.
     """
     lex = F.col(LEX_COL) if lex is None else lex
-    hits_col = f"_hits_{text_col}"
+    hits_col, fold_col = f"_hits_{text_col}", f"_fold_{text_col}"
     out = df.withColumn(hits_col, F.transform(tokens(F.col(text_col)), lambda t: lex[t]))
+    out = out.withColumn(fold_col, _fold_scores(F.col(hits_col)))
     if polarity:
-        out = out.withColumn(polarity, _polarity_of(F.col(hits_col)))
+        out = out.withColumn(polarity, F.col(fold_col).getField("polarity"))
     if compound:
-        out = out.withColumn(compound, _compound_of(F.col(hits_col)))
-    return out.drop(hits_col)
+        out = out.withColumn(compound, F.col(fold_col).getField("compound"))
+    return out.drop(hits_col, fold_col)
+
+
+def score_article_texts(df: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """All text scores an article needs, each text tokenised once.
+
+    Adds title_polarity, title_compound, summary_polarity, summary_compound,
+    word_count and lexical_diversity (of the summary).
+    """
+    scored = with_lexicon(df, lexicon)
+    scored = score_text(scored, "title", polarity="title_polarity", compound="title_compound")
+    scored = score_text(scored, "summary", polarity="summary_polarity", compound="summary_compound")
+    scored = scored.withColumn("_words", words(F.col("summary")))
+    scored = scored.withColumn("word_count", F.size("_words").cast("long")).withColumn(
+        "lexical_diversity", F.when(F.size("_words") > 0, F.size(F.array_distinct("_words")) / F.size("_words"))
+        .otherwise(F.lit(0.0)))
+    return scored.drop("_words", LEX_COL)
 
 
 def reliability(polarity_value: Column) -> Column:

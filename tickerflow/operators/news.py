@@ -60,54 +60,74 @@ def _dedupe_batch(df: DataFrame, history: DataFrame | None) -> DataFrame:
     return pick_one(df, ["ticker", "publish_date"], order, payload)
 
 
-def stage_multi_headline(news: DataFrame, lexicon: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Stage multi-ticker and headline articles with polarity, reliability and diversity."""
+SCORE_COLUMNS = ["title_compound", "summary_polarity", "summary_compound", "word_count"]
+
+
+def staged_multi_headline_scored(news: DataFrame, lexicon: DataFrame,
+                                 history: DataFrame | None = None) -> DataFrame:
+    """Staged multi-ticker and headline rows plus every text score, each text tokenised once."""
     batch = _dedupe_batch(_staging_base(news, ["multi", "headline"]), history)
-    scored = X.with_lexicon(batch, lexicon)
-    scored = X.score_text(X.score_text(scored, "title", polarity="title_sentiment"),
-                          "summary", polarity="summary_sentiment")
-    return (scored
+    scored = X.score_article_texts(batch.drop("summary_polarity"), lexicon)
+    return (scored.withColumn("title_sentiment", F.col("title_polarity"))
+            .withColumn("summary_sentiment", F.col("summary_polarity"))
             .withColumn("reliability_score", X.reliability(F.col("summary_sentiment")))
-            .withColumn("lexical_diversity", X.lexical_diversity(F.col("summary")))
-            .select(*STAGED_COLUMNS))
+            .select(*STAGED_COLUMNS, *SCORE_COLUMNS))
 
 
-def stage_search(news: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Stage search-feed articles, keeping the polarity measured at extract time."""
-    batch = _dedupe_batch(_staging_base(news, ["search"]), history)
+def stage_multi_headline(news: DataFrame, lexicon: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Stage multi-ticker and headline articles with polarity, reliability and diversity."""
+    return staged_multi_headline_scored(news, lexicon, history).select(*STAGED_COLUMNS)
+
+
+def _search_fields(batch: DataFrame) -> DataFrame:
     return (batch
-            .withColumn("summary_sentiment", F.coalesce(F.col("summary_polarity"), F.lit(0.0)))
+            .withColumn("summary_sentiment", F.coalesce(F.col("landed_polarity"), F.lit(0.0)))
             .withColumn("type", F.lit("Story"))
             .withColumn("related_tickers", F.col("ticker"))
             .withColumn("overall_sentiment_label", F.lit(None).cast("string"))
             .withColumn("overall_sentiment_score", F.lit(None).cast("double"))
             .withColumn("title_sentiment", F.lit(None).cast("double"))
-            .withColumn("reliability_score", X.reliability(F.col("summary_sentiment")))
-            .withColumn("lexical_diversity", X.lexical_diversity(F.col("summary")))
-            .select(*STAGED_COLUMNS))
+            .withColumn("reliability_score", X.reliability(F.col("summary_sentiment"))))
+
+
+def _search_batch(news: DataFrame, history: DataFrame | None) -> DataFrame:
+    base = _staging_base(news, ["search"]).withColumnRenamed("summary_polarity", "landed_polarity")
+    return _dedupe_batch(base, history)
+
+
+def stage_search(news: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Stage search-feed articles, keeping the polarity measured at extract time."""
+    staged = _search_fields(_search_batch(news, history))
+    return staged.withColumn("lexical_diversity", X.lexical_diversity(F.col("summary"))).select(*STAGED_COLUMNS)
+
+
+def staged_search_scored(news: DataFrame, lexicon: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Staged search rows plus every text score (for enrichment)."""
+    scored = X.score_article_texts(_search_batch(news, history), lexicon)
+    return _search_fields(scored).select(*STAGED_COLUMNS, *SCORE_COLUMNS)
 
 
 def enrich(staged: DataFrame, lexicon: DataFrame, grp: str, recompute_polarity: bool) -> DataFrame:
-    """Word count, polarity and compound scores for one staged group."""
-    scored = X.with_lexicon(staged, lexicon)
-    scored = X.score_text(scored, "summary", polarity="_summary_polarity", compound="_summary_compound")
-    scored = X.score_text(scored, "title", compound="_title_compound")
-    textblob = F.col("_summary_polarity") if recompute_polarity else F.col("summary_sentiment")
-    return (scored.select(
+    """Word count, polarity and compound scores for one staged group.
+
+    Rows that already carry the text scores (from the scored staging
+    functions) are not tokenised again.
+    """
+    if not set(SCORE_COLUMNS) <= set(staged.columns):
+        staged = X.score_article_texts(staged, lexicon).drop("title_polarity")
+    textblob = F.col("summary_polarity") if recompute_polarity else F.col("summary_sentiment")
+    return staged.select(
         F.lit(grp).alias("grp"), "ticker", "title", "summary", "publisher", "link", "type",
-        "related_tickers", "source", "publish_date",
-        X.word_count(F.col("summary")).alias("word_count"),
-        "lexical_diversity", "reliability_score",
-        textblob.alias("textblob_sentiment"),
-        F.col("_summary_compound").alias("vader_sentiment"),
+        "related_tickers", "source", "publish_date", "word_count", "lexical_diversity", "reliability_score",
+        textblob.alias("textblob_sentiment"), F.col("summary_compound").alias("vader_sentiment"),
         F.lit(0.0).alias("bert_sentiment"), F.lit(0.0).alias("bert_confidence"),
-        F.col("_title_compound").alias("headline_sentiment")))
+        F.col("title_compound").alias("headline_sentiment"))
 
 
 def enrich_news(news: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Both scored groups: 'a' (multi and headline) and 'b' (search)."""
-    a = enrich(stage_multi_headline(news, lexicon), lexicon, "a", recompute_polarity=False)
-    b = enrich(stage_search(news), lexicon, "b", recompute_polarity=True)
+    a = enrich(staged_multi_headline_scored(news, lexicon), lexicon, "a", recompute_polarity=False)
+    b = enrich(staged_search_scored(news, lexicon), lexicon, "b", recompute_polarity=True)
     return a.unionByName(b)
 
 

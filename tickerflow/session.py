@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Text scoring is CPU-heavy per row: keep post-shuffle stages from being
+    # coalesced into a handful of tasks when the shuffled bytes are small.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32MB",
 }
 
 # Local runs: the driver JVM is the only executor, so give it the memory.
