@@ -9,6 +9,7 @@ and compare the two results as bags of rows.
 from __future__ import annotations
 
 from tickerflow.operators import filings, news, prices, ranking, signals
+from tickerflow.sources import payloads
 
 ORACLE_SQL: dict[str, str] = {
     "bar_returns": prices.BAR_RETURNS_SQL,
@@ -48,4 +49,16 @@ ORACLE_SQL: dict[str, str] = {
     "panel_scores": signals.PANEL_SCORES_SQL,
     "pending_impact_pairs": signals.PENDING_IMPACT_PAIRS_SQL,
     "densify_calendar": signals.DENSIFY_CALENDAR_SQL,
+    "flatten_multi_feed": payloads.FLATTEN_MULTI_FEED_SQL,
+    "flatten_multi_feed_articles": payloads.FLATTEN_MULTI_FEED_ARTICLES_SQL,
+    "flatten_headline_feed": payloads.FLATTEN_HEADLINE_FEED_SQL,
+    "flatten_search_feed": payloads.FLATTEN_SEARCH_FEED_SQL,
+    "tag_by_title": payloads.TAG_BY_TITLE_SQL,
+    "flatten_ratings": payloads.FLATTEN_RATINGS_SQL,
+    "flatten_quote_info": payloads.FLATTEN_QUOTE_INFO_SQL,
+    "flatten_analyst": payloads.FLATTEN_ANALYST_SQL,
+    "flatten_series_map": payloads.FLATTEN_SERIES_MAP_SQL,
+    "filer_directory": payloads.FILER_DIRECTORY_SQL,
+    "extract_filings": payloads.EXTRACT_FILINGS_SQL,
+    "headline_sentiment_labels": payloads.HEADLINE_SENTIMENT_LABELS_SQL,
 }

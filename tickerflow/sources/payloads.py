@@ -293,3 +293,232 @@ def extract_filings(payloads: DataFrame, tickers: DataFrame, as_of, base: str =
     return rows.select("ticker", "cik", F.col("h.form").alias("form_type"),
                        C.parse_iso_date(F.col("h.fd")).alias("filing_date"),
                        filing_url(base, F.col("cik"), F.col("h.acc")).alias("filing_url"))
+
+
+# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+
+_MULTI_ARTICLES_CTE = """
+multi_valid AS (
+  SELECT payload_id, payload FROM landed_payloads
+  WHERE kind = 'multi_feed' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND NOT list_contains(json_keys(payload), 'Note') AND json_type(payload, '$.feed') = 'ARRAY'
+),
+multi_articles AS (
+  SELECT payload_id, pos, json_extract(payload, '$.feed[' || pos || ']') AS a
+  FROM (SELECT payload_id, payload, unnest(range(CAST(json_array_length(payload, '$.feed') AS BIGINT))) AS pos FROM multi_valid)
+),
+multi_fields AS (
+  SELECT payload_id, pos, a->>'title' AS title, a->>'summary' AS summary, a->>'source' AS publisher,
+    a->>'url' AS link,
+    CASE WHEN regexp_full_match(a->>'time_published', '\\d{8}T\\d{6}')
+         THEN date_trunc('minute', try_strptime(a->>'time_published', '%Y%m%dT%H%M%S') - INTERVAL 7 HOUR) END
+      AS publish_date,
+    TRY_CAST(a->>'overall_sentiment_score' AS DOUBLE) AS overall_sentiment_score,
+    a->>'overall_sentiment_label' AS overall_sentiment_label, a->>'topics' AS topics,
+    CASE WHEN json_type(a, '$.ticker_sentiment') = 'ARRAY'
+         THEN CAST(json_extract_string(a, '$.ticker_sentiment[*].ticker') AS VARCHAR[]) END AS tickers
+  FROM multi_articles
+)"""
+
+FLATTEN_MULTI_FEED_SQL = "WITH " + _MULTI_ARTICLES_CTE + """,
+mentions AS (
+  SELECT DISTINCT payload_id, pos, t AS ticker
+  FROM (SELECT payload_id, pos, unnest(tickers) AS t FROM multi_fields)
+  WHERE t IN (SELECT ticker FROM tickers)
+),
+related AS (
+  SELECT payload_id, pos, array_to_string(list_sort(list(ticker)), ', ') AS related_tickers
+  FROM mentions GROUP BY payload_id, pos
+)
+SELECT f.payload_id, m.ticker, f.title, f.summary, f.publisher, f.link, f.publish_date, r.related_tickers,
+  f.overall_sentiment_score, f.overall_sentiment_label
+FROM mentions m JOIN related r USING (payload_id, pos) JOIN multi_fields f USING (payload_id, pos)"""
+
+FLATTEN_MULTI_FEED_ARTICLES_SQL = "WITH " + _MULTI_ARTICLES_CTE + """
+SELECT payload_id, title, summary, publisher, link, publish_date,
+  coalesce(array_to_string(tickers, ', '), '') AS related_tickers, topics AS type, overall_sentiment_score,
+  overall_sentiment_label
+FROM multi_fields"""
+
+_HEADLINE_CTE = """
+headline_valid AS (
+  SELECT payload_id, subject, payload FROM landed_payloads
+  WHERE kind = 'headline_feed' AND json_valid(payload) AND json_type(payload) = 'ARRAY'
+),
+headline_elements AS (
+  SELECT payload_id, subject, json_extract(payload, '$[' || pos || ']') AS a
+  FROM (SELECT *, unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS pos FROM headline_valid)
+),
+headline_rows AS (
+  SELECT payload_id, subject AS ticker, coalesce(a->>'title', '') AS title, coalesce(a->>'title', '') AS summary,
+    coalesce(a->>'publisher', '') AS publisher, coalesce(a->>'link', '') AS link,
+    make_timestamp(coalesce(TRY_CAST(a->>'providerPublishTime' AS BIGINT), 0) * 1000000) AS publish_date,
+    coalesce(array_to_string(CASE WHEN json_type(a, '$.relatedTickers') = 'ARRAY'
+                                  THEN CAST(json_extract_string(a, '$.relatedTickers[*]') AS VARCHAR[]) END, ', '), '')
+      AS related_tickers,
+    coalesce(a->>'type', '') AS type, 'headline' AS source
+  FROM headline_elements
+)"""
+
+FLATTEN_HEADLINE_FEED_SQL = "WITH " + _HEADLINE_CTE + "\nSELECT * FROM headline_rows"
+
+_SEARCH_CTE = """
+search_valid AS (
+  SELECT payload_id, subject, payload FROM landed_payloads
+  WHERE kind = 'search_feed' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.articles') = 'ARRAY'
+),
+search_articles AS (
+  SELECT payload_id, subject, json_extract(payload, '$.articles[' || pos || ']') AS a
+  FROM (SELECT *, unnest(range(CAST(json_array_length(payload, '$.articles') AS BIGINT))) AS pos FROM search_valid)
+),
+search_fields AS (
+  SELECT payload_id, subject, a->>'title' AS title, a->>'description' AS description, a->'source'->>'name' AS pub,
+    a->>'url' AS url,
+    CASE WHEN regexp_full_match(a->>'publishedAt', '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+         THEN try_strptime(a->>'publishedAt', '%Y-%m-%dT%H:%M:%SZ') END AS publish_date
+  FROM search_articles
+)"""
+
+FLATTEN_SEARCH_FEED_SQL = "WITH " + _SEARCH_CTE + """
+SELECT payload_id, subject AS ticker, coalesce(title, '') AS title, coalesce(description, '') AS summary,
+  coalesce(pub, '') AS publisher, coalesce(url, '') AS link, publish_date, 'general' AS type,
+  '' AS related_tickers, 'search' AS source
+FROM search_fields"""
+
+TAG_BY_TITLE_SQL = "WITH " + _SEARCH_CTE + """,
+numbered AS (SELECT *, row_number() OVER () AS article_no FROM search_fields WHERE title IS NOT NULL),
+named AS (
+  SELECT DISTINCT article_no, tok FROM (
+    SELECT article_no, unnest(regexp_extract_all(title, '[\\pL\\pN^]+')) AS tok FROM numbered)
+)
+SELECT n.payload_id, t.tok AS ticker, n.title, n.url AS link, n.publish_date
+FROM named t JOIN numbered n USING (article_no) WHERE t.tok IN (SELECT ticker FROM tickers)"""
+
+FLATTEN_RATINGS_SQL = """
+WITH firsts AS (
+  SELECT payload_id, json_extract(payload, '$[0]') AS r FROM landed_payloads
+  WHERE kind = 'ratings' AND json_valid(payload) AND json_type(payload) = 'ARRAY' AND json_array_length(payload) > 0
+)
+SELECT payload_id, r->>'symbol' AS symbol,
+  CASE WHEN regexp_full_match(r->>'date', '\\d{4}-\\d{2}-\\d{2}')
+       THEN CAST(try_strptime(r->>'date', '%Y-%m-%d') AS DATE) END AS rating_date,
+  r->>'rating' AS overall_rating, r->>'ratingRecommendation' AS recommendation,
+  TRY_CAST(r->>'ratingScore' AS BIGINT) AS rating_score,
+  TRY_CAST(r->>'ratingDetailsDCFScore' AS BIGINT) AS dcf_score, r->>'ratingDetailsDCFRecommendation' AS dcf_recommendation,
+  TRY_CAST(r->>'ratingDetailsROEScore' AS BIGINT) AS roe_score, r->>'ratingDetailsROERecommendation' AS roe_recommendation,
+  TRY_CAST(r->>'ratingDetailsROAScore' AS BIGINT) AS roa_score, r->>'ratingDetailsROARecommendation' AS roa_recommendation,
+  TRY_CAST(r->>'ratingDetailsPEScore' AS BIGINT) AS pe_score, r->>'ratingDetailsPERecommendation' AS pe_recommendation,
+  TRY_CAST(r->>'ratingDetailsPBScore' AS BIGINT) AS pb_score, r->>'ratingDetailsPBRecommendation' AS pb_recommendation
+FROM firsts"""
+
+_QUOTE_OBJECT_CTE = """
+quote_objects AS (
+  SELECT payload_id, subject, fetched_at,
+    CASE WHEN list_contains(json_keys(payload), 'quote') THEN json_extract(payload, '$.quote') ELSE payload END AS q
+  FROM landed_payloads
+  WHERE kind = 'quote_info' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+)"""
+
+FLATTEN_QUOTE_INFO_SQL = "WITH " + _QUOTE_OBJECT_CTE + """
+SELECT payload_id, subject AS ticker, fetched_at, TRY_CAST(q->>'currentPrice' AS DOUBLE) AS current_price,
+  TRY_CAST(q->>'open' AS DOUBLE) AS open, TRY_CAST(q->>'dayHigh' AS DOUBLE) AS high,
+  TRY_CAST(q->>'dayLow' AS DOUBLE) AS low, TRY_CAST(q->>'volume' AS BIGINT) AS volume,
+  TRY_CAST(q->>'marketCap' AS BIGINT) AS market_cap, TRY_CAST(q->>'previousClose' AS DOUBLE) AS previous_close
+FROM quote_objects"""
+
+FLATTEN_ANALYST_SQL = "WITH " + _QUOTE_OBJECT_CTE + """,
+trends AS (
+  SELECT subject, CAST(fetched_at AS DATE) AS fetch_date,
+    json_extract(payload, '$.quoteSummary.result[0].recommendationTrend.trend[0]') AS t,
+    row_number() OVER (PARTITION BY subject, CAST(fetched_at AS DATE) ORDER BY fetched_at DESC, payload_id DESC) AS rn
+  FROM landed_payloads
+  WHERE kind = 'analyst_trend' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+quotes AS (
+  SELECT subject, CAST(fetched_at AS DATE) AS fetch_date, q,
+    row_number() OVER (PARTITION BY subject, CAST(fetched_at AS DATE) ORDER BY fetched_at DESC, payload_id DESC) AS rn
+  FROM quote_objects
+)
+SELECT t.subject AS symbol, t.fetch_date,
+  TRY_CAST(q.q->>'currentPrice' AS DOUBLE) AS current_price, TRY_CAST(q.q->>'targetHighPrice' AS DOUBLE) AS target_high_price,
+  TRY_CAST(q.q->>'targetLowPrice' AS DOUBLE) AS target_low_price,
+  TRY_CAST(q.q->>'targetMeanPrice' AS DOUBLE) AS target_mean_price,
+  TRY_CAST(q.q->>'targetMedianPrice' AS DOUBLE) AS target_median_price,
+  coalesce(TRY_CAST(t.t->>'strongBuy' AS BIGINT), 0) AS strong_buy, coalesce(TRY_CAST(t.t->>'buy' AS BIGINT), 0) AS buy,
+  coalesce(TRY_CAST(t.t->>'hold' AS BIGINT), 0) AS hold, coalesce(TRY_CAST(t.t->>'sell' AS BIGINT), 0) AS sell,
+  coalesce(TRY_CAST(t.t->>'strongSell' AS BIGINT), 0) AS strong_sell
+FROM trends t LEFT JOIN quotes q ON q.subject = t.subject AND q.fetch_date = t.fetch_date AND q.rn = 1
+WHERE t.rn = 1"""
+
+FLATTEN_SERIES_MAP_SQL = """
+WITH valid AS (
+  SELECT payload_id, payload FROM landed_payloads
+  WHERE kind = 'price_series' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+series AS (
+  SELECT payload_id, payload->'Meta Data'->>'2. Symbol' AS symbol, k AS series_key, payload->k AS s FROM valid,
+    (VALUES ('Time Series (Daily)'), ('Weekly Time Series'), ('Monthly Time Series')) v(k)
+  WHERE json_type(payload->k) = 'OBJECT'
+),
+entries AS (
+  SELECT payload_id, symbol, series_key, d, json_extract(s, '$."' || d || '"') AS e
+  FROM (SELECT *, unnest(json_keys(s)) AS d FROM series)
+)
+SELECT payload_id, symbol,
+  CASE series_key WHEN 'Time Series (Daily)' THEN 'daily' WHEN 'Weekly Time Series' THEN 'weekly' ELSE 'monthly' END
+    AS interval,
+  CASE WHEN regexp_full_match(d, '\\d{4}-\\d{2}-\\d{2}') THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE) END AS date,
+  TRY_CAST(e->>'1. open' AS DOUBLE) AS open, TRY_CAST(e->>'2. high' AS DOUBLE) AS high,
+  TRY_CAST(e->>'3. low' AS DOUBLE) AS low, TRY_CAST(e->>'4. close' AS DOUBLE) AS close,
+  TRY_CAST(trim(e->>'5. volume') AS BIGINT) AS volume
+FROM entries"""
+
+_FILERS_CTE = """
+filers AS (
+  SELECT DISTINCT upper(payload->k->>'ticker') AS ticker,
+    lpad(CAST(TRY_CAST(payload->k->>'cik_str' AS BIGINT) AS VARCHAR), 10, '0') AS cik
+  FROM (SELECT payload, unnest(json_keys(payload)) AS k FROM landed_payloads
+        WHERE kind = 'filer_directory' AND json_valid(payload) AND json_type(payload) = 'OBJECT')
+  WHERE upper(payload->k->>'ticker') IN (SELECT ticker FROM tickers)
+    AND TRY_CAST(payload->k->>'cik_str' AS BIGINT) IS NOT NULL
+)"""
+
+FILER_DIRECTORY_SQL = "WITH " + _FILERS_CTE + "\nSELECT ticker, cik FROM filers"
+
+EXTRACT_FILINGS_SQL = "WITH " + _FILERS_CTE + """,
+latest AS (
+  SELECT subject AS cik, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM landed_payloads WHERE kind = 'submissions' AND json_valid(payload) AND json_type(payload) = 'OBJECT')
+  WHERE rn = 1
+),
+entries AS (
+  SELECT cik, i,
+    json_extract_string(payload, '$.filings.recent.form[' || i || ']') AS form,
+    json_extract_string(payload, '$.filings.recent.filingDate[' || i || ']') AS fd,
+    json_extract_string(payload, '$.filings.recent.accessionNumber[' || i || ']') AS acc
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(payload, '$.filings.recent.filingDate'), 0) AS BIGINT))) AS i FROM latest)
+),
+hits AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cik ORDER BY i) AS rn FROM entries
+                 WHERE fd = '2025-01-31')
+  WHERE rn = 1
+)
+SELECT f.ticker, f.cik, h.form AS form_type, CAST(h.fd AS DATE) AS filing_date,
+  'https://filings.example/Archives/edgar/data/' || CAST(CAST(f.cik AS BIGINT) AS VARCHAR) || '/'
+    || replace(h.acc, '-', '') || '/' || h.acc || '-index.html' AS filing_url
+FROM filers f JOIN hits h USING (cik)"""
+
+
+def _headline_labels_sql() -> str:
+    from tickerflow.functions.text import TEXT_SCORES_SQL_CTE
+    return "WITH " + _HEADLINE_CTE + """,
+texts AS (SELECT DISTINCT title AS text FROM headline_rows),""" + TEXT_SCORES_SQL_CTE + """
+SELECT text AS title, polarity,
+  CASE WHEN polarity > 0.35 THEN 'Bullish' WHEN polarity > 0.15 THEN 'Somewhat-Bullish'
+       WHEN polarity >= -0.15 THEN 'Neutral' WHEN polarity >= -0.35 THEN 'Somewhat-Bearish' ELSE 'Bearish' END AS label
+FROM text_scores"""
+
+
+HEADLINE_SENTIMENT_LABELS_SQL = _headline_labels_sql()
