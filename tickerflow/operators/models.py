@@ -270,3 +270,79 @@ def holdout_evaluate(rows: DataFrame, x: str = "x_sent", y: str = LABEL, seed: i
     return test.select(
         "ticker", "trade_date", F.col(x).alias("x_sent"), F.col(y).alias("actual"), "predicted",
         F.when(sst != 0, 1 - sse / sst).alias("r2"), (sse / F.count(F.lit(1)).over(wt)).alias("mse"))
+
+
+# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+
+def _model_rows_cte() -> str:
+    from tickerflow.operators.ranking import _aligned_cte
+    from tickerflow.operators.signals import _ANALYST_CTE, _RATING_CTE
+    return _aligned_cte() + "," + _ANALYST_CTE + "," + _RATING_CTE + """,
+model_rows AS (
+  SELECT b.ticker, b.trade_date, b.next_ret AS y, CAST(r.rating_score AS DOUBLE) AS x_rating,
+         s.analyst_score AS x_analyst, n.score AS x_sent
+  FROM bar_returns b JOIN universe u USING (ticker)
+  LEFT JOIN rating_one r ON r.symbol = b.ticker AND r.rating_date = b.trade_date
+  LEFT JOIN analyst_scored s ON s.symbol = b.ticker AND s.fetch_date = b.trade_date
+  LEFT JOIN news_scores n ON n.ticker = b.ticker AND n.date = b.trade_date
+  WHERE u.kind = 'stock'
+),
+training AS (
+  SELECT * FROM model_rows
+  WHERE y IS NOT NULL AND x_rating IS NOT NULL AND x_analyst IS NOT NULL AND x_sent IS NOT NULL
+    AND y BETWEEN -0.05 AND 0.05
+)"""
+
+
+MODEL_ROWS_SQL_CTE = _model_rows_cte()
+
+TRAINING_ROWS_SQL = "WITH " + MODEL_ROWS_SQL_CTE + "\nSELECT * FROM training"
+MODEL_ROWS_SQL = "WITH " + MODEL_ROWS_SQL_CTE + "\nSELECT * FROM model_rows"
+
+TRAINING_DATA_AUDIT_SQL = "WITH " + MODEL_ROWS_SQL_CTE + """
+SELECT ticker, count(*) AS n_rows, count(*) >= 10 AS viable FROM training GROUP BY ticker"""
+
+FEATURE_OUTLIERS_SQL = "WITH " + MODEL_ROWS_SQL_CTE + """,
+long_rows AS (
+  SELECT 'x_rating' AS column_name, x_rating AS value FROM training UNION ALL
+  SELECT 'x_analyst', x_analyst FROM training UNION ALL
+  SELECT 'x_sent', x_sent FROM training UNION ALL
+  SELECT 'y', y FROM training
+),
+stats AS (SELECT column_name, avg(value) AS mean, stddev_samp(value) AS stddev FROM long_rows GROUP BY column_name)
+SELECT s.column_name, s.mean, s.stddev,
+  count(*) FILTER (WHERE abs(l.value - s.mean) > 3 * s.stddev) AS n_outliers
+FROM stats s JOIN long_rows l USING (column_name) GROUP BY s.column_name, s.mean, s.stddev"""
+
+_SIMPLE_FIT = """
+  SELECT ticker, CASE WHEN var_pop(x_sent) > 0 THEN covar_pop(x_sent, y) / var_pop(x_sent) ELSE 0.0 END AS slope,
+    avg(y) - CASE WHEN var_pop(x_sent) > 0 THEN covar_pop(x_sent, y) / var_pop(x_sent) ELSE 0.0 END * avg(x_sent)
+      AS intercept,
+    count(*) AS n
+  FROM {rows} GROUP BY ticker"""
+
+FIT_GROUPED_SIMPLE_SQL = "WITH " + MODEL_ROWS_SQL_CTE + """,
+simple_rows AS (SELECT * FROM model_rows WHERE x_sent IS NOT NULL AND y IS NOT NULL),
+fits AS (""" + _SIMPLE_FIT.format(rows="simple_rows") + """)
+SELECT * FROM fits WHERE n >= 2"""
+
+HOLDOUT_EVALUATE_SQL = "WITH " + MODEL_ROWS_SQL_CTE + """,
+simple_rows AS (
+  SELECT *, count(*) OVER (PARTITION BY ticker) AS n_all,
+    row_number() OVER (PARTITION BY ticker
+                       ORDER BY md5('42:' || ticker || ':' || strftime(trade_date, '%Y-%m-%d'))) AS rn
+  FROM model_rows WHERE x_sent IS NOT NULL AND y IS NOT NULL
+),
+split AS (SELECT *, rn <= ceil(n_all / 5.0) AS is_test FROM simple_rows WHERE n_all >= 5),
+train_rows AS (SELECT * FROM split WHERE NOT is_test),
+fits AS (""" + _SIMPLE_FIT.format(rows="train_rows") + """),
+tested AS (
+  SELECT s.ticker, s.trade_date, s.x_sent, s.y AS actual, f.intercept + f.slope * s.x_sent AS predicted
+  FROM split s JOIN fits f USING (ticker) WHERE s.is_test
+)
+SELECT ticker, trade_date, x_sent, actual, predicted,
+  CASE WHEN sum((actual - avg_a) ^ 2) OVER t = 0 THEN NULL
+       ELSE 1 - sum((actual - predicted) ^ 2) OVER t / sum((actual - avg_a) ^ 2) OVER t END AS r2,
+  sum((actual - predicted) ^ 2) OVER t / count(*) OVER t AS mse
+FROM (SELECT *, avg(actual) OVER (PARTITION BY ticker) AS avg_a FROM tested)
+WINDOW t AS (PARTITION BY ticker)"""

@@ -8,7 +8,7 @@ and compare the two results as bags of rows.
 
 from __future__ import annotations
 
-from tickerflow.operators import filings, news, prices, ranking, signals
+from tickerflow.operators import filings, models, news, prices, ranking, signals
 from tickerflow.sources import payloads
 
 ORACLE_SQL: dict[str, str] = {
@@ -61,4 +61,8 @@ ORACLE_SQL: dict[str, str] = {
     "filer_directory": payloads.FILER_DIRECTORY_SQL,
     "extract_filings": payloads.EXTRACT_FILINGS_SQL,
     "headline_sentiment_labels": payloads.HEADLINE_SENTIMENT_LABELS_SQL,
+    "training_data_audit": models.TRAINING_DATA_AUDIT_SQL,
+    "feature_outliers": models.FEATURE_OUTLIERS_SQL,
+    "fit_grouped_simple": models.FIT_GROUPED_SIMPLE_SQL,
+    "holdout_evaluate": models.HOLDOUT_EVALUATE_SQL,
 }
