@@ -21,7 +21,7 @@ PLACEHOLDER = "No summary available."
 LEAD_LIMIT = 500
 SUMMARY_SENTENCES = 5
 TERM_PATTERN = r"[\p{L}\p{N}]+"
-SENTENCE_BREAK = r"(?<=[.!?])\s+"
+SENTENCE_BREAK = r"(?U)(?<=[.!?])\s+"
 
 
 @F.pandas_udf(StringType())

@@ -9,7 +9,7 @@ and compare the two results as bags of rows.
 from __future__ import annotations
 
 from tickerflow.operators import filings, models, news, prices, ranking, signals
-from tickerflow.sources import payloads
+from tickerflow.sources import io, payloads
 
 ORACLE_SQL: dict[str, str] = {
     "bar_returns": prices.BAR_RETURNS_SQL,
@@ -65,4 +65,6 @@ ORACLE_SQL: dict[str, str] = {
     "feature_outliers": models.FEATURE_OUTLIERS_SQL,
     "fit_grouped_simple": models.FIT_GROUPED_SIMPLE_SQL,
     "holdout_evaluate": models.HOLDOUT_EVALUATE_SQL,
+    "csv_round_trip": io.CSV_ROUND_TRIP_SQL,
+    "truncate_quotes": io.TRUNCATE_QUOTES_SQL,
 }

@@ -13,9 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV options that keep every value exactly: no trimming, quoted empties
-# distinct from NULL, RFC 4180 quote doubling, line breaks inside quotes,
-# microsecond UTC timestamps.
+# CSV options that keep every value exactly: no trimming, NULL written as
+# the \N marker so that '' (written as "") stays distinct from NULL,
+# RFC 4180 quote doubling, line breaks inside quotes, microsecond UTC
+# timestamps.  A text that is exactly \N reads back as NULL.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -23,8 +24,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
@@ -95,3 +95,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, missing_ok: b
             return spark.createDataFrame([], schema)
         raise FileNotFoundError(path)
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+
+
+# --- reference statements (DuckDB) stating what the jobs return ------------------------------
+# A CSV snapshot read back equals the landed table; a truncated table is empty.
+CSV_ROUND_TRIP_SQL = "SELECT * FROM news_raw"
+TRUNCATE_QUOTES_SQL = "SELECT * FROM quote_polls WHERE false"
