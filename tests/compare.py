@@ -76,5 +76,8 @@ def assert_same_bag(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
     a = canonical_rows(actual, list(actual.columns), digits)
     e = canonical_rows(expected, list(expected.columns), digits)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    diffs = [(x, y) for x, y in zip(a, e) if x != y]
-    assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"
+    from collections import Counter
+    extra, missing = Counter(a) - Counter(e), Counter(e) - Counter(a)
+    assert not extra and not missing, (
+        f"{sum(extra.values())} unexpected rows, {sum(missing.values())} missing rows; "
+        f"unexpected {list(extra)[:2]}; missing {list(missing)[:2]}")

@@ -21,6 +21,9 @@ ENRICHED_COLUMNS = [
     "vader_sentiment", "bert_sentiment", "bert_confidence", "headline_sentiment",
 ]
 
+TIE_BREAK_COLUMNS = ["summary", "publisher", "related_tickers", "source", "type", "overall_sentiment_score",
+                     "overall_sentiment_label", "summary_polarity", "landed_polarity", "feed"]
+
 MERGED_FIELDS = [
     "source", "publisher", "link", "summary", "related_tickers", "word_count", "reliability_score",
     "textblob_sentiment", "vader_sentiment", "bert_sentiment", "bert_confidence",
@@ -54,9 +57,12 @@ def _dedupe_batch(df: DataFrame, history: DataFrame | None) -> DataFrame:
     if history is not None:
         df = df.join(history.select("ticker", "publish_date").distinct(), ["ticker", "publish_date"], "left_anti")
     payload = [c for c in df.columns if c not in ("ticker", "publish_date")]
-    order = [F.col("fetched_at"), F.col("title").isNull(), F.col("title"), F.col("link").isNull(),
-             F.col("link"), F.col("summary").isNull(), F.col("summary"), F.col("publisher").isNull(),
-             F.col("publisher")]
+    order = [F.col("fetched_at")]
+    # Beyond the stated title and link, every other field breaks ties (NULLs
+    # last), so the choice is total and repeatable.
+    for c in ["title", "link", *TIE_BREAK_COLUMNS]:
+        if c in df.columns:
+            order += [F.col(c).isNull(), F.col(c)]
     return pick_one(df, ["ticker", "publish_date"], order, payload)
 
 
@@ -160,7 +166,9 @@ picked AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY CASE WHEN feed = 'search' THEN 'b' ELSE 'a' END, ticker, publish_date
-      ORDER BY fetched_at, title NULLS LAST, link NULLS LAST, summary NULLS LAST, publisher NULLS LAST) AS rn
+      ORDER BY fetched_at, title NULLS LAST, link NULLS LAST, summary NULLS LAST, publisher NULLS LAST,
+               related_tickers NULLS LAST, source NULLS LAST, type NULLS LAST, overall_sentiment_score NULLS LAST,
+               overall_sentiment_label NULLS LAST, summary_polarity NULLS LAST, feed NULLS LAST) AS rn
     FROM base
     WHERE feed IN ('multi', 'headline', 'search') AND ticker <> '' AND publish_date IS NOT NULL)
   WHERE rn = 1
