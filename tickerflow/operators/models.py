@@ -232,9 +232,8 @@ def feature_outliers(train: DataFrame, cols: Sequence[str] = (*FEATURES, LABEL),
 def run_summary(audit: DataFrame, metrics: DataFrame) -> DataFrame:
     """Exactly one row: fitted and skipped tickers and mean R2."""
     counts = audit.agg(F.count_if(F.col("viable")).alias("n_fitted"),
-                       F.count_if(~F.col("viable")).alias("n_skipped")).withColumn("_k", F.lit(0))
-    r2 = metrics.agg(F.avg("r2").alias("mean_r2")).withColumn("_k", F.lit(0))
-    return counts.join(r2, "_k").select("n_fitted", "n_skipped", "mean_r2")
+                       F.count_if(~F.col("viable")).alias("n_skipped"))
+    return counts.select("n_fitted", "n_skipped", metrics.agg(F.avg("r2")).scalar().alias("mean_r2"))
 
 
 def fit_simple(rows: DataFrame, x: str = "x_sent", y: str = LABEL, drop_zero: bool = False,

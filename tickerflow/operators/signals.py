@@ -193,15 +193,13 @@ def panel_scores(context: DataFrame, sentiment: DataFrame, weighted: DataFrame,
 def densify_calendar(merged: DataFrame, tickers: DataFrame) -> DataFrame:
     """Every tracked ticker on every calendar day; filler rows where a day has no article.
 
-    The global date span is a one-row aggregate attached to each ticker;
-    exploding ``sequence(lo, hi)`` per ticker then yields the grid, which
-    grows with days x tickers, never with article volume.
+    The global date span is two scalar subqueries (partially aggregated,
+    one value each); exploding ``sequence(lo, hi)`` per ticker yields the
+    grid, which grows with days x tickers, never with article volume.
     """
     arts = merged.withColumn("date", F.to_date("publish_date"))
-    span = arts.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).withColumn("_k", F.lit(0))
-    grid = (tickers.select("ticker").distinct().withColumn("_k", F.lit(0))
-            .join(F.broadcast(span), "_k")
-            .select("ticker", F.explode(F.sequence("lo", "hi")).alias("date")))
+    lo, hi = arts.agg(F.min("date")).scalar(), arts.agg(F.max("date")).scalar()
+    grid = tickers.select("ticker").distinct().select("ticker", F.explode(F.sequence(lo, hi)).alias("date"))
     have = arts.select("ticker", "date").distinct()
     fill_days = grid.join(have, ["ticker", "date"], "left_anti")
     real = arts.join(tickers.select("ticker").distinct(), "ticker", "left_semi").select(

@@ -35,9 +35,8 @@ def densify(signals: DataFrame, tickers: DataFrame) -> DataFrame:
     """Every tracked ticker x every day of the article span; filler rows where a day has none."""
     arts = signals.withColumn("date", F.to_date("publish_date"))
     universe = tickers.select("ticker").distinct()
-    span = arts.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).withColumn("_k", F.lit(0))
-    grid = (universe.withColumn("_k", F.lit(0)).join(F.broadcast(span), "_k")
-            .select("ticker", F.explode(F.sequence("lo", "hi")).alias("date")))
+    lo, hi = arts.agg(F.min("date")).scalar(), arts.agg(F.max("date")).scalar()
+    grid = universe.select("ticker", F.explode(F.sequence(lo, hi)).alias("date"))
     real = arts.join(universe, "ticker", "left_semi")
     missing = grid.join(real.select("ticker", "date").distinct(), ["ticker", "date"], "left_anti")
     fill = missing.select(
