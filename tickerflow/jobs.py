@@ -18,6 +18,7 @@ from tickerflow.derived import Derived
 from tickerflow.functions import columns as C
 from tickerflow.functions import text as X
 from tickerflow.operators import filings, models, news, pages, prices, ranking, signals
+from tickerflow.operators import transforms
 from tickerflow.operators.common import in_universe
 from tickerflow.plans import article_facts, article_signals, daily_rankings, score_panel, staging
 from tickerflow.session import new_work_dir
@@ -97,8 +98,7 @@ def normalize_timestamps(spark, root):
 
 
 def filter_stories(spark, root):
-    n = _d(spark, root).t.news_raw
-    return n.where(F.lower(F.col("type")) == "story")
+    return transforms.filter_stories(_d(spark, root).t.news_raw)
 
 
 def _distinct_texts(n: DataFrame, cols) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions import columns as C
 from tickerflow.functions import text as X
 from tickerflow.operators.common import in_universe, pick_one
+from tickerflow.operators.transforms import first_ticker
 
 STAGED_COLUMNS = [
     "feed", "ticker", "title", "summary", "publisher", "link", "publish_date", "type",
@@ -39,7 +40,7 @@ def normalize_timestamps(news: DataFrame) -> DataFrame:
 
 
 def _staging_base(news: DataFrame, feeds: list[str]) -> DataFrame:
-    ticker = F.trim(F.substring_index(F.coalesce(F.col("ticker"), F.lit("")), ",", 1))
+    ticker = first_ticker(F.col("ticker"))
     return (news.where(F.col("feed").isin(feeds))
             .withColumn("ticker", ticker)
             .where(F.col("ticker") != "")

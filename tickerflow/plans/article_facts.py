@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.derived import Derived
 from tickerflow.functions import columns as C
+from tickerflow.operators import transforms as T
 from tickerflow.sources import io
 
 MIN_WORDS = 8
@@ -69,20 +70,16 @@ def build(d: Derived, publishers: DataFrame) -> DataFrame:
             .withColumn("reward_score", C.target_score(F.col("target_high_price"), price))
             .withColumn("risk_score", C.target_score(F.col("target_low_price"), price))
             .withColumn("target_score", C.target_score(F.col("target_median_price"), price))
-            .withColumn("day_change_pct", F.rint(C.pct_change(F.col("close"), F.col("open")) * 100) / 100)
+            .withColumn("day_change_pct", T.open_to_close_pct(F.col("open"), F.col("close")))
             .withColumn("average_sentiment", C.row_mean(F.col("textblob_sentiment"), F.col("vader_sentiment"))))
-    allowed = publishers.select(F.col("publisher").alias("_p")).distinct()
-    quality = (arts.where(F.col("word_count") >= MIN_WORDS)
-               .join(allowed, F.col("publisher") == F.col("_p"), "left_semi"))
+    quality = T.filter_quality(arts, publishers, MIN_WORDS)
     ticker_day = quality.groupBy("ticker", "day").agg(F.avg("average_sentiment").alias("daily_average_sentiment"))
     market = quality.groupBy("day").agg(F.avg("average_sentiment").alias("market_sentiment"),
                                         F.avg("ret_0").alias("market_return"))
     out = (quality.join(ticker_day, ["ticker", "day"], "left").join(market, ["day"], "left")
-           .withColumn("unique_id", F.concat(F.col("ticker"), F.lit("_"),
-                                             F.date_format("publish_date", "yyyy-MM-dd_HH:mm:ss"))))
-    w = Window.partitionBy("ticker", "publish_date", "title").orderBy(F.col("link").asc_nulls_last(),
-                                                                      F.col("publisher").asc_nulls_last())
-    return out.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "n_articles")
+           .withColumn("unique_id", T.article_id(F.col("ticker"), F.col("publish_date"))))
+    order = [F.col("link").asc_nulls_last(), F.col("publisher").asc_nulls_last()]
+    return T.dedupe_keep_first(out, ["ticker", "publish_date", "title"], order).drop("n_articles")
 
 
 def run(spark: SparkSession, d: Derived, path: str) -> DataFrame:

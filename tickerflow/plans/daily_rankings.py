@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.derived import Derived
 from tickerflow.functions import columns as C
-from tickerflow.operators import models, ranking
+from tickerflow.operators import models, ranking, transforms
 from tickerflow.operators.common import with_kind
 from tickerflow.plans import score_panel
 from tickerflow.sources import io
@@ -40,11 +40,8 @@ def daily_rollup(panel: DataFrame, start: dt.date = RANKED_FROM) -> DataFrame:
 def align(rollup: DataFrame, bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """Rollup and cleaned bars side by side; days with either survive."""
     prices = bars.select("ticker", F.col("trade_date").alias("date"), "close", "ret", "next_ret")
-    out = rollup.join(prices, ["ticker", "date"], "full")
-    sectors = tickers.select("ticker", F.col("sector").alias("_sector"))
-    return (out.join(sectors, "ticker", "left")
-            .withColumn("stock_category", F.coalesce("stock_category", "_sector", F.lit("Unknown")))
-            .drop("_sector"))
+    out = rollup.drop("stock_category").join(prices, ["ticker", "date"], "full")
+    return transforms.lookup_sector(out, tickers)
 
 
 def fit_daily_models(daily: DataFrame) -> DataFrame:
