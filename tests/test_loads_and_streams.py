@@ -117,3 +117,17 @@ def test_stream_watchlist_alerts_one_row_per_link(spark, sf001, tmp_path):
     assert not got["info"].duplicated().any()
     assert set(got["info"]) == set(want["info"])
     assert isinstance(got, pd.DataFrame)
+
+
+def test_requested_replies_are_stored_before_scoring(spark, tmp_path):
+    # Tickers, titles and replies are made up for the test.
+    pending = spark.createDataFrame([("AA", "AA wins contract"), ("BB", "BB misses")], "ticker string, title string")
+    path = str(tmp_path / "replies")
+
+    def scorer(tickers, titles):
+        return ["Score: 4.5" if t.startswith("AA") else "n/a" for t in titles]
+
+    assert staging.request_replies(spark, pending, path, scorer) == 2
+    scored = staging.store_then_score_replies(spark, spark.read.parquet(path), str(tmp_path / "stored"))
+    assert sorted((r.ticker, r.impact) for r in scored.collect()) == [("AA", 4), ("BB", 0)]
+    assert staging.request_replies(spark, pending, path) == 0

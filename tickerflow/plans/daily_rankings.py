@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -159,6 +160,9 @@ def train_and_store(spark: SparkSession, train: DataFrame, folder: str) -> Train
     metrics = spark.read.parquet(metrics_path)
     outliers = models.feature_outliers(train)
     summary = models.run_summary(models.group_sizes(train), metrics).first()
+    logging.getLogger("tickerflow.models").info(
+        "training run: %s tickers fitted, %s skipped, mean R2 %s", summary["n_fitted"], summary["n_skipped"],
+        summary["mean_r2"])
     return TrainingRun(stored.drop("last_updated"), metrics, outliers, summary["n_fitted"], summary["n_skipped"],
                        summary["mean_r2"])
 

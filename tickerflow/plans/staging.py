@@ -9,7 +9,9 @@ itself instead of extra passes over the data.
 from __future__ import annotations
 
 import dataclasses
+import logging
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,8 @@ FILING_HISTORY_SCHEMA = T.StructType([
 
 ALERT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in filings.ALERT_COLUMNS])
 
+LOG = logging.getLogger("tickerflow.loads")
+
 REPLY_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("title", T.StringType()),
     T.StructField("reply", T.StringType()), T.StructField("replied_at", T.TimestampType()),
@@ -92,7 +96,9 @@ def stage_news(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, group: s
         staged = news.stage_search(batch, history)
     kept = Observation(f"kept_{group}")
     io.write_append(staged.observe(kept, F.count(F.lit(1)).alias("n")), history_path)
-    return LoadReport(spark.read.parquet(history_path), read=seen.get.get("n", 0), kept=kept.get.get("n", 0))
+    report = LoadReport(spark.read.parquet(history_path), read=seen.get.get("n", 0), kept=kept.get.get("n", 0))
+    LOG.info("staged group %s: read %s, kept %s, removed %s", group, report.read, report.kept, report.removed)
+    return report
 
 
 def enrich_news_tables(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, folder: str) -> DataFrame:
@@ -108,6 +114,31 @@ def enrich_news_tables(spark: SparkSession, raw: DataFrame, lexicon: DataFrame,
         spark.read.parquet(os.path.join(folder, "news_b")))
 
 
+def request_replies(spark: SparkSession, pending: DataFrame, reply_path: str,
+                    scorer: Callable[[list[str], list[str]], list[str | None]] | None = None) -> int:
+    """Ask a caller-supplied scorer for replies to pending (ticker, title) pairs and store them.
+
+    ``scorer(tickers, titles) -> replies`` runs inside tasks on Arrow batches
+    (``mapInPandas``); its replies are appended to the reply table before any
+    score is computed from them.  Without a scorer nothing is requested.
+    Returns the number of stored new replies.
+    """
+    if scorer is None:
+        return 0
+
+    def ask(batches):
+        import pandas as pd
+        for pdf in batches:
+            replies = scorer(pdf["ticker"].tolist(), pdf["title"].tolist())
+            yield pd.DataFrame({"ticker": pdf["ticker"], "title": pdf["title"], "reply": replies,
+                                "replied_at": pd.Timestamp.now(tz="UTC")})
+
+    new = pending.select("ticker", "title").mapInPandas(ask, REPLY_SCHEMA)
+    stored = Observation("replies_stored")
+    io.write_append(new.observe(stored, F.count(F.lit(1)).alias("n")), reply_path)
+    return stored.get.get("n", 0)
+
+
 def store_then_score_replies(spark: SparkSession, replies: DataFrame, reply_path: str) -> DataFrame:
     """Append replies not yet stored, then score from the stored table only.
 
