@@ -78,3 +78,28 @@ def test_union_lookup_and_columns(spark):
                     TR.open_to_close_pct(F.col("o"), F.col("c")).alias("p")).collect()[0]
     assert (row.f, row.g, row.id, row.w) == ("AA", "", "AA_2025-01-05_09:03:02", 1)
     assert math.isclose(row.p, 1.02) or math.isclose(row.p, 1.01)
+
+
+def test_pivot_then_unpivot_gives_the_bars_back(spark, sf001):
+    from tickerflow import jobs
+    from tickerflow.operators import prices
+    symbols = ("NOVQX", "^CMPI", "^BRDI")
+    bars = jobs.bar_returns(spark, sf001).where(F.col("ticker").isin(list(symbols)))
+    tickers = spark.read.parquet(f"{sf001}/tickers.parquet")
+    wide = prices.pivot_bars(bars, symbols)
+    back = prices.unpivot_bars(wide, symbols, tickers)
+    want = bars.select("trade_date", "ticker", "close", "volume", (F.col("ret") * 100).alias("pct"))
+    # A bar whose three fields are all NULL looks like "no bar" in the wide table.
+    want = want.where(F.col("close").isNotNull() | F.col("volume").isNotNull() | F.col("pct").isNotNull())
+    assert sorted(map(tuple, back.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_write_csv_modes(spark, tmp_path):
+    from tickerflow.sources import io
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    path = str(tmp_path / "out")
+    io.write_csv(df, path)
+    io.write_csv(df, path, mode="append")
+    assert io.read_csv(spark, path, df.schema).count() == 2
+    snap = io.write_csv(df, path, run_ts=dt.datetime(2025, 1, 1))
+    assert "run_ts=20250101T000000000000Z" in snap and io.read_csv(spark, snap, df.schema).count() == 1

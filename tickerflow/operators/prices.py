@@ -80,6 +80,26 @@ def pivot_bars(bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
     return wide.select(*out)
 
 
+def unpivot_bars(wide: DataFrame, symbols: Sequence[str], tickers: DataFrame,
+                 fields: Sequence[str] = ("close", "volume", "pct")) -> DataFrame:
+    """Wide per-date columns (``<prefix>_<field>``) back to one row per (ticker, date).
+
+    Rows whose fields are all NULL are dropped (the ticker had no bar that
+    day); stock rows without a close are dropped, index rows are kept.
+    """
+    parts = []
+    for s in symbols:
+        prefix = s.lstrip("^").lower()
+        parts.append(F.struct(F.lit(s).alias("ticker"),
+                              *[F.col(f"{prefix}_{f}").alias(f) for f in fields]))
+    long = wide.select("trade_date", F.inline(F.array(*parts)))
+    present = F.lit(False)
+    for f in fields:
+        present = present | F.col(f).isNotNull()
+    long = with_kind(long.where(present), tickers)
+    return long.where(~((F.col("kind") == "stock") & F.col("close").isNull())).drop("kind")
+
+
 def simple_moving_average(bars: DataFrame, windows: Sequence[int] = (20, 50)) -> DataFrame:
     """Row-count moving averages of close; NULL until n non-NULL closes exist."""
     base = Window.partitionBy("ticker").orderBy("trade_date")

@@ -77,6 +77,14 @@ def truncate_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", run_ts: dt.datetime | None = None) -> str:
+    """CSV export with header: ``overwrite``, ``append``, or (with ``run_ts``) a new snapshot folder."""
+    if run_ts is not None:
+        return write_csv_snapshot(df, path, run_ts)
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    return path
+
+
 def snapshot_path(folder: str, run_ts: dt.datetime) -> str:
     return os.path.join(folder, "run_ts=" + run_ts.strftime("%Y%m%dT%H%M%S%fZ"))
 
