@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions import columns as C
 from tickerflow.operators.common import pick_one
+from tickerflow.operators.transforms import anti_join_new
 
 FILING_FIELDS = ["ticker", "cik", "form_type", "filing_date", "accession_number", "filing_url"]
 FILING_KEY = ["ticker", "filing_date", "form_type"]
@@ -30,7 +31,7 @@ def archive_filings(filings: DataFrame, history: DataFrame | None = None) -> Dat
     """Complete filings whose key is not yet stored; one per key (smallest accession)."""
     rows = complete_filings(filings)
     if history is not None:
-        rows = rows.join(history.select(*FILING_KEY).distinct(), FILING_KEY, "left_anti")
+        rows = anti_join_new(rows, history, FILING_KEY, bound_col="filing_date")
     order = [F.col("accession_number"), F.col("cik"), F.col("filing_url")]
     return pick_one(rows, FILING_KEY, order, ["cik", "accession_number", "filing_url"]).select(*FILING_FIELDS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions import columns as C
 from tickerflow.functions import text as X
 from tickerflow.operators.common import in_universe, pick_one
-from tickerflow.operators.transforms import first_ticker
+from tickerflow.operators.transforms import anti_join_new, first_ticker
 
 STAGED_COLUMNS = [
     "feed", "ticker", "title", "summary", "publisher", "link", "publish_date", "type",
@@ -56,7 +56,9 @@ def _dedupe_batch(df: DataFrame, history: DataFrame | None) -> DataFrame:
     map-side.
     """
     if history is not None:
-        df = df.join(history.select("ticker", "publish_date").distinct(), ["ticker", "publish_date"], "left_anti")
+        # Only the batch's time range of the history is read (pruned by
+        # partition and row-group statistics), however long the history is.
+        df = anti_join_new(df, history, ["ticker", "publish_date"], bound_col="publish_date")
     payload = [c for c in df.columns if c not in ("ticker", "publish_date")]
     order = [F.col("fetched_at")]
     # Beyond the stated title and link, every other field breaks ties (NULLs
