@@ -10,27 +10,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Feeds land their times as text in four layouts.  The first is already the
-# desk's fixed UTC-7 wall clock; the other three are UTC.
+# desk's fixed UTC-7 wall clock; the other three are UTC.  Each layout is
+# validated by one whole-text pattern; its fields then sit at fixed
+# positions (1-based start, length) for year, month, day, hour, minute and
+# second.
 _PUBLISH_LAYOUTS = (
-    # (pattern over the whole text, group order y, M, d, H, m, s; is UTC)
-    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", (3, 1, 2, 4, 5, None), False),
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6), True),
-    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$", (1, 2, 3, 4, 5, 6), True),
-    (r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})$", (1, 2, 3, 4, 5, 6), True),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$", ((7, 4), (1, 2), (4, 2), (12, 2), (15, 2), None), False),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)), True),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$", ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)), True),
+    (r"^\d{8}T\d{6}$", ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2)), True),
 )
 
 DESK_OFFSET_HOURS = 7  # fixed UTC-7, no daylight saving
 
 
-def _part(text: Column, pattern: str, group: int | None) -> Column:
-    if group is None:
-        return F.lit(0)
-    return F.regexp_extract(text, pattern, group).cast("int")
-
-
-def _wall_clock(text: Column, pattern: str, groups) -> Column:
-    y, mo, d, h, mi, s = (_part(text, pattern, g) for g in groups)
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(16,6)"))
+def _wall_clock(text: Column, positions) -> Column:
+    parts = [F.lit(0) if p is None else F.substring(text, p[0], p[1]).cast("int") for p in positions]
+    y, mo, d, h, mi, sec = parts
+    return F.try_make_timestamp_ntz(y, mo, d, h, mi, sec.cast("decimal(16,6)"))
 
 
 def parse_publish_time(text: Column) -> Column:
@@ -40,8 +37,8 @@ def parse_publish_time(text: Column) -> Column:
     '', 'N/A' and NULL give NULL.
     """
     expr = None
-    for pattern, groups, is_utc in _PUBLISH_LAYOUTS:
-        value = _wall_clock(text, pattern, groups)
+    for pattern, positions, is_utc in _PUBLISH_LAYOUTS:
+        value = _wall_clock(text, positions)
         if is_utc:
             value = value - F.expr(f"INTERVAL {DESK_OFFSET_HOURS} HOURS")
         expr = F.when(text.rlike(pattern), value) if expr is None else expr.when(text.rlike(pattern), value)
@@ -50,8 +47,8 @@ def parse_publish_time(text: Column) -> Column:
 
 def parse_wall_clock_seconds(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text -> TIMESTAMP_NTZ kept as written."""
-    pattern, groups, _ = _PUBLISH_LAYOUTS[1]
-    return F.when(text.rlike(pattern), _wall_clock(text, pattern, groups))
+    pattern, positions, _ = _PUBLISH_LAYOUTS[1]
+    return F.when(text.rlike(pattern), _wall_clock(text, positions))
 
 
 def parse_iso_date(text: Column) -> Column:
