@@ -121,7 +121,7 @@ def test_stream_watchlist_alerts_one_row_per_link(spark, sf001, tmp_path):
 
 def test_requested_replies_are_stored_before_scoring(spark, tmp_path):
     # Tickers, titles and replies are made up for the test.
-    pending = spark.createDataFrame([("AA", "AA wins contract"), ("BB", "BB misses")], "ticker string, title string")
+    pending = spark.createDataFrame([("AA", "AA wins order"), ("BB", "BB misses")], "ticker string, title string")
     path = str(tmp_path / "replies")
 
     def scorer(tickers, titles):

@@ -176,7 +176,7 @@ def clip(x: Column, bound: float) -> Column:
     return F.when(x.isNotNull(), F.greatest(F.least(x, F.lit(bound)), F.lit(-bound)))
 
 
-# The same publish-time rule in DuckDB SQL, for the reference statements that
+# The same publish-time rule in DuckDB SQL, for the expected-result statements that
 # check the jobs; ``{col}`` is the text column.
 PUBLISH_TS_SQL = """CASE
   WHEN regexp_full_match({col}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}')

@@ -151,7 +151,7 @@ def reliability(polarity_value: Column) -> Column:
     return F.greatest(F.lit(0.0), 1 - F.abs(polarity_value))
 
 
-# --- the same scoring rules in DuckDB SQL, for the reference statements ------------------
+# --- the same scoring rules in DuckDB SQL, for the expected-result statements ------------------
 # ``texts`` must be a CTE with one column ``text``; these CTEs add
 # ``text_scores(text, polarity, compound)`` by unnesting tokens with positions,
 # an independent relational formulation of the array code above.

@@ -79,7 +79,7 @@ def render_alerts(alerts: DataFrame) -> DataFrame:
                          body.alias("body"))
 
 
-# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+# --- expected-result statements (DuckDB) stating what the jobs above return ----------------------
 
 ARCHIVE_FILINGS_SQL = """
 WITH complete AS (

@@ -271,7 +271,7 @@ def holdout_evaluate(rows: DataFrame, x: str = "x_sent", y: str = LABEL, seed: i
         F.when(sst != 0, 1 - sse / sst).alias("r2"), (sse / F.count(F.lit(1)).over(wt)).alias("mse"))
 
 
-# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+# --- expected-result statements (DuckDB) stating what the jobs above return ----------------------
 
 def _model_rows_cte() -> str:
     from tickerflow.operators.ranking import _aligned_cte

@@ -155,7 +155,7 @@ def merge_feeds(enriched: DataFrame, tickers: DataFrame) -> DataFrame:
     return in_universe(merged, tickers).distinct()
 
 
-# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+# --- expected-result statements (DuckDB) stating what the jobs above return ----------------------
 
 def _staging_sql() -> str:
     """CTEs staged_a, staged_b, enriched and merged over news_raw, lexicon and tickers."""

@@ -163,7 +163,7 @@ def pad_non_trading_days(bars: DataFrame, article_days: DataFrame) -> DataFrame:
     return bars.select("ticker", "trade_date", "close", "ret").unionByName(pads)
 
 
-# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+# --- expected-result statements (DuckDB) stating what the jobs above return ----------------------
 
 _CLEAN_BARS_CTE = """
 universe AS (SELECT DISTINCT ticker, kind FROM tickers),

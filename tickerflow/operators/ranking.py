@@ -149,7 +149,7 @@ def friday_rankings(aligned: DataFrame) -> DataFrame:
                       cross_rank(F.col("friday_change")).alias("friday_rank"), "friday_mean_4")
 
 
-# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+# --- expected-result statements (DuckDB) stating what the jobs above return ----------------------
 
 def _aligned_cte() -> str:
     from tickerflow.operators.prices import CLEAN_BARS_SQL_CTE

@@ -212,7 +212,7 @@ def densify_calendar(merged: DataFrame, tickers: DataFrame) -> DataFrame:
     return real.unionByName(fill)
 
 
-# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+# --- expected-result statements (DuckDB) stating what the jobs above return ----------------------
 
 _ANALYST_CTE = """
 analyst_one AS (

@@ -105,7 +105,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, missing_ok: b
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-# --- reference statements (DuckDB) stating what the jobs return ------------------------------
+# --- expected-result statements (DuckDB) stating what the jobs return ------------------------------
 # A CSV snapshot read back equals the landed table; a truncated table is empty.
 CSV_ROUND_TRIP_SQL = "SELECT * FROM news_raw"
 TRUNCATE_QUOTES_SQL = "SELECT * FROM quote_polls WHERE false"

@@ -295,7 +295,7 @@ def extract_filings(payloads: DataFrame, tickers: DataFrame, as_of, base: str =
                        filing_url(base, F.col("cik"), F.col("h.acc")).alias("filing_url"))
 
 
-# --- reference statements (DuckDB) stating what the jobs above return ----------------------
+# --- expected-result statements (DuckDB) stating what the jobs above return ----------------------
 
 _MULTI_ARTICLES_CTE = """
 multi_valid AS (
