@@ -22,6 +22,9 @@ ENRICHED_COLUMNS = [
     "vader_sentiment", "bert_sentiment", "bert_confidence", "headline_sentiment",
 ]
 
+# Staged histories are stored partitioned by the publish day.
+HISTORY_PARTITION = "publish_day"
+
 TIE_BREAK_COLUMNS = ["summary", "publisher", "related_tickers", "source", "type", "overall_sentiment_score",
                      "overall_sentiment_label", "summary_polarity", "landed_polarity", "feed"]
 
@@ -58,7 +61,8 @@ def _dedupe_batch(df: DataFrame, history: DataFrame | None) -> DataFrame:
     if history is not None:
         # Only the batch's time range of the history is read (pruned by
         # partition and row-group statistics), however long the history is.
-        df = anti_join_new(df, history, ["ticker", "publish_date"], bound_col="publish_date")
+        df = anti_join_new(df, history, ["ticker", "publish_date"], bound_col="publish_date",
+                           partition_col=HISTORY_PARTITION)
     payload = [c for c in df.columns if c not in ("ticker", "publish_date")]
     order = [F.col("fetched_at")]
     # Beyond the stated title and link, every other field breaks ties (NULLs

@@ -114,18 +114,21 @@ def conform_schema(df: DataFrame, schema: T.StructType, renames: Mapping[str, st
 
 
 def anti_join_new(batch: DataFrame, target: DataFrame, keys: Sequence[str],
-                  bound_col: str | None = None) -> DataFrame:
+                  bound_col: str | None = None, partition_col: str | None = None) -> DataFrame:
     """Rows of ``batch`` whose key is not stored in ``target``.
 
     With ``bound_col``, the target is first limited to the batch's range of
-    that column (usually a date), so partition pruning and Parquet statistics
-    keep the scan of a long history small.
+    that column (usually a time), so Parquet statistics keep the scan of a
+    long history small; with ``partition_col`` (the target's date partition
+    column) the same range also prunes whole partitions.
     """
-    stored = target.select(*keys)
+    stored = target
     if bound_col:
         lo, hi = batch.agg(F.min(bound_col)).scalar(), batch.agg(F.max(bound_col)).scalar()
         stored = stored.where(F.col(bound_col).between(lo, hi))
-    return batch.join(stored.distinct(), list(keys), "left_anti")
+        if partition_col and partition_col in target.columns:
+            stored = stored.where(F.col(partition_col).between(F.to_date(lo), F.to_date(hi)))
+    return batch.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def lookup_sector(df: DataFrame, tickers: DataFrame, unknown: str = "Unknown") -> DataFrame:

@@ -36,6 +36,8 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("reliability_score", T.DoubleType()), T.StructField("lexical_diversity", T.DoubleType()),
 ])
 
+STAGED_HISTORY_SCHEMA = T.StructType([*STAGED_SCHEMA.fields, T.StructField("publish_day", T.DateType())])
+
 FILING_HISTORY_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("cik", T.StringType()),
     T.StructField("form_type", T.StringType()), T.StructField("filing_date", T.DateType()),
@@ -86,7 +88,7 @@ def stage_news(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, group: s
     Keys already in the history are skipped and the batch is deduplicated on
     (ticker, publish_date); rows read, kept and removed are reported.
     """
-    history = io.read_parquet_or_empty(spark, history_path, STAGED_SCHEMA)
+    history = io.read_parquet_or_empty(spark, history_path, STAGED_HISTORY_SCHEMA)
     feeds = ["multi", "headline"] if group == "a" else ["search"]
     seen = Observation(f"read_{group}")
     batch = raw.where(F.col("feed").isin(feeds)).observe(seen, F.count(F.lit(1)).alias("n"))
@@ -95,8 +97,11 @@ def stage_news(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, group: s
     else:
         staged = news.stage_search(batch, history)
     kept = Observation(f"kept_{group}")
-    io.write_append(staged.observe(kept, F.count(F.lit(1)).alias("n")), history_path)
-    report = LoadReport(spark.read.parquet(history_path), read=seen.get.get("n", 0), kept=kept.get.get("n", 0))
+    staged = staged.withColumn(news.HISTORY_PARTITION, F.to_date("publish_date"))
+    io.write_append(staged.observe(kept, F.count(F.lit(1)).alias("n")), history_path,
+                    partition_by=[news.HISTORY_PARTITION])
+    table = spark.read.parquet(history_path).select(*news.STAGED_COLUMNS)
+    report = LoadReport(table, read=seen.get.get("n", 0), kept=kept.get.get("n", 0))
     LOG.info("staged group %s: read %s, kept %s, removed %s", group, report.read, report.kept, report.removed)
     return report
 
@@ -106,8 +111,8 @@ def enrich_news_tables(spark: SparkSession, raw: DataFrame, lexicon: DataFrame,
     a_hist, b_hist = os.path.join(folder, "staged_a"), os.path.join(folder, "staged_b")
     stage_news(spark, raw, lexicon, "a", a_hist)
     stage_news(spark, raw, lexicon, "b", b_hist)
-    a = news.enrich(spark.read.parquet(a_hist), lexicon, "a", recompute_polarity=False)
-    b = news.enrich(spark.read.parquet(b_hist), lexicon, "b", recompute_polarity=True)
+    a = news.enrich(spark.read.parquet(a_hist).drop(news.HISTORY_PARTITION), lexicon, "a", recompute_polarity=False)
+    b = news.enrich(spark.read.parquet(b_hist).drop(news.HISTORY_PARTITION), lexicon, "b", recompute_polarity=True)
     io.write_overwrite(a, os.path.join(folder, "news_a"))
     io.write_overwrite(b, os.path.join(folder, "news_b"))
     return spark.read.parquet(os.path.join(folder, "news_a")).unionByName(
