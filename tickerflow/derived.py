@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import models, news, prices, ranking, signals
-from tickerflow.session import ensure_utc
+from tickerflow.session import ensure_utc, new_work_dir
 from tickerflow.sources.tables import Tables
 
 
@@ -41,7 +41,15 @@ class Derived:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return news.merge_feeds(self.enriched, self.t.tickers)
+        """The merged, text-scored news, computed once and checkpointed.
+
+        Most article jobs read it in several branches of one plan; writing it
+        once as a table under the shared ``spark.checkpoint.dir`` keeps the
+        text scoring from running once per branch and cuts the lineage.
+        """
+        path = new_work_dir(self.spark, "merged_news")
+        news.merge_feeds(self.enriched, self.t.tickers).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def merged_articles(self) -> DataFrame:
