@@ -19,18 +19,20 @@ from pyspark.sql import functions as F
 from tickerflow.llm.common import Ragged, WordIndex
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
-# White space to the tokenizer; str.split() cuts at these and at four control characters.
-SPLIT_ONLY_BY_PYTHON = ("\x1c", "\x1d", "\x1e", "\x1f")
+# Texts with these go to the tokenizer whole: str.split() takes the first four for
+# white space, and str.lower() treats the last two by their surroundings.
+TAKEN_WHOLE = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "İ")
 
 
 class WordEncoder:
     """Token ids of whole texts, with each distinct word passed to the tokenizer once.
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are the ids of its words, end to end.
+    The tokenizer lowers letters, drops white space, never joins characters
+    across it, and parts a stop or comma from the letter before it. So a text's
+    ids are those of its words, end to end.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, most_words: int = 600_000) -> None:
+    def __init__(self, tokenizer_file: str, end_id: int, most_words: int = 400_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -38,29 +40,38 @@ class WordEncoder:
         self.reset()
 
     def reset(self) -> None:
-        self.words, self.ids = WordIndex(), Ragged(np.uint32)
-        self.words[""] = 0  # stands for the end of a document
+        self.words, self.parts = WordIndex(), Ragged(np.int32)  # a word's parts: itself, or letters and a stop
+        self.cores, self.ids = WordIndex(), Ragged(np.uint32)
+        self.words[""] = self.cores[""] = 0  # stands for the end of a document
+        self.parts.append(np.array([0]), np.array([1]))
         self.ids.append(np.array([self.end_id], np.uint32), np.array([1]))
 
+    def learn(self) -> None:
+        fresh, self.words.fresh = self.words.fresh, []
+        parted = [w[-1] in ",." and w[-2:-1].isalpha() for w in fresh]
+        parts = [part for word, two in zip(fresh, parted) for part in ((word[:-1], word[-1]) if two else (word,))]
+        self.parts.append(self.cores.of(parts), np.array(parted) + 1)
+        for at in range(0, len(self.cores.fresh), 10_000):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(self.cores.fresh[at:at + 10_000],
+                                                                     add_special_tokens=False)]
+            self.ids.append(np.array([i for ids in found for i in ids], np.uint32),
+                            np.array([len(ids) for ids in found]))
+        self.cores.fresh = []
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each closed by the end id, and the count for each text."""
         if len(self.words) > self.most_words:
             self.reset()
-        split = [[text] if any(c in text for c in SPLIT_ONLY_BY_PYTHON) else text.split() for text in texts]
+        split = [[text] if any(c in text for c in TAKEN_WHOLE) else text.lower().split() for text in texts]
         for words in split:
             words.append("")
         index = self.words.of([word for words in split for word in words])
-        if fresh := self.words.fresh:
-            for at in range(0, len(fresh), 10_000):
-                found = [x.ids for x in self.tokenizer.encode_batch_fast(fresh[at:at + 10_000],
-                                                                         add_special_tokens=False)]
-                self.ids.append(np.array([i for ids in found for i in ids], np.uint32),
-                                np.array([len(ids) for ids in found]))
-            self.words.fresh = []
-        ids, lengths = self.ids.take(index)
-        ends = np.cumsum([len(words) for words in split]) - 1
-        counts = np.diff(np.cumsum(lengths)[ends], prepend=0)
-        return ids, counts
+        if self.words.fresh:
+            self.learn()
+        rows, parts = self.parts.take(index)
+        ids, lengths = self.ids.take(rows)
+        ends = np.cumsum(parts)[np.cumsum([len(words) for words in split]) - 1] - 1
+        return ids, np.diff(np.cumsum(lengths)[ends], prepend=0)
 
 
 _ENCODERS: dict[tuple, WordEncoder] = {}  # one for each worker process, kept between its tasks

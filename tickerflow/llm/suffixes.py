@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.common import spread, whole_groups
@@ -287,7 +287,10 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = 16 << 20) -> DataFrame:
     return found.select(*[docs[c] for c in docs.columns], "applied.kept", "applied.removed")
 
 
-@F.pandas_udf("string")
-def readable(kept: pd.Series) -> pd.Series:
-    """Kept bytes as text; a character of which only some bytes are left goes."""
-    return kept.map(lambda data: None if data is None else bytes(data).decode(errors="ignore"))
+def readable(kept: str) -> Column:
+    """A column of kept bytes as text; a character of which only some bytes are left goes."""
+    @F.pandas_udf("string")
+    def decoded(data: pd.Series) -> pd.Series:
+        return data.map(lambda part: None if part is None else bytes(part).decode(errors="ignore"))
+
+    return decoded(kept)
