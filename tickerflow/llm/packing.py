@@ -32,7 +32,7 @@ class WordEncoder:
     ids are those of its words, end to end.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, most_words: int = 400_000) -> None:
+    def __init__(self, tokenizer_file: str, end_id: int, most_words: int = 250_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)

@@ -138,7 +138,7 @@ def shared_leads(docs: DataFrame, buckets: int) -> DataFrame:
             held.append((texts.owner[once] + sum(map(len, ids)), texts.lead[once]))
             ids.append(rows["doc_id"].to_numpy(np.int64))
             count += len(once)
-            if count > 1_000_000:
+            if count > 500_000:
                 yield blocks()
                 held, ids, count = [], [], 0
         if count:
@@ -255,7 +255,7 @@ def removed_bytes(texts: Texts, rows: pd.DataFrame) -> np.ndarray:
     return np.cumsum(change)[:len(texts.bytes) - 8] > 0
 
 
-def remove_repeats(docs: DataFrame, bucket_bytes: int = 16 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20) -> DataFrame:
     """``docs`` with ``kept`` (binary, the bytes that stay) and ``removed`` (the runs of bytes that go).
 
     A byte of the UTF-8 text goes if a string of 50 bytes that covers it also

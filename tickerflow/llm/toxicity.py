@@ -8,8 +8,10 @@ A document's score is that of its worst window.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,14 +31,15 @@ def core(word: str) -> str:
     return word.strip(".,;:!?\"'()[]{}<>*#$%&|-_")
 
 
-def char_grams(word: str) -> set[str]:
+@lru_cache(50_000)
+def char_grams(word: str) -> frozenset[str]:
     padded = f"^{word}$"
-    return {padded[i:i + 3] for i in range(len(padded) - 2)}
+    return frozenset(sys.intern(padded[i:i + 3]) for i in range(len(padded) - 2))
 
 
 def parts(text: str) -> tuple[frozenset, frozenset]:
     """The distinct words of a text, and the distinct runs of three characters in them."""
-    words = frozenset(core(w) for w in text.lower().split())
+    words = frozenset(sys.intern(core(w)) for w in text.lower().split())
     return words, frozenset().union(*map(char_grams, words))
 
 
@@ -166,7 +169,7 @@ class Scorer:
         self.gates = self.network.gate_inputs(np.zeros((1, INPUTS), np.float32))
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        if len(self.words) > 300_000:
+        if len(self.words) > 200_000:
             self.reset()
         split = [text.lower().split() for text in texts]
         places = self.words.of([w for words in split for w in words])
@@ -240,7 +243,7 @@ def best_shift(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float(logit(CUT) - between)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, most_each: int = 2500) -> pd.DataFrame:
+def training_sample(docs: DataFrame, labels: DataFrame, most_each: int = 1200) -> pd.DataFrame:
     """``text, toxic`` of labelled documents: at most ``most_each`` for either label, chosen by a hash of doc_id.
 
     Documents whose crc32(doc_id) leaves 2 when divided by 4 are held out.
