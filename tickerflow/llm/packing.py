@@ -74,9 +74,6 @@ class WordEncoder:
         return ids, np.diff(np.cumsum(lengths)[ends], prepend=0)
 
 
-_ENCODERS: dict[tuple, WordEncoder] = {}  # one for each worker process, kept between its tasks
-
-
 def cut_lengths(tokens: int, capacity: int, slack: int) -> list[int]:
     """Lengths of the pieces of one document.
 
@@ -155,14 +152,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = (tokenizer_file, end_id)
-        encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, WordEncoder(*key))
-        bins = None
+        encoder, bins = WordEncoder(tokenizer_file, end_id), None
         for batch in batches:
             if bins is None and len(batch):
                 bins = Bins(capacity, int(batch["task"].iloc[0]) << 33)
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
+            for at in range(0, len(batch), 250):
+                part = batch.iloc[at:at + 250]
                 ids, counts = encoder.encode(part["text"].tolist())
                 data, begin = ids.astype("<u4").tobytes(), 0
                 for doc_id, count in zip(part["doc_id"].tolist(), counts.tolist()):

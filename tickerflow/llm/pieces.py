@@ -9,6 +9,7 @@ row's key and the place in the text, so a row is always cut alike.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tickerflow.llm.common import Growing, Ragged, WordIndex
 
 SPACE = "▁"  # how the vocabulary writes a space
+STARTS = re.compile(r"[ \n]|(?<=\w)[.,]")  # a word starts here; no piece reaches over its start
 CUT = "\ud800"  # occurs in no valid text
 TINY = 1e-200
 
@@ -41,6 +43,8 @@ class Vocabulary:
         self.pieces = {model.id_to_piece(i): (i, w) for i, w in zip(ranked, weights.tolist())
                        if SPACE not in model.id_to_piece(i)[1:]}
         self.longest = max(map(len, self.pieces))
+        # Also the beginnings of pieces, without weight, to see early that no piece goes on.
+        self.begun = {piece[:end]: (0, 0.0) for piece in self.pieces for end in range(1, len(piece))} | self.pieces
         self.texts = Ragged(np.uint8)
         spelled = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                    else b"" if model.is_control(i) or model.is_unknown(i)
@@ -52,28 +56,36 @@ class Vocabulary:
 
         An id below zero is a character without a piece.
         """
-        pieces, longest = self.pieces, self.longest
-        reach, steps = [1.0], []
+        begun, n = self.begun, len(word)
         written = word.replace(SPACE, "\0").replace(" ", SPACE)  # that sign itself, in a text, is spelled in bytes
-        for end in range(1, len(word) + 1):
-            starts, ids, sums, total = [], [], [], 0.0
-            for start in range(max(0, end - longest), end):
-                if found := pieces.get(written[start:end]):
-                    total += reach[start] * found[1]
+        reach, steps = [1.0] + [0.0] * n, [([], [], []) for _ in range(n + 1)]
+        for start in range(n):
+            starts, ids, sums = steps[start]
+            if start and not starts:
+                starts.append(start - 1)
+                ids.append(-ord(word[start - 1]) - 1)
+                sums.append(1.0)
+                reach[start] = reach[start - 1] * 1e-6
+            here = reach[start]
+            if here < TINY:  # long words: only ratios matter
+                high = min(n, start + self.longest)
+                reach[start:high + 1] = [r / TINY for r in reach[start:high + 1]]
+                for _, _, later in steps[start + 1:high + 1]:
+                    later[:] = [s / TINY for s in later]
+                here = reach[start]
+            for end in range(start + 1, n + 1):
+                found = begun.get(written[start:end])
+                if found is None:
+                    break
+                if found[1]:
+                    total = reach[end] = reach[end] + here * found[1]
+                    starts, ids, sums = steps[end]
                     starts.append(start)
                     ids.append(found[0])
                     sums.append(total)
-            if not starts:
-                starts, ids, sums, total = [end - 1], [-ord(word[end - 1]) - 1], [1.0], reach[end - 1] * 1e-6
-            else:
-                sums = [s / total for s in sums]
-            if total < TINY:  # long words: only ratios matter
-                low = max(0, end - longest)
-                reach[low:] = [r / TINY for r in reach[low:]]
-                total /= TINY
-            reach.append(total)
-            steps.append((starts, ids, sums))
-        return steps
+        if not steps[n][0]:
+            steps[n] = ([n - 1], [-ord(word[n - 1]) - 1], [1.0])
+        return [(starts, ids, [s / sums[-1] for s in sums]) for starts, ids, sums in steps[1:]]
 
 
 @cache
@@ -116,8 +128,7 @@ class Sampler:
     def encode(self, keys: np.ndarray, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > 250_000:
             self.reset()
-        # A word starts at each space or line break; no piece goes on beyond either.
-        split = [(" " + text).replace(" ", CUT + " ").replace("\n", CUT + "\n").split(CUT)[1:] for text in texts]
+        split = [STARTS.sub(CUT + r"\g<0>", " " + text).split(CUT)[1:] for text in texts]
         places = self.words.of([w for words in split for w in words])
         if self.words.fresh:
             self.learn()
@@ -165,7 +176,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, alpha: float =
     A larger ``alpha`` favours frequent pieces. The same doc_id and text always
     give the same pieces, in any batch or partition. A null text has null
     pieces; an empty one has the piece of the space that precedes every text.
-    Pieces never reach over a space.
+    Pieces never reach over a space, a line break, or a stop or comma after a letter.
     """
     model_file = _model(model_file)
 

@@ -169,7 +169,7 @@ class Scorer:
         self.gates = self.network.gate_inputs(np.zeros((1, INPUTS), np.float32))
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        if len(self.words) > 200_000:
+        if len(self.words) > 100_000:
             self.reset()
         split = [text.lower().split() for text in texts]
         places = self.words.of([w for words in split for w in words])
