@@ -36,8 +36,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Passages of 50 bytes or more that an earlier document has are cut out; every document stays."""
-    kept = suffixes.remove_repeats(docs)
-    return _with_text(kept, F.when(F.size("removed") > 0, suffixes.readable("kept")).otherwise(F.col("text"))) \
+    kept = suffixes.remove_repeats(docs, as_text=True)
+    return _with_text(kept, F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col("text"))) \
         .select(*docs.columns)
 
 
