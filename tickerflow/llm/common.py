@@ -16,6 +16,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to pass rows to Python by the thousand: texts may be long."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared ``spark.checkpoint.dir``, scheme included."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickerflow.llm.common import in_small_batches
+
 # Shares of the lexicon that the subsets keep: first all of it, then ever smaller
 # ones. The longer a text, the smaller the subsets that an edit may miss.
 SUBSET_SHARES = np.array([1] + 7 * [1 / 8] + 8 * [1 / 32] + 8 * [1 / 128] + 8 * [1 / 512])
@@ -51,7 +53,7 @@ def term_lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float
                 found, rows = Counter(), 0
         yield pd.DataFrame({"term": [t for t, n in found.items() if n >= least_share * rows]}, dtype=object)
 
-    texts = docs.select("text")
+    texts = in_small_batches(docs).select("text")
     candidates = [r[0] for r in texts.mapInPandas(frequent_in_part, "term string").groupBy("term").count()
                   .select("term").collect()]
     shared = docs.sparkSession.sparkContext.broadcast(frozenset(candidates))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import Ragged, WordIndex
+from tickerflow.llm.common import Ragged, WordIndex, in_small_batches
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 # Texts with these go to the tokenizer whole: str.split() takes the first four for
@@ -172,5 +172,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
             bins.finish()
             yield bins.take()
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.spark_partition_id().alias("task"))
+    rows = in_small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.spark_partition_id().alias("task"))
     return rows.mapInPandas(pack, PIECES)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import Growing, Ragged, WordIndex
+from tickerflow.llm.common import Growing, Ragged, WordIndex, in_small_batches
 
 SPACE = "▁"  # how the vocabulary writes a space
 STARTS = re.compile(r"[ \n]|(?<=\w)[.,]")  # a word starts here; no piece reaches over its start
@@ -189,7 +189,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, alpha: float =
                 found += sampler.encode(keys[at:at + 250].to_numpy(), texts[at:at + 250].fillna("").tolist())
             yield pd.Series([None if text is None else ids.tobytes() for text, ids in zip(texts, found)], dtype=object)
 
-    return docs.withColumn("pieces", encoded(F.xxhash64("doc_id"), "text"))
+    return in_small_batches(docs).withColumn("pieces", encoded(F.xxhash64("doc_id"), "text"))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:

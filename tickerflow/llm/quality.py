@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import Ragged, WordIndex, stored
+from tickerflow.llm.common import Ragged, WordIndex, in_small_batches, stored
 
 GOOD, BAD, SILENT = "+", "-", "."
 SYMBOLS = "#$%&*|<>{}[]~^=_\\"
@@ -137,7 +137,7 @@ def score_quality(docs: DataFrame, sample_rows: int = 5000) -> DataFrame:
     ``sample_rows`` of them, chosen by a hash of doc_id. ``keep`` is a quality of
     0.5 or more. Null and empty texts are voted down by the first rule.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
 
     @F.pandas_udf("string")
     def voted(texts: pd.Series) -> pd.Series:

@@ -10,6 +10,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.common import in_small_batches
+
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.ASCII)
@@ -98,7 +100,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def spans(texts: pd.Series) -> pd.Series:
         return texts.map(secret_spans, na_action=None)
 
-    return docs.withColumn("secrets", spans("text"))
+    return in_small_batches(docs).withColumn("secrets", spans("text"))
 
 
 def redact(text: str | None, mask: str) -> str | None:
@@ -119,4 +121,4 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     def redacted(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: redact(text, mask), na_action=None)
 
-    return docs.withColumn("text", redacted("text"))
+    return in_small_batches(docs).withColumn("text", redacted("text"))

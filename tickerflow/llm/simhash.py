@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import stored, unite, whole_groups
+from tickerflow.llm.common import in_small_batches, stored, unite, whole_groups
 from tickerflow.llm.components import connected_components
 
 BITS = 64
@@ -47,7 +47,7 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, words) for text in texts], dtype="int64")
 
-    return docs.withColumn("fingerprint", simhash("text"))
+    return in_small_batches(docs).withColumn("fingerprint", simhash("text"))
 
 
 def linked_in_groups(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:

@@ -22,10 +22,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import spread, whole_groups
+from tickerflow.llm.common import in_small_batches, spread, whole_groups
 
 GRAM, LEAD = 50, 24
 SPAN = GRAM - LEAD  # a string's place lies this far behind its start at most
@@ -255,21 +255,24 @@ def removed_bytes(texts: Texts, rows: pd.DataFrame) -> np.ndarray:
     return np.cumsum(change)[:len(texts.bytes) - 8] > 0
 
 
-def remove_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20, as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (binary, the bytes that stay) and ``removed`` (the runs of bytes that go).
 
+    With ``as_text``, ``kept`` is a string; a character of which only some bytes
+    stay goes.
+
     A byte of the UTF-8 text goes if a string of 50 bytes that covers it also
     starts in a document with a smaller doc_id; strings are judged on the input.
     Rows with the same doc_id don't affect each other. A null text counts as
     empty; a row with a null doc_id keeps all of its text and affects no other.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and octet_length(text) >= 50")
+    texts = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null and octet_length(text) >= 50")
     size, rows = texts.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
     buckets = max(1, -(-(size or 0) // bucket_bytes))
     leads = shared_leads(texts, buckets)
     marks = repeated_strings(texts, leads, buckets, sampled_splitters(texts, buckets, rows))
 
-    @F.pandas_udf("kept binary, removed array<struct<start:int,end:int>>")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, removed array<struct<start:int,end:int>>")
     def applied(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for columns in batches:
             batch, kept, runs = pd.concat(columns, axis=1, keys=["text", "names", "marks"]), [], []
@@ -281,16 +284,10 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20) -> DataFrame:
                     kept.append((data[~own] if known else data).tobytes())
                     edges = np.flatnonzero(np.diff(np.concatenate(([False], own, [False])))).tolist() if known else []
                     runs.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
+            if as_text:
+                kept = [data.decode(errors="ignore") for data in kept]
             yield pd.DataFrame({"kept": kept, "removed": runs})
 
     found = docs.join(marks, "doc_id", "left").withColumn("applied", applied("text", "names", "marks"))
     return found.select(*[docs[c] for c in docs.columns], "applied.kept", "applied.removed")
 
-
-def readable(kept: str) -> Column:
-    """A column of kept bytes as text; a character of which only some bytes are left goes."""
-    @F.pandas_udf("string")
-    def decoded(data: pd.Series) -> pd.Series:
-        return data.map(lambda part: None if part is None else bytes(part).decode(errors="ignore"))
-
-    return decoded(kept)

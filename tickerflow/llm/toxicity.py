@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import WordIndex
+from tickerflow.llm.common import WordIndex, in_small_batches
 
 WINDOW, STEP = 24, 12
 HIDDEN = 8
@@ -279,4 +279,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pd.Series(np.concatenate([own.scores(texts[at:at + 250]) for at in range(0, len(texts), 250)]
                                            or [np.zeros(0)]))
 
-    return docs.withColumn("toxicity", scored("text"))
+    return in_small_batches(docs).withColumn("toxicity", scored("text"))
