@@ -39,3 +39,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
+
+
+@pytest.fixture(scope="session")
+def sf_small() -> str:
+    return str(data_root() / "sf0.001")

@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import duck
 from tickerflow import jobs
-from tickerflow.functions.stats import betainc_regularized, t_two_sided_p
+from tickerflow.functions.stats import t_two_sided_p
 from tickerflow.operators import models
 
 FEATURES = ["x_rating", "x_analyst", "x_sent"]
@@ -145,8 +145,7 @@ def test_student_t_tail_matches_tables(t, df, p):
     assert t_two_sided_p(t, df) == pytest.approx(p, abs=5e-4)
 
 
-def test_incomplete_beta_edges():
-    assert betainc_regularized(2.0, 3.0, 0.0) == 0.0
-    assert betainc_regularized(2.0, 3.0, 1.0) == 1.0
-    # I_x(1, 1) = x
-    assert betainc_regularized(1.0, 1.0, 0.3) == pytest.approx(0.3)
+def test_t_tail_matches_closed_forms():
+    for t in (0.0, 0.3, 1.0, 4.0, 50.0):
+        assert t_two_sided_p(t, 1) == pytest.approx(1 - 2 / np.pi * np.arctan(t), abs=1e-12)
+        assert t_two_sided_p(-t, 2) == pytest.approx(1 - t / np.sqrt(2 + t * t), abs=1e-12)

@@ -27,7 +27,8 @@ DESK_OFFSET_HOURS = 7  # fixed UTC-7, no daylight saving
 def _wall_clock(text: Column, positions) -> Column:
     parts = [F.lit(0) if p is None else F.substring(text, p[0], p[1]).cast("int") for p in positions]
     y, mo, d, h, mi, sec = parts
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, sec.cast("decimal(16,6)"))
+    # Spark would read second 60 as the next minute.
+    return F.when(sec < 60, F.try_make_timestamp_ntz(y, mo, d, h, mi, sec.cast("decimal(16,6)")))
 
 
 def parse_publish_time(text: Column) -> Column:

@@ -1,9 +1,4 @@
-"""Small numeric helpers used on one-row-per-group tables.
-
-Student t tail probabilities come from the regularised incomplete beta
-function, evaluated with the modified Lentz continued fraction
-(Press et al., Numerical Recipes, section 6.4).
-"""
+"""Small numeric helpers used on one-row-per-group tables."""
 
 from __future__ import annotations
 
@@ -11,55 +6,29 @@ import math
 
 import numpy as np
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _beta_cf(a: float, b: float, x: float, max_iter: int = 500) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def betainc_regularized(a: float, b: float, x: float) -> float:
-    """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
 
+def t_two_sided_p(t: float, df: int) -> float:
+    """P(|T| > |t|) for Student t with a whole number of degrees of freedom.
 
-def t_two_sided_p(t: float, df: float) -> float:
-    """P(|T| > |t|) for Student t with ``df`` degrees of freedom."""
+    For whole degrees the distribution is a finite sum of powers of cos(theta),
+    where tan(theta) = |t| / sqrt(df): even powers if ``df`` is even, odd ones
+    after an arc if it is odd.
+    """
     if t is None or df is None or not math.isfinite(t) or df <= 0:
         return float("nan")
-    x = df / (df + t * t)
-    return betainc_regularized(df / 2.0, 0.5, x)
+    df = int(df)
+    theta = math.atan2(abs(t), math.sqrt(df))
+    square = math.cos(theta) ** 2
+    odd = df % 2
+    term = math.cos(theta) if odd else 1.0
+    total = term if df > 1 else 0.0
+    for power in range(2 + odd, df - 1, 2):
+        term *= square * (power - 1) / power
+        total += term
+    inside = math.sin(theta) * total
+    if odd:
+        inside = 2 / math.pi * (theta + inside)
+    return min(1.0, max(0.0, 1.0 - inside))
 
 
 def min_norm_solve(cov: np.ndarray, cxy: np.ndarray) -> np.ndarray:

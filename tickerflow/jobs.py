@@ -37,8 +37,11 @@ def _d(spark: SparkSession, root: str) -> Derived:
 # --- prices -----------------------------------------------------------------
 
 def bar_returns(spark, root):
-    """Daily bars cleaned to one per tracked ticker and day, with close-to-close and next-day returns."""
-    return _d(spark, root).bars
+    """Daily bars cleaned to one per tracked ticker and day, added to the bar history, with their returns."""
+    d = _d(spark, root)
+    history = staging.append_bars(spark, prices.clean_bars(d.t.daily_bars, d.t.tickers),
+                                  new_work_dir(spark, "bar_history"))
+    return prices.with_returns(history)
 
 
 def universe_daily_return(spark, root):

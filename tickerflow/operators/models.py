@@ -158,6 +158,9 @@ def model_metrics(train: DataFrame, features: Sequence[str] = FEATURES, label: s
         F.col("n").alias("data_points"))
 
 
+EXACT_FIT = 1e-20
+
+
 def _inference_frame(pdf: pd.DataFrame, k: int, terms: Sequence[str]) -> pd.DataFrame:
     rows = []
     for _, row in pdf.iterrows():
@@ -175,7 +178,8 @@ def _inference_frame(pdf: pd.DataFrame, k: int, terms: Sequence[str]) -> pd.Data
         r2 = None if sst == 0 else 1.0 - sse / sst
         se = [None] * (k + 1)
         pv = [None] * (k + 1)
-        if dof > 0 and sse > 0 and np.linalg.matrix_rank(xtx) == k + 1:
+        exact = sse <= EXACT_FIT * sst  # what remains is rounding
+        if dof > 0 and not exact and np.linalg.matrix_rank(xtx) == k + 1:
             inv = np.linalg.inv(xtx)
             sigma2 = sse / dof
             for i in range(k + 1):

@@ -21,6 +21,9 @@ PLACEHOLDER = "No summary available."
 LEAD_LIMIT = 500
 SUMMARY_SENTENCES = 5
 TERM_PATTERN = r"[\p{L}\p{N}]+"
+# A paragraph may lack its end tag: the next block then ends it.
+PARAGRAPH_END = (r"</p\s*>|<(?:p|div|h[1-6]|ul|ol|table|section|footer|nav)\b"
+                 r"|</(?:div|body|html|article|section|main|td|li)\b|\z")
 SENTENCE_BREAK = r"(?U)(?<=[.!?])\s+"
 
 
@@ -34,7 +37,8 @@ def paragraph_text(raw_html):
     """Paragraph text outside script and style blocks, inner tags removed, joined by spaces."""
     no_code = F.regexp_replace(raw_html, r"(?is)<script\b.*?</script\s*>", "")
     no_code = F.regexp_replace(no_code, r"(?is)<style\b.*?</style\s*>", "")
-    paras = F.regexp_extract_all(no_code, F.lit(r"(?is)<p\b[^>]*>(.*?)</p\s*>"), 1)
+    no_code = F.regexp_replace(no_code, r"(?s)<!--.*?-->", "")
+    paras = F.regexp_extract_all(no_code, F.lit(rf"(?is)<p\b[^>]*>(.*?)(?={PARAGRAPH_END})"), 1)
     stripped = F.transform(paras, lambda p: F.regexp_replace(p, r"(?s)<[^>]*>", ""))
     return unescape_entities(F.array_join(stripped, " "))
 
@@ -65,7 +69,7 @@ def summarize_pages(texts: DataFrame, k: int = SUMMARY_SENTENCES) -> DataFrame:
     """The k sentences of highest mean in-page term frequency, in page order."""
     usable = texts.where(F.col("text").isNotNull())
     sentences = (usable.select("link", F.posexplode(F.split(F.col("text"), SENTENCE_BREAK)).alias("pos", "s"))
-                 .withColumn("s", F.trim(F.col("s"))).where(F.col("s") != ""))
+                 .withColumn("s", F.regexp_replace("s", r"(?U)^\s+|\s+$", "")).where(F.col("s") != ""))
     terms = sentences.select("link", "pos", F.explode(F.regexp_extract_all(F.lower(F.col("s")),
                                                                           F.lit(TERM_PATTERN), 0)).alias("term"))
     freq = terms.groupBy("link", "term").agg(F.count(F.lit(1)).alias("tf"))

@@ -33,14 +33,19 @@ def clean_bars(daily_bars: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def bar_returns(daily_bars: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Cleaned bars with close-to-close return and the next row's return.
+    """Cleaned bars with their returns."""
+    return with_returns(clean_bars(daily_bars, tickers))
+
+
+def with_returns(bars: DataFrame) -> DataFrame:
+    """Bars with close-to-close return and the next row's return.
 
     The window is per ticker over daily rows, so a partition holds at most
     one row per calendar day regardless of news volume.
     """
     w = Window.partitionBy("ticker").orderBy("trade_date")
     prev = F.lag("close").over(w)
-    bars = clean_bars(daily_bars, tickers).withColumn("ret", F.try_divide(F.col("close") - prev, prev))
+    bars = bars.withColumn("ret", F.try_divide(F.col("close") - prev, prev))
     bars = bars.withColumn("ret", F.when(prev != 0, F.col("ret")))
     return bars.withColumn("next_ret", F.lead("ret").over(w)).select(*BAR_COLUMNS)
 

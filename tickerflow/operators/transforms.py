@@ -51,9 +51,15 @@ def filter_universe(df: DataFrame, include: DataFrame | Iterable[str] | None = N
 
 def filter_quality(df: DataFrame, publishers: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Title present, at least ``min_words`` words, publisher on the (case-sensitive) allow-list."""
-    allowed = publishers.select(F.col("publisher").alias("_p")).distinct()
-    return (df.where(F.col("title").isNotNull() & (F.col("word_count") >= min_words))
-            .join(allowed, F.col("publisher") == F.col("_p"), "left_semi"))
+    return flag_quality(df, publishers, min_words).where("meets_quality").drop("meets_quality")
+
+
+def flag_quality(df: DataFrame, publishers: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """All rows, with ``meets_quality``: whether :func:`filter_quality` would keep the row."""
+    allowed = publishers.select(F.col("publisher").alias("_p"), F.lit(True).alias("_listed")).distinct()
+    meets = F.col("title").isNotNull() & (F.col("word_count") >= min_words) & F.col("_listed")
+    return (df.join(allowed, F.col("publisher") == F.col("_p"), "left")
+            .withColumn("meets_quality", F.coalesce(meets, F.lit(False))).drop("_p", "_listed"))
 
 
 def filter_recent(df: DataFrame, ts_col: str, as_of: dt.date, days_back: int) -> DataFrame:

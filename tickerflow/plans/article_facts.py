@@ -2,7 +2,7 @@
 
 Merge the two scored news groups, attach the quarter-hour quote and its
 forward returns, the day's rating, analyst targets and bar, fill the daily
-facts forward per ticker, derive the day return and daily changes, keep
+facts forward per ticker, derive the day return and daily changes, flag
 quality articles, add market means and write the table (overwrite).
 
 Daily facts are constant within a ticker-day, so the forward fill and the
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.derived import Derived
 from tickerflow.functions import columns as C
+from tickerflow.operators import signals
 from tickerflow.operators import transforms as T
 from tickerflow.sources import io
 
@@ -29,14 +30,13 @@ DAILY_CHANGES = {"rating_score": "rating_pct_change", "analyst_score": "analyst_
 def daily_facts(d: Derived, days: DataFrame) -> DataFrame:
     """Per (ticker, article day): rating, analyst targets and bar, filled forward per ticker."""
     ratings = d.ratings.select(F.col("symbol").alias("ticker"), F.col("rating_date").alias("day"), "rating_score")
-    analyst = d.analyst.select(F.col("symbol").alias("ticker"), F.col("fetch_date").alias("day"), "analyst_score",
-                               "target_median_price")
-    targets = d.t.analyst_snapshots.select(F.col("symbol").alias("ticker"), F.col("fetch_date").alias("day"),
-                                           "target_high_price", "target_low_price").groupBy("ticker", "day").agg(
-        F.min("target_high_price").alias("target_high_price"), F.min("target_low_price").alias("target_low_price"))
+    votes = [F.col(c) for c in ("strong_buy", "buy", "hold", "sell", "strong_sell")]
+    analyst = signals.analyst_rows(d.t.analyst_snapshots).select(
+        F.col("symbol").alias("ticker"), F.col("fetch_date").alias("day"), C.analyst_score(*votes).alias("analyst_score"),
+        "target_median_price", "target_high_price", "target_low_price")
     bars = d.bars.select("ticker", F.col("trade_date").alias("day"), "open", "high", "low", "close", "volume")
     facts = (days.join(ratings, ["ticker", "day"], "left").join(analyst, ["ticker", "day"], "left")
-             .join(targets, ["ticker", "day"], "left").join(bars, ["ticker", "day"], "left"))
+             .join(bars, ["ticker", "day"], "left"))
     w = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     for c in ["rating_score", "analyst_score", "target_median_price", "target_high_price", "target_low_price",
               "open", "high", "low", "close", "volume"]:
@@ -72,11 +72,11 @@ def build(d: Derived, publishers: DataFrame) -> DataFrame:
             .withColumn("target_score", C.target_score(F.col("target_median_price"), price))
             .withColumn("day_change_pct", T.open_to_close_pct(F.col("open"), F.col("close")))
             .withColumn("average_sentiment", C.row_mean(F.col("textblob_sentiment"), F.col("vader_sentiment"))))
-    quality = T.filter_quality(arts, publishers, MIN_WORDS)
-    ticker_day = quality.groupBy("ticker", "day").agg(F.avg("average_sentiment").alias("daily_average_sentiment"))
-    market = quality.groupBy("day").agg(F.avg("average_sentiment").alias("market_sentiment"),
+    arts = T.flag_quality(arts, publishers, MIN_WORDS)
+    ticker_day = arts.groupBy("ticker", "day").agg(F.avg("average_sentiment").alias("daily_average_sentiment"))
+    market = arts.groupBy("day").agg(F.avg("average_sentiment").alias("market_sentiment"),
                                         F.avg("ret_0").alias("market_return"))
-    out = (quality.join(ticker_day, ["ticker", "day"], "left").join(market, ["day"], "left")
+    out = (arts.join(ticker_day, ["ticker", "day"], "left").join(market, ["day"], "left")
            .withColumn("unique_id", T.article_id(F.col("ticker"), F.col("publish_date"))))
     order = [F.col("link").asc_nulls_last(), F.col("publisher").asc_nulls_last()]
     return T.dedupe_keep_first(out, ["ticker", "publish_date", "title"], order).drop("n_articles")

@@ -1,11 +1,11 @@
-"""Step two: per-article signals, appended for article ids not yet scored.
+"""Step two: per-article signals, appended for articles not yet scored.
 
 From the article facts: sentiment classes (article, ticker-day, market),
 the next article day's values, publisher weight, headline impact, the
 rating category and the rating, analyst, target and valuation statuses.
 Daily means and next-day values are computed over the full history (not
 only the new batch), so a signal does not depend on when the job ran; only
-ids absent from the target are appended and stored signals are never
+articles absent from the target are appended and stored signals are never
 revised.
 """
 
@@ -21,18 +21,26 @@ from tickerflow.sources import io
 
 
 def build(d: Derived, facts: DataFrame) -> DataFrame:
+    # Facts are filled forward and equal within a ticker's day, so ratings, their
+    # category and the changes against the previous article day all agree.
     days = facts.groupBy("ticker", "day").agg(
-        F.max("daily_average_sentiment").alias("_tds"), F.max("day_return_pct").alias("_dret"))
+        F.max("daily_average_sentiment").alias("_tds"), F.max("day_return_pct").alias("_dret"),
+        F.max("rating_score").alias("_rating"), F.max("analyst_score").alias("_analyst"),
+        F.max("target_median_price").alias("_target"))
     w = Window.partitionBy("ticker").orderBy("day")
-    nxt = days.select("ticker", "day", F.lead("_tds").over(w).alias("next_day_sentiment"),
-                      F.lead("_dret").over(w).alias("next_day_return_pct"))
+    rating, analyst, target = F.col("_rating"), F.col("_analyst"), F.col("_target")
+    before = lambda c: F.lag(c).over(w)
+    by_day = days.select(
+        "ticker", "day", F.lead("_tds").over(w).alias("next_day_sentiment"),
+        F.lead("_dret").over(w).alias("next_day_return_pct"), C.rating_category(rating).alias("rating_category"),
+        C.compare_status(rating, before(rating)).alias("rating_status"),
+        C.compare_status(analyst, before(analyst)).alias("analyst_status"),
+        C.compare_status(target, before(target), "Increase", "Decrease").alias("price_change_status"),
+        C.pct_change(target, before(target)).alias("target_pct_change"))
     weights = d.t.publishers.select(F.col("publisher").alias("_pub"), F.col("weight").cast("long").alias("publisher_weight"))
-    statuses = d.statuses.select(F.col("symbol").alias("ticker"), F.col("date").alias("day"), "rating_category",
-                                 "rating_status", "analyst_status", "price_change_status", "target_pct_change")
-    out = (facts.join(nxt, ["ticker", "day"], "left")
+    out = (facts.join(by_day, ["ticker", "day"], "left")
            .join(weights, F.col("publisher") == F.col("_pub"), "left").drop("_pub")
-           .join(d.impacts.select("ticker", "title", "impact"), ["ticker", "title"], "left")
-           .join(statuses, ["ticker", "day"], "left"))
+           .join(d.impacts.select("ticker", "title", "impact"), ["ticker", "title"], "left"))
     return out.select(
         "unique_id", "ticker", "publish_date", "day", "publisher", "title",
         F.col("average_sentiment").alias("article_sentiment"),
@@ -55,10 +63,16 @@ def build(d: Derived, facts: DataFrame) -> DataFrame:
 
 
 def append_new(spark: SparkSession, signals: DataFrame, path: str) -> DataFrame:
-    """Append signals whose unique_id is not stored yet; never revise stored rows."""
+    """Append signals of articles not stored yet; never revise stored rows.
+
+    An article is its ticker, publish time and title: ``unique_id`` leaves out
+    the title, so two articles of one minute may share it.
+    """
     if io._exists(spark, path):
-        stored_ids = spark.read.parquet(path).select("unique_id").distinct()
-        signals = signals.join(stored_ids, "unique_id", "left_anti")
+        keys = ["ticker", "publish_date", "title"]
+        known = spark.read.parquet(path).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        signals = signals.join(known, same, "left_anti")
     io.write_append(signals, path)
     return spark.read.parquet(path)
 

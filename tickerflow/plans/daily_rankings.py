@@ -25,15 +25,13 @@ from tickerflow.operators.common import with_kind
 from tickerflow.plans import score_panel
 from tickerflow.sources import io
 
-RANKED_FROM = dt.date(2024, 12, 1)
 DAILY_FEATURES = ("ai_score", "sentiment_score", "health_score")
 DAILY_COEFS = {"ai_score": "coef_ai", "sentiment_score": "coef_sentiment", "health_score": "coef_health"}
 
 
-def daily_rollup(panel: DataFrame, start: dt.date = RANKED_FROM) -> DataFrame:
+def daily_rollup(panel: DataFrame) -> DataFrame:
     """Per (ticker, UTC date, sector): mean scores and returns of the panel rows."""
-    rows = panel.where(F.col("date_utc") >= F.lit(start))
-    return rows.groupBy("ticker", F.col("date_utc").alias("date"), "stock_category").agg(
+    return panel.groupBy("ticker", F.col("date_utc").alias("date"), "stock_category").agg(
         F.avg("composite_score").alias("score"), F.avg("ai_score").alias("ai_score"),
         F.avg("sentiment_score").alias("sentiment_score"), F.avg("health_score").alias("health_score"))
 
@@ -158,7 +156,9 @@ def train_and_store(spark: SparkSession, train: DataFrame, folder: str) -> Train
     stored = spark.read.parquet(models_path)
     io.write_overwrite(models.model_metrics(train).withColumn("last_updated", F.current_timestamp()), metrics_path)
     metrics = spark.read.parquet(metrics_path)
-    outliers = models.feature_outliers(train)
+    outliers_path = os.path.join(folder, "feature_outliers")
+    io.write_overwrite(models.feature_outliers(train), outliers_path)
+    outliers = spark.read.parquet(outliers_path)
     summary = models.run_summary(models.group_sizes(train), metrics).first()
     logging.getLogger("tickerflow.models").info(
         "training run: %s tickers fitted, %s skipped, mean R2 %s", summary["n_fitted"], summary["n_skipped"],

@@ -13,6 +13,7 @@ import logging
 import os
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,8 @@ FILING_HISTORY_SCHEMA = T.StructType([
 
 ALERT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in filings.ALERT_COLUMNS])
 
+FILES_PER_DAY = 4
+
 LOG = logging.getLogger("tickerflow.loads")
 
 REPLY_SCHEMA = T.StructType([
@@ -67,6 +70,14 @@ class LoadReport:
         return self.read - self.kept
 
 
+def observed_rows(observation: Observation) -> int:
+    """The rows counted while a write ran; Spark leaves out the count of a step that it finds empty."""
+    try:
+        return observation.get.get("n", 0)
+    except Py4JJavaError:
+        return 0
+
+
 def append_and_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Append to a fresh table folder and return it read back."""
     path = new_work_dir(spark, purpose)
@@ -74,6 +85,17 @@ def append_and_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def append_bars(spark: SparkSession, bars: DataFrame, history_path: str) -> DataFrame:
+    """Append cleaned bars of days not stored yet; returns the whole history.
+
+    The history holds prices only. Returns are computed from it, because the
+    next day's return of a stored bar is known only once that day is appended.
+    """
+    history = io.read_parquet_or_empty(spark, history_path, bars.schema)
+    io.write_append(bars.join(history, ["ticker", "trade_date"], "left_anti").select(*bars.columns), history_path)
+    return spark.read.schema(bars.schema).parquet(history_path)
+
+
 def overwrite_if_rows(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the table only when the new result has rows; return the stored table."""
     io.write_overwrite(df, path, keep_when_empty=True)
@@ -98,10 +120,12 @@ def stage_news(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, group: s
         staged = news.stage_search(batch, history)
     kept = Observation(f"kept_{group}")
     staged = staged.withColumn(news.HISTORY_PARTITION, F.to_date("publish_date"))
+    # A day's rows go to a few tasks, whatever the number of tasks before.
+    staged = staged.repartition(news.HISTORY_PARTITION, F.pmod(F.hash("ticker"), F.lit(FILES_PER_DAY)))
     io.write_append(staged.observe(kept, F.count(F.lit(1)).alias("n")), history_path,
                     partition_by=[news.HISTORY_PARTITION])
-    table = spark.read.parquet(history_path).select(*news.STAGED_COLUMNS)
-    report = LoadReport(table, read=seen.get.get("n", 0), kept=kept.get.get("n", 0))
+    table = io.read_parquet_or_empty(spark, history_path, STAGED_HISTORY_SCHEMA).select(*news.STAGED_COLUMNS)
+    report = LoadReport(table, read=observed_rows(seen), kept=observed_rows(kept))
     LOG.info("staged group %s: read %s, kept %s, removed %s", group, report.read, report.kept, report.removed)
     return report
 
@@ -111,8 +135,10 @@ def enrich_news_tables(spark: SparkSession, raw: DataFrame, lexicon: DataFrame,
     a_hist, b_hist = os.path.join(folder, "staged_a"), os.path.join(folder, "staged_b")
     stage_news(spark, raw, lexicon, "a", a_hist)
     stage_news(spark, raw, lexicon, "b", b_hist)
-    a = news.enrich(spark.read.parquet(a_hist).drop(news.HISTORY_PARTITION), lexicon, "a", recompute_polarity=False)
-    b = news.enrich(spark.read.parquet(b_hist).drop(news.HISTORY_PARTITION), lexicon, "b", recompute_polarity=True)
+    staged = [io.read_parquet_or_empty(spark, path, STAGED_HISTORY_SCHEMA).drop(news.HISTORY_PARTITION)
+              for path in (a_hist, b_hist)]
+    a = news.enrich(staged[0], lexicon, "a", recompute_polarity=False)
+    b = news.enrich(staged[1], lexicon, "b", recompute_polarity=True)
     io.write_overwrite(a, os.path.join(folder, "news_a"))
     io.write_overwrite(b, os.path.join(folder, "news_b"))
     return spark.read.parquet(os.path.join(folder, "news_a")).unionByName(
@@ -141,7 +167,7 @@ def request_replies(spark: SparkSession, pending: DataFrame, reply_path: str,
     new = pending.select("ticker", "title").mapInPandas(ask, REPLY_SCHEMA)
     stored = Observation("replies_stored")
     io.write_append(new.observe(stored, F.count(F.lit(1)).alias("n")), reply_path)
-    return stored.get.get("n", 0)
+    return observed_rows(stored)
 
 
 def store_then_score_replies(spark: SparkSession, replies: DataFrame, reply_path: str) -> DataFrame:
@@ -151,8 +177,10 @@ def store_then_score_replies(spark: SparkSession, replies: DataFrame, reply_path
     task cannot change a score.
     """
     stored = io.read_parquet_or_empty(spark, reply_path, REPLY_SCHEMA)
-    new = replies.select("ticker", "title", "reply", "replied_at").join(
-        stored, ["ticker", "title", "reply", "replied_at"], "left_anti").distinct()
+    keys = REPLY_SCHEMA.names
+    known = stored.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    new = (replies.select(*keys).join(known, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
+           .distinct())
     io.write_append(new, reply_path)
     return headline_impact(spark.read.parquet(reply_path)).select("ticker", "title", "reply", "impact")
 
@@ -163,7 +191,7 @@ def archive_filings(spark: SparkSession, filings_df: DataFrame, history_path: st
     rows = filings.archive_filings(filings_df, history)
     kept = Observation("filings_kept")
     io.write_append(rows.observe(kept, F.count(F.lit(1)).alias("n")), history_path)
-    return LoadReport(spark.read.parquet(history_path), kept=kept.get.get("n", 0))
+    return LoadReport(spark.read.parquet(history_path), kept=observed_rows(kept))
 
 
 def send_alerts(spark: SparkSession, filings_df: DataFrame, raw: DataFrame, tickers: DataFrame,
@@ -173,7 +201,7 @@ def send_alerts(spark: SparkSession, filings_df: DataFrame, raw: DataFrame, tick
     rows = filings.watchlist_alerts(filings_df, raw, tickers, sent)
     kept = Observation("alerts_kept")
     io.write_append(rows.observe(kept, F.count(F.lit(1)).alias("n")), history_path)
-    return LoadReport(spark.read.parquet(history_path), kept=kept.get.get("n", 0))
+    return LoadReport(spark.read.parquet(history_path), kept=observed_rows(kept))
 
 
 def write_outbox(spark: SparkSession, rendered: DataFrame, outbox_path: str) -> DataFrame:

@@ -11,6 +11,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that keep every value exactly: no trimming, NULL written as
@@ -77,11 +78,23 @@ def truncate_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _marker_texts(df: DataFrame, written: bool) -> DataFrame:
+    """Texts that read like the NULL marker get one more backslash when written, and lose it when read."""
+    def changed(name: str):
+        text = F.col(f"`{name}`")
+        if written:
+            return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text).alias(name)
+        return F.when(text.rlike(r"^\\{2,}N$"), F.substring(text, 2, 1 << 30)).otherwise(text).alias(name)
+
+    return df.select(*[changed(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", run_ts: dt.datetime | None = None) -> str:
     """CSV export with header: ``overwrite``, ``append``, or (with ``run_ts``) a new snapshot folder."""
     if run_ts is not None:
         return write_csv_snapshot(df, path, run_ts)
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    _marker_texts(df, written=True).write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -92,7 +105,7 @@ def snapshot_path(folder: str, run_ts: dt.datetime) -> str:
 def write_csv_snapshot(df: DataFrame, folder: str, run_ts: dt.datetime) -> str:
     """Write a new time-stamped CSV snapshot folder; returns its path."""
     path = snapshot_path(folder, run_ts)
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    _marker_texts(df, written=True).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -102,7 +115,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, missing_ok: b
         if missing_ok:
             return spark.createDataFrame([], schema)
         raise FileNotFoundError(path)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return _marker_texts(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path), written=False)
 
 
 # --- expected-result statements (DuckDB) stating what the jobs return ------------------------------
