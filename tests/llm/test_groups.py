@@ -75,7 +75,8 @@ def test_near_copies_of_odd_texts(spark):
     assert groups == {(5, 2), (2, 2), (9, 2), (4, 4), (8, 4), (11, 11)}
 
 
-def test_repeated_strings_are_cut_as_by_brute_force(spark):
+def test_repeated_strings_are_cut_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "STRINGS_AT_ONCE", 300)
     rng = random.Random(4)
     passages = ["".join(rng.choice("abcdeé ") for _ in range(n)) for n in (45, 49, 50, 51, 80, 200)]
     texts = []

@@ -30,6 +30,7 @@ from tickerflow.llm.common import in_small_batches, spread, whole_groups
 GRAM, LEAD = 50, 24
 SPAN = GRAM - LEAD  # a string's place lies this far behind its start at most
 PLACE = np.uint64((1 << 30) - 1)
+STRINGS_AT_ONCE = 500_000
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                               0xA24BAED4963EE407, 0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F)]
 
@@ -42,7 +43,18 @@ def mixed(*words: np.ndarray) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
-class Texts:
+class Strings:
+    """Bytes that can be read as 8-byte words and as strings of ``GRAM`` bytes from any place."""
+
+    def __init__(self, data: bytes) -> None:
+        self.bytes = np.frombuffer(data + bytes(8), np.uint8)
+        self.words = np.ndarray((len(data) + 1,), "<u8", self.bytes, strides=(1,))
+
+    def grams(self, starts: np.ndarray) -> np.ndarray:
+        return mixed(*(self.words[starts + i] for i in (0, 8, 16, 24, 32, 40, GRAM - 8)))
+
+
+class Texts(Strings):
     """Some texts end to end, and the suffixes that their strings of ``GRAM`` bytes pick.
 
     For suffix i: ``owner`` is its text, ``place`` where it starts, ``low`` and
@@ -52,9 +64,8 @@ class Texts:
 
     def __init__(self, texts: list[bytes]) -> None:
         self.lengths = np.array([len(t) for t in texts], np.int64)
-        self.bytes = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
+        super().__init__(b"".join(texts))
         n = len(self.bytes) - 8
-        self.words = np.ndarray((n + 1,), "<u8", self.bytes, strides=(1,))
         if n < GRAM:
             self.owner = self.place = self.low = self.high = np.zeros(0, np.int64)
             self.lead = np.zeros(0, np.uint64)
@@ -76,9 +87,6 @@ class Texts:
         self.high = inside[np.append(first[1:], len(inside)) - 1] if len(first) else first
         self.lead = hashed[self.place]
 
-    def grams(self, starts: np.ndarray) -> np.ndarray:
-        return mixed(*(self.words[starts + i] for i in (0, 8, 16, 24, 32, 40, GRAM - 8)))
-
     def names(self) -> np.ndarray:
         """A number for all that the strings of each suffix cover, and for where in it the suffix starts."""
         return mixed(self.grams(self.low), self.grams(self.high), (self.place - self.low).astype(np.uint64),
@@ -208,19 +216,26 @@ def repeated_strings(docs: DataFrame, leads: DataFrame, buckets: int, splitters:
         for frame in whole_groups(batches, ["bucket"], rows=1):
             for _, blocks in frame.groupby("bucket"):
                 joined = lambda column, kind: np.frombuffer(b"".join(blocks[column]), kind)
-                texts, sizes = Texts([b"".join(blocks["strings"])]), joined("sizes", np.uint8).astype(np.int64)
+                data, sizes = Strings(b"".join(blocks["strings"])), joined("sizes", np.uint8).astype(np.int64)
                 doc, names = joined("ids", np.int64), joined("names", np.uint64)
                 strings = sizes - GRAM + 1
                 row = np.repeat(np.arange(len(sizes)), strings)
                 start = spread(np.cumsum(sizes) - sizes, strings)
-                word, rest = texts.words[start].byteswap(), texts.grams(start)
-                order = multikey_order(word, rest)
-                word, rest, owner = word[order], rest[order], doc[row[order]]
-                first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (rest[1:] != rest[:-1])))
-                earliest = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(order))))
-                again = order[owner > earliest]
-                bit = again - (np.cumsum(strings) - strings)[row[again]]
-                marks = np.bincount(row[again], 2.0 ** bit, len(sizes)).astype(np.int64)
+                # Equal strings begin alike, so a large bucket is sorted in parts.
+                word, marks = data.words[start].byteswap(), np.zeros(len(sizes))
+                part = mixed(word) % np.uint64(1 + len(word) // STRINGS_AT_ONCE)
+                for number in np.unique(part):
+                    here = np.flatnonzero(part == number)
+                    lead, rest = word[here], data.grams(start[here])
+                    order = multikey_order(lead, rest)
+                    lead, rest, here = lead[order], rest[order], here[order]
+                    owner = doc[row[here]]
+                    first = np.flatnonzero(np.append(True, (lead[1:] != lead[:-1]) | (rest[1:] != rest[:-1])))
+                    earliest = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(order))))
+                    again = here[owner > earliest]
+                    bit = again - (np.cumsum(strings) - strings)[row[again]]
+                    marks += np.bincount(row[again], 2.0 ** bit, len(sizes))
+                marks = marks.astype(np.int64)
                 some = marks > 0
                 yield pd.DataFrame({"doc_id": doc[some], "name": names[some].view(np.int64), "mark": marks[some]})
 
