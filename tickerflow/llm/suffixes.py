@@ -281,7 +281,10 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20, as_text: bool =
     Rows with the same doc_id don't affect each other. A null text counts as
     empty; a row with a null doc_id keeps all of its text and affects no other.
     """
-    texts = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null and octet_length(text) >= 50")
+    long_enough = F.coalesce(F.col("doc_id").isNotNull() & (F.octet_length("text") >= GRAM), F.lit(False))
+    # Both joins below read these rows by doc_id, so Spark can shuffle the texts once.
+    compared = in_small_batches(docs).where(long_enough)
+    texts = compared.select("doc_id", "text")
     size, rows = texts.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
     buckets = max(1, -(-(size or 0) // bucket_bytes))
     leads = shared_leads(texts, buckets)
@@ -303,6 +306,11 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20, as_text: bool =
                 kept = [data.decode(errors="ignore") for data in kept]
             yield pd.DataFrame({"kept": kept, "removed": runs})
 
-    found = docs.join(marks, "doc_id", "left").withColumn("applied", applied("text", "names", "marks"))
-    return found.select(*[docs[c] for c in docs.columns], "applied.kept", "applied.removed")
+    found = (compared.join(marks, "doc_id", "left").withColumn("applied", applied("text", "names", "marks"))
+             .select(*docs.columns, "applied.kept", "applied.removed"))
+    text = F.coalesce("text", F.lit(""))
+    others = docs.where(~long_enough).select(
+        *docs.columns, (text if as_text else text.cast("binary")).alias("kept"),
+        F.array().cast("array<struct<start:int,end:int>>").alias("removed"))
+    return found.unionByName(others)
 
