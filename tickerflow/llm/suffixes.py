@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -208,7 +209,7 @@ def repeated_strings(docs: DataFrame, leads: DataFrame, buckets: int, splitters:
             ids, blocks = rows["doc_id"].to_numpy(np.int64)[texts.owner[some]], []
             for number, part in zip(found.tolist(), np.split(order, first[1:])):
                 sizes = high[part] - low[part] + GRAM
-                blocks.append((number, texts.bytes[spread(low[part], sizes)].tobytes(),
+                blocks.append((number, zstandard.compress(texts.bytes[spread(low[part], sizes)].tobytes(), 1),
                                sizes.astype(np.uint8).tobytes(), ids[part].tobytes(), names[part].tobytes()))
             yield pd.DataFrame(blocks, columns=["bucket", "strings", "sizes", "ids", "names"])
 
@@ -216,7 +217,7 @@ def repeated_strings(docs: DataFrame, leads: DataFrame, buckets: int, splitters:
         for frame in whole_groups(batches, ["bucket"], rows=1):
             for _, blocks in frame.groupby("bucket"):
                 joined = lambda column, kind: np.frombuffer(b"".join(blocks[column]), kind)
-                data, sizes = Strings(b"".join(blocks["strings"])), joined("sizes", np.uint8).astype(np.int64)
+                data, sizes = Strings(b"".join(map(zstandard.decompress, blocks["strings"]))), joined("sizes", np.uint8).astype(np.int64)
                 doc, names = joined("ids", np.int64), joined("names", np.uint64)
                 strings = sizes - GRAM + 1
                 row = np.repeat(np.arange(len(sizes)), strings)
@@ -281,9 +282,10 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20, as_text: bool =
     Rows with the same doc_id don't affect each other. A null text counts as
     empty; a row with a null doc_id keeps all of its text and affects no other.
     """
-    long_enough = F.coalesce(F.col("doc_id").isNotNull() & (F.octet_length("text") >= GRAM), F.lit(False))
-    # Both joins below read these rows by doc_id, so Spark can shuffle the texts once.
-    compared = in_small_batches(docs).where(long_enough)
+    long_enough = F.octet_length("text") >= GRAM
+    # Both joins below read these rows by doc_id. Said apart, the first filter is the one
+    # that an inner join adds itself; so the plans are alike and the texts are shuffled once.
+    compared = in_small_batches(docs).where("doc_id is not null").where(long_enough)
     texts = compared.select("doc_id", "text")
     size, rows = texts.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
     buckets = max(1, -(-(size or 0) // bucket_bytes))
@@ -309,7 +311,7 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20, as_text: bool =
     found = (compared.join(marks, "doc_id", "left").withColumn("applied", applied("text", "names", "marks"))
              .select(*docs.columns, "applied.kept", "applied.removed"))
     text = F.coalesce("text", F.lit(""))
-    others = docs.where(~long_enough).select(
+    others = docs.where(~F.coalesce(F.col("doc_id").isNotNull() & long_enough, F.lit(False))).select(
         *docs.columns, (text if as_text else text.cast("binary")).alias("kept"),
         F.array().cast("array<struct<start:int,end:int>>").alias("removed"))
     return found.unionByName(others)
