@@ -43,49 +43,70 @@ class Vocabulary:
         self.pieces = {model.id_to_piece(i): (i, w) for i, w in zip(ranked, weights.tolist())
                        if SPACE not in model.id_to_piece(i)[1:]}
         self.longest = max(map(len, self.pieces))
-        # Also the beginnings of pieces, without weight, to see early that no piece goes on.
-        self.begun = {piece[:end]: (0, 0.0) for piece in self.pieces for end in range(1, len(piece))} | self.pieces
+        # A tree of all beginnings of pieces: an edge leads from one, by a character, to the next.
+        begun = {piece[:end] for piece in self.pieces for end in range(1, len(piece) + 1)}
+        node = {beginning: i for i, beginning in enumerate(["", *sorted(begun)])}
+        edges = sorted((node[b[:-1]] << 21 | ord(b[-1]), node[b]) for b in begun)
+        self.edges, self.leads_to = np.array(edges, np.int64).T.copy()
+        held = [self.pieces.get(beginning, (0, 0.0)) for beginning in node]
+        self.node_piece, self.node_weight = np.array([i for i, _ in held], np.int32), np.array([w for _, w in held])
         self.texts = Ragged(np.uint8)
         spelled = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                    else b"" if model.is_control(i) or model.is_unknown(i)
                    else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         self.texts.append(np.frombuffer(b"".join(spelled), np.uint8), np.array([len(s) for s in spelled]))
 
-    def lattice(self, word: str) -> list[tuple[list[int], list[int], list[float]]]:
-        """For each place in the word: where the last piece before it may start, its id, and the running probability.
+    def last_pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Row i, column k: id and weight of the piece of k + 1 characters that ends with character i of all words.
 
         An id below zero is a character without a piece.
         """
-        begun, n = self.begun, len(word)
-        written = word.replace(SPACE, "\0").replace(" ", SPACE)  # that sign itself, in a text, is spelled in bytes
-        reach, steps = [1.0] + [0.0] * n, [([], [], []) for _ in range(n + 1)]
-        for start in range(n):
-            starts, ids, sums = steps[start]
-            if start and not starts:
-                starts.append(start - 1)
-                ids.append(-ord(word[start - 1]) - 1)
-                sums.append(1.0)
-                reach[start] = reach[start - 1] * 1e-6
-            here = reach[start]
-            if here < TINY:  # long words: only ratios matter
-                high = min(n, start + self.longest)
-                reach[start:high + 1] = [r / TINY for r in reach[start:high + 1]]
-                for _, _, later in steps[start + 1:high + 1]:
-                    later[:] = [s / TINY for s in later]
-                here = reach[start]
-            for end in range(start + 1, n + 1):
-                found = begun.get(written[start:end])
-                if found is None:
-                    break
-                if found[1]:
-                    total = reach[end] = reach[end] + here * found[1]
-                    starts, ids, sums = steps[end]
-                    starts.append(start)
-                    ids.append(found[0])
-                    sums.append(total)
-        if not steps[n][0]:
-            steps[n] = ([n - 1], [-ord(word[n - 1]) - 1], [1.0])
-        return [(starts, ids, [s / sums[-1] for s in sums]) for starts, ids, sums in steps[1:]]
+        code = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        # The space sign itself, in a text, is spelled in bytes.
+        written = np.where(code == ord(" "), ord(SPACE), np.where(code == ord(SPACE), 0, code))
+        lengths = np.array([len(w) for w in words])
+        word_end = np.repeat(np.cumsum(lengths), lengths)
+        ids, weights = np.zeros((len(code), self.longest), np.int32), np.zeros((len(code), self.longest))
+        start, node = np.arange(len(code)), np.zeros(len(code), np.int64)
+        for more in range(self.longest):
+            inside = start + more < word_end[start]
+            start, node = start[inside], node[inside]
+            step = node << 21 | written[start + more]
+            edge = np.minimum(np.searchsorted(self.edges, step), len(self.edges) - 1)
+            found = self.edges[edge] == step
+            start, node = start[found], self.leads_to[edge[found]]
+            ids[start + more, more], weights[start + more, more] = self.node_piece[node], self.node_weight[node]
+        bare = ~weights.any(axis=1)
+        ids[bare, 0], weights[bare, 0] = -code[bare] - 1, 1e-6
+        return ids, weights
+
+    def lattices(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ways to end at each place of each word: their count, then each one's start, id and running probability.
+
+        All words are filtered forwards side by side, one character at a time.
+        """
+        ids, weights = self.last_pieces(words)
+        lengths = np.array([len(w) for w in words])
+        first = np.cumsum(lengths) - lengths
+        # Each word has a slot for its start and one after each character; slots before the first word stay 0.
+        slot = first + np.arange(len(words)) + self.longest
+        reach = np.zeros(int(lengths.sum()) + len(words) + self.longest)
+        reach[slot] = 1.0
+        back = np.arange(self.longest)
+        longer = np.argsort(-lengths, kind="stable")
+        left = np.searchsorted(-lengths[longer], -np.arange(int(lengths.max(initial=0))), side="left")
+        for done, count in enumerate(left.tolist()):
+            word = longer[:count]
+            at, row = slot[word] + done, first[word] + done
+            sums = np.cumsum(reach[at[:, None] - back] * weights[row], axis=1)
+            total = reach[at + 1] = sums[:, -1]
+            weights[row] = np.where(weights[row] > 0, np.maximum(sums / total[:, None], TINY), 0)
+            if (low := at[total < TINY]).size:  # long words: only ratios matter
+                reach[low[:, None] + 1 - back] /= TINY
+        place, shorter = np.nonzero(weights)
+        offset = np.arange(len(ids)) - np.repeat(first, lengths)
+        return (np.bincount(place, minlength=len(ids)), offset[place] - shorter, ids[place, shorter],
+                weights[place, shorter])
 
 
 @cache
@@ -117,13 +138,13 @@ class Sampler:
 
     def learn(self) -> None:
         fresh, self.words.fresh = self.words.fresh, []
-        steps = [s for word in fresh for s in self.vocabulary.lattice(word)]
         lengths = np.array([len(w) for w in fresh], np.int64)
         self.first.append(self.begin.size - 1 + np.cumsum(lengths) - lengths)
         self.lengths.append(lengths)
-        self.begin.append(self.start.size + np.cumsum([len(s[0]) for s in steps]))
-        for held, part in ((self.start, 0), (self.piece, 1), (self.upto, 2)):
-            held.append(np.array([x for s in steps for x in s[part]]))
+        counts, *ways = self.vocabulary.lattices(fresh)
+        self.begin.append(self.start.size + np.cumsum(counts))
+        for held, values in zip((self.start, self.piece, self.upto), ways):
+            held.append(values)
 
     def encode(self, keys: np.ndarray, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > 250_000:
