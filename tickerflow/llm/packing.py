@@ -35,6 +35,7 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str, end_id: int, most_words: int = 250_000) -> None:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; waiting threads would only burn others
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end_id, self.most_words = end_id, most_words
         self.reset()
