@@ -85,13 +85,28 @@ def test_polarity_and_compound_negation(spark):
     lex = spark.createDataFrame([("good", 0.5, 2.0, False), ("bad", -0.5, -2.0, False), ("not", 0.0, 0.0, True)],
                                 "token string, polarity double, valence double, is_negator boolean")
     texts = spark.createDataFrame([("Good!",), ("not good",), ("not a b good",), ("not a b c good",), ("",)], "t string")
-    got = X.score_text(X.with_lexicon(texts, lex), "t", polarity="p", compound="c").collect()
+    scored = {r["t"]: r for r in X.score_text(texts, X.text_scores(texts, lex), "t", polarity="p", compound="c").collect()}
+    got = [scored[r["t"]] for r in texts.collect()]
     assert [r["p"] for r in got] == [0.5, -0.25, 0.5, 0.5, 0.0]
     want_c = [2 / (4 + 15) ** 0.5, -1.48 / (1.48 ** 2 + 15) ** 0.5, -1.48 / (1.48 ** 2 + 15) ** 0.5,
               2 / (4 + 15) ** 0.5, 0.0]
     assert [r["c"] for r in got] == [pytest.approx(w) for w in want_c]
 
 
+def test_large_lexicons_are_joined_not_broadcast(spark):
+    """A lexicon beyond the broadcast size gives the same scores. Tokens are made up for the test."""
+    lex = spark.range(50_000).selectExpr("concat('w', id) AS token", "0.5D AS polarity", "1.0D AS valence",
+                                         "id = 7 AS is_negator")
+    texts = spark.createDataFrame([("w3 w49999 x",), ("w7 w8",), ("w3 w49999 x",), (None,)], "t string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = X.score_text(texts, X.text_scores(texts, lex), "t", polarity="p").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(r["p"] for r in got) == [-0.25, 0.0, 0.5, 0.5]
+
+
 def test_cross_rank_and_score_change(spark):
     df = spark.createDataFrame([("A", dt.date(2025, 1, 1), 9.0), ("B", dt.date(2025, 1, 1), 9.0),
                                 ("C", dt.date(2025, 1, 1), 5.0), ("D", dt.date(2025, 1, 1), None)],

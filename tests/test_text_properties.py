@@ -44,11 +44,12 @@ texts = st.lists(st.tuples(st.sampled_from(WORDS), st.sampled_from(SEPARATORS)),
 def test_fold_matches_rules(spark, batch):
     lex = spark.createDataFrame(LEXICON, "token string, polarity double, valence double, is_negator boolean")
     df = spark.createDataFrame([(t,) for t in batch], "t string")
-    got = X.score_text(X.with_lexicon(df, lex), "t", polarity="p", compound="c").collect()
+    got = X.score_text(df, X.text_scores(df, lex), "t", polarity="p", compound="c").collect()
     for row in got:
         p, c = python_scores(row["t"])
         assert -1 <= row["p"] <= 1 and -1 < row["c"] < 1
         assert math.isclose(row["p"], p, abs_tol=1e-12), row["t"]
         assert math.isclose(row["c"], c, abs_tol=1e-12), row["t"]
-    upper = X.score_text(X.with_lexicon(df.selectExpr("upper(t) AS t"), lex), "t", polarity="p").collect()
+    shouted = df.selectExpr("upper(t) AS t")
+    upper = X.score_text(shouted, X.text_scores(shouted, lex), "t", polarity="p").collect()
     assert sorted(r["p"] for r in upper) == sorted(r["p"] for r in got)

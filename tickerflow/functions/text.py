@@ -1,10 +1,9 @@
 """Text scoring as Spark expressions.
 
-Tokens are matched against a sentiment lexicon held as one map value.  The
-lexicon is a small, fixed table; :func:`lexicon_map` turns it into a single
-value (a scalar subquery, size-checked) that every task receives, so
-scoring a text is a pass of higher-order functions over its token array
-with no join, no shuffle and no Python.
+Tokens meet the sentiment lexicon in an equality join, so a lexicon of any
+size works: Spark broadcasts a small one and shuffles a large one. Only the
+tokens found there are gathered for each distinct text, in their order, and
+folded into its scores; texts themselves never move.
 """
 
 from __future__ import annotations
@@ -23,42 +22,6 @@ NEGATED_VALENCE_FACTOR = -0.74
 COMPOUND_ALPHA = 15.0
 NEGATION_SPAN = 3
 
-# A lexicon is broadcast as one map; beyond this many entries it would not be
-# a lexicon any more and the job refuses rather than blow executor memory.
-MAX_LEXICON_ENTRIES = 2_000_000
-
-LEX_COL = "_lexicon"
-
-
-def lexicon_map(lexicon: DataFrame) -> DataFrame:
-    """One row, one column: token -> (polarity, valence, is_negator).
-
-    The size bound is checked inside the job (no extra pass): a lexicon with
-    more than MAX_LEXICON_ENTRIES tokens fails the query instead of being
-    broadcast.
-    """
-    entry = F.struct(
-        F.col("token").alias("key"),
-        F.struct(F.col("polarity").cast("double").alias("polarity"),
-                 F.col("valence").cast("double").alias("valence"),
-                 F.col("is_negator").alias("neg")).alias("value"))
-    lex = F.map_from_entries(F.collect_list(entry))
-    checked = F.when(F.size(lex) > MAX_LEXICON_ENTRIES,
-                     F.raise_error(F.lit(f"lexicon exceeds {MAX_LEXICON_ENTRIES} tokens; refusing to broadcast"))
-                     .cast("map<string,struct<polarity:double,valence:double,neg:boolean>>")
-                     ).otherwise(lex)
-    return lexicon.where(F.col("token").isNotNull()).agg(checked.alias(LEX_COL))
-
-
-def with_lexicon(df: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Attach the lexicon map to every row as a scalar subquery.
-
-    Spark evaluates the one-row subquery once per query and ships the value
-    with the tasks, so no join (and no shuffle) is planned.
-    """
-    return df.withColumn(LEX_COL, lexicon_map(lexicon).scalar())
-
-
 def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
 
@@ -76,28 +39,26 @@ def lexical_diversity(text: Column) -> Column:
     return F.when(F.size(w) > 0, F.size(F.array_distinct(w)) / F.size(w)).otherwise(F.lit(0.0))
 
 
-def _fold_scores(hits: Column) -> Column:
-    """One pass over a text's lexicon hits: struct(polarity, compound).
+def text_key(text: Column) -> Column:
+    """Stands for a text in joins; equal texts have equal keys."""
+    return F.md5(text)
 
-    The accumulator carries the running polarity and valence sums, the
-    number of matched tokens and whether each of the last three tokens was
-    a negator, so negation needs no look-back into the array.
-    """
+
+def _fold_scores(hits: Column) -> Column:
+    """struct(polarity, compound) of a text's lexicon hits, sorted by ``pos``, their place among its tokens."""
     def step(acc, h):
-        is_neg = F.coalesce(h.getField("neg"), F.lit(False))
-        matched = h.isNotNull() & ~is_neg
-        after_neg = acc["n1"]
-        near_neg = acc["n1"] | acc["n2"] | acc["n3"]
-        pol = h.getField("polarity") * F.when(after_neg, F.lit(NEGATED_POLARITY_FACTOR)).otherwise(F.lit(1.0))
-        val = h.getField("valence") * F.when(near_neg, F.lit(NEGATED_VALENCE_FACTOR)).otherwise(F.lit(1.0))
+        matched = ~h["neg"]
+        since = h["pos"] - acc["negator"]
+        pol = h["polarity"] * F.when(since == 1, F.lit(NEGATED_POLARITY_FACTOR)).otherwise(F.lit(1.0))
+        val = h["valence"] * F.when(since <= NEGATION_SPAN, F.lit(NEGATED_VALENCE_FACTOR)).otherwise(F.lit(1.0))
         return F.struct(
             F.when(matched, acc["sp"] + pol).otherwise(acc["sp"]).alias("sp"),
             F.when(matched, acc["sv"] + val).otherwise(acc["sv"]).alias("sv"),
             F.when(matched, acc["n"] + 1).otherwise(acc["n"]).alias("n"),
-            is_neg.alias("n1"), acc["n1"].alias("n2"), acc["n2"].alias("n3"))
+            F.when(matched, acc["negator"]).otherwise(h["pos"]).alias("negator"))
 
     zero = F.struct(F.lit(0.0).alias("sp"), F.lit(0.0).alias("sv"), F.lit(0).alias("n"),
-                    F.lit(False).alias("n1"), F.lit(False).alias("n2"), F.lit(False).alias("n3"))
+                    F.lit(-NEGATION_SPAN - 1).alias("negator"))
 
     def finish(acc):
         n, sv = acc["n"], acc["sv"]
@@ -108,43 +69,56 @@ def _fold_scores(hits: Column) -> Column:
     return F.aggregate(hits, zero, step, finish)
 
 
-def score_text(df: DataFrame, text_col: str, polarity: str | None = None, compound: str | None = None,
-               lex: Column | None = None) -> DataFrame:
-    """Add lexicon polarity and/or compound columns for one text column.
+def text_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``text_key, polarity, compound`` for each distinct text that has a lexicon token.
+
+    ``texts`` has one column. Repeated texts have the same hits at the same
+    places, so they fall together before the shuffle.
 
     polarity: mean polarity of matched tokens (lexicon tokens that are not
-    negators), a token right after a negator counting x -0.5; 0 with no match.
+    negators), a token right after a negator counting x -0.5.
     compound: valence sum s, a token within three tokens after a negator
-    counting x -0.74; s / sqrt(s^2 + 15); 0 with no match.
-
-    The lexicon hits are materialised once per row as their own column and
-    folded in a single pass.
+    counting x -0.74; s / sqrt(s^2 + 15).
     """
-    lex = F.col(LEX_COL) if lex is None else lex
-    hits_col, fold_col = f"_hits_{text_col}", f"_fold_{text_col}"
-    out = df.withColumn(hits_col, F.transform(tokens(F.col(text_col)), lambda t: lex[t]))
-    out = out.withColumn(fold_col, _fold_scores(F.col(hits_col)))
-    if polarity:
-        out = out.withColumn(polarity, F.col(fold_col).getField("polarity"))
-    if compound:
-        out = out.withColumn(compound, F.col(fold_col).getField("compound"))
-    return out.drop(hits_col, fold_col)
-
-
-def score_article_texts(df: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """All text scores an article needs, each text tokenised once.
+    entries = lexicon.where(F.col("token").isNotNull()).select(
+        "token", F.col("polarity").cast("double").alias("polarity"), F.col("valence").cast("double").alias("valence"),
+        F.coalesce("is_negator", F.lit(False)).alias("neg"))
+    text = F.col("text")
+    found = (texts.toDF("text").where(text.isNotNull())
+             .select(text_key(text).alias("text_key"), F.posexplode(tokens(text)).alias("pos", "token"))
+             .join(entries, "token"))
+    hits = found.groupBy("text_key").agg(F.collect_set(F.struct("pos", "polarity", "valence", "neg")).alias("hits"))
+    return (hits.select("text_key", _fold_scores(F.array_sort("hits")).alias("scores"))
+            .select("text_key", "scores.polarity", "scores.compound"))
+
+
+def score_text(df: DataFrame, scores: DataFrame, text_col: str, polarity: str | None = None,
+               compound: str | None = None) -> DataFrame:
+    """Add the polarity and/or compound of one text column from :func:`text_scores`; 0 without a match."""
+    found = scores.select(F.col("text_key").alias("_found"), F.struct("polarity", "compound").alias("_scores"))
+    out = df.withColumn("_key", text_key(F.col(text_col))).join(found, F.col("_key") == F.col("_found"), "left")
+    for name, score in ((polarity, "polarity"), (compound, "compound")):
+        if name:
+            out = out.withColumn(name, F.coalesce(F.col("_scores")[score], F.lit(0.0)))
+    return out.drop("_key", "_found", "_scores")
+
+
+def score_article_texts(df: DataFrame, lexicon: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """All text scores an article needs.
 
     Adds title_polarity, title_compound, summary_polarity, summary_compound,
-    word_count and lexical_diversity (of the summary).
+    word_count and lexical_diversity (of the summary). ``source`` may name rows
+    that hold the same titles and summaries and cost less to read again.
     """
-    scored = with_lexicon(df, lexicon)
-    scored = score_text(scored, "title", polarity="title_polarity", compound="title_compound")
-    scored = score_text(scored, "summary", polarity="summary_polarity", compound="summary_compound")
+    both = (df if source is None else source).select(F.explode(F.array("title", "summary")))
+    scores = text_scores(both, lexicon)
+    scored = score_text(df, scores, "title", polarity="title_polarity", compound="title_compound")
+    scored = score_text(scored, scores, "summary", polarity="summary_polarity", compound="summary_compound")
     scored = scored.withColumn("_words", words(F.col("summary")))
     scored = scored.withColumn("word_count", F.size("_words").cast("long")).withColumn(
         "lexical_diversity", F.when(F.size("_words") > 0, F.size(F.array_distinct("_words")) / F.size("_words"))
         .otherwise(F.lit(0.0)))
-    return scored.drop("_words", LEX_COL)
+    return scored.drop("_words")
 
 
 def reliability(polarity_value: Column) -> Column:

@@ -115,33 +115,28 @@ def filter_stories(spark, root):
     return transforms.filter_stories(_d(spark, root).t.news_raw)
 
 
-def _distinct_texts(n: DataFrame, cols) -> DataFrame:
-    out = None
-    for c in cols:
-        part = n.select(F.col(c).alias("text")).where(F.col("text").isNotNull())
-        out = part if out is None else out.unionByName(part)
-    return out.distinct()
+def _scored_texts(d: Derived, texts: DataFrame, **scores: str) -> DataFrame:
+    """Each distinct text of a one-column table, with its lexicon scores."""
+    texts = texts.toDF("text").where(F.col("text").isNotNull())
+    return X.score_text(texts.distinct(), X.text_scores(texts, d.t.lexicon), "text", **scores)
 
 
 def score_polarity(spark, root):
     """Lexicon polarity of every distinct title and summary."""
     d = _d(spark, root)
-    texts = X.with_lexicon(_distinct_texts(d.t.news_raw, ["title", "summary"]), d.t.lexicon)
-    return X.score_text(texts, "text", polarity="polarity").select("text", "polarity")
+    return _scored_texts(d, d.t.news_raw.select(F.explode(F.array("title", "summary"))), polarity="polarity")
 
 
 def score_compound(spark, root):
     """Lexicon compound score of every distinct title and summary."""
     d = _d(spark, root)
-    texts = X.with_lexicon(_distinct_texts(d.t.news_raw, ["title", "summary"]), d.t.lexicon)
-    return X.score_text(texts, "text", compound="compound").select("text", "compound")
+    return _scored_texts(d, d.t.news_raw.select(F.explode(F.array("title", "summary"))), compound="compound")
 
 
 def text_stats(spark, root):
     """Word count, lexical diversity and reliability of every distinct summary."""
     d = _d(spark, root)
-    texts = X.with_lexicon(_distinct_texts(d.t.news_raw, ["summary"]), d.t.lexicon)
-    scored = X.score_text(texts, "text", polarity="_polarity")
+    scored = _scored_texts(d, d.t.news_raw.select("summary"), polarity="_polarity")
     return scored.select("text", X.word_count(F.col("text")).alias("word_count"),
                          X.lexical_diversity(F.col("text")).alias("lexical_diversity"),
                          X.reliability(F.col("_polarity")).alias("reliability_score"))
@@ -150,8 +145,8 @@ def text_stats(spark, root):
 def headline_sentiment_labels(spark, root):
     """Five-way sentiment label of each distinct headline-feed title."""
     d = _d(spark, root)
-    titles = payloads.flatten_headline_feed(d.t.landed_payloads).select("title").distinct()
-    scored = X.score_text(X.with_lexicon(titles, d.t.lexicon), "title", polarity="polarity").select("title", "polarity")
+    titles = payloads.flatten_headline_feed(d.t.landed_payloads).select("title")
+    scored = _scored_texts(d, titles, polarity="polarity").withColumnRenamed("text", "title")
     return scored.withColumn("label", C.sentiment_label5(F.col("polarity")))
 
 

@@ -79,8 +79,8 @@ SCORE_COLUMNS = ["title_compound", "summary_polarity", "summary_compound", "word
 def staged_multi_headline_scored(news: DataFrame, lexicon: DataFrame,
                                  history: DataFrame | None = None) -> DataFrame:
     """Staged multi-ticker and headline rows plus every text score, each text tokenised once."""
-    batch = _dedupe_batch(_staging_base(news, ["multi", "headline"]), history)
-    scored = X.score_article_texts(batch.drop("summary_polarity"), lexicon)
+    landed = _staging_base(news, ["multi", "headline"])
+    scored = X.score_article_texts(_dedupe_batch(landed, history).drop("summary_polarity"), lexicon, landed)
     return (scored.withColumn("title_sentiment", F.col("title_polarity"))
             .withColumn("summary_sentiment", F.col("summary_polarity"))
             .withColumn("reliability_score", X.reliability(F.col("summary_sentiment")))
@@ -116,7 +116,7 @@ def stage_search(news: DataFrame, history: DataFrame | None = None) -> DataFrame
 
 def staged_search_scored(news: DataFrame, lexicon: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Staged search rows plus every text score (for enrichment)."""
-    scored = X.score_article_texts(_search_batch(news, history), lexicon)
+    scored = X.score_article_texts(_search_batch(news, history), lexicon, _staging_base(news, ["search"]))
     return _search_fields(scored).select(*STAGED_COLUMNS, *SCORE_COLUMNS)
 
 
