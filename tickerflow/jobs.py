@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickerflow.derived import Derived
 from tickerflow.functions import columns as C
 from tickerflow.functions import text as X
-from tickerflow.operators import filings, models, news, pages, prices, ranking, signals
+from tickerflow.operators import filings, models, news, pages, prices, ranking, signals, studies
 from tickerflow.operators import transforms
 from tickerflow.operators.common import in_universe
 from tickerflow.plans import article_facts, article_signals, daily_rankings, score_panel, staging
@@ -490,6 +490,41 @@ def ensure_tables(spark, root):
     return staging.ensure_all_tables(spark, new_work_dir(spark, "warehouse"))
 
 
+# --- studies over the finished tables -------------------------------------------------
+
+def test_train_table(spark, root):
+    """The score panel's complete rows, written as the table that regression studies read."""
+    d = _d(spark, root)
+    folder = new_work_dir(spark, "test_train")
+    return score_panel.store_complete_rows(spark, score_panel.run(spark, d, folder), f"{folder}/test_train")
+
+
+def sector_comparison(spark, root):
+    """Sectors compared day by day: score, rank, return and leading stock."""
+    return studies.sector_comparison(build_daily_rankings(spark, root), _d(spark, root).t.tickers)
+
+
+def publisher_track_record(spark, root):
+    """How often each publisher's sentiment pointed the way the price went in the next hour."""
+    return studies.publisher_track_record(build_article_facts(spark, root), _d(spark, root).t.publishers)
+
+
+def sentiment_price_link(spark, root):
+    """How each stock's daily sentiment goes with its returns, with a permutation test."""
+    d = _d(spark, root)
+    return studies.sentiment_price_link(d.aligned, d.t.tickers)
+
+
+def score_weight_sweep(spark, root):
+    """What the daily top-10 basket would have earned under every mix of the three scores."""
+    return studies.score_weight_sweep(build_daily_rankings(spark, root), _d(spark, root).t.tickers)
+
+
+def walk_forward_backtest(spark, root):
+    """Out-of-sample test of the daily top-10 strategy."""
+    return studies.walk_forward_backtest(build_daily_rankings(spark, root), _d(spark, root).t.tickers)
+
+
 # --- streaming ------------------------------------------------------------------------
 
 def stream_ingest_news(spark, root):

@@ -105,6 +105,21 @@ def unpivot_bars(wide: DataFrame, symbols: Sequence[str], tickers: DataFrame,
     return long.where(~((F.col("kind") == "stock") & F.col("close").isNull())).drop("kind")
 
 
+def long_bars(wide: DataFrame, tickers: DataFrame) -> DataFrame:
+    """A wide download (``trade_date`` and ``<ticker>_<field>`` columns) as one bar per date and ticker.
+
+    Tickers are taken from the column names as they are. Stocks without a close
+    are left out; indices stay, even without any value.
+    """
+    types = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "bigint"}
+    symbols = [c.removesuffix("_close") for c in wide.columns if c.endswith("_close")]
+    rows = F.array(*[F.struct(F.lit(s).alias("ticker"), *[F.col(f"`{s}_{f}`").cast(t).alias(f) for f, t in types.items()])
+                     for s in symbols])
+    long = with_kind(wide.select("trade_date", F.inline(rows)), tickers)
+    return (long.where((F.col("kind") != "stock") | F.col("close").isNotNull())
+            .select("ticker", "trade_date", *types))
+
+
 def simple_moving_average(bars: DataFrame, windows: Sequence[int] = (20, 50)) -> DataFrame:
     """Row-count moving averages of close; NULL until n non-NULL closes exist."""
     base = Window.partitionBy("ticker").orderBy("trade_date")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tickerflow.functions import columns as C
 
 MIN_WORDS = 8
+ZERO = 1e-12
 
 
 def scan_table(spark: SparkSession, path: str, cols: Sequence[str] | None = None,
@@ -78,14 +79,14 @@ def drop_blank_keys(df: DataFrame, col: str = "ticker") -> DataFrame:
 
 
 def drop_null_or_zero(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL in any column or a 0 in any numeric column."""
+    """Drop rows with a NULL in any column or a 0 (up to rounding) in any numeric column."""
     cols = list(cols or df.columns)
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
         if c in numeric:
-            cond = cond & (F.col(c) != 0)
+            cond = cond & (F.abs(c) >= ZERO)
     return df.where(cond)
 
 

@@ -111,11 +111,11 @@ def daily_table(spark: SparkSession, d: Derived, folder: str) -> DataFrame:
 
 
 def run(spark: SparkSession, d: Derived, folder: str) -> DataFrame:
-    """Rollup, fit on the rollup, predict, rank; overwrite the dashboard table."""
+    """Rollup, fit on the rollup, predict, rank; overwrite the dashboard table, in order of date and ticker."""
     daily = daily_table(spark, d, folder)
     fitted = fit_daily_models(daily)
     path = os.path.join(folder, "daily_rankings")
-    io.write_overwrite(build(daily, d.t.tickers, fitted), path)
+    io.write_overwrite(build(daily, d.t.tickers, fitted).orderBy("date", "ticker"), path)
     return spark.read.parquet(path)
 
 

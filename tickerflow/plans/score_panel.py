@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickerflow.derived import Derived
 from tickerflow.functions import columns as C
 from tickerflow.operators.fills import fill_both_ways
+from tickerflow.operators.transforms import drop_null_or_zero
 from tickerflow.plans import article_signals
 from tickerflow.sources import io
 
@@ -47,7 +48,7 @@ def densify(signals: DataFrame, tickers: DataFrame) -> DataFrame:
 
 def build(signals: DataFrame, tickers: DataFrame) -> DataFrame:
     panel = fill_both_ways(densify(signals, tickers).select("unique_id", "ticker", "date", "publish_date",
-                                                           *FILL_COLUMNS), FILL_COLUMNS)
+                                                           "title", *FILL_COLUMNS), FILL_COLUMNS)
     sectors = tickers.select("ticker", F.col("sector").alias("stock_category"))
     panel = panel.join(sectors, "ticker", "left")
     initial_ai = (F.col("impact") * F.col("publisher_weight")).cast("double")
@@ -63,7 +64,7 @@ def build(signals: DataFrame, tickers: DataFrame) -> DataFrame:
     utc = C.desk_to_utc(F.col("publish_date"))
     return panel.select(
         "unique_id", "publish_date", utc.alias("publish_date_utc"), F.to_date(utc).alias("date_utc"), "date",
-        "ticker", F.coalesce(F.col("stock_category"), F.lit("Unknown")).alias("stock_category"),
+        "ticker", "title", F.coalesce(F.col("stock_category"), F.lit("Unknown")).alias("stock_category"),
         "ai_score", "daily_avg_ai_score", "sentiment_score", "health_score",
         C.row_mean(F.col("ai_score"), F.col("sentiment_score"), F.col("health_score")).alias("composite_score"),
         F.col("diff_60").alias("relative_1hr_change"), F.col("fwd_60").alias("open_1hr_change"),
@@ -75,3 +76,18 @@ def run(spark: SparkSession, d: Derived, folder: str) -> DataFrame:
     path = f"{folder}/score_panel"
     io.write_overwrite(build(signals, d.t.tickers), path)
     return spark.read.parquet(path)
+
+
+def store_complete_rows(spark: SparkSession, panel: DataFrame, path: str) -> DataFrame:
+    """Replace the table that regression studies read: panel rows without a NULL or a 0, values unchanged.
+
+    Filler rows, indices and tickers without a sector are never among them.
+    """
+    complete = drop_null_or_zero(panel.select(
+        "unique_id", "ticker", "date", "date_utc", "publish_date", "title",
+        F.nullif("stock_category", F.lit("Unknown")).alias("sector"), "ai_score",
+        F.col("daily_avg_ai_score").alias("daily_ai_score"), "sentiment_score", "health_score", "composite_score",
+        F.col("relative_1hr_change").alias("diff_60"), F.col("open_1hr_change").alias("fwd_60"),
+        F.col("day_return_pct").alias("day_return"), F.col("next_day_return_pct").alias("next_return")))
+    io.write_overwrite(complete, path)
+    return spark.read.parquet(path)
