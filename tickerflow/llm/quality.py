@@ -120,7 +120,13 @@ def fit_scorer(texts: list[str], good: np.ndarray, steps: int = 150) -> np.ndarr
     weights, slope = np.zeros(WEIGHTS + 1), np.zeros(WEIGHTS + 1)
     if not len(texts):
         return weights
-    owner, bucket, value = Features().of(texts)
+    features, keys, values = Features(), [], []
+    for at in range(0, len(texts), 500):
+        owner, bucket, value = features.of(texts[at:at + 500])
+        key, place = np.unique((owner + at) * WEIGHTS + bucket, return_inverse=True)
+        keys.append(key)
+        values.append(np.bincount(place, value))
+    (owner, bucket), value = np.divmod(np.concatenate(keys), WEIGHTS), np.concatenate(values)
     for _ in range(steps):
         z = np.bincount(owner, value * weights[bucket], len(texts)) + weights[-1]
         error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - good) / len(texts)
