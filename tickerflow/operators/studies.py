@@ -166,7 +166,7 @@ def predict_forward(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def walk_forward_backtest(ranked: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The daily top-10 strategy with models that know only the past, against the mean of all stocks."""
+    """The daily top-10 strategy, its models fitted only to returns known by each day, against the mean of all stocks."""
     bars = _stocks(ranked, tickers).where("close IS NOT NULL").select("ticker", "date", "next_ret", *SCORES)
     rows = bars.groupBy("ticker").applyInPandas(
         predict_forward, "ticker string, date date, n_train bigint, predicted double, actual double")
