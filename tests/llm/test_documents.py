@@ -90,6 +90,15 @@ def test_packed_pieces_are_the_tokenizers_ids(docs):
             assert (own["doc_tokens"] == len(ids)).all()
 
 
+def test_words_get_the_ids_that_they_have_in_the_whole_text():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    texts = ["\u09b9\u09df, \u09b9\u09df.", "\u092a\u0922\u093c, \u092a\u095c. end", "\u03a3 \u09b9\u09df,", "cafe\u0301, Caf\u00e9.",
+             "H\u0331, T\u0308.", "one <|ENDOFTEXT|> two", "<|endoftext|>", "a<|StartOfText|>, b", "<|endoftext|>\u0338 c"]
+    ids, counts = encoder.encode(texts)
+    for text, own in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
+        assert own.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1], text
+
+
 def test_cuts_fill_their_share_of_a_bin():
     for tokens in range(1, 5000):
         lengths = packing.cut_lengths(tokens, 2048, 32)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,10 @@ TAKEN_WHOLE = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "İ")
 class WordEncoder:
     """Token ids of whole texts, with each distinct word passed to the tokenizer once.
 
-    The tokenizer lowers letters, drops white space, never joins characters
-    across it, and parts a stop or comma from the letter before it. So a text's
-    ids are those of its words, end to end.
+    The tokenizer composes characters (NFC), lowers letters, drops white space,
+    never joins characters across it, and parts a stop or comma from the letter
+    before it. So a text's ids are those of its words, end to end. Special tokens
+    count only as they are written, so texts with one in any case stay whole.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int, most_words: int = 250_000) -> None:
@@ -37,6 +39,7 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; waiting threads would only burn others
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.end_id, self.most_words = end_id, most_words
         self.reset()
 
@@ -47,9 +50,17 @@ class WordEncoder:
         self.parts.append(np.array([0]), np.array([1]))
         self.ids.append(np.array([self.end_id], np.uint32), np.array([1]))
 
+    def split(self, text: str) -> list[str]:
+        """The text's words, composed and lowered, or the text itself where its words could get other ids."""
+        lowered = normalize("NFC", text).lower()
+        whole = (any(c in text for c in TAKEN_WHOLE)
+                 or any(token in text or token.lower() in lowered for token in self.special)
+                 or not is_normalized("NFC", lowered))  # the tokenizer would compose a lowered word once more
+        return [text] if whole else lowered.split()
+
     def learn(self) -> None:
         fresh, self.words.fresh = self.words.fresh, []
-        parted = [w[-1] in ",." and w[-2:-1].isalpha() for w in fresh]
+        parted = [w[-1] in ",." and w[-2:-1].isalpha() and is_normalized("NFC", w) for w in fresh]
         parts = [part for word, two in zip(fresh, parted) for part in ((word[:-1], word[-1]) if two else (word,))]
         self.parts.append(self.cores.of(parts), np.array(parted) + 1)
         for at in range(0, len(self.cores.fresh), 10_000):
@@ -63,7 +74,7 @@ class WordEncoder:
         """Ids of all texts end to end, each closed by the end id, and the count for each text."""
         if len(self.words) > self.most_words:
             self.reset()
-        split = [[text] if any(c in text for c in TAKEN_WHOLE) else text.lower().split() for text in texts]
+        split = [self.split(text) for text in texts]
         for words in split:
             words.append("")
         index = self.words.of([word for words in split for word in words])
