@@ -48,6 +48,14 @@ def test_novelty_tells_random_strings_from_identifiers():
     assert secrets.secret_spans(None) == secrets.secret_spans("") == []
 
 
+@pytest.mark.parametrize("key", ["qXvRpLzKmBwTgHsYdN", "wqzkvjxhpfgmbtrd", "tR#9$kW!2m&Zx@7q", "7#qV,2$xL;9!mK"])  # made up
+def test_any_string_that_compresses_badly_is_a_secret(key):
+    assert secrets.redact(f"the credential is ({key}), for now", "*") == "the credential is (*), for now"
+    assert secrets.redact(f"password=abcdef{key} for now", "*") in ("* for now", "** for now")
+    plain = "the credential is recommended for international organizations, \u043f\u0440\u0435\u0434\u043f\u0440\u0438\u044f\u0442\u0438\u044f\u043c\u0438 too"
+    assert secrets.redact(plain, "*") == plain
+
+
 def test_redaction_masks_secrets_and_keeps_all_else(docs):
     rows = {r.doc_id: r for r in secrets.redact_secrets(docs).collect()}
     assert rows[4].text == '[secret]" and more' and rows[5].text == "key [secret] end"

@@ -23,9 +23,57 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"(?i:passw|pwd|passphrase|secret|token|api_?key|access_?key|private_?key|credential|bearer"
                        r"|authorization|signature|client_?id)", re.ASCII)
 REACH = 80
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{12,}")
-# What code around credentials usually says; the compressor knows it beforehand.
+# Up to white space, a quote, or another script, whose letters take several bytes each. Brackets
+# and marks that surround a string are no part of it.
+CANDIDATE = re.compile(r"""(?![=:,;.(\[{<>)\]}])[!#-&(-_a-~]{11,}(?<![,;:.(\[{<>)\]}])""")
+# Long plain words, and what code around credentials usually says; the compressor knows them beforehand.
 IDENTIFIERS = """
+straightforward responsibilities responsibility administrator administration administrative infrastructure
+internationally recommendations recommended unfortunately understanding misunderstood particularly circumstances
+extraordinary relationships approximately knowledgeable photographer establishment refrigerator championship
+neighbourhood neighborhood vulnerabilities vulnerability cryptographically cryptographic implementations implemented
+documentation documented possibilities thoughtfulness communications communicate organizations organisation
+characteristics representatives representation requirements environmental developments development governments
+independently automatically significantly immediately consequently nevertheless alternatively respectively
+successfully additionally traditionally professionals opportunities opportunity considerations considerable
+contributions distribution distributed constructions instructions introduction transactions transformation
+concentration demonstrations investigation investigators interpretation interesting corresponding manufacturing
+entertainment disappointment announcements arrangements improvements measurements advertisement accomplishments
+acknowledgement consciousness effectiveness comprehensive controversial revolutionary contemporary sophisticated
+uncomfortable unbelievable incompatible compatibility availability accessibility sustainability capabilities
+technologies psychological philosophical mathematical statistical theoretical geographical grandchildren
+simultaneously enthusiastically overwhelmingly encyclopedia temperatures architecture agricultural kindergarten
+subscription prescription encryption decryption verification identification notifications specifications
+applications classification certification modifications qualifications initialization serialization synchronization
+expression exceptions parameters arguments delimiters separators characters whitespace punctuation
+installation performance distinction essentially versatility pre-processing thread-safe user-defined log-likelihood
+production development-status stable license homepage repository maintainer changelog tutorial reference manual
+international association application generation information education population situation operation position
+condition section question direction collection connection protection production selection attention intention
+something everything anything nothing sometimes somewhere everywhere themselves ourselves yourself himself herself
+different important government president community university department management experience knowledge language
+business customers employees companies countries children students teachers members friends families personal
+political financial economic commercial industrial technical practical physical medical historical national original
+building working looking thinking following including according beginning happening learning training planning
+because through without another between against thought brought together whether although however therefore
+self.assertEqual( self.assertTrue( self.assertRaises( self.assertIn( unittest.TestCase test_invalid_ isinstance(
+hasattr( getattr( setattr( len( str( int( list( dict( range( print( open( join( split( strip( encode( decode( append(
+format( replace( startswith( endswith( os.path.join( os.getenv( re.compile( json.loads( json.dumps( base64.b64encode(
+base64.b64decode( base64.urlsafe_b64encode( hashlib.sha256( hexdigest( @classmethod @staticmethod @property @override
+super().__init__( __name__ __main__ threading.Thread( logging.getLogger( subprocess.run( datetime.now( time.sleep(
+StringIO( BytesIO( readline( readlines( read( write( close( filename= encoding= errors= timeout= default= required=
+source_address address hostname= port= path= type= name= value= index number count length size start end offset
+buffer stream bytes string text content body message parser tokenizer tokenize tokens_expected expected_result actual
+callback listener controller component template context object instance module package library framework interface
+new_user current_user is_valid has_next next_page max_length min_length batch_size add_special_tokens from_pretrained
+if (req.body.params.query.headers.get( res.status(200).json({ console.log( document.getElementById( addEventListener(
+const let var await async require( module.exports Object.keys( Array.isArray( Promise.resolve( JSON.stringify(
+public static void main(String[] args) System.out.println( new ArrayList<>() throws IOException @Override @Autowired
+https://github.com/ https://docs. https://en.wikipedia.org/wiki/ https://developer. http://localhost:8080/ /usr/local/bin/
+/api/v1/users /index.html /etc/ssl/certs mailto: @gmail.com @example.org README.md requirements.txt text/html text/plain
+application/json application/x-www-form-urlencoded Content-Type: Accept-Encoding User-Agent charset=utf-8 x86_64/aarch64
+PASSWORD SECRET TOKEN API_KEY ACCESS_KEY CLIENT_ID DATABASE_URL ENCODING PATTERN COMMENT WHITESPACE CONFIGURATION
+DEFAULT_VALUE MAX_LENGTH MIN_SIZE EXTRA_ERROR INVALID_REQUEST UNAUTHORIZED FORBIDDEN SELECT INSERT UPDATE WHERE
 password passwd passphrase secret token api_key apikey access_key private_key public_key client_id client_secret
 credential credentials authorization authentication authenticate bearer signature certificate session cookie header
 username user_name account database connection connection_string hostname endpoint environment variable config
@@ -79,8 +127,7 @@ def secret_spans(text: str | None, least_novelty: float = 0.6) -> list[dict]:
             if start > word.end() + REACH:
                 break
             reached = end
-            mixed = re.search("[A-Za-z]", m[0]) and re.search("[0-9]", m[0])
-            if not mixed or any(a < end and start < b for a, b in covered):
+            if any(a <= start and end <= b for a, b in covered):
                 continue
             if (value := novelty(text, start, end)) >= least_novelty:
                 spans.append(("novel", start, end, value))
