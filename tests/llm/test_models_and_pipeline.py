@@ -85,6 +85,15 @@ def test_estimated_labels_find_the_reliable_rules():
     assert np.mean([(label[p] > 0.5) == t for p, t in zip(patterns, truth)]) > 0.95
 
 
+def test_long_texts_that_repeat_themselves_have_little_variety():
+    fresh = [f"word{i}" for i in range(5000)]
+    far, near = fresh[:250] * 40, [w for at in range(0, 5000, 50) for w in fresh[at:at + 50] * 4]
+    assert [quality.votes(" ".join(words))[2] for words in (far, near)] == ["-", "-"]
+    assert quality.votes(" ".join(fresh))[2] == quality.votes(" ".join(fresh[:300]))[2] == "+"
+    buckets = [quality.Features().of([" ".join(words)])[1][-1] for words in (far, fresh)]
+    assert buckets == [quality._bucket("variety 1"), quality._bucket("variety 10")]
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rng = random.Random(6)
     good = [(i, prose(rng, 80)) for i in range(60)]

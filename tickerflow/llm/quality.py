@@ -22,12 +22,29 @@ from tickerflow.llm.common import Ragged, WordIndex, in_small_batches, stored
 GOOD, BAD, SILENT = "+", "-", "."
 SYMBOLS = "#$%&*|<>{}[]~^=_\\"
 WEIGHTS = 1 << 16
+WINDOW = 400
 
 
 def _vote(value: float, good: bool, bad: bool) -> str:
     return BAD if bad else GOOD if good else SILENT
 
 
+def variety(words: list[str]) -> float:
+    """Share of distinct words, made comparable between lengths: the lower of two views of the whole text.
+
+    One is the mean share in windows of 400 words, the last of which ends with
+    the text; it shows words that repeat nearby. The other shows passages that
+    come again further on: the vocabulary of prose grows at least with the square
+    root of its length, so beyond one window that much is expected.
+    """
+    n = len(words)
+    if n <= WINDOW:
+        return len(set(words)) / max(1, n)
+    starts = [*range(0, n - WINDOW, WINDOW), n - WINDOW]
+    nearby = sum(len(set(words[at:at + WINDOW])) for at in starts) / (WINDOW * len(starts))
+    return min(nearby, len(set(words)) / (WINDOW * n) ** 0.5)
+
+
 def votes(text: str | None) -> str:
     """One character for each rule: symbols, shouting, variety, menus, word length, stops, repeated lines."""
     text = text or ""
@@ -37,7 +54,7 @@ def votes(text: str | None) -> str:
         return BAD + SILENT * 6
     symbols = sum(map(text.count, SYMBOLS)) / len(text)
     shouted = sum(map(str.isupper, words)) / n
-    variety = len(set(words)) / min(n, 400) if n >= 20 else None
+    varied = variety(words) if n >= 20 else None
     menus = text.count(" | ") / n
     length = len(text) / n - 1
     stops = (text.count(".") + text.count(",") + text.count("?")) / n
@@ -46,7 +63,7 @@ def votes(text: str | None) -> str:
     return "".join((
         _vote(symbols, symbols < 0.002, symbols > 0.02),
         _vote(shouted, shouted < 0.05, shouted > 0.3),
-        SILENT if variety is None else _vote(variety, variety > 0.55, variety < 0.35),
+        SILENT if varied is None else _vote(varied, varied > 0.55, varied < 0.35),
         BAD if menus > 0.05 else SILENT,
         _vote(length, 3.5 < length < 6, length > 7.5 or length < 2.5),
         _vote(stops, 0.08 < stops < 0.3, stops < 0.03),
@@ -109,9 +126,9 @@ class Features:
         lengths = np.array([len(words) for words in split], int)
         buckets, _ = self.rows.take(places)
         owner = np.repeat(np.arange(len(texts)), 3 * lengths)
-        variety = [_bucket(f"variety {10 * len(set(words)) // min(len(words), 400)}") for words in split]
+        varied = [_bucket(f"variety {int(10 * variety(words))}") for words in split]
         return (np.concatenate((owner, np.arange(len(texts)))),
-                np.concatenate((buckets, np.array(variety, int))),
+                np.concatenate((buckets, np.array(varied, int))),
                 np.concatenate((1 / lengths[owner], np.ones(len(texts)))))
 
 
