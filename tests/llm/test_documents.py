@@ -149,6 +149,16 @@ def test_lexicon_holds_exactly_the_terms_in_the_band(spark):
     assert imatch.term_lexicon(docs, 0.1, 0.6) == ["half"]
 
 
+def test_only_the_lexicon_comes_to_the_driver(spark, monkeypatch):
+    rows = [(i, " ".join(["half"] * (i % 2) + [f"own{i}-{k}" for k in range(50)])) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(20)
+    kind, fetched = type(docs), []
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda self: fetched.append(collect(self)) or fetched[-1])
+    assert imatch.term_lexicon(docs, 0.1, 0.6) == ["half"]
+    assert sum(map(len, fetched)) <= 2
+
+
 def test_edited_texts_take_the_next_documents_beginning(spark):
     texts = {1: "aaaa bbbb", 2: None, 5: "cc dd ee", 9: "long text here", 12: "", 30: "z"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")

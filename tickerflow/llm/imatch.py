@@ -36,41 +36,26 @@ def terms(text: str | None) -> list[str]:
 def term_lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float = 0.2) -> list[str]:
     """All terms that between ``least_share`` and ``most_share`` of the documents hold, sorted.
 
-    A term that reaches the lower share overall reaches it in some part of the
-    corpus. So the first pass notes the terms that do in any part, and the
-    second counts just those over all documents. The lexicon holds at most the
-    mean number of distinct terms in a document, divided by ``least_share``,
-    however large the corpus.
+    Terms are counted and chosen where they lie; only the lexicon itself comes
+    to the driver. It holds at most the mean number of distinct terms in a
+    document, divided by ``least_share``, however large the corpus.
     """
-    def frequent_in_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, rows = Counter(), 0
+    def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = Counter()
         for batch in batches:
             for text in batch["text"]:
                 found.update(set(terms(text)))
-            rows += len(batch)
-            if len(found) > 1_000_000:  # a part may itself be seen as several
-                yield pd.DataFrame({"term": [t for t, n in found.items() if n >= least_share * rows]}, dtype=object)
-                found, rows = Counter(), 0
-        yield pd.DataFrame({"term": [t for t, n in found.items() if n >= least_share * rows]}, dtype=object)
-
-    texts = in_small_batches(docs).select("text")
-    candidates = [r[0] for r in texts.mapInPandas(frequent_in_part, "term string").groupBy("term").count()
-                  .select("term").collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(frozenset(candidates))
-
-    def count_candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, rows = Counter(), 0
-        for batch in batches:
-            for text in batch["text"]:
-                found.update(shared.value.intersection(terms(text)))
-            rows += len(batch)
-        found[None] = rows
-        yield pd.DataFrame({"term": list(found), "n": list(found.values())})
-
-    counted = texts.mapInPandas(count_candidates, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    counts = {r["term"]: r["n"] for r in counted.collect()}
-    rows = counts.pop(None, 0)
-    return sorted(t for t, n in counts.items() if least_share * rows <= n <= most_share * rows)
+                if len(found) > 200_000:
+                    yield pd.DataFrame({"term": list(found), "n": list(found.values())})
+                    found = Counter()
+        if found:
+            yield pd.DataFrame({"term": list(found), "n": list(found.values())})
+
+    rows = docs.count()
+    counted = in_small_batches(docs).select("text").mapInPandas(count_terms, "term string, n long")
+    chosen = (counted.groupBy("term").agg(F.sum("n").alias("n"))
+              .where(F.col("n").between(least_share * rows, most_share * rows)).select("term"))
+    return sorted(r["term"] for r in chosen.collect())
 
 
 class Fingerprinter:
