@@ -124,9 +124,10 @@ def test_pieces_decode_to_the_text_and_repeat_exactly(docs):
     assert other[8] != again[8]
 
 
-def test_sampled_segmentations_have_their_exact_probability():
+@pytest.mark.parametrize("word", ["▁then", "▁▁▁▁▁a", "▁x_.", "▁a²."])
+def test_sampled_segmentations_have_their_exact_probability(word):
     model = pieces.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 1.0)
-    word = "▁then"
+    assert "▁" * 16 in model.pieces
 
     def ways(start: int) -> list[tuple[tuple, float]]:
         if start == len(word):
@@ -137,7 +138,7 @@ def test_sampled_segmentations_have_their_exact_probability():
 
     expected, sampler, n = dict(ways(0)), pieces.Sampler(model, 1), 20_000
     total = sum(expected.values())
-    drawn = [tuple(ids.tolist()) for ids in sampler.encode(np.arange(n), ["then"] * n)]
+    drawn = [tuple(ids.tolist()) for ids in sampler.encode(np.arange(n), [word[1:].replace("▁", " ")] * n)]
     for way, weight in expected.items():
         share = weight / total
         assert abs(drawn.count(way) / n - share) < 5 * (share * (1 - share) / n) ** 0.5 + 1e-4

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickerflow.llm.common import Growing, Ragged, WordIndex, in_small_batches
 
 SPACE = "▁"  # how the vocabulary writes a space
-STARTS = re.compile(r"[ \n]|(?<=\w)[.,]")  # a word starts here; no piece reaches over its start
+MARKS = " \n.,"  # a word starts with each of these that no piece joins to the character before it
 CUT = "\ud800"  # occurs in no valid text
 TINY = 1e-200
 
@@ -40,8 +40,8 @@ class Vocabulary:
         # The model ranks its pieces by score; frequencies fall about as 1 / rank.
         ranked = sorted(plain, key=lambda i: (-model.get_score(i), i))
         weights = (np.arange(len(ranked)) + 10.0) ** -alpha
-        self.pieces = {model.id_to_piece(i): (i, w) for i, w in zip(ranked, weights.tolist())
-                       if SPACE not in model.id_to_piece(i)[1:]}
+        self.pieces = {model.id_to_piece(i): (i, w) for i, w in zip(ranked, weights.tolist())}
+        self.starts = self.word_starts()
         self.longest = max(map(len, self.pieces))
         # A tree of all beginnings of pieces: an edge leads from one, by a character, to the next.
         begun = {piece[:end] for piece in self.pieces for end in range(1, len(piece) + 1)}
@@ -56,6 +56,16 @@ class Vocabulary:
                    else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         self.texts.append(np.frombuffer(b"".join(spelled), np.uint8), np.array([len(s) for s in spelled]))
 
+    def word_starts(self) -> re.Pattern:
+        """Where texts can be cut into words without parting the characters of any piece."""
+        pairs = {pair for piece in self.pieces for pair in zip(piece, piece[1:])}
+        rules = []
+        for mark in MARKS:
+            joined = sorted(a for a, b in pairs if b == mark.replace(" ", SPACE))
+            before = "".join(re.escape(a.replace(SPACE, " ")) for a in joined)
+            rules.append(re.escape(mark) + (f"(?<![{before}]{re.escape(mark)})" if joined else ""))
+        return re.compile("|".join(rules))
+
     def last_pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Row i, column k: id and weight of the piece of k + 1 characters that ends with character i of all words.
 
@@ -149,7 +159,7 @@ class Sampler:
     def encode(self, keys: np.ndarray, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > 250_000:
             self.reset()
-        split = [STARTS.sub(CUT + r"\g<0>", " " + text).split(CUT)[1:] for text in texts]
+        split = [self.vocabulary.starts.sub(CUT + r"\g<0>", " " + text).split(CUT)[1:] for text in texts]
         places = self.words.of([w for words in split for w in words])
         if self.words.fresh:
             self.learn()
@@ -197,7 +207,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, alpha: float =
     A larger ``alpha`` favours frequent pieces. The same doc_id and text always
     give the same pieces, in any batch or partition. A null text has null
     pieces; an empty one has the piece of the space that precedes every text.
-    Pieces never reach over a space, a line break, or a stop or comma after a letter.
+    Every way to cut the text into pieces of the vocabulary can be drawn.
     """
     model_file = _model(model_file)
 
