@@ -40,6 +40,12 @@ def test_toxicity_on_held_out_texts():
     assert ((0 <= scorer.scores(["", " "])) & (scorer.scores(["", " "]) < toxicity.CUT)).all()
 
 
+def test_training_takes_up_to_2500_texts_of_each_label(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "'some text' AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic")
+    assert toxicity.training_sample(docs, labels).groupby("toxic").size().tolist() == [2500, 2500]
+
+
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     network = toxicity.Network()
