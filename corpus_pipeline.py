@@ -28,9 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest doc_id stays; rows without one all stay."""
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    known = docs.where("doc_id is not null")
+    first = (simhash.near_duplicates(known).where("doc_id = component_id")
+             .groupBy("component").agg(F.min("doc_id").alias("doc_id"), F.min("fingerprint").alias("fingerprint")))
+    # Unlike texts may share a doc_id, so a row is known by its fingerprint as well.
+    rows = simhash.fingerprints(known.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
+    chosen = (rows.drop("text").join(first, ["doc_id", "fingerprint"], "left_semi")
+              .dropDuplicates(["doc_id", "fingerprint"]).select("row.*"))
     return chosen.unionByName(docs.where("doc_id is null")).select(*docs.columns)
 
 

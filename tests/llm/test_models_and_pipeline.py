@@ -144,6 +144,13 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert held["secrets"][204].text == "[secret]"
 
 
+def test_unlike_texts_with_one_id_both_stay(spark):
+    one, two = (prose(random.Random(seed), 80) for seed in (21, 22))
+    docs = spark.createDataFrame([(7, one), (7, two[::-1]), (7, one), (8, one), (9, two[::-1])], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(kept) == sorted([(7, one), (7, two[::-1])])
+
+
 def test_whole_pipeline_with_odd_and_empty_tables(spark, folder, tmp_path):
     root, _ = folder
     assert corpus_pipeline.run(spark, root).where("length > 0").count() > 90

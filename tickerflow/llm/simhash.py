@@ -129,10 +129,11 @@ def _indexed(prints: DataFrame, masks: list[tuple[int, int]]) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+    """``doc_id, fingerprint, component_id, component`` for every row of ``docs``.
 
     Texts are linked if their fingerprints differ in at most ``max_distance``
-    bits; ``component_id`` is the smallest doc_id that links lead to. Null,
+    bits; ``component_id`` is the smallest doc_id that links lead to, and
+    ``component`` tells groups apart even where unlike texts share a doc_id. Null,
     empty and blank texts have fingerprint zero and are linked like any others.
     Copies meet as one fingerprint, so a large group of them costs no more.
     """
@@ -143,5 +144,5 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 2) -> D
                      .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")),
                      "fingerprint-groups")
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = grouped.join(smallest, "component").select("fingerprint", "component_id", "component")
+    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id", "component")
