@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import (embeddings, imatch, packing, pieces, quality, secrets, sharding, simhash,
-                            suffixes, toxicity)
+from tickerflow.llm import (decontamination, embeddings, imatch, packing, pieces, quality, secrets, sharding,
+                            simhash, suffixes, toxicity)
 from tickerflow.llm.common import new_folder, table
 
 
@@ -86,3 +86,11 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return kept.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in a passage of ten words that a benchmark item has, and in which items."""
+    found = decontamination.find_benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
