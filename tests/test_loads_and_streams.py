@@ -131,3 +131,25 @@ def test_requested_replies_are_stored_before_scoring(spark, tmp_path):
     scored = staging.store_then_score_replies(spark, spark.read.parquet(path), str(tmp_path / "stored"))
     assert sorted((r.ticker, r.impact) for r in scored.collect()) == [("AA", 4), ("BB", 0)]
     assert staging.request_replies(spark, pending, path) == 0
+
+
+def test_a_replayed_batch_replaces_what_it_wrote(spark, tmp_path):
+    target = str(tmp_path / "outbox")
+    batch = spark.range(5)
+    streaming.jobs.store_batch(batch, target, 0)
+    streaming.jobs.store_batch(batch, target, 0)
+    streaming.jobs.store_batch(batch.where("id = 9"), target, 1)
+    assert sorted(r.id for r in streaming.jobs.read_batches(spark, target, ["id"]).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_stored_history_is_not_read_by_a_later_batch(spark, sf_small, tmp_path):
+    """The history is moved away between two runs: the second still knows every key."""
+    lexicon = spark.read.parquet(f"{sf_small}/lexicon.parquet")
+    landing, target, ckpt = tmp_path / "landing", tmp_path / "staged", str(tmp_path / "ckpt")
+    for run in range(2):
+        spark.read.parquet(f"{sf_small}/news_raw.parquet").coalesce(1).write.mode("append").parquet(str(landing))
+        streaming.jobs.ingest_news_stream(spark, str(landing), lexicon, str(target), ckpt)
+        if run == 0:
+            assert spark.read.parquet(str(target)).count() > 0
+            target.rename(tmp_path / "moved")
+    assert not target.exists() or spark.read.parquet(str(target)).isEmpty()

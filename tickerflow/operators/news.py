@@ -42,6 +42,17 @@ def normalize_timestamps(news: DataFrame) -> DataFrame:
             .withColumn("publish_text", F.date_format("publish_ts", "yyyy-MM-dd HH:mm:ss")))
 
 
+STAGING_KEY = ["_group", "_ticker", "_publish_date"]
+
+
+def with_staging_key(news: DataFrame) -> DataFrame:
+    """Landed rows that can be staged, with the key under which they are: feed group, ticker and time."""
+    group = F.when(F.col("feed") == "search", "b").when(F.col("feed").isin("multi", "headline"), "a")
+    keyed = news.withColumns(dict(zip(STAGING_KEY, (group, first_ticker(F.col("ticker")),
+                                                    C.parse_publish_time(F.col("publish_date"))))))
+    return keyed.where(F.col("_group").isNotNull() & (F.col("_ticker") != "") & F.col("_publish_date").isNotNull())
+
+
 def _staging_base(news: DataFrame, feeds: list[str]) -> DataFrame:
     ticker = first_ticker(F.col("ticker"))
     return (news.where(F.col("feed").isin(feeds))

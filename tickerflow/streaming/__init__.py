@@ -5,12 +5,11 @@ Landed tables are read as file streams and processed with
 since the last run and stops; progress lives in a checkpoint folder, so a
 restart resumes where the last run committed.
 
-Exactly-once appends on plain Parquet: each micro-batch is written by
-``foreachBatch``, which first removes keys already in the target
-(``left_anti``) and deduplicates the batch itself.  If a batch is replayed
-after a failure, the anti-join finds its keys already stored and appends
-nothing.  Late rows are accepted whenever their key is new, with no
-watermark to drop them; the target table is the state.
+Which keys were appended before is kept as streaming state in the checkpoint,
+so no batch reads the stored table. Each micro-batch is written to a folder
+of its own, which a replay after a failure replaces. Late rows are accepted
+whenever their key is new. For state that outgrows memory, set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
 from tickerflow.streaming.jobs import archive_filings, article_signals, ingest_news, watchlist_alerts

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import filings, news
-from tickerflow.operators.common import pick_one
 from tickerflow.sources import io
 from tickerflow.sources.tables import FILINGS, NEWS_RAW, table_path
 
@@ -21,10 +20,10 @@ def read_stream(spark: SparkSession, source: str, schema, max_files: int | None
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(source):
+    if io.is_file(spark, source):
         # A single landed file: stream its folder, restricted to that file name.
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
+        source, _, name = source.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     return reader.parquet(source)
 
 
@@ -36,9 +35,24 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _append_new_keys(spark: SparkSession, batch: DataFrame, target: str, keys: list[str], schema) -> None:
-    stored = io.read_parquet_or_empty(spark, target, schema).select(*keys).distinct()
-    io.write_append(batch.join(stored, keys, "left_anti"), target)
+def store_batch(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Write one micro-batch to a folder of its own, so that a replay replaces what it wrote before."""
+    rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(target).select(*columns)
+
+
+def first_arrivals(stream: DataFrame, keys: list[str], days: int) -> DataFrame:
+    """The first row of each key, for keys whose repeats all arrive within ``days`` days.
+
+    Spark keeps the keys seen as streaming state and forgets each one ``days``
+    days after it first arrived. Time is when a row arrives, not when it was
+    published, so rows may come in any order and none is too late to be kept.
+    """
+    return (stream.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", f"{days} days")
+            .dropDuplicatesWithinWatermark(keys).drop("_arrived_at"))
 
 
 # --- staging --------------------------------------------------------------------------
@@ -50,67 +64,53 @@ def stage_batch(raw_batch: DataFrame, lexicon: DataFrame) -> DataFrame:
     return a.unionByName(b).select(*STAGED_STREAM_COLUMNS)
 
 
-def ingest_news_stream(spark: SparkSession, source: str, lexicon: DataFrame, target: str, checkpoint: str) -> None:
-    """Append each (grp, ticker, publish_date) key once, across runs and restarts."""
-    lexicon = lexicon.cache()
-    keys = ["grp", "ticker", "publish_date"]
-    schema = None
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal schema
-        staged = stage_batch(batch, lexicon)
-        schema = schema or staged.schema
-        _append_new_keys(spark, staged, target, keys, schema)
+def ingest_news_stream(spark: SparkSession, source: str, lexicon: DataFrame, target: str, checkpoint: str,
+                       late_days: int = 30) -> None:
+    """Append each (grp, ticker, publish_date) key once, across runs and restarts.
 
-    run_available(read_stream(spark, source, NEWS_RAW), handle, checkpoint)
+    An article is polled for at most ``late_days`` days after it appeared. The
+    stored history is never read, so a batch costs the same however long it is.
+    """
+    lexicon = lexicon.cache()
+    usable = news.with_staging_key(read_stream(spark, source, NEWS_RAW))
+    new = first_arrivals(usable, news.STAGING_KEY, late_days).drop(*news.STAGING_KEY)
+    run_available(new, lambda batch, batch_id: store_batch(stage_batch(batch, lexicon), target, batch_id), checkpoint)
 
 
 def ingest_news(spark: SparkSession, root: str, folder: str) -> DataFrame:
     target = os.path.join(folder, "staged")
     lexicon = spark.read.parquet(table_path(root, "lexicon"))
     ingest_news_stream(spark, table_path(root, "news_raw"), lexicon, target, os.path.join(folder, "_checkpoint"))
-    return spark.read.parquet(target)
+    return read_batches(spark, target, STAGED_STREAM_COLUMNS)
 
 
 # --- filing archive ------------------------------------------------------------------------
 
 def archive_filings_stream(spark: SparkSession, source: str, target: str, checkpoint: str) -> None:
-    from tickerflow.plans.staging import FILING_HISTORY_SCHEMA
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        history = io.read_parquet_or_empty(spark, target, FILING_HISTORY_SCHEMA)
-        io.write_append(filings.archive_filings(batch, history), target)
-
-    run_available(read_stream(spark, source, FILINGS), handle, checkpoint)
+    """Append each complete filing once; its key is remembered for good, since a feed may repeat it at any time."""
+    complete = filings.complete_filings(read_stream(spark, source, FILINGS)).dropDuplicates(filings.FILING_KEY)
+    run_available(complete, lambda batch, batch_id: store_batch(batch, target, batch_id), checkpoint)
 
 
 def archive_filings(spark: SparkSession, root: str, folder: str) -> DataFrame:
     target = os.path.join(folder, "filing_history")
     archive_filings_stream(spark, table_path(root, "filings"), target, os.path.join(folder, "_checkpoint"))
-    return spark.read.parquet(target)
+    return read_batches(spark, target, filings.FILING_FIELDS)
 
 
 # --- alerts --------------------------------------------------------------------------
 
 def watchlist_alerts_stream(spark: SparkSession, news_source: str, filings_source: str, tickers: DataFrame,
                             outbox: str, checkpoint: str) -> None:
-    """Union of the filing and news streams (stream-static join to the watchlist); one row per link."""
-    from tickerflow.plans.staging import ALERT_SCHEMA
-    watched = tickers.where(F.col("watched")).select("ticker").distinct()
-    sec = read_stream(spark, filings_source, FILINGS).select(
-        "ticker", F.col("filing_url").alias("info"), F.col("filing_date").alias("date"), F.lit("SEC").alias("source"))
-    arts = read_stream(spark, news_source, NEWS_RAW).select(
-        "ticker", F.col("link").alias("info"), F.col("publish_date").alias("date"), F.col("publisher").alias("source"))
-    candidates = sec.unionByName(arts).where(F.col("info").isNotNull()).join(watched, "ticker", "left_semi")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        order = [F.col("date").isNull(), F.col("date"), F.col("source").isNull(), F.col("source"),
-                 F.col("ticker")]
-        one = pick_one(batch, ["info"], order, ["ticker", "date", "source"])
-        rows = filings.label_alerts(one).select(*filings.ALERT_COLUMNS)
-        _append_new_keys(spark, rows, outbox, ["info"], ALERT_SCHEMA)
+    """One alert for each link of a watched ticker in the filing and news streams.
 
-    run_available(candidates, handle, checkpoint)
+    Links are remembered as streaming state without expiry, so stored alerts
+    are never read again.
+    """
+    candidates = filings.alert_candidates(read_stream(spark, filings_source, FILINGS),
+                                          read_stream(spark, news_source, NEWS_RAW), tickers)
+    new = filings.label_alerts(candidates.dropDuplicates(["info"])).select(*filings.ALERT_COLUMNS)
+    run_available(new, lambda batch, batch_id: store_batch(batch, outbox, batch_id), checkpoint)
 
 
 def watchlist_alerts(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def watchlist_alerts(spark: SparkSession, root: str, folder: str) -> DataFrame:
     tickers = spark.read.parquet(table_path(root, "tickers"))
     watchlist_alerts_stream(spark, table_path(root, "news_raw"), table_path(root, "filings"), tickers, outbox,
                             os.path.join(folder, "_checkpoint"))
-    return spark.read.parquet(outbox)
+    return read_batches(spark, outbox, filings.ALERT_COLUMNS)
 
 
 # --- incremental signals ------------------------------------------------------------------
