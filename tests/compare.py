@@ -64,6 +64,19 @@ def _canon(v, digits: int):
     return str(v)
 
 
+def _close(a: tuple, b: tuple, digits: int) -> bool:
+    """Whether rows agree but for the last digit of their fractions."""
+    return all(x == y or "." in x and "." in y and _number(x) is not None and _number(y) is not None
+               and abs(_number(x) - _number(y)) < 1.5 * 10 ** -digits for x, y in zip(a, b))
+
+
+def _number(text: str) -> float | None:
+    try:
+        return float(text)
+    except ValueError:
+        return None
+
+
 def canonical_rows(df: pd.DataFrame, columns: list[str], digits: int) -> list[tuple]:
     rows = []
     for rec in df[columns].itertuples(index=False, name=None):
@@ -78,6 +91,11 @@ def assert_same_bag(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     from collections import Counter
     extra, missing = Counter(a) - Counter(e), Counter(e) - Counter(a)
+    # Equal values may lie on both sides of a rounding border.
+    for row in list(extra.elements()):
+        near = next((other for other in missing if _close(row, other, digits)), None)
+        if near is not None:
+            extra, missing = extra - Counter([row]), missing - Counter([near])
     assert not extra and not missing, (
         f"{sum(extra.values())} unexpected rows, {sum(missing.values())} missing rows; "
         f"unexpected {list(extra)[:2]}; missing {list(missing)[:2]}")

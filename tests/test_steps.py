@@ -44,13 +44,33 @@ def test_facts_are_filled_forward_and_never_across_tickers(steps):
         last[r.ticker] = (r.rating_score, r.close)
 
 
+def test_target_scores_are_carried_forward_and_compared_by_day(steps):
+    """Once a ticker has a target score, every later article has one; changes follow each day's first score."""
+    _, facts, _, _ = steps
+    last, first_of_day, unmatched = {}, {}, 0
+    for r in facts.orderBy("ticker", "publish_date", "title").collect():
+        before = last.get(r.ticker)
+        if r.current_price is None and before is not None:
+            unmatched += 1
+            assert (r.target_score, r.reward_score, r.risk_score) == before
+        if r.target_score is not None:
+            last[r.ticker] = r.target_score, r.reward_score, r.risk_score
+            first_of_day.setdefault((r.ticker, r.day), (r.target_score, r.target_score_pct_change))
+    assert unmatched > 10
+    days = sorted(first_of_day.items())
+    for ((ticker, _), (old, _)), ((other, _), (new, change)) in zip(days, days[1:]):
+        if ticker == other:
+            assert change == pytest.approx((new - old) / old * 100, abs=0.0051)
+
+
 def test_rated_articles_have_a_category_and_matching_status(steps):
     _, _, signals, _ = steps
     assert signals.where("rating_score IS NOT NULL AND rating_category = 'Unknown'").count() == 0
     days = signals.select("ticker", "day", "rating_score", "rating_status").distinct().orderBy("ticker", "day").collect()
     for a, b in zip(days, days[1:]):
         if a.ticker == b.ticker and a.rating_score is not None:
-            assert (b.rating_status == a.rating_status) or a.rating_score != b.rating_score or a.rating_status != "Same"
+            assert b.rating_status == ("No Change" if a.rating_score == b.rating_score else
+                                       "Upgrade" if a.rating_score < b.rating_score else "Down Grade")
 
 
 def test_signals_are_appended_once_in_any_number_of_batches(spark, steps):
@@ -68,10 +88,13 @@ def test_signals_are_appended_once_in_any_number_of_batches(spark, steps):
 
 def test_rollup_covers_the_whole_history(spark):
     panel = spark.createDataFrame(
-        [("AAAA", dt.date(2024, 11, 20), "Tech", 1.0, 1.0, 1.0, 1.0), ("AAAA", dt.date(2025, 1, 2), "Tech", 3.0, 1.0, 1.0, 1.0)],
+        [("AAAA", dt.date(2024, 11, 20), "Tech", 1.0, 1.0, 1.0, 1.0, 4.0, 6.0),
+         ("AAAA", dt.date(2024, 11, 20), "Tech", 1.0, 1.0, 1.0, 1.0, None, 8.0),
+         ("AAAA", dt.date(2025, 1, 2), "Tech", 3.0, 1.0, 1.0, 1.0, 2.0, None)],
         "ticker string, date_utc date, stock_category string, composite_score double, ai_score double, "
-        "sentiment_score double, health_score double")
-    assert {(r.date.year, r.score) for r in daily_rankings.daily_rollup(panel).collect()} == {(2024, 1.0), (2025, 3.0)}
+        "sentiment_score double, health_score double, day_return_pct double, next_day_return_pct double")
+    assert {(r.date.year, r.score, r.day_return_pct, r.next_day_return_pct)
+            for r in daily_rankings.daily_rollup(panel).collect()} == {(2024, 1.0, 4.0, 7.0), (2025, 3.0, 2.0, None)}
 
 
 def test_bar_history_takes_each_day_once(spark, sf_small):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import models, news, prices, ranking, signals
-from tickerflow.session import ensure_utc, new_work_dir
+from tickerflow.session import ensure_utc, stored
 from tickerflow.sources.tables import Tables
 
 
@@ -47,9 +47,7 @@ class Derived:
         once as a table under the shared ``spark.checkpoint.dir`` keeps the
         text scoring from running once per branch and cuts the lineage.
         """
-        path = new_work_dir(self.spark, "merged_news")
-        news.merge_feeds(self.enriched, self.t.tickers).write.parquet(path)
-        return self.spark.read.parquet(path)
+        return stored(news.merge_feeds(self.enriched, self.t.tickers), "merged_news")
 
     @cached_property
     def merged_articles(self) -> DataFrame:
@@ -92,7 +90,7 @@ class Derived:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return signals.panel_scores(self.context, self.sentiment, self.weighted, self.statuses)
+        return signals.panel_scores(self.sentiment, self.weighted, self.statuses)
 
     # daily scores, ranks, models
     @cached_property

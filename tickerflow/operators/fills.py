@@ -1,16 +1,11 @@
-"""Skew-safe forward and backward fills of article-level columns per ticker.
-
-A plain ``last(c, ignorenulls) OVER (PARTITION BY ticker ORDER BY ts)``
-puts every article of a ticker into one window partition; with one ticker
-holding a large share of all news that partition becomes a single straggler
-task, and AQE cannot split window partitions.  The fill is therefore done at
-two levels that give the same result:
-
-1. inside each (ticker, day), a running ``last`` over the day's rows;
-2. across days, the last non-NULL value of each earlier day, carried by a
-   window over one row per (ticker, day) - bounded by the calendar;
-3. leading gaps take the ticker's first non-NULL value, a grouped
-   aggregate (partially aggregated before the shuffle).
+"""Forward and backward fills of article-level columns per ticker, in blocks.
+
+A plain ``last(c, ignorenulls) OVER (PARTITION BY ticker ORDER BY ts)`` puts
+all articles of a ticker into one task, which no setting can split. Here a
+running value is carried as a prefix scan: within blocks of a quarter hour,
+from block to block of a day, and from day to day. Only the first of these
+sees articles; the others have one row per block or day, however heavily a
+ticker is covered. The result equals that of the plain window.
 """
 
 from __future__ import annotations
@@ -20,32 +15,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.functions import columns as C
+
+BLOCK_SECONDS = 900
+
 
 def fill_both_ways(df: DataFrame, cols: Sequence[str], key: str = "ticker", day: str = "date",
                    order: Sequence[str] = ("publish_date", "unique_id"), backfill: bool = True) -> DataFrame:
-    order_cols = [F.col(c).asc_nulls_last() for c in order]
-    within = Window.partitionBy(key, day).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    sort_key = F.struct(*[F.col(c) for c in order])
-
-    daily_aggs, first_aggs = [], []
-    for c in cols:
-        v = F.when(F.col(c).isNotNull(), F.struct(sort_key.alias("k"), F.col(c).alias("v")))
-        daily_aggs.append(F.max(v).getField("v").alias(f"_dl_{c}"))
-        if backfill:
-            first_aggs.append(F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(day).alias("d"), sort_key.alias("k"),
-                                                                          F.col(c).alias("v")))).getField("v")
-                              .alias(f"_first_{c}"))
-    per_day = df.groupBy(key, day).agg(*daily_aggs)
-    across = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_day.select(key, day, *[F.last(f"_dl_{c}", ignorenulls=True).over(across).alias(f"_cr_{c}")
-                                         for c in cols])
-    out = df.join(carried, [key, day], "left")
-    if backfill:
-        out = out.join(df.groupBy(key).agg(*first_aggs), key, "left")
-    for c in cols:
-        parts = [F.last(c, ignorenulls=True).over(within), F.col(f"_cr_{c}")]
-        if backfill:
-            parts.append(F.col(f"_first_{c}"))
-        out = out.withColumn(c, F.coalesce(*parts))
-    drop = [f"_cr_{c}" for c in cols] + ([f"_first_{c}" for c in cols] if backfill else [])
-    return out.drop(*drop)
+    """Carry the last non-NULL value of each column forward, then (``backfill``) the first one to leading gaps.
+
+    ``order`` begins with the time of a row, which lies on its ``day`` or, if
+    that was rounded, next to it; rows of one ticker must differ in ``order``.
+    """
+    at = F.struct(*[F.col(c) for c in order])
+    value = {c: F.when(F.col(c).isNotNull(), F.struct(at.alias("at"), F.col(c).alias("v"))) for c in cols}
+    rows = df.withColumn("_block", F.struct(F.to_date(order[0]).alias("date"),
+                                            F.floor(C.seconds_of_day(F.col(order[0])) / BLOCK_SECONDS).alias("part")))
+    blocks = rows.groupBy(key, day, "_block").agg(*[F.max(v).alias(f"_last_{c}") for c, v in value.items()],
+                                                  *[F.min(v).alias(f"_first_{c}") for c, v in value.items()])
+    days = blocks.groupBy(key, day).agg(*[F.max(f"_last_{c}").alias(f"_last_{c}") for c in cols],
+                                        *[F.min(f"_first_{c}").alias(f"_first_{c}") for c in cols])
+    before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = lambda c, window: F.last(f"_last_{c}", ignorenulls=True).over(window).getField("v")
+    first = lambda c: F.first(f"_first_{c}", ignorenulls=True).over(whole).getField("v")
+    days = days.select(key, day, *[(F.coalesce(carry(c, before), first(c)) if backfill else carry(c, before))
+                                   .alias(f"_day_{c}") for c in cols])
+    earlier = Window.partitionBy(key, day).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.join(days, [key, day]).select(
+        key, day, "_block", *[F.coalesce(carry(c, earlier), F.col(f"_day_{c}")).alias(f"_carried_{c}") for c in cols])
+    within = (Window.partitionBy(key, day, "_block").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+              .rowsBetween(Window.unboundedPreceding, 0))
+    filled = rows.join(carried, [key, day, "_block"], "left").withColumns(
+        {c: F.coalesce(F.last(c, ignorenulls=True).over(within), F.col(f"_carried_{c}")) for c in cols})
+    return filled.select(*df.columns)

@@ -15,7 +15,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions import columns as C
@@ -61,58 +61,81 @@ def group_sizes(train: DataFrame, group: str = "ticker", min_rows: int = MIN_ROW
             .withColumn("viable", F.col("n_rows") >= min_rows))
 
 
-def moments(train: DataFrame, features: Sequence[str], label: str, group: str = "ticker") -> DataFrame:
-    """Count, means and population (co)variances per group in one aggregation."""
+def moments(train: DataFrame, features: Sequence[str], label: str, *group: str) -> DataFrame:
+    """Count, means and population (co)variances per group (the ticker, or the one given) in one aggregation."""
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(label).alias("my"), F.var_pop(label).alias("vy")]
     for i, f in enumerate(features):
         aggs.append(F.avg(f).alias(f"mx{i}"))
         aggs.append(F.covar_pop(f, label).alias(f"cxy{i}"))
     for i, j in combinations_with_replacement(range(len(features)), 2):
         aggs.append(F.covar_pop(features[i], features[j]).alias(f"c{i}_{j}"))
-    return train.groupBy(group).agg(*aggs)
+    return train.groupBy(*(group or ("ticker",))).agg(*aggs)
 
 
-def _cov_matrix(row, k: int) -> np.ndarray:
-    cov = np.zeros((k, k))
+def merge_moments(parts: DataFrame, k: int) -> DataFrame:
+    """Moments per ticker from those of parts of its rows, such as days, with the same ``k`` features.
+
+    Each covariance is the mean of those within the parts plus that of the
+    parts' means, which are centred first, so nothing is lost to rounding.
+    """
+    weight = F.col("n")
+    names = ["my", *[f"mx{i}" for i in range(k)]]
+    pairs = {"vy": ("my", "my"), **{f"cxy{i}": (f"mx{i}", "my") for i in range(k)},
+             **{f"c{i}_{j}": (f"mx{i}", f"mx{j}") for i, j in combinations_with_replacement(range(k), 2)}}
+    whole = Window.partitionBy("ticker")
+    total = F.sum(weight).over(whole)
+    parts = parts.withColumns({f"_{m}": F.sum(weight * F.col(m)).over(whole) / total for m in names})
+    return parts.groupBy("ticker").agg(
+        F.sum(weight).alias("n"), *[F.first(f"_{m}").alias(m) for m in names],
+        *[(F.sum(weight * (F.col(c) + (F.col(a) - F.col(f"_{a}")) * (F.col(b) - F.col(f"_{b}")))) / F.sum(weight)).alias(c)
+          for c, (a, b) in pairs.items()])
+
+
+CONSTANT = 1e-24  # a variance below this share of the squared mean is rounding
+
+
+def _centred(row, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Means of the features, their covariances, and those with the label; constant features have none."""
+    cov, mean = np.zeros((k, k)), np.array([row[f"mx{i}"] for i in range(k)])
     for i, j in combinations_with_replacement(range(k), 2):
         cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
-    return cov
-
-
-def _solve_frame(pdf: pd.DataFrame, k: int, group: str) -> pd.DataFrame:
-    out = {group: [], "intercept": [], "data_points": []}
-    for i in range(k):
-        out[f"b{i}"] = []
-    for _, row in pdf.iterrows():
-        cov = _cov_matrix(row, k)
-        cxy = np.array([row[f"cxy{i}"] for i in range(k)])
-        mx = np.array([row[f"mx{i}"] for i in range(k)])
-        try:
-            beta = min_norm_solve(cov, cxy)
-            intercept = float(row["my"] - beta @ mx)
-        except np.linalg.LinAlgError:
-            # One ill-conditioned group must not stop the others.
-            beta, intercept = np.full(k, np.nan), np.nan
-        out[group].append(row[group])
-        out["intercept"].append(intercept)
-        out["data_points"].append(int(row["n"]))
-        for i in range(k):
-            out[f"b{i}"].append(float(beta[i]))
-    return pd.DataFrame(out)
+    varies = np.diag(cov) > CONSTANT * mean ** 2
+    return mean, cov * np.outer(varies, varies), np.array([row[f"cxy{i}"] for i in range(k)]) * varies
+
+
+def _least_squares(row, k: int) -> tuple[float, np.ndarray, float]:
+    """Intercept, coefficients and squared error of one group; missing where it can't be solved."""
+    mean, cov, with_label = _centred(row, k)
+    try:
+        beta = min_norm_solve(cov, with_label)
+    except np.linalg.LinAlgError:  # one ill-conditioned group must not stop the others
+        return np.nan, np.full(k, np.nan), np.nan
+    error = row["vy"] - 2 * beta @ with_label + beta @ cov @ beta
+    return float(row["my"] - beta @ mean), beta, max(0.0, float(error) * row["n"])
+
+
+def fit_moments(sums: DataFrame, k: int, min_rows: int = MIN_ROWS) -> DataFrame:
+    """``sums`` of groups with enough rows, with their intercept, ``k`` coefficients b0, b1... and ``sse``, ``sst``.
+
+    Coefficients are those of least norm where several fit alike.
+    """
+    fitted = ["intercept", *[f"b{i}" for i in range(k)], "sse"]
+
+    def solve(frames):
+        for frame in frames:
+            solved = [_least_squares(row, k) for row in frame.to_dict("records")]
+            values = pd.DataFrame([(a, *b, e) for a, b, e in solved], columns=fitted, dtype=float)
+            yield pd.concat([frame.reset_index(drop=True), values], axis=1)
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in sums.dtypes) + "".join(f", {name} double" for name in fitted)
+    return sums.where(F.col("n") >= min_rows).mapInPandas(solve, schema).withColumn("sst", F.col("vy") * F.col("n"))
 
 
 def fit_ols(train: DataFrame, features: Sequence[str], label: str, group: str = "ticker",
             min_rows: int = MIN_ROWS) -> DataFrame:
     """Least squares with intercept per group; minimum-norm coefficients when singular."""
-    k = len(features)
-    m = moments(train, features, label, group).where(F.col("n") >= min_rows)
-    schema = f"{group} string, intercept double, data_points bigint, " + ", ".join(f"b{i} double" for i in range(k))
-
-    def solve(batches):
-        for pdf in batches:
-            yield _solve_frame(pdf, k, group)
-
-    return m.mapInPandas(solve, schema)
+    fitted = fit_moments(moments(train, features, label, group), len(features), min_rows)
+    return fitted.select(group, "intercept", F.col("n").alias("data_points"), *[f"b{i}" for i in range(len(features))])
 
 
 def train_models(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
@@ -130,83 +153,70 @@ def _prediction(features: Sequence[str]):
     return expr
 
 
-def residual_sums(train: DataFrame, fitted: DataFrame, features: Sequence[str], label: str,
-                  group: str = "ticker") -> DataFrame:
-    """SSE and SST per fitted group (a join of the per-group coefficients, then one aggregate)."""
-    joined = train.join(fitted, group)
-    resid = F.col(label) - _prediction(features)
-    return joined.groupBy(group).agg(
-        F.sum(resid * resid).alias("sse"),
-        (F.var_pop(label) * F.count(F.lit(1))).alias("sst"),
-        F.count(F.lit(1)).alias("n"))
-
-
 def model_metrics(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
                   min_rows: int = MIN_ROWS) -> DataFrame:
     """In-sample MSE, RMSE, R2 and feature means and sample deviations per fitted ticker."""
-    fitted = fit_ols(train, features, label, "ticker", min_rows)
-    sums = residual_sums(train, fitted, features, label)
-    stats = train.join(fitted.select("ticker"), "ticker", "left_semi").groupBy("ticker").agg(
-        *[F.avg(f).alias(f"{f[2:]}_mean") for f in features],
-        *[F.stddev_samp(f).alias(f"{f[2:]}_std") for f in features])
-    out = sums.join(stats, "ticker")
+    return metrics_from_moments(moments(train, features, label), features, min_rows)
+
+
+def metrics_from_moments(sums: DataFrame, features: Sequence[str] = FEATURES, min_rows: int = MIN_ROWS) -> DataFrame:
+    fitted = fit_moments(sums, len(features), min_rows)
     mse = F.col("sse") / F.col("n")
-    return out.select(
+    spread = lambda i: F.sqrt(F.greatest(F.col(f"c{i}_{i}"), F.lit(0.0)) * F.col("n") / F.nullif(F.col("n") - 1, F.lit(0)))
+    return fitted.select(
         "ticker", mse.alias("mse"), F.sqrt(mse).alias("rmse"),
         F.when(F.col("sst") != 0, 1 - F.col("sse") / F.col("sst")).alias("r2"),
-        *[c for f in features for c in (f"{f[2:]}_mean", f"{f[2:]}_std")],
+        *[c for i, f in enumerate(features) for c in (F.col(f"mx{i}").alias(f"{f[2:]}_mean"), spread(i).alias(f"{f[2:]}_std"))],
         F.col("n").alias("data_points"))
 
 
-EXACT_FIT = 1e-20
+EXACT_FIT = 1e-13  # a smaller share of the label's variance is rounding
 
 
-def _inference_frame(pdf: pd.DataFrame, k: int, terms: Sequence[str]) -> pd.DataFrame:
+def _inference_frame(frame: pd.DataFrame, k: int, terms: Sequence[str]) -> pd.DataFrame:
     rows = []
-    for _, row in pdf.iterrows():
-        n = int(row["n"])
-        mx = np.array([row[f"mx{i}"] for i in range(k)])
-        cov = _cov_matrix(row, k)
-        beta = np.array([row[f"b{i}"] for i in range(k)])
-        est = np.concatenate([[row["intercept"]], beta])
+    for row in frame.to_dict("records"):
+        n, sse, sst = int(row["n"]), row["sse"], row["sst"]
+        mean, cov, _ = _centred(row, k)
+        estimate = [row["intercept"], *[row[f"b{i}"] for i in range(k)]]
         xtx = np.empty((k + 1, k + 1))
         xtx[0, 0] = n
-        xtx[0, 1:] = xtx[1:, 0] = n * mx
-        xtx[1:, 1:] = n * (cov + np.outer(mx, mx))
-        sse, sst = row["sse"], row["sst"]
-        dof = n - k - 1
-        r2 = None if sst == 0 else 1.0 - sse / sst
-        se = [None] * (k + 1)
-        pv = [None] * (k + 1)
-        exact = sse <= EXACT_FIT * sst  # what remains is rounding
-        if dof > 0 and not exact and np.linalg.matrix_rank(xtx) == k + 1:
-            inv = np.linalg.inv(xtx)
-            sigma2 = sse / dof
+        xtx[0, 1:] = xtx[1:, 0] = n * mean
+        xtx[1:, 1:] = n * (cov + np.outer(mean, mean))
+        error, p_value, dof = [None] * (k + 1), [None] * (k + 1), n - k - 1
+        if dof > 0 and sse > EXACT_FIT * sst and np.linalg.matrix_rank(xtx) == k + 1:
+            inverse = np.linalg.inv(xtx)
             for i in range(k + 1):
-                var = sigma2 * inv[i, i]
-                if var > 0:
-                    se[i] = float(np.sqrt(var))
-                    pv[i] = float(t_two_sided_p(est[i] / se[i], dof))
-        for i, term in enumerate(terms):
-            rows.append((row["ticker"], term, float(est[i]), se[i], pv[i], r2, n))
+                if (variance := sse / dof * inverse[i, i]) > 0:
+                    error[i] = float(np.sqrt(variance))
+                    p_value[i] = float(t_two_sided_p(estimate[i] / error[i], dof))
+        r2 = None if sst == 0 else 1.0 - sse / sst
+        rows += [(row["ticker"], term, estimate[i], error[i], p_value[i], r2, n) for i, term in enumerate(terms)]
     return pd.DataFrame(rows, columns=["ticker", "term", "estimate", "std_error", "p_value", "r2", "n"])
 
 
 def ols_inference(train: DataFrame, features: Sequence[str], label: str, min_rows: int = MIN_ROWS) -> DataFrame:
     """Coefficients, standard errors, two-sided p-values and R2 per ticker and term."""
-    k = len(features)
-    fitted = fit_ols(train, features, label, "ticker", min_rows)
-    sums = residual_sums(train, fitted, features, label).select("ticker", "sse", "sst")
-    mom = moments(train, features, label)
-    table = mom.join(fitted.drop("data_points"), "ticker").join(sums, "ticker")
-    terms = ["intercept", *features]
+    return inference_from_moments(moments(train, features, label), features, min_rows)
 
-    def infer(batches):
-        for pdf in batches:
-            yield _inference_frame(pdf, k, terms)
 
+def inference_from_moments(sums: DataFrame, features: Sequence[str], min_rows: int = MIN_ROWS) -> DataFrame:
+    k, terms = len(features), ["intercept", *features]
     schema = "ticker string, term string, estimate double, std_error double, p_value double, r2 double, n bigint"
-    return table.mapInPandas(infer, schema)
+    return fit_moments(sums, k, min_rows).mapInPandas(
+        lambda frames: (_inference_frame(frame, k, terms) for frame in frames), schema)
+
+
+def add_days(spark: SparkSession, train: DataFrame, path: str, features: Sequence[str], label: str,
+             day: str = "trade_date") -> DataFrame:
+    """Store the moments of the days in ``train``, replacing those of the same days; returns all stored moments merged.
+
+    A model is fitted to the result without reading the rows of earlier days again.
+    """
+    daily = moments(train, features, label, "ticker", day)
+    (daily.repartition(day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day).parquet(path))
+    return merge_moments(spark.read.parquet(path), len(features))
 
 
 def predict(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES,

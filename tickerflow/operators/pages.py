@@ -1,15 +1,17 @@
 """Article pages: lead text and extractive summaries.
 
 Pages are reduced to paragraph text with regular expressions (scripts and
-styles removed first, since they may contain ``<p>``).  The summary is a
-Spark job over sentences and terms: term counts per page are a grouped
-aggregate, sentence scores a join and an average, and only the five best
-sentences of a page are ever collected.
+styles removed first, since they may contain ``<p>``).  A page is summarised
+where it lies: its terms are counted and its sentences scored in one pass over
+its text, without a shuffle.
 """
 
 from __future__ import annotations
 
 import html as _html
+import re
+from collections import Counter
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -20,11 +22,11 @@ from pyspark.sql.types import StringType
 PLACEHOLDER = "No summary available."
 LEAD_LIMIT = 500
 SUMMARY_SENTENCES = 5
-TERM_PATTERN = r"[\p{L}\p{N}]+"
+TERM = re.compile(r"[^\W_]+")
 # A paragraph may lack its end tag: the next block then ends it.
 PARAGRAPH_END = (r"</p\s*>|<(?:p|div|h[1-6]|ul|ol|table|section|footer|nav)\b"
                  r"|</(?:div|body|html|article|section|main|td|li)\b|\z")
-SENTENCE_BREAK = r"(?U)(?<=[.!?])\s+"
+SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+")
 
 
 @F.pandas_udf(StringType())
@@ -67,20 +69,17 @@ def page_lead_text(texts: DataFrame, limit: int = LEAD_LIMIT) -> DataFrame:
 
 def summarize_pages(texts: DataFrame, k: int = SUMMARY_SENTENCES) -> DataFrame:
     """The k sentences of highest mean in-page term frequency, in page order."""
-    usable = texts.where(F.col("text").isNotNull())
-    sentences = (usable.select("link", F.posexplode(F.split(F.col("text"), SENTENCE_BREAK)).alias("pos", "s"))
-                 .withColumn("s", F.regexp_replace("s", r"(?U)^\s+|\s+$", "")).where(F.col("s") != ""))
-    terms = sentences.select("link", "pos", F.explode(F.regexp_extract_all(F.lower(F.col("s")),
-                                                                          F.lit(TERM_PATTERN), 0)).alias("term"))
-    freq = terms.groupBy("link", "term").agg(F.count(F.lit(1)).alias("tf"))
-    scored = (terms.join(freq, ["link", "term"]).groupBy("link", "pos").agg(F.avg("tf").alias("score")))
-    sentences = sentences.join(scored, ["link", "pos"], "left").withColumn(
-        "score", F.coalesce(F.col("score"), F.lit(0.0)))
-    w = Window.partitionBy("link").orderBy(F.col("score").desc(), F.col("pos"))
-    best = sentences.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-    summary = best.groupBy("link").agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "s"))),
-                                                   lambda x: x["s"]).alias("_ss"))
-    summary = summary.select("link", F.array_join("_ss", " ").alias("summary"))
-    out = texts.join(summary, "link", "left")
-    return out.select("link", F.when(F.col("text").isNull(), F.lit(PLACEHOLDER))
-                      .otherwise(F.coalesce(F.col("summary"), F.lit(""))).alias("summary"))
+    @F.pandas_udf(StringType())
+    def summary(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda text: None if text is None else leading_sentences(text, k))
+
+    return texts.select("link", F.coalesce(summary("text"), F.lit(PLACEHOLDER)).alias("summary"))
+
+
+def leading_sentences(text: str, k: int) -> str:
+    sentences = [s for s in map(str.strip, SENTENCE_BREAK.split(text)) if s]
+    terms = [TERM.findall(s.lower()) for s in sentences]
+    times = Counter(chain.from_iterable(terms))
+    score = [sum(times[t] for t in own) / len(own) if own else 0.0 for own in terms]
+    best = sorted(range(len(sentences)), key=lambda i: (-score[i], i))[:k]
+    return " ".join(sentences[i] for i in sorted(best))

@@ -162,15 +162,19 @@ def article_forward_returns(articles: DataFrame, grid: DataFrame,
 
     ``articles`` holds distinct (ticker, publish_date, title).
     """
+    return with_forward_returns(articles, grid, minutes).select(
+        "ticker", "publish_date", "title", "bucket", "current_price", "ret_0",
+        *[f"fwd_{k}" for k in minutes], *[f"diff_{k}" for k in minutes])
+
+
+def with_forward_returns(articles: DataFrame, grid: DataFrame, minutes: Sequence[int] = FORWARD_MINUTES) -> DataFrame:
+    """``articles`` with all their columns, their quarter hour, its quote and the returns from there."""
     fwd = forward_quote_grid(grid, minutes).select(
         "ticker", F.col("minute").alias("bucket"), "current_price",
         F.col("percent_difference").alias("ret_0"), *[f"fwd_{k}" for k in minutes])
     out = articles.withColumn("bucket", C.round_to_quarter_hour(F.col("publish_date"))) \
         .join(fwd, ["ticker", "bucket"], "left")
-    for k in minutes:
-        out = out.withColumn(f"diff_{k}", F.col(f"fwd_{k}") - F.col("ret_0"))
-    return out.select("ticker", "publish_date", "title", "bucket", "current_price", "ret_0",
-                      *[f"fwd_{k}" for k in minutes], *[f"diff_{k}" for k in minutes])
+    return out.withColumns({f"diff_{k}": F.col(f"fwd_{k}") - F.col("ret_0") for k in minutes})
 
 
 def pad_non_trading_days(bars: DataFrame, article_days: DataFrame) -> DataFrame:

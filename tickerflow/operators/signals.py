@@ -170,14 +170,12 @@ def publisher_weighted_impact(merged: DataFrame, publishers: DataFrame, impacts:
                       (0.5 * F.col("_w") + 0.5 * F.col("_wm")).alias("ai_score"))
 
 
-def panel_scores(context: DataFrame, sentiment: DataFrame, weighted: DataFrame,
-                 statuses: DataFrame) -> DataFrame:
-    """AI, sentiment, health and composite scores per merged article."""
+def panel_scores(sentiment: DataFrame, weighted: DataFrame, statuses: DataFrame) -> DataFrame:
+    """AI, sentiment, health and composite scores per merged article, from its context with sentiment."""
     keys = ["ticker", "publish_date", "title"]
-    s = sentiment.select(*keys, "article_sentiment", "ticker_day_sentiment", "market_sentiment")
     st = statuses.select(F.col("symbol").alias("ticker"), F.col("date").alias("day"), "target_pct_change")
-    out = (context.select(*keys, "day", "rating_score", "analyst_score", "target_score")
-           .join(s, keys, "left")
+    out = (sentiment.select(*keys, "day", "rating_score", "analyst_score", "target_score", "article_sentiment",
+                            "ticker_day_sentiment", "market_sentiment")
            .join(weighted.select(*keys, "ai_score"), keys, "left")
            .join(st, ["ticker", "day"], "left"))
     sentiment_score = (0.5 * F.col("article_sentiment") + 0.3 * F.col("ticker_day_sentiment")

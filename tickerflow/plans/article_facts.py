@@ -5,6 +5,9 @@ forward returns, the day's rating, analyst targets and bar, fill the daily
 facts forward per ticker, derive the day return and daily changes, flag
 quality articles, add market means and write the table (overwrite).
 
+Scores of price targets compare them with the matched quote. An article
+without one takes over its ticker's last scores.
+
 Daily facts are constant within a ticker-day, so the forward fill and the
 day-over-day changes are computed on one row per (ticker, day) and joined
 back to the articles.  Windows therefore never hold more than one row per
@@ -18,8 +21,10 @@ from pyspark.sql import functions as F
 
 from tickerflow.derived import Derived
 from tickerflow.functions import columns as C
-from tickerflow.operators import signals
+from tickerflow.operators import prices, signals
 from tickerflow.operators import transforms as T
+from tickerflow.operators.fills import fill_both_ways
+from tickerflow.session import stored
 from tickerflow.sources import io
 
 MIN_WORDS = 8
@@ -58,25 +63,38 @@ def day_changes(facts: DataFrame) -> DataFrame:
     return out
 
 
-def build(d: Derived, publishers: DataFrame) -> DataFrame:
-    ctx = d.context.drop("rating_score", "analyst_score", "target_median_price", "close", "reward_score",
-                         "risk_score", "target_score")
-    fwd = d.forward.drop("bucket", "current_price")
-    days = ctx.groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("n_articles"))
-    facts = day_changes(daily_facts(d, days))
+def priced_articles(d: Derived, facts: DataFrame, articles: DataFrame) -> DataFrame:
+    """Articles with their day's facts; target scores need a quote and are carried forward where there is none."""
     price = F.col("current_price")
-    arts = (ctx.join(fwd, ["ticker", "publish_date", "title"], "left")
-            .join(facts, ["ticker", "day"], "left")
-            .withColumn("reward_score", C.target_score(F.col("target_high_price"), price))
-            .withColumn("risk_score", C.target_score(F.col("target_low_price"), price))
-            .withColumn("target_score", C.target_score(F.col("target_median_price"), price))
-            .withColumn("day_change_pct", T.open_to_close_pct(F.col("open"), F.col("close")))
+    scored = articles.join(facts, ["ticker", "day"], "left").withColumns({
+        "reward_score": C.target_score(F.col("target_high_price"), price),
+        "risk_score": C.target_score(F.col("target_low_price"), price),
+        "target_score": C.target_score(F.col("target_median_price"), price)})
+    return fill_both_ways(scored, ["reward_score", "risk_score", "target_score"], day="day",
+                          order=("publish_date", "title"), backfill=False)
+
+
+def target_changes(articles: DataFrame) -> DataFrame:
+    """Change of each article day's first target score against the ticker's article day before."""
+    first = F.min(F.when(F.col("target_score").isNotNull(), F.struct("publish_date", "title", "target_score")))
+    days = articles.groupBy("ticker", "day").agg(first.getField("target_score").alias("_first"))
+    before = F.lag("_first").over(Window.partitionBy("ticker").orderBy("day"))
+    return days.select("ticker", "day", (F.rint(C.pct_change(F.col("_first"), before) * 100) / 100)
+                       .alias("target_score_pct_change"))
+
+
+def build(d: Derived, publishers: DataFrame) -> DataFrame:
+    articles = stored(prices.with_forward_returns(d.merged_articles, d.grid).withColumn("day", F.to_date("bucket")),
+                      "articles")
+    days = articles.groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("n_articles"))
+    arts = stored(priced_articles(d, day_changes(daily_facts(d, days)), articles), "priced_articles")
+    arts = (arts.withColumn("day_change_pct", T.open_to_close_pct(F.col("open"), F.col("close")))
             .withColumn("average_sentiment", C.row_mean(F.col("textblob_sentiment"), F.col("vader_sentiment"))))
-    arts = T.flag_quality(arts, publishers, MIN_WORDS)
     ticker_day = arts.groupBy("ticker", "day").agg(F.avg("average_sentiment").alias("daily_average_sentiment"))
     market = arts.groupBy("day").agg(F.avg("average_sentiment").alias("market_sentiment"),
-                                        F.avg("ret_0").alias("market_return"))
-    out = (arts.join(ticker_day, ["ticker", "day"], "left").join(market, ["day"], "left")
+                                     F.avg("ret_0").alias("market_return"))
+    out = (T.flag_quality(arts, publishers, MIN_WORDS).join(ticker_day, ["ticker", "day"], "left")
+           .join(target_changes(arts), ["ticker", "day"], "left").join(market, ["day"], "left")
            .withColumn("unique_id", T.article_id(F.col("ticker"), F.col("publish_date"))))
     order = [F.col("link").asc_nulls_last(), F.col("publisher").asc_nulls_last()]
     return T.dedupe_keep_first(out, ["ticker", "publish_date", "title"], order).drop("n_articles")

@@ -23,6 +23,7 @@ from tickerflow.functions import columns as C
 from tickerflow.operators import models, ranking, transforms
 from tickerflow.operators.common import with_kind
 from tickerflow.plans import score_panel
+from tickerflow.session import stored
 from tickerflow.sources import io
 
 DAILY_FEATURES = ("ai_score", "sentiment_score", "health_score")
@@ -33,7 +34,8 @@ def daily_rollup(panel: DataFrame) -> DataFrame:
     """Per (ticker, UTC date, sector): mean scores and returns of the panel rows."""
     return panel.groupBy("ticker", F.col("date_utc").alias("date"), "stock_category").agg(
         F.avg("composite_score").alias("score"), F.avg("ai_score").alias("ai_score"),
-        F.avg("sentiment_score").alias("sentiment_score"), F.avg("health_score").alias("health_score"))
+        F.avg("sentiment_score").alias("sentiment_score"), F.avg("health_score").alias("health_score"),
+        F.avg("day_return_pct").alias("day_return_pct"), F.avg("next_day_return_pct").alias("next_day_return_pct"))
 
 
 def align(rollup: DataFrame, bars: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -97,7 +99,8 @@ def build(daily: DataFrame, tickers: DataFrame, fitted: DataFrame | None,
         F.col("basket_mean").alias("weekly_avg_movement"), F.col("basket_cumulative").alias("weekly_cumulative"))
     return (out.join(per_date, "date", "left").join(weekly, ["week_index", "ticker"], "left")
             .select("ticker", "date", "stock_category", "week_index", "week_label", "score", "ai_score",
-                    "sentiment_score", "health_score", "close", "ret", "next_ret", "predicted", "predicted_yesterday",
+                    "sentiment_score", "health_score", "day_return_pct", "next_day_return_pct", "close", "ret", "next_ret",
+                    "predicted", "predicted_yesterday",
                     "trailing_score", "score_7", "score_change", "trailing_rank", "rank_change", "rank_7",
                     "composite_rank", "predicted_yesterday_rank", "weekly_ticker_movement", "weekly_avg_movement",
                     "weekly_cumulative", "top10_today", "top10_tomorrow", "top10_predicted",
@@ -112,8 +115,8 @@ def daily_table(spark: SparkSession, d: Derived, folder: str) -> DataFrame:
 
 def run(spark: SparkSession, d: Derived, folder: str) -> DataFrame:
     """Rollup, fit on the rollup, predict, rank; overwrite the dashboard table, in order of date and ticker."""
-    daily = daily_table(spark, d, folder)
-    fitted = fit_daily_models(daily)
+    daily = stored(daily_table(spark, d, folder), "daily")
+    fitted = stored(fit_daily_models(daily), "daily_models")
     path = os.path.join(folder, "daily_rankings")
     io.write_overwrite(build(daily, d.t.tickers, fitted).orderBy("date", "ticker"), path)
     return spark.read.parquet(path)
@@ -150,10 +153,11 @@ class TrainingRun:
 
 def train_and_store(spark: SparkSession, train: DataFrame, folder: str) -> TrainingRun:
     """Fit per-ticker models, write models and metrics, count outliers, report the run."""
+    train = stored(train, "training")
     models_path, metrics_path = os.path.join(folder, "models"), os.path.join(folder, "model_metrics")
     fitted = models.train_models(train).withColumn("last_updated", F.current_timestamp())
     io.write_overwrite(fitted, models_path)
-    stored = spark.read.parquet(models_path)
+    saved = spark.read.parquet(models_path)
     io.write_overwrite(models.model_metrics(train).withColumn("last_updated", F.current_timestamp()), metrics_path)
     metrics = spark.read.parquet(metrics_path)
     outliers_path = os.path.join(folder, "feature_outliers")
@@ -163,7 +167,7 @@ def train_and_store(spark: SparkSession, train: DataFrame, folder: str) -> Train
     logging.getLogger("tickerflow.models").info(
         "training run: %s tickers fitted, %s skipped, mean R2 %s", summary["n_fitted"], summary["n_skipped"],
         summary["mean_r2"])
-    return TrainingRun(stored.drop("last_updated"), metrics, outliers, summary["n_fitted"], summary["n_skipped"],
+    return TrainingRun(saved.drop("last_updated"), metrics, outliers, summary["n_fitted"], summary["n_skipped"],
                        summary["mean_r2"])
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session clock, AQE with skew-join
 # splitting, and Arrow for the few pandas-backed steps.
@@ -73,6 +73,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(sc.getCheckpointDir())
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to shared storage and read back: several branches of a job can use it without new work."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     root = checkpoint_root(spark)

@@ -122,8 +122,10 @@ def flatten_headline_feed(payloads: DataFrame) -> DataFrame:
 
 def _iso_instant(text: Column) -> Column:
     pattern = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
-    wall = F.try_make_timestamp_ntz(*[F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 6)],
-                                    F.regexp_extract(text, pattern, 6).cast("decimal(16,6)"))
+    second = F.regexp_extract(text, pattern, 6).cast("decimal(16,6)")
+    # Spark would read second 60 as the next minute.
+    wall = F.when(second < 60, F.try_make_timestamp_ntz(
+        *[F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 6)], second))
     # The session clock is UTC, so the UTC wall clock casts to the same instant.
     return F.when(text.rlike(pattern), wall.cast("timestamp"))
 
