@@ -44,6 +44,7 @@ class WordIndex(dict):
     def __init__(self) -> None:
         super().__init__()
         self.fresh: list[str] = []
+        self.uses = np.zeros(0, np.int64)
 
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self)
@@ -51,7 +52,20 @@ class WordIndex(dict):
         return number
 
     def of(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        uses = np.bincount(numbers, minlength=len(self))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
+        return numbers
+
+    def keep_common(self, least: int = 3) -> np.ndarray:
+        """Forget words used fewer than ``least`` times, and number the others anew; returns their old numbers."""
+        kept = np.flatnonzero(self.uses >= least)
+        words = list(self)
+        self.clear()
+        self.update((words[old], new) for new, old in enumerate(kept.tolist()))
+        self.uses = np.zeros(0, np.int64)
+        return kept
 
 
 class Growing:

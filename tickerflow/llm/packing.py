@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from unicodedata import is_normalized, normalize
 
 import numpy as np
@@ -39,7 +40,9 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; waiting threads would only burn others
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [token.content for token in added.values()]
+        self.mark_id, self.mark = next((i, token.content) for i, token in added.items() if token.special)
         self.end_id, self.most_words = end_id, most_words
         self.reset()
 
@@ -50,6 +53,18 @@ class WordEncoder:
         self.parts.append(np.array([0]), np.array([1]))
         self.ids.append(np.array([self.end_id], np.uint32), np.array([1]))
 
+    def forget_rare(self) -> None:
+        """Keep the ids of common words only; most words of a corpus occur once or twice."""
+        kept = self.words.keep_common()
+        if len(kept) > self.most_words // 2 or self.words.get("") != 0:
+            return self.reset()
+        rows, parts = self.parts.take(kept)
+        ids, lengths = self.ids.take(rows)
+        self.parts, self.ids, self.cores = Ragged(np.int32), Ragged(np.uint32), WordIndex()
+        self.cores.update(self.words)
+        self.parts.append(np.arange(len(kept)), np.ones(len(kept), np.int64))
+        self.ids.append(ids, np.add.reduceat(lengths, np.cumsum(parts) - parts))
+
     def split(self, text: str) -> list[str]:
         """The text's words, composed and lowered, or the text itself where its words could get other ids."""
         lowered = normalize("NFC", text).lower()
@@ -64,16 +79,28 @@ class WordEncoder:
         parts = [part for word, two in zip(fresh, parted) for part in ((word[:-1], word[-1]) if two else (word,))]
         self.parts.append(self.cores.of(parts), np.array(parted) + 1)
         for at in range(0, len(self.cores.fresh), 10_000):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(self.cores.fresh[at:at + 10_000],
-                                                                     add_special_tokens=False)]
-            self.ids.append(np.array([i for ids in found for i in ids], np.uint32),
-                            np.array([len(ids) for ids in found]))
+            self.ids.append(*self.encode_apart(self.cores.fresh[at:at + 10_000]))
         self.cores.fresh = []
 
+    def encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end, and the count for each.
+
+        Most words go to the tokenizer by the hundred, with a special token after
+        each; those that hold one themselves, as whole texts may, go alone.
+        """
+        if any(token in word for word in words for token in self.special):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found])
+        joined = [self.mark.join([*words[at:at + 100], ""]) for at in range(0, len(words), 100)]
+        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.array([i for x in found for i in x.ids], np.uint32)
+        ends = np.flatnonzero(ids == self.mark_id)
+        return ids[ids != self.mark_id], np.diff(ends, prepend=-1) - 1
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each closed by the end id, and the count for each text."""
         if len(self.words) > self.most_words:
-            self.reset()
+            self.forget_rare()
         split = [self.split(text) for text in texts]
         for words in split:
             words.append("")
@@ -86,6 +113,12 @@ class WordEncoder:
         return ids, np.diff(np.cumsum(lengths)[ends], prepend=0)
 
 
+@cache
+def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+    """One for each worker process, so that its tasks share the words they have learned."""
+    return WordEncoder(tokenizer_file, end_id)
+
+
 def cut_lengths(tokens: int, capacity: int, slack: int) -> list[int]:
     """Lengths of the pieces of one document.
 
@@ -164,7 +197,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, bins = WordEncoder(tokenizer_file, end_id), None
+        encoder, bins = word_encoder(tokenizer_file, end_id), None
         for batch in batches:
             if bins is None and len(batch):
                 bins = Bins(capacity, int(batch["task"].iloc[0]) << 33)

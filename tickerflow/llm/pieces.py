@@ -18,11 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import Growing, Ragged, WordIndex, in_small_batches
+from tickerflow.llm.common import Growing, Ragged, WordIndex, in_small_batches, spread
 
 SPACE = "▁"  # how the vocabulary writes a space
 MARKS = " \n.,"  # a word starts with each of these that no piece joins to the character before it
-CUT = "\ud800"  # occurs in no valid text
 TINY = 1e-200
 
 
@@ -64,7 +63,7 @@ class Vocabulary:
             joined = sorted(a for a, b in pairs if b == mark.replace(" ", SPACE))
             before = "".join(re.escape(a.replace(SPACE, " ")) for a in joined)
             rules.append(re.escape(mark) + (f"(?<![{before}]{re.escape(mark)})" if joined else ""))
-        return re.compile("|".join(rules))
+        return re.compile(f"(?={'|'.join(rules)})")
 
     def last_pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Row i, column k: id and weight of the piece of k + 1 characters that ends with character i of all words.
@@ -125,6 +124,12 @@ def vocabulary(model_file: str, alpha: float) -> Vocabulary:
     return Vocabulary(model_file, alpha)
 
 
+@cache
+def sampler(model_file: str, alpha: float, seed: int) -> Sampler:
+    """One for each worker process, so that its tasks share the words they have learned."""
+    return Sampler(vocabulary(model_file, alpha), seed)
+
+
 def draws(keys: np.ndarray, places: np.ndarray, seed: int) -> np.ndarray:
     """Numbers in [0, 1) that depend on nothing but a row's key and a place in its text."""
     x = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + places.astype(np.uint64) + np.uint64(seed)
@@ -146,6 +151,20 @@ class Sampler:
         self.begin = Growing(np.int64, [0])  # a place's choices in what follows
         self.start, self.piece, self.upto = Growing(np.int32), Growing(np.int32), Growing(np.float64)
 
+    def forget_rare(self) -> None:
+        """Keep the lattices of common words only; most words of a corpus occur once or twice."""
+        kept = self.words.keep_common()
+        if len(kept) > 125_000:
+            return self.reset()
+        lengths = self.lengths.values[kept]
+        places = spread(self.first.values[kept], lengths)
+        counts = self.begin.values[places + 1] - self.begin.values[places]
+        ways = spread(self.begin.values[places], counts)
+        self.first, self.lengths = Growing(np.int64, np.cumsum(lengths) - lengths), Growing(np.int64, lengths)
+        self.begin = Growing(np.int64, np.concatenate([[0], np.cumsum(counts)]))
+        self.start, self.piece, self.upto = (Growing(held.values.dtype, held.values[ways])
+                                             for held in (self.start, self.piece, self.upto))
+
     def learn(self) -> None:
         fresh, self.words.fresh = self.words.fresh, []
         lengths = np.array([len(w) for w in fresh], np.int64)
@@ -158,8 +177,8 @@ class Sampler:
 
     def encode(self, keys: np.ndarray, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > 250_000:
-            self.reset()
-        split = [self.vocabulary.starts.sub(CUT + r"\g<0>", " " + text).split(CUT)[1:] for text in texts]
+            self.forget_rare()
+        split = [self.vocabulary.starts.split(" " + text)[1:] for text in texts]
         places = self.words.of([w for words in split for w in words])
         if self.words.fresh:
             self.learn()
@@ -189,12 +208,19 @@ class Sampler:
         order = np.argsort(at)
         at, ids = at[order], ids[order]
         ends = np.cumsum(np.add.reduceat(lengths, np.cumsum(counts) - counts)) if len(counts) else counts
-        parts = np.split(ids, np.searchsorted(at, ends[:-1])) if len(counts) else []
-        return [self.spell(part) if (part < 0).any() else part.astype("<u4") for part in parts]
+        ids, upto = self.spell(ids)
+        return np.split(ids, upto[np.searchsorted(at, ends[:-1])]) if len(counts) else []
 
-    def spell(self, ids: np.ndarray) -> np.ndarray:
-        return np.array([i for x in ids.tolist() for i in (
-            [x] if x >= 0 else [self.vocabulary.byte_ids[b] for b in chr(-x - 1).encode()])], "<u4")
+    def spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``ids`` with the bytes of each character that has no piece, and how many stand before each old place."""
+        characters, which = np.unique(ids[ids < 0], return_inverse=True)
+        spelled = [[self.vocabulary.byte_ids[b] for b in chr(-x - 1).encode()] for x in characters.tolist()]
+        lengths = np.ones(len(ids), np.int64)
+        lengths[ids < 0] = np.array([len(s) for s in spelled], np.int64)[which]
+        upto = np.concatenate([[0], np.cumsum(lengths)])
+        out = np.repeat(ids, lengths)
+        out[out < 0] = [i for at in which.tolist() for i in spelled[at]]
+        return out.astype("<u4"), upto
 
 
 def _model(model_file: str | None) -> str:
@@ -213,11 +239,11 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, alpha: float =
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        sampler = Sampler(vocabulary(model_file, alpha), seed)
+        held = sampler(model_file, alpha, seed)
         for keys, texts in batches:
             found = []
             for at in range(0, len(texts), 250):
-                found += sampler.encode(keys[at:at + 250].to_numpy(), texts[at:at + 250].fillna("").tolist())
+                found += held.encode(keys[at:at + 250].to_numpy(), texts[at:at + 250].fillna("").tolist())
             yield pd.Series([None if text is None else ids.tobytes() for text, ids in zip(texts, found)], dtype=object)
 
     return in_small_batches(docs).withColumn("pieces", encoded(F.xxhash64("doc_id"), "text"))
