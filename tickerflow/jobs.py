@@ -20,9 +20,9 @@ from tickerflow.functions import text as X
 from tickerflow.operators import filings, models, news, pages, prices, ranking, signals, studies
 from tickerflow.operators import transforms
 from tickerflow.operators.common import in_universe
-from tickerflow.plans import article_facts, article_signals, daily_rankings, score_panel, staging
+from tickerflow.plans import article_facts, article_signals, briefs, daily_rankings, score_panel, staging
 from tickerflow.session import new_work_dir
-from tickerflow.sources import io, payloads
+from tickerflow.sources import io, payloads, records
 from tickerflow.sources.tables import NEWS_RAW
 from tickerflow import streaming
 
@@ -308,6 +308,11 @@ def filer_directory(spark, root):
     return payloads.filer_directory(d.t.landed_payloads, d.t.tickers)
 
 
+def load_provider_records(spark, root):
+    """Every landed response as semi-structured records; unusable ones are set aside."""
+    return records.load_records(spark, _d(spark, root).t.landed_payloads, new_work_dir(spark, "provider_records"))
+
+
 def extract_filings(spark, root, as_of: dt.date = dt.date(2025, 1, 31), base: str = payloads.DEFAULT_FILING_BASE):
     """Each filer's first filing dated ``as_of``, with its index URL; replaces the filings table."""
     d = _d(spark, root)
@@ -525,6 +530,13 @@ def walk_forward_backtest(spark, root):
     return studies.walk_forward_backtest(build_daily_rankings(spark, root), _d(spark, root).t.tickers)
 
 
+def watchlist_brief(spark, root, as_of: dt.date = DEFAULT_AS_OF.date(), days_back: int = 5):
+    """Articles, sentiment, filings and price change of each watched stock in the last days."""
+    d = _d(spark, root)
+    return briefs.watchlist_brief(spark, briefs.store_by_day(spark, d.t.news_raw), d.t.filings, d.bars, d.t.tickers,
+                                  as_of, days_back)
+
+
 # --- streaming ------------------------------------------------------------------------
 
 def stream_ingest_news(spark, root):
