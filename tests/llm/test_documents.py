@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -187,3 +188,15 @@ def test_fingerprints_ignore_order_and_tell_texts_apart():
 def test_crc_of_pieces_is_over_little_endian_ids(docs):
     row = packing.pack_documents(docs).where("doc_id = 1").first()
     assert bytes(row.ids) == b"\x01\x00\x00\x00" and zlib.crc32(row.ids) == 0x99F8B879
+
+
+def test_secrets_on_both_sides_of_a_word_and_in_linear_time():
+    # The strings are made up for the test.
+    for text in ("my key qX7vR2pL9zK4mB1w is the api token", "the token is qX7vR2pL9zK4mB1w", "token: xK9#vQ2p"):
+        spans = [text[s["start"]:s["end"]] for s in secrets.secret_spans(text) if s["kind"] == "novel"]
+        assert spans and all(len(s) >= 8 for s in spans), text
+    assert secrets.secret_spans("please keep the token here and go on") == []
+    begun = time.process_time()
+    for text in ("the token is here " * 200_000, "token" * 400_000, "token is " + "a" * 2_000_000):
+        secrets.secret_spans(text)
+    assert time.process_time() - begun < 60

@@ -104,12 +104,15 @@ def test_repeated_strings_are_cut_as_by_brute_force(spark, monkeypatch):
             assert sum(s.end - s.start for s in r.removed) == gone.sum()
 
 
-def test_multikey_order_sorts_by_all_keys():
-    draw = np.random.default_rng(0)
-    keys = [draw.integers(0, 4, 500).astype(np.uint64) for _ in range(3)]
-    order = suffixes.multikey_order(*keys)
-    rows = list(zip(*(k.tolist() for k in keys)))
-    assert [rows[i] for i in order] == sorted(rows)
+def test_strings_are_sorted_by_all_their_bytes():
+    """Strings that differ early, late or not at all."""
+    rng = random.Random(8)
+    ends = ["".join(rng.choice("ab") for _ in range(3)) for _ in range(200)]
+    strings = [(rng.choice("ab") * 30 + end.rjust(20, "c")).encode() for end in ends]
+    order, first = suffixes.multikey_order(suffixes.Strings(b"".join(strings)), np.arange(200) * 50)
+    found = [strings[i] for i in order]
+    assert found == sorted(strings) and len(first) == len(set(strings))
+    assert all(i == 0 or found[i] != found[i - 1] for i in first)
 
 
 def test_vector_links_match_brute_force(spark):

@@ -17,6 +17,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -139,6 +140,10 @@ def compare_edited(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     ``near_next`` are the likeness of a fingerprint to that of the edited text
     and of the next document. Null texts count as empty.
     """
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:  # the shuffle below moves all texts
+        return texts.map(lambda text: zstandard.compress((text or "").encode("utf-8", "surrogatepass"), 3), na_action=None)
+
     spark = docs.sparkSession
     lexicon = spark.sparkContext.broadcast(term_lexicon(docs))
     if ranges is None:
@@ -148,7 +153,7 @@ def compare_edited(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         printer, last = Fingerprinter(lexicon.value), None
         for batch in batches:
-            batch["text"] = batch["text"].fillna("")
+            batch["text"] = [zstandard.decompress(t).decode("utf-8", "surrogatepass") for t in batch["text"]]
             batch["hashes"] = [printer.hashes(t) for t in batch["text"]]
             frame = batch if last is None else pd.concat([last, batch], ignore_index=True)
             last = frame.iloc[-1:]
@@ -166,6 +171,6 @@ def compare_edited(docs: DataFrame, ranges: int | None = None) -> DataFrame:
                 "fingerprint": _hex(own), "edited_fingerprint": _hex(changed),
                 "near_edited": likeness(own, changed), "near_next": likeness(own, next_ones)})
 
-    return with_next_document(docs, ranges).mapInPandas(
+    return with_next_document(docs.select("doc_id", packed("text").alias("text")), ranges).mapInPandas(
         compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                  "near_edited double, near_next double")

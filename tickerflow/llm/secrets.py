@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import pandas as pd
@@ -19,13 +21,16 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Words that announce a credential, and how far behind them one is looked for.
+# Words that go with a credential, and how far before and behind them one is looked for.
 SENSITIVE = re.compile(r"(?i:passw|pwd|passphrase|secret|token|api_?key|access_?key|private_?key|credential|bearer"
                        r"|authorization|signature|client_?id)", re.ASCII)
 REACH = 80
 # Up to white space, a quote, or another script, whose letters take several bytes each. Brackets
 # and marks that surround a string are no part of it.
-CANDIDATE = re.compile(r"""(?![=:,;.(\[{<>)\]}])[!#-&(-_a-~]{11,}(?<![,;:.(\[{<>)\]}])""")
+RUN = re.compile(r"[!#-&(-_a-~]+")
+MARKS_BEFORE, MARKS_BEHIND = "=:,;.([{<>)]}", ",;:.([{<>)]}"
+LONG, SHORT = 11, 8  # letters alone are measured from the first length on, mixed with digits or signs from the second
+MIXED = re.compile(r"[A-Za-z].*[^A-Za-z]|[^A-Za-z].*[A-Za-z]")
 # Long plain words, and what code around credentials usually says; the compressor knows them beforehand.
 IDENTIFIERS = """
 straightforward responsibilities responsibility administrator administration administrative infrastructure
@@ -106,6 +111,42 @@ def novelty(text: str, start: int, end: int) -> float:
     return (size(around + text[start:end]) - size(around)) / (end - start)
 
 
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that touch made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Strings near a sensitive word, each once and in order; time grows with the text's length alone.
+
+    The words themselves part the strings around them.
+    """
+    words = [word.span() for word in SENSITIVE.finditer(text)]
+    borders = [0, *(at for word in words for at in word), len(text)]
+    done = 0
+    for number, (low, high) in enumerate(zip(borders[::2], borders[1::2])):  # between one word and the next
+        near = [(low, min(high, low + REACH))] if number else []
+        near += [(max(low, high - REACH), high)] if number < len(words) else []
+        for first, last in near:
+            at = max(first, done)
+            while at > max(low, done) and RUN.match(text, at - 1, at):  # to the beginning of a string cut in two
+                at -= 1
+            while at < last and (found := RUN.search(text, at, last)):
+                start, end = found.start(), RUN.match(text, found.start(), high).end()
+                at = done = end
+                string = text[start:end]
+                start += len(string) - len(string.lstrip(MARKS_BEFORE))
+                end -= len(string) - len(string.rstrip(MARKS_BEHIND))
+                if end - start >= LONG or end - start >= SHORT and MIXED.search(text, start, end):
+                    yield start, end
+
+
 def secret_spans(text: str | None, least_novelty: float = 0.6) -> list[dict]:
     """All spans of one text, by start and then kind; offsets count characters, the end is exclusive."""
     if not text:
@@ -118,19 +159,15 @@ def secret_spans(text: str | None, least_novelty: float = 0.6) -> list[dict]:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
 
-    covered = sorted((start, end) for _, start, end in found)
+    covered = merged((start, end) for _, start, end in found)
     spans = [(kind, start, end, novelty(text, start, end)) for kind, start, end in found]
-    reached = 0
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(word.end(), reached)):
-            start, end = m.span()
-            if start > word.end() + REACH:
-                break
-            reached = end
-            if any(a <= start and end <= b for a, b in covered):
-                continue
-            if (value := novelty(text, start, end)) >= least_novelty:
-                spans.append(("novel", start, end, value))
+    starts = [start for start, _ in covered]
+    for start, end in candidates(text):
+        known = bisect_right(starts, start) - 1
+        if known >= 0 and end <= covered[known][1]:
+            continue
+        if (value := novelty(text, start, end)) >= least_novelty:
+            spans.append(("novel", start, end, value))
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [{"kind": k, "start": a, "end": b, "novelty": v} for k, a, b, v in spans]
 
@@ -140,7 +177,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     A span is ``kind, start, end, novelty``. ``assign``, ``access`` and ``hex``
     follow fixed patterns and are always reported. ``novel`` are further strings
-    shortly after a word such as "token" whose ``novelty`` is high. A null or
+    near a word such as "token", before or behind it, whose ``novelty`` is high. A null or
     empty text has no spans.
     """
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,novelty:double>>")

@@ -5,7 +5,8 @@ with a smaller id. Sorting every suffix of a large corpus would move each byte
 many times over, so only some suffixes are sorted. Every string of ``GRAM``
 bytes picks one place in it by its content alone: that of its least hashed lead
 (``LEAD`` bytes). Equal strings pick the same place, so it is enough to sort the
-suffixes that start at picked places, each with the few bytes before it.
+suffixes that start at picked places, each with the few bytes before it. They are
+compared byte by byte; hashes only choose what to compare.
 
 1. The leads of all documents are gathered by hash, to find those that more
    than one document has.
@@ -108,21 +109,27 @@ def lead_codes(leads: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]
     return bucket.astype(np.int64), leads.astype(np.uint32)
 
 
-def multikey_order(*keys: np.ndarray) -> np.ndarray:
-    """Order of rows by several keys: a quicksort by the first, then, only within runs of ties, by the next."""
-    order, tied = np.argsort(keys[0]), np.arange(len(keys[0]))
-    run = np.zeros(len(order), np.int64)
-    for done, key in enumerate(keys[1:], 1):
-        sorted_key = keys[done - 1][order[tied]]
-        new = np.ones(len(tied), bool)
-        new[1:] = (sorted_key[1:] != sorted_key[:-1]) | (run[tied[1:]] != run[tied[:-1]])
-        run[tied] = np.cumsum(new)
-        sizes = np.bincount(run[tied], minlength=1)
-        tied = tied[sizes[run[tied]] > 1]
-        rows = order[tied]
-        by_key = np.argsort(key[rows])
-        order[tied] = rows[by_key[np.argsort(run[tied][by_key], kind="stable")]]
-    return order
+def multikey_order(text: Strings, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the strings of ``GRAM`` bytes at ``starts``, and where in it each group of equal ones begins.
+
+    A quicksort by the first eight bytes, then, only within runs of ties, by the next eight, and so on.
+    """
+    order, tied = np.arange(len(starts)), np.arange(len(starts))
+    new, run = np.zeros(len(starts), bool), np.zeros(len(starts), np.int64)
+    new[:1] = True
+    for offset in (*range(0, GRAM - 8, 8), GRAM - 8):
+        key = text.words[starts[order[tied]] + offset].byteswap()
+        by_key = np.argsort(key) if offset == 0 else np.lexsort((key, run))
+        order[tied], key, run = order[tied[by_key]], key[by_key], run[by_key]
+        begins = np.ones(len(tied), bool)
+        begins[1:] = (key[1:] != key[:-1]) | (run[1:] != run[:-1])
+        new[tied] |= begins
+        run = np.cumsum(begins)
+        several = np.bincount(run, minlength=1)[run] > 1
+        tied, run = tied[several], run[several]
+        if not len(tied):
+            break
+    return order, np.flatnonzero(new)
 
 
 def shared_leads(docs: DataFrame, buckets: int) -> DataFrame:
@@ -220,23 +227,27 @@ def repeated_strings(docs: DataFrame, leads: DataFrame, buckets: int, splitters:
                 data, sizes = Strings(b"".join(map(zstandard.decompress, blocks["strings"]))), joined("sizes", np.uint8).astype(np.int64)
                 doc, names = joined("ids", np.int64), joined("names", np.uint64)
                 strings = sizes - GRAM + 1
-                row = np.repeat(np.arange(len(sizes)), strings)
-                start = spread(np.cumsum(sizes) - sizes, strings)
-                # Equal strings begin alike, so a large bucket is sorted in parts.
-                word, marks = data.words[start].byteswap(), np.zeros(len(sizes))
-                part = mixed(word) % np.uint64(1 + len(word) // STRINGS_AT_ONCE)
-                for number in np.unique(part):
+                begin, upto = np.cumsum(sizes) - sizes, np.append(0, np.cumsum(strings))
+                # Equal strings begin alike, so a large bucket is sorted in parts. What is held
+                # of each string is small: a bucket has many times more of them than bytes.
+                row, start = np.empty(upto[-1], np.int32), np.empty(upto[-1], np.int32)
+                part, parts = np.empty(upto[-1], np.uint16), np.uint64(1 + upto[-1] // STRINGS_AT_ONCE)
+                for low in range(0, len(sizes), 10_000):
+                    some, held = slice(low, low + 10_000), slice(upto[low], upto[min(low + 10_000, len(sizes))])
+                    row[held] = np.repeat(np.arange(len(sizes))[some], strings[some])
+                    start[held] = spread(begin[some], strings[some])
+                    part[held] = mixed(data.words[start[held]]) % parts
+                marks = np.zeros(len(sizes), np.int64)
+                for number in range(int(parts)):
                     here = np.flatnonzero(part == number)
-                    lead, rest = word[here], data.grams(start[here])
-                    order = multikey_order(lead, rest)
-                    lead, rest, here = lead[order], rest[order], here[order]
+                    if not len(here):
+                        continue
+                    order, first = multikey_order(data, start[here])
+                    here = here[order]
                     owner = doc[row[here]]
-                    first = np.flatnonzero(np.append(True, (lead[1:] != lead[:-1]) | (rest[1:] != rest[:-1])))
                     earliest = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(order))))
                     again = here[owner > earliest]
-                    bit = again - (np.cumsum(strings) - strings)[row[again]]
-                    marks += np.bincount(row[again], 2.0 ** bit, len(sizes))
-                marks = marks.astype(np.int64)
+                    np.bitwise_or.at(marks, row[again], np.left_shift(1, again - upto[row[again]]))
                 some = marks > 0
                 yield pd.DataFrame({"doc_id": doc[some], "name": names[some].view(np.int64), "mark": marks[some]})
 
