@@ -64,7 +64,7 @@ class WordIndex(dict):
         words = list(self)
         self.clear()
         self.update((words[old], new) for new, old in enumerate(kept.tolist()))
-        self.uses = np.zeros(0, np.int64)
+        self.uses = self.uses[kept] // 2  # older uses count less
         return kept
 
 

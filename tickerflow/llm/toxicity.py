@@ -65,7 +65,8 @@ class Evidence:
         out = np.zeros((len(words), INPUTS), np.float32)
         for i, word in enumerate(map(core, words)):
             if word:
-                grams = [self.grams.get(g, 0.0) for g in char_grams(word)]
+                padded = f"^{word}$"
+                grams = [self.grams.get(g, 0.0) for g in {padded[i:i + 3] for i in range(len(padded) - 2)}]
                 out[i] = self.words.get(word, 0.0), sum(grams) / len(grams), max(grams), 1.0
         return out
 
@@ -168,9 +169,16 @@ class Scorer:
         self.words[""] = 0
         self.gates = self.network.gate_inputs(np.zeros((1, INPUTS), np.float32))
 
-    def scores(self, texts: list[str]) -> np.ndarray:
+    def forget_rare(self) -> None:
+        """Keep the inputs of common words only; most words of a corpus occur once or twice."""
+        self.words.uses[0] = 1 << 40  # what stands for no word stays first
+        self.gates = self.gates[self.words.keep_common()]
         if len(self.words) > 100_000:
             self.reset()
+
+    def scores(self, texts: list[str]) -> np.ndarray:
+        if len(self.words) > 200_000:
+            self.forget_rare()
         split = [text.lower().split() for text in texts]
         places = self.words.of([w for words in split for w in words])
         if self.words.fresh:
