@@ -35,7 +35,7 @@ class WordEncoder:
     count only as they are written, so texts with one in any case stay whole.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, most_words: int = 500_000) -> None:
+    def __init__(self, tokenizer_file: str, end_id: int, most_words: int = 150_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; waiting threads would only burn others
