@@ -125,26 +125,26 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 def candidates(text: str) -> Iterator[tuple[int, int]]:
     """Strings near a sensitive word, each once and in order; time grows with the text's length alone.
 
-    The words themselves part the strings around them.
+    Behind the word, a string may begin at once, as in an assignment. Before it,
+    only whole strings count, not the beginning of a name that holds the word.
     """
-    words = [word.span() for word in SENSITIVE.finditer(text)]
-    borders = [0, *(at for word in words for at in word), len(text)]
     done = 0
-    for number, (low, high) in enumerate(zip(borders[::2], borders[1::2])):  # between one word and the next
-        near = [(low, min(high, low + REACH))] if number else []
-        near += [(max(low, high - REACH), high)] if number < len(words) else []
-        for first, last in near:
+    for word in SENSITIVE.finditer(text):
+        for first, last in ((word.start() - REACH, word.start()), (word.end(), word.end() + REACH)):
             at = max(first, done)
-            while at > max(low, done) and RUN.match(text, at - 1, at):  # to the beginning of a string cut in two
+            while first < word.start() and at > done and RUN.match(text, at - 1, at):  # a string cut in two
                 at -= 1
             while at < last and (found := RUN.search(text, at, last)):
-                start, end = found.start(), RUN.match(text, found.start(), high).end()
+                start, end = found.start(), RUN.match(text, found.start()).end()
+                if start < word.start() <= end:
+                    break
                 at = done = end
                 string = text[start:end]
                 start += len(string) - len(string.lstrip(MARKS_BEFORE))
                 end -= len(string) - len(string.rstrip(MARKS_BEHIND))
                 if end - start >= LONG or end - start >= SHORT and MIXED.search(text, start, end):
                     yield start, end
+        done = max(done, word.end())
 
 
 def secret_spans(text: str | None, least_novelty: float = 0.6) -> list[dict]:
