@@ -125,8 +125,13 @@ def multikey_order(text: Strings, starts: np.ndarray) -> tuple[np.ndarray, np.nd
         begins[1:] = (key[1:] != key[:-1]) | (run[1:] != run[:-1])
         new[tied] |= begins
         run = np.cumsum(begins)
-        several = np.bincount(run, minlength=1)[run] > 1
-        tied, run = tied[several], run[several]
+        # Runs of wholly equal strings, as most are by now, need no further sorting.
+        at, differs = starts[order[tied]], np.zeros(len(tied), bool)
+        for further in (*range(offset + 8, GRAM - 8, 8), GRAM - 8):
+            word = text.words[at + further]
+            differs[1:] |= word[1:] != word[:-1]
+        mixed_run = np.bincount(run, differs & ~begins, minlength=1) > 0
+        tied, run = tied[mixed_run[run]], run[mixed_run[run]]
         if not len(tied):
             break
     return order, np.flatnonzero(new)
