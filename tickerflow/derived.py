@@ -19,11 +19,12 @@ from tickerflow.sources.tables import Tables
 
 
 class Derived:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **tables: DataFrame):
+        """``tables`` take the place of landed ones of their names."""
         ensure_utc(spark)
         self.spark = spark
         self.root = root
-        self.t = Tables(spark, root)
+        self.t = Tables(spark, root, tables)
 
     # prices
     @cached_property

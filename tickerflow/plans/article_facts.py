@@ -12,11 +12,15 @@ Daily facts are constant within a ticker-day, so the forward fill and the
 day-over-day changes are computed on one row per (ticker, day) and joined
 back to the articles.  Windows therefore never hold more than one row per
 calendar day of a ticker, however heavily it is covered by news.
+
+That one row per ticker and day is also all that later articles need to know
+of earlier ones. :func:`day_summaries` keeps it, and :func:`build` takes it as
+``known``, so that new days can be added without reading old articles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerflow.derived import Derived
@@ -30,10 +34,13 @@ from tickerflow.sources import io
 MIN_WORDS = 8
 DAILY_CHANGES = {"rating_score": "rating_pct_change", "analyst_score": "analyst_pct_change",
                  "target_median_price": "target_median_pct_change"}
+FILLED = ["rating_score", "analyst_score", "target_median_price", "target_high_price", "target_low_price",
+          "open", "high", "low", "close", "volume"]
+SCORES = ["reward_score", "risk_score", "target_score"]
 
 
-def daily_facts(d: Derived, days: DataFrame) -> DataFrame:
-    """Per (ticker, article day): rating, analyst targets and bar, filled forward per ticker."""
+def daily_facts(d: Derived, days: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Per (ticker, article day): rating, analyst targets and bar, filled forward per ticker; ``known`` days as well."""
     ratings = d.ratings.select(F.col("symbol").alias("ticker"), F.col("rating_date").alias("day"), "rating_score")
     votes = [F.col(c) for c in ("strong_buy", "buy", "hold", "sell", "strong_sell")]
     analyst = signals.analyst_rows(d.t.analyst_snapshots).select(
@@ -42,11 +49,10 @@ def daily_facts(d: Derived, days: DataFrame) -> DataFrame:
     bars = d.bars.select("ticker", F.col("trade_date").alias("day"), "open", "high", "low", "close", "volume")
     facts = (days.join(ratings, ["ticker", "day"], "left").join(analyst, ["ticker", "day"], "left")
              .join(bars, ["ticker", "day"], "left"))
+    if known is not None:
+        facts = facts.unionByName(known.withColumn("n_articles", F.lit(1).cast("long")).select(*facts.columns))
     w = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    for c in ["rating_score", "analyst_score", "target_median_price", "target_high_price", "target_low_price",
-              "open", "high", "low", "close", "volume"]:
-        facts = facts.withColumn(c, F.last(c, ignorenulls=True).over(w))
-    return facts
+    return facts.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in FILLED})
 
 
 def day_changes(facts: DataFrame) -> DataFrame:
@@ -63,38 +69,59 @@ def day_changes(facts: DataFrame) -> DataFrame:
     return out
 
 
-def priced_articles(d: Derived, facts: DataFrame, articles: DataFrame) -> DataFrame:
+def priced_articles(facts: DataFrame, articles: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Articles with their day's facts; target scores need a quote and are carried forward where there is none."""
     price = F.col("current_price")
     scored = articles.join(facts, ["ticker", "day"], "left").withColumns({
         "reward_score": C.target_score(F.col("target_high_price"), price),
         "risk_score": C.target_score(F.col("target_low_price"), price),
         "target_score": C.target_score(F.col("target_median_price"), price)})
-    return fill_both_ways(scored, ["reward_score", "risk_score", "target_score"], day="day",
-                          order=("publish_date", "title"), backfill=False)
+    scored = scored.withColumn("_known", F.lit(False))
+    if known is not None:  # the last scores of a known day stand in for its articles
+        scored = scored.unionByName(
+            known.select("ticker", "day", *SCORES, F.col("day").cast("timestamp_ntz").alias("publish_date"),
+                         F.lit("").alias("title"), F.lit(True).alias("_known")), allowMissingColumns=True)
+    return fill_both_ways(scored, SCORES, day="day", order=("publish_date", "title"),
+                          backfill=False).where("NOT _known").drop("_known")
+
+
+def first_target_score() -> Column:
+    return F.min(F.when(F.col("target_score").isNotNull(), F.struct("publish_date", "title", "target_score"))) \
+        .getField("target_score")
 
 
-def target_changes(articles: DataFrame) -> DataFrame:
+def target_changes(articles: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Change of each article day's first target score against the ticker's article day before."""
-    first = F.min(F.when(F.col("target_score").isNotNull(), F.struct("publish_date", "title", "target_score")))
-    days = articles.groupBy("ticker", "day").agg(first.getField("target_score").alias("_first"))
+    days = articles.groupBy("ticker", "day").agg(first_target_score().alias("_first"))
+    if known is not None:
+        days = days.unionByName(known.select("ticker", "day", F.col("first_target_score").alias("_first")))
     before = F.lag("_first").over(Window.partitionBy("ticker").orderBy("day"))
     return days.select("ticker", "day", (F.rint(C.pct_change(F.col("_first"), before) * 100) / 100)
                        .alias("target_score_pct_change"))
 
 
-def build(d: Derived, publishers: DataFrame) -> DataFrame:
+def day_summaries(facts: DataFrame) -> DataFrame:
+    """What later articles need to know of each ticker's article day: its facts, its scores and its mean sentiment."""
+    last = F.max(F.struct("publish_date", "title", *SCORES))
+    same = [*FILLED, "day_return_pct", "daily_average_sentiment"]  # equal for all articles of the day
+    return (facts.groupBy("ticker", "day")
+            .agg(*[F.max(c).alias(c) for c in same], first_target_score().alias("first_target_score"), last.alias("_last"))
+            .select("ticker", "day", *same, "first_target_score", *[f"_last.{c}" for c in SCORES]))
+
+
+def build(d: Derived, publishers: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Facts of the articles in ``d``; ``known`` has the summaries of other article days, which fills and changes follow."""
     articles = stored(prices.with_forward_returns(d.merged_articles, d.grid).withColumn("day", F.to_date("bucket")),
                       "articles")
     days = articles.groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("n_articles"))
-    arts = stored(priced_articles(d, day_changes(daily_facts(d, days)), articles), "priced_articles")
+    arts = stored(priced_articles(day_changes(daily_facts(d, days, known)), articles, known), "priced_articles")
     arts = (arts.withColumn("day_change_pct", T.open_to_close_pct(F.col("open"), F.col("close")))
             .withColumn("average_sentiment", C.row_mean(F.col("textblob_sentiment"), F.col("vader_sentiment"))))
     ticker_day = arts.groupBy("ticker", "day").agg(F.avg("average_sentiment").alias("daily_average_sentiment"))
     market = arts.groupBy("day").agg(F.avg("average_sentiment").alias("market_sentiment"),
                                      F.avg("ret_0").alias("market_return"))
     out = (T.flag_quality(arts, publishers, MIN_WORDS).join(ticker_day, ["ticker", "day"], "left")
-           .join(target_changes(arts), ["ticker", "day"], "left").join(market, ["day"], "left")
+           .join(target_changes(arts, known), ["ticker", "day"], "left").join(market, ["day"], "left")
            .withColumn("unique_id", T.article_id(F.col("ticker"), F.col("publish_date"))))
     order = [F.col("link").asc_nulls_last(), F.col("publisher").asc_nulls_last()]
     return T.dedupe_keep_first(out, ["ticker", "publish_date", "title"], order).drop("n_articles")

@@ -3,30 +3,41 @@
 From the article facts: sentiment classes (article, ticker-day, market),
 the next article day's values, publisher weight, headline impact, the
 rating category and the rating, analyst, target and valuation statuses.
-Daily means and next-day values are computed over the full history (not
-only the new batch), so a signal does not depend on when the job ran; only
-articles absent from the target are appended and stored signals are never
-revised.
+Only articles absent from the target are appended, and stored signals are
+never revised. :func:`run` computes them over all landed news;
+:func:`add_batch` over the days for which a batch brings news.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerflow.derived import Derived
 from tickerflow.functions import columns as C
 from tickerflow.plans import article_facts
+from tickerflow.session import stored
 from tickerflow.sources import io
+from tickerflow.sources.tables import NEWS_RAW
 
+SUMMARY = T.StructType(
+    [T.StructField("ticker", T.StringType()), T.StructField("day", T.DateType()), T.StructField("volume", T.LongType())]
+    + [T.StructField(c, T.DoubleType()) for c in (
+        *[c for c in article_facts.FILLED if c != "volume"], "day_return_pct", "daily_average_sentiment",
+        "first_target_score", *article_facts.SCORES)])
+ARTICLE = ["ticker", "publish_date", "title"]
 
-def build(d: Derived, facts: DataFrame) -> DataFrame:
+
+def build(d: Derived, facts: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Signals of the articles in ``facts``; ``known`` has the summaries of other article days."""
     # Facts are filled forward and equal within a ticker's day, so ratings, their
     # category and the changes against the previous article day all agree.
-    days = facts.groupBy("ticker", "day").agg(
-        F.max("daily_average_sentiment").alias("_tds"), F.max("day_return_pct").alias("_dret"),
-        F.max("rating_score").alias("_rating"), F.max("analyst_score").alias("_analyst"),
-        F.max("target_median_price").alias("_target"))
+    source = {"_tds": "daily_average_sentiment", "_dret": "day_return_pct", "_rating": "rating_score",
+              "_analyst": "analyst_score", "_target": "target_median_price"}
+    days = facts.groupBy("ticker", "day").agg(*[F.max(c).alias(name) for name, c in source.items()])
+    if known is not None:
+        days = days.unionByName(known.select("ticker", "day", *[F.col(c).alias(name) for name, c in source.items()]))
     w = Window.partitionBy("ticker").orderBy("day")
     rating, analyst, target = F.col("_rating"), F.col("_analyst"), F.col("_target")
     before = lambda c: F.lag(c).over(w)
@@ -62,6 +73,11 @@ def build(d: Derived, facts: DataFrame) -> DataFrame:
         F.coalesce(F.col("impact"), F.lit(0).cast("long")).alias("impact"))
 
 
+def unseen(signals: DataFrame, seen: DataFrame) -> DataFrame:
+    seen = seen.select(*[F.col(k).alias(f"_{k}") for k in ARTICLE])
+    return signals.join(seen, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ARTICLE], "left_anti")
+
+
 def append_new(spark: SparkSession, signals: DataFrame, path: str) -> DataFrame:
     """Append signals of articles not stored yet; never revise stored rows.
 
@@ -69,10 +85,7 @@ def append_new(spark: SparkSession, signals: DataFrame, path: str) -> DataFrame:
     the title, so two articles of one minute may share it.
     """
     if io._exists(spark, path):
-        keys = ["ticker", "publish_date", "title"]
-        known = spark.read.parquet(path).select(*[F.col(k).alias(f"_{k}") for k in keys])
-        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-        signals = signals.join(known, same, "left_anti")
+        signals = unseen(signals, spark.read.parquet(path))
     io.write_append(signals, path)
     return spark.read.parquet(path)
 
@@ -81,3 +94,46 @@ def run(spark: SparkSession, d: Derived, folder: str) -> DataFrame:
     facts_path = f"{folder}/article_facts"
     facts = article_facts.run(spark, d, facts_path)
     return append_new(spark, build(d, facts), f"{folder}/article_signals")
+
+
+# --- in batches ---------------------------------------------------------------------------
+
+BY_DAY = [T.StructField("batch", T.LongType()), T.StructField("article_day", T.DateType())]
+
+
+def write_days(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Rows with an ``article_day``, by day in a folder for the batch, which a replay of the batch replaces."""
+    rows.repartition("article_day").write.mode("overwrite").partitionBy("article_day").parquet(f"{path}/batch={batch_id}")
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All that batches wrote to ``path``, with ``batch`` and ``article_day``."""
+    return io.read_parquet_or_empty(spark, path, T.StructType(schema.fields + BY_DAY))
+
+
+def add_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Land a batch of news under ``folder`` and store signals for its new articles.
+
+    Means over a day need all its articles, so landed news is read again for
+    the days on which the batch has any, and for no other. Of other days one
+    row for each ticker is enough. A next day's values are those known when an
+    article is first scored. Batches come in the order of their ids, and a
+    replay gives the same result, as it looks at earlier batches only.
+    """
+    landed, summaries, target = (f"{folder}/{name}" for name in ("landed_news", "ticker_days", "article_signals"))
+    published = C.round_to_quarter_hour(C.parse_publish_time(F.col("publish_date")))
+    write_days(batch.withColumn("article_day", F.to_date(published)).where("article_day IS NOT NULL"), landed, batch_id)
+    so_far = read_days(spark, landed, NEWS_RAW).where(F.col("batch") <= batch_id)
+    days = [r[0] for r in so_far.where(F.col("batch") == batch_id).select("article_day").distinct().collect()]
+    if not days:
+        return
+    affected = F.col("article_day").isin(days)
+    d = Derived(spark, root, news_raw=so_far.where(affected).drop("batch", "article_day"))
+    known = read_days(spark, summaries, SUMMARY).where((F.col("batch") < batch_id) & ~affected)
+    latest = F.max_by(F.struct(*SUMMARY.names), "batch")  # a day has one summary for each batch with news of it
+    known = known.groupBy("ticker", "day").agg(latest.alias("_s")).select("_s.*")
+    facts = stored(article_facts.build(d, d.t.publishers, known), "article_facts")
+    signals = build(d, facts, known)
+    earlier = read_days(spark, target, signals.schema).where((F.col("batch") < batch_id) & affected)
+    write_days(unseen(signals, earlier).withColumn("article_day", F.col("day")), target, batch_id)
+    write_days(article_facts.day_summaries(facts).withColumn("article_day", F.col("day")), summaries, batch_id)

@@ -64,10 +64,10 @@ def table_path(root: str, name: str) -> str:
 class Tables:
     """Lazy access to the landed tables under one data folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache = dict(given or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in LANDED_TABLES:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import filings, news
+from tickerflow.plans import article_signals as signals_plan
 from tickerflow.sources import io
 from tickerflow.sources.tables import FILINGS, NEWS_RAW, table_path
 
@@ -123,22 +124,13 @@ def watchlist_alerts(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 # --- incremental signals ------------------------------------------------------------------
 
+def article_signals_stream(spark: SparkSession, source: str, root: str, folder: str) -> None:
+    """Land news under ``folder`` and score its new articles; other tables are read from ``root``."""
+    run_available(read_stream(spark, source, NEWS_RAW),
+                  lambda batch, batch_id: signals_plan.add_batch(spark, root, batch, batch_id, folder),
+                  f"{folder}/_checkpoint")
+
+
 def article_signals(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Land news by stream; after each batch, score all landed news and append unseen article ids."""
-    from tickerflow.derived import Derived
-    from tickerflow.plans import article_facts
-    from tickerflow.plans import article_signals as signals_plan
-
-    landed = os.path.join(folder, "landed_news")
-    target = os.path.join(folder, "article_signals")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        io.write_append(batch, landed)
-        d = Derived(spark, root)
-        d.t._cache["news_raw"] = spark.read.parquet(landed)
-        facts = article_facts.run(spark, d, os.path.join(folder, f"facts_{batch_id}"))
-        signals_plan.append_new(spark, signals_plan.build(d, facts), target)
-
-    run_available(read_stream(spark, table_path(root, "news_raw"), NEWS_RAW), handle,
-                  os.path.join(folder, "_checkpoint"))
-    return spark.read.parquet(target)
+    article_signals_stream(spark, table_path(root, "news_raw"), root, folder)
+    return spark.read.parquet(f"{folder}/article_signals").drop("batch", "article_day")
