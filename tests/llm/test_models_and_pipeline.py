@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickerflow.llm import quality, toxicity
+from tickerflow.llm import pieces, quality, secrets, simhash, suffixes, toxicity
 
 PLAIN = "the river runs past old mills and quiet fields where people walk in summer with bread and maps".split()
 INSULTS = ["zurgel", "mopfig", "dratzen"]  # stand for insults
@@ -130,12 +131,12 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     root, toxic = folder
-    docs = spark.read.parquet(f"{root}/documents.parquet").drop("toxicity")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
     held = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         columns = docs.schema.names
         docs = stage(spark, docs, root).cache()
-        assert docs.schema.names == columns
+        assert docs.schema.names == columns and docs.where("toxicity = 'own'").count() == docs.count()
         held[name] = {r.doc_id: r for r in docs.collect()}
     assert len(toxic & held["toxicity"].keys()) <= 1 and len(held["toxicity"]) >= 94
     assert not {200, 201, 206} & held["near copies"].keys() and {1, 205} <= held["near copies"].keys()
@@ -157,3 +158,24 @@ def test_whole_pipeline_with_odd_and_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{root}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+ADDED = {
+    "secrets": secrets.find_secrets, "pieces": pieces.encode_pieces, "fingerprint": simhash.fingerprints,
+    "kept removed names marks applied": suffixes.remove_repeats, "votes label quality keep judged": quality.score_quality,
+}
+
+
+@pytest.mark.parametrize("names", ADDED)
+def test_columns_named_like_added_ones_are_kept(spark, names):
+    """What only the operator uses keeps its name; what it adds stands beside the caller's column."""
+    shared = "one passage of more than fifty bytes that two documents share"
+    docs = spark.createDataFrame([(1, shared), (2, shared), (3, None), (None, "")], "doc_id long, text string")
+    given = docs.withColumns({name: F.lit("own") for name in names.split()})
+    plain, found = ADDED[names](docs), ADDED[names](given)
+    added = [c for c in plain.columns if c not in docs.columns]
+    own = [f"{name}_given" if name in added else name for name in names.split()]
+    assert found.columns == [*docs.columns, *own, *added]
+    key = lambda r: str(r[0])
+    assert sorted(found.select(*plain.columns).collect(), key=key) == sorted(plain.collect(), key=key)
+    assert {tuple(r) for r in found.select(*own).collect()} == {("own",) * len(own)}

@@ -17,8 +17,26 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, with the session set to pass rows to Python by the thousand: texts may be long."""
+    """``docs``, with the session set to pass rows to Python by the thousand, or fewer where texts are long."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return docs
+
+
+def making_room(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs``, in which a column named like one of ``names`` is called ``<name>_given``, in its old place.
+
+    Operators that add columns call this first, so a column that the caller
+    already has under such a name is neither lost nor mixed up with the new one.
+    """
+    taken = {column.lower() for column in docs.columns}
+    for column in docs.columns:
+        if column.lower() in names:
+            other = f"{column}_given"
+            while other.lower() in taken:
+                other += "_"
+            taken.add(other.lower())
+            docs = docs.withColumnRenamed(column, other)
     return docs
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickerflow.llm.common import in_small_batches
+from tickerflow.llm.common import in_small_batches, making_room
 
 # Shares of the lexicon that the subsets keep: first all of it, then ever smaller
 # ones. The longer a text, the smaller the subsets that an edit may miss.
@@ -101,7 +101,10 @@ def _hex(hashes: np.ndarray) -> list[str]:
 
 
 def fingerprint_documents(docs: DataFrame, lexicon: list[str]) -> DataFrame:
-    """``docs`` with ``fingerprint``: 32 hashes of 8 hex digits. Null and empty texts have all zeros."""
+    """``docs`` with ``fingerprint``: 32 hashes of 8 hex digits. Null and empty texts have all zeros.
+
+    A column ``fingerprint`` of ``docs`` is returned as ``fingerprint_given``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.pandas_udf("string")
@@ -110,7 +113,7 @@ def fingerprint_documents(docs: DataFrame, lexicon: list[str]) -> DataFrame:
         for texts in batches:
             yield pd.Series(_hex(np.array([printer.hashes(t) for t in texts]).reshape(-1, SUBSETS)), dtype=object)
 
-    return docs.withColumn("fingerprint", printed("text"))
+    return making_room(docs, "fingerprint").withColumn("fingerprint", printed("text"))
 
 
 def with_next_document(docs: DataFrame, ranges: int) -> DataFrame:

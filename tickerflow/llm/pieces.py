@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import Growing, Ragged, WordIndex, in_small_batches, spread
+from tickerflow.llm.common import Growing, Ragged, WordIndex, in_small_batches, making_room, spread
 
 SPACE = "▁"  # how the vocabulary writes a space
 MARKS = " \n.,"  # a word starts with each of these that no piece joins to the character before it
@@ -234,6 +234,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, alpha: float =
     give the same pieces, in any batch or partition. A null text has null
     pieces; an empty one has the piece of the space that precedes every text.
     Every way to cut the text into pieces of the vocabulary can be drawn.
+    A column ``pieces`` of ``docs`` is returned as ``pieces_given``.
     """
     model_file = _model(model_file)
 
@@ -246,11 +247,11 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, alpha: float =
                 found += held.encode(keys[at:at + 250].to_numpy(), texts[at:at + 250].fillna("").tolist())
             yield pd.Series([None if text is None else ids.tobytes() for text, ids in zip(texts, found)], dtype=object)
 
-    return in_small_batches(docs).withColumn("pieces", encoded(F.xxhash64("doc_id"), "text"))
+    return making_room(in_small_batches(docs), "pieces").withColumn("pieces", encoded(F.xxhash64("doc_id"), "text"))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``encoded`` with ``decoded``, exactly the text that ``pieces`` came from."""
+    """``encoded`` with ``decoded``, exactly the text that ``pieces`` came from; an earlier ``decoded`` becomes ``decoded_given``."""
     model_file = _model(model_file)
 
     @F.pandas_udf("string")
@@ -259,4 +260,4 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
         spelled = lambda ids: texts.take(np.frombuffer(ids, "<u4").astype(np.int64))[0].tobytes()[1:].decode()
         return pd.Series([None if ids is None else spelled(ids) for ids in pieces], dtype=object)
 
-    return encoded.withColumn("decoded", decoded("pieces"))
+    return making_room(encoded, "decoded").withColumn("decoded", decoded("pieces"))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import Ragged, WordIndex, in_small_batches, stored
+from tickerflow.llm.common import Ragged, WordIndex, in_small_batches, making_room, stored
 
 GOOD, BAD, SILENT = "+", "-", "."
 SYMBOLS = "#$%&*|<>{}[]~^=_\\"
@@ -158,8 +158,10 @@ def score_quality(docs: DataFrame, sample_rows: int = 5000) -> DataFrame:
 
     Votes and their patterns cover all rows; the scorer is fitted to
     ``sample_rows`` of them, chosen by a hash of doc_id. ``keep`` is a quality of
-    0.5 or more. Null and empty texts are voted down by the first rule.
+    0.5 or more. Null and empty texts are voted down by the first rule. A column
+    of ``docs`` that is named like an added one is returned as ``<name>_given``.
     """
+    docs = making_room(docs, "votes", "label", "quality", "keep")
     spark = in_small_batches(docs).sparkSession
 
     @F.pandas_udf("string")
@@ -188,6 +190,6 @@ def score_quality(docs: DataFrame, sample_rows: int = 5000) -> DataFrame:
             found = [votes(t) for t in texts]
             yield pd.DataFrame({"votes": found, "label": [known[v] for v in found], "quality": scores})
 
-    return (docs.withColumn("judged", judged("text"))
-            .select(*[docs[c] for c in docs.columns], "judged.votes", "judged.label", "judged.quality",
-                    (F.col("judged.quality") >= 0.5).alias("keep")))
+    return (making_room(docs, "judged").withColumn("judged", judged("text"))
+            .withColumns({name: F.col(f"judged.{name}") for name in ("votes", "label", "quality")})
+            .withColumn("keep", F.col("quality") >= 0.5).drop("judged").toDF(*docs.columns, "votes", "label", "quality", "keep"))

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import in_small_batches
+from tickerflow.llm.common import in_small_batches, making_room
 
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -178,13 +178,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     A span is ``kind, start, end, novelty``. ``assign``, ``access`` and ``hex``
     follow fixed patterns and are always reported. ``novel`` are further strings
     near a word such as "token", before or behind it, whose ``novelty`` is high. A null or
-    empty text has no spans.
+    empty text has no spans. A column ``secrets`` of ``docs`` is returned as ``secrets_given``.
     """
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,novelty:double>>")
     def spans(texts: pd.Series) -> pd.Series:
         return texts.map(secret_spans, na_action=None)
 
-    return in_small_batches(docs).withColumn("secrets", spans("text"))
+    return making_room(in_small_batches(docs), "secrets").withColumn("secrets", spans("text"))
 
 
 def redact(text: str | None, mask: str) -> str | None:

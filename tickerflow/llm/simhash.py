@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import in_small_batches, stored, unite, whole_groups
+from tickerflow.llm.common import in_small_batches, making_room, stored, unite, whole_groups
 from tickerflow.llm.components import connected_components
 
 BITS = 64
@@ -42,12 +42,12 @@ def fingerprint(text: str | None, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``docs`` with ``fingerprint``, the SimHash of each whole text."""
+    """``docs`` with ``fingerprint``, the SimHash of each whole text; an earlier one becomes ``fingerprint_given``."""
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, words) for text in texts], dtype="int64")
 
-    return in_small_batches(docs).withColumn("fingerprint", simhash("text"))
+    return making_room(in_small_batches(docs), "fingerprint").withColumn("fingerprint", simhash("text"))
 
 
 def linked_in_groups(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:

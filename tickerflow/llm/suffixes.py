@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import in_small_batches, spread, whole_groups
+from tickerflow.llm.common import in_small_batches, making_room, spread, whole_groups
 
 GRAM, LEAD = 50, 24
 SPAN = GRAM - LEAD  # a string's place lies this far behind its start at most
@@ -297,7 +297,10 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20, as_text: bool =
     starts in a document with a smaller doc_id; strings are judged on the input.
     Rows with the same doc_id don't affect each other. A null text counts as
     empty; a row with a null doc_id keeps all of its text and affects no other.
+    A column ``kept`` or ``removed`` of ``docs`` is returned as ``kept_given`` or ``removed_given``.
     """
+    columns = making_room(docs, "kept", "removed").columns
+    docs = making_room(docs, "kept", "removed", "names", "marks", "applied")
     long_enough = F.octet_length("text") >= GRAM
     # Both joins below read these rows by doc_id. Said apart, the first filter is the one
     # that an inner join adds itself; so the plans are alike and the texts are shuffled once.
@@ -330,5 +333,5 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20, as_text: bool =
     others = docs.where(~F.coalesce(F.col("doc_id").isNotNull() & long_enough, F.lit(False))).select(
         *docs.columns, (text if as_text else text.cast("binary")).alias("kept"),
         F.array().cast("array<struct<start:int,end:int>>").alias("removed"))
-    return found.unionByName(others)
+    return found.unionByName(others).toDF(*columns, "kept", "removed")
 

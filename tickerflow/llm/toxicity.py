@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import WordIndex, in_small_batches
+from tickerflow.llm.common import WordIndex, in_small_batches, making_room
 
 WINDOW, STEP = 24, 12
 HIDDEN = 8
@@ -273,7 +273,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``toxicity`` between 0 and 1 for each whole text, null and empty ones included.
 
     The network is fitted to a bounded sample of labelled documents; the score
-    depends on nothing but the text. Every overlapping window is scored.
+    depends on nothing but the text. Every overlapping window is scored. A column
+    ``toxicity`` of ``docs`` is returned as ``toxicity_given``.
     """
     sample = training_sample(docs, labels)
     scorer = train(sample["text"].tolist(), sample["toxic"].to_numpy())
@@ -287,4 +288,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pd.Series(np.concatenate([own.scores(texts[at:at + 250]) for at in range(0, len(texts), 250)]
                                            or [np.zeros(0)]))
 
-    return in_small_batches(docs).withColumn("toxicity", scored("text"))
+    return making_room(in_small_batches(docs), "toxicity").withColumn("toxicity", scored("text"))
