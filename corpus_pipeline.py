@@ -23,7 +23,7 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with any toxic window go."""
     scored = toxicity.score_toxicity(docs, table(spark, data_dir, "labels"))
-    return scored.where(F.col("toxicity") < toxicity.CUT).select(*docs.columns)
+    return scored.where(F.col("toxicity") < toxicity.CUT).drop("toxicity").toDF(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Passages of 50 bytes or more that an earlier document has are cut out; every document stays."""
     kept = suffixes.remove_repeats(docs, as_text=True)
     return _with_text(kept, F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col("text"))) \
-        .select(*docs.columns)
+        .drop("kept", "removed").toDF(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
