@@ -509,6 +509,12 @@ def sector_comparison(spark, root):
     return studies.sector_comparison(build_daily_rankings(spark, root), _d(spark, root).t.tickers)
 
 
+def weekly_attention(spark, root):
+    """Stocks that the news has started to talk about: each week's coverage against the weeks before."""
+    d = _d(spark, root)
+    return studies.weekly_attention(d.merged, d.bars, d.t.tickers)
+
+
 def publisher_track_record(spark, root):
     """How often each publisher's sentiment pointed the way the price went in the next hour."""
     return studies.publisher_track_record(build_article_facts(spark, root), _d(spark, root).t.publishers)

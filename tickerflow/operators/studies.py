@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions import columns as C
 from tickerflow.functions.stats import min_norm_solve
-from tickerflow.operators import models, ranking
+from tickerflow.operators import models, news, prices, ranking
+from tickerflow.operators import transforms as T
 from tickerflow.operators.common import with_kind
 
 SCORES = ("ai_score", "sentiment_score", "health_score")
@@ -43,6 +44,67 @@ def sector_comparison(ranked: DataFrame, tickers: DataFrame, start: dt.date = ra
                         F.sum(counted).over(Window.partitionBy("sector").orderBy("date")).alias("cum_ret"))
 
 
+# --- attention -----------------------------------------------------------------------
+
+WEEKS_BEFORE = 4
+
+
+def sunday_of(day: Column) -> Column:
+    return F.date_sub(day, F.dayofweek(day) - 1)
+
+
+def weekly_attention(articles: DataFrame, bars: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Per ticker and week (Sunday to Saturday), how unusual its news coverage was, beside volume and return.
+
+    Every ticker has a row for each week from the first to the last with any
+    article. ``share`` is its part of the week's articles, ``attention`` its
+    articles against its mean over the four weeks before, ``volume_ratio`` the
+    week's mean volume against the mean over all its bars, which also stands in
+    for a missing volume. A division by 0 or NULL gives NULL.
+    """
+    keys = ["ticker", "week_start"]
+    counts = (articles.where("title IS NOT NULL").groupBy("ticker", sunday_of(F.to_date("publish_date")).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("n_articles")))
+    first, last = articles.where("title IS NOT NULL").agg(
+        *[sunday_of(F.to_date(f("publish_date"))) for f in (F.min, F.max)]).first()
+    weeks = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 7 DAYS"))
+    rows = tickers.where("ticker IS NOT NULL").select("ticker").distinct().withColumn("week_start", F.explode(weeks))
+    traded = T.ticker_daily_mean(bars, "volume", "usual", ["ticker"]).groupBy(
+        "ticker", sunday_of(F.col("trade_date")).alias("week_start")).agg(
+        F.try_divide(F.avg(F.coalesce("volume", "usual")), F.max("usual")).alias("volume_ratio"),
+        F.sum("ret").alias("week_return"))
+    rows = T.attach_group_results(T.attach_group_results(rows, counts, keys, {"n_articles": 0}), traded, keys)
+    in_order = Window.partitionBy("ticker").orderBy("week_start")
+    before = F.when(F.row_number().over(in_order) > WEEKS_BEFORE,
+                    F.avg("n_articles").over(in_order.rowsBetween(-WEEKS_BEFORE, -1)))
+    n = F.col("n_articles")
+    return rows.select(*keys, "n_articles", F.try_divide(n, F.sum(n).over(Window.partitionBy("week_start"))).alias("share"),
+                       F.try_divide(n, before).alias("attention"), "volume_ratio", "week_return")
+
+
+WEEKLY_ATTENTION_SQL = f"""
+WITH articles AS (
+  SELECT ticker, CAST(publish_date AS DATE) - CAST(dayofweek(publish_date) AS INTEGER) AS week_start
+  FROM ({news.MERGE_FEEDS_SQL}) WHERE title IS NOT NULL),
+weeks AS (SELECT CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAYS)) AS DATE) AS week_start
+          FROM articles),
+counts AS (
+  SELECT t.ticker, w.week_start, (SELECT count(*) FROM articles a WHERE a.ticker = t.ticker AND a.week_start = w.week_start)
+         AS n_articles
+  FROM (SELECT DISTINCT ticker FROM tickers WHERE ticker IS NOT NULL) t, weeks w),
+bars AS (
+  SELECT *, avg(volume) OVER (PARTITION BY ticker) AS usual, trade_date - CAST(dayofweek(trade_date) AS INTEGER) AS week_start
+  FROM ({prices.BAR_RETURNS_SQL})),
+traded AS (SELECT ticker, week_start, avg(coalesce(volume, usual)) / nullif(max(usual), 0) AS volume_ratio,
+                  sum(ret) AS week_return FROM bars GROUP BY ALL)
+SELECT ticker, week_start, n_articles, n_articles / nullif(sum(n_articles) OVER (PARTITION BY week_start), 0) AS share,
+       CASE WHEN row_number() OVER w > 4 THEN n_articles / nullif(
+         avg(n_articles) OVER (PARTITION BY ticker ORDER BY week_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING), 0) END
+       AS attention, volume_ratio, week_return
+FROM counts LEFT JOIN traded USING (ticker, week_start)
+WINDOW w AS (PARTITION BY ticker ORDER BY week_start)"""
+
+
 # --- publishers ----------------------------------------------------------------------
 
 def _plain_name(name: Column) -> Column:

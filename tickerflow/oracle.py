@@ -8,7 +8,7 @@ and compare the two results as bags of rows.
 
 from __future__ import annotations
 
-from tickerflow.operators import filings, models, news, prices, ranking, signals
+from tickerflow.operators import filings, models, news, prices, ranking, signals, studies
 from tickerflow.sources import io, payloads
 
 ORACLE_SQL: dict[str, str] = {
@@ -26,6 +26,7 @@ ORACLE_SQL: dict[str, str] = {
     "top10_rolling_basket": ranking.TOP10_ROLLING_BASKET_SQL,
     "weekly_top10_baskets": ranking.WEEKLY_TOP10_BASKETS_SQL,
     "friday_rankings": ranking.FRIDAY_RANKINGS_SQL,
+    "weekly_attention": studies.WEEKLY_ATTENTION_SQL,
     "analyst_scores": signals.ANALYST_SCORES_SQL,
     "ticker_day_statuses": signals.TICKER_DAY_STATUSES_SQL,
     "score_headline_impact": signals.SCORE_HEADLINE_IMPACT_SQL,
