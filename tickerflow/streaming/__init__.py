@@ -8,7 +8,8 @@ restart resumes where the last run committed.
 Which keys were appended before is kept as streaming state in the checkpoint,
 so no batch reads the stored table. Each micro-batch is written to a folder
 of its own, which a replay after a failure replaces. Late rows are accepted
-whenever their key is new. For state that outgrows memory, set
+whenever their key is new. Signals need whole days, so a batch reads the landed
+news of its own days again, and of other days one summary row per ticker. For state that outgrows memory, set
 ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
