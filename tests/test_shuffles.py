@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerflow.derived import Derived
-from tickerflow.operators import news
+from tickerflow.operators import news, prices
+from tickerflow.operators.fills import fill_both_ways
+from tickerflow.plans import article_facts
 
 
 def dealt_by(df) -> list[str]:
@@ -28,6 +30,19 @@ def test_scoring_and_merging_move_articles_by_ticker_and_time_only(d):
     assert set(dealt_by(merged)) - {"_u"} == {"ticker, publish_date"}
 
 
+def test_facts_meet_articles_by_ticker_and_day(d):
+    keys = dealt_by(article_facts.build(d, d.t.publishers))
+    assert "ticker, day" in keys and not [k for k in keys if "title" in k or "bucket" in k]
+
+
+def test_a_fill_deals_rows_out_by_ticker_and_day(spark):
+    rows = [("AAAA", dt.datetime(2025, 1, 1, 10), "u1", 1.0), ("AAAA", dt.datetime(2025, 1, 2, 9), "u2", None)]
+    df = spark.createDataFrame(rows, "ticker string, publish_date timestamp_ntz, unique_id string, a double") \
+        .withColumn("date", F.to_date("publish_date"))
+    filled = fill_both_ways(df, ["a"])
+    assert set(dealt_by(filled)) <= {"ticker, date", "ticker"} and [r.a for r in filled.collect()] == [1.0, 1.0]
+
+
 def test_merge_pairs_equal_titles_and_keeps_the_rest(spark):
     at, other = dt.datetime(2025, 1, 1, 10), {c: None for c in news.MERGED_FIELDS}
     rows = [("a", "AAAA", at, "x", "pa", None), ("b", "AAAA", at, "x", "pb", "lb"), ("a", "AAAA", at, None, "pa", None),
@@ -37,3 +52,12 @@ def test_merge_pairs_equal_titles_and_keeps_the_rest(spark):
     merged = news.merge_feeds(df, spark.createDataFrame([("AAAA",)], "ticker string"))
     assert sorted(map(str, merged.select("title", "publisher", "link").toPandas().values.tolist())) == sorted(
         map(str, [["x", "pa", "lb"], [None, "pa", None], [None, "pb", None], ["y", "pb", None]]))
+
+
+def test_forward_returns_reach_past_midnight(spark):
+    at = lambda h, m, day=1: dt.datetime(2025, 1, day, h, m)
+    polls = spark.createDataFrame([("AAAA", at(23, 45), 10.0, 0.1), ("AAAA", at(0, 15, 2), 11.0, 0.3)],
+                                  "ticker string, minute timestamp_ntz, current_price double, percent_difference double")
+    arts = spark.createDataFrame([("AAAA", at(23, 44), "x")], "ticker string, publish_date timestamp_ntz, title string")
+    r = prices.article_forward_returns(arts, polls).first()
+    assert (r.current_price, r.ret_0, r.fwd_15, r.fwd_30) == (10.0, 0.1, None, 0.3)

@@ -8,9 +8,9 @@ quality articles, add market means and write the table (overwrite).
 Scores of price targets compare them with the matched quote. An article
 without one takes over its ticker's last scores.
 
-Daily facts are constant within a ticker-day, so the forward fill and the
-day-over-day changes are computed on one row per (ticker, day) and joined
-back to the articles.  Windows therefore never hold more than one row per
+Daily facts are constant within a ticker-day, so the forward fill, the
+day-over-day changes and all means are computed on one row per (ticker, day)
+and joined to the articles, whose texts move only once.  Windows therefore never hold more than one row per
 calendar day of a ticker, however heavily it is covered by news.
 
 That one row per ticker and day is also all that later articles need to know
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from tickerflow.derived import Derived
 from tickerflow.functions import columns as C
-from tickerflow.operators import prices, signals
+from tickerflow.operators import news, prices, signals
 from tickerflow.operators import transforms as T
-from tickerflow.operators.fills import fill_both_ways
+from tickerflow.operators.fills import carry_over_days, day_ends, fill_within_days
 from tickerflow.session import stored
 from tickerflow.sources import io
 
@@ -37,6 +37,12 @@ DAILY_CHANGES = {"rating_score": "rating_pct_change", "analyst_score": "analyst_
 FILLED = ["rating_score", "analyst_score", "target_median_price", "target_high_price", "target_low_price",
           "open", "high", "low", "close", "volume"]
 SCORES = ["reward_score", "risk_score", "target_score"]
+ORDER = ["publish_date", "title"]
+COLUMNS = ["day", "ticker", "bucket", *ORDER, *news.MERGED_FIELDS, "current_price", "ret_0",
+           *[f"{kind}_{k}" for kind in ("fwd", "diff") for k in prices.FORWARD_MINUTES], *FILLED, "day_return_pct",
+           *DAILY_CHANGES.values(), *SCORES, "day_change_pct", "average_sentiment", "meets_quality",
+           "daily_average_sentiment", "target_score_pct_change", "market_sentiment", "market_return", "unique_id"]
+MARKET = {"average_sentiment": "market_sentiment", "ret_0": "market_return"}
 
 
 def daily_facts(d: Derived, days: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -69,35 +75,52 @@ def day_changes(facts: DataFrame) -> DataFrame:
     return out
 
 
-def priced_articles(facts: DataFrame, articles: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Articles with their day's facts; target scores need a quote and are carried forward where there is none."""
+def with_target_scores(articles: DataFrame) -> DataFrame:
+    """Scores of the price targets against the matched quote; NULL without one."""
     price = F.col("current_price")
-    scored = articles.join(facts, ["ticker", "day"], "left").withColumns({
+    return articles.withColumns({
         "reward_score": C.target_score(F.col("target_high_price"), price),
         "risk_score": C.target_score(F.col("target_low_price"), price),
         "target_score": C.target_score(F.col("target_median_price"), price)})
-    scored = scored.withColumn("_known", F.lit(False))
-    if known is not None:  # the last scores of a known day stand in for its articles
-        scored = scored.unionByName(
-            known.select("ticker", "day", *SCORES, F.col("day").cast("timestamp_ntz").alias("publish_date"),
-                         F.lit("").alias("title"), F.lit(True).alias("_known")), allowMissingColumns=True)
-    return fill_both_ways(scored, SCORES, day="day", order=("publish_date", "title"),
-                          backfill=False).where("NOT _known").drop("_known")
 
 
 def first_target_score() -> Column:
-    return F.min(F.when(F.col("target_score").isNotNull(), F.struct("publish_date", "title", "target_score"))) \
-        .getField("target_score")
+    return F.min(F.when(F.col("target_score").isNotNull(), F.struct(*ORDER, "target_score"))).getField("target_score")
 
 
-def target_changes(articles: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def target_changes(days: DataFrame) -> DataFrame:
     """Change of each article day's first target score against the ticker's article day before."""
-    days = articles.groupBy("ticker", "day").agg(first_target_score().alias("_first"))
-    if known is not None:
-        days = days.unionByName(known.select("ticker", "day", F.col("first_target_score").alias("_first")))
     before = F.lag("_first").over(Window.partitionBy("ticker").orderBy("day"))
-    return days.select("ticker", "day", (F.rint(C.pct_change(F.col("_first"), before) * 100) / 100)
-                       .alias("target_score_pct_change"))
+    return days.withColumn("target_score_pct_change", F.rint(C.pct_change(F.col("_first"), before) * 100) / 100)
+
+
+def ticker_days(articles: DataFrame, facts: DataFrame, quotes: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """All that an article needs to know of its day and those before: one row per ticker and day of ``facts``.
+
+    Only times, titles and sentiments of the articles are read for it.
+    """
+    slim = articles.select("ticker", *ORDER, "average_sentiment")
+    scored = with_target_scores(prices.with_forward_returns(slim, quotes).join(facts, ["ticker", "day"], "left"))
+    days = scored.groupBy("ticker", "day").agg(
+        *day_ends(SCORES, ORDER), F.min(F.struct(*ORDER, "target_score")).getField("target_score").alias("_own"),
+        F.avg("average_sentiment").alias("daily_average_sentiment"),
+        *[f(c).alias(f"_{name}_{c}") for c in MARKET for name, f in (("sum", F.sum), ("n", F.count))])
+    if known is not None:  # the last scores of a known day stand in for its articles
+        days = days.unionByName(known.select(
+            "ticker", "day", F.struct("first_target_score").alias("_known"), *[F.col(c).alias(f"_last_{c}") for c in SCORES]),
+            allowMissingColumns=True)
+    days = carry_over_days(days.withColumn("_any", F.col("_first_target_score")), SCORES, day="day", backfill=False)
+    first = F.coalesce("_own", "_carried_target_score", "_any")
+    if known is not None:
+        first = F.when(F.col("_known").isNotNull(), F.col("_known.first_target_score")).otherwise(first)
+    days = target_changes(days.withColumn("_first", first)).drop("_known", "_own", "_any", "_first")
+    return facts.join(days, ["ticker", "day"])
+
+
+def market_means(days: DataFrame) -> DataFrame:
+    """Per day over all tickers, one vote per article: mean sentiment and mean return at publication."""
+    mean = lambda c: F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_n_{c}"))
+    return days.groupBy("day").agg(*[mean(c).alias(name) for c, name in MARKET.items()])
 
 
 def day_summaries(facts: DataFrame) -> DataFrame:
@@ -110,21 +133,27 @@ def day_summaries(facts: DataFrame) -> DataFrame:
 
 
 def build(d: Derived, publishers: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Facts of the articles in ``d``; ``known`` has the summaries of other article days, which fills and changes follow."""
-    articles = stored(prices.with_forward_returns(d.merged_articles, d.grid).withColumn("day", F.to_date("bucket")),
-                      "articles")
-    days = articles.groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("n_articles"))
-    arts = stored(priced_articles(day_changes(daily_facts(d, days, known)), articles, known), "priced_articles")
-    arts = (arts.withColumn("day_change_pct", T.open_to_close_pct(F.col("open"), F.col("close")))
-            .withColumn("average_sentiment", C.row_mean(F.col("textblob_sentiment"), F.col("vader_sentiment"))))
-    ticker_day = arts.groupBy("ticker", "day").agg(F.avg("average_sentiment").alias("daily_average_sentiment"))
-    market = arts.groupBy("day").agg(F.avg("average_sentiment").alias("market_sentiment"),
-                                     F.avg("ret_0").alias("market_return"))
-    out = (T.flag_quality(arts, publishers, MIN_WORDS).join(ticker_day, ["ticker", "day"], "left")
-           .join(target_changes(arts, known), ["ticker", "day"], "left").join(market, ["day"], "left")
+    """Facts of the articles in ``d``; ``known`` has the summaries of other article days, which fills and changes follow.
+
+    What depends on other articles is worked out by ticker and day first. The
+    articles with their texts are then dealt out once, by ticker and day.
+    """
+    articles = d.merged_articles.withColumn(
+        "average_sentiment", C.row_mean(F.col("textblob_sentiment"), F.col("vader_sentiment")))
+    quotes = stored(prices.quotes_by_day(d.grid), "quotes_by_day")
+    counts = (articles.groupBy("ticker", F.to_date(C.round_to_quarter_hour(F.col("publish_date"))).alias("day"))
+              .agg(F.count(F.lit(1)).alias("n_articles")))
+    facts = day_changes(daily_facts(d, counts, known))
+    days = stored(ticker_days(articles, facts, quotes, known), "ticker_days")
+    sums = [f"_{name}_{c}" for c in MARKET for name in ("sum", "n")]
+    arts = prices.with_forward_returns(articles, quotes).join(days.drop("n_articles", *sums), ["ticker", "day"], "left")
+    arts = (fill_within_days(with_target_scores(arts), SCORES, "ticker", "day", ORDER)
+            .withColumn("day_change_pct", T.open_to_close_pct(F.col("open"), F.col("close"))))
+    out = (T.flag_quality(arts, publishers, MIN_WORDS)
+           .join(F.broadcast(market_means(days)), ["day"], "left")  # one row per calendar day
            .withColumn("unique_id", T.article_id(F.col("ticker"), F.col("publish_date"))))
     order = [F.col("link").asc_nulls_last(), F.col("publisher").asc_nulls_last()]
-    return T.dedupe_keep_first(out, ["ticker", "publish_date", "title"], order).drop("n_articles")
+    return T.dedupe_keep_first(out, ["ticker", "day", *ORDER], order).select(*COLUMNS)
 
 
 def run(spark: SparkSession, d: Derived, path: str) -> DataFrame:
