@@ -15,7 +15,7 @@ sectors are attached, and four scores are computed:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerflow.derived import Derived
@@ -52,9 +52,9 @@ def build(signals: DataFrame, tickers: DataFrame) -> DataFrame:
     sectors = tickers.select("ticker", F.col("sector").alias("stock_category"))
     panel = panel.join(sectors, "ticker", "left")
     initial_ai = (F.col("impact") * F.col("publisher_weight")).cast("double")
-    panel = panel.withColumn("_ai", initial_ai)
-    day_ai = panel.groupBy("ticker", "date").agg(F.avg("_ai").alias("daily_avg_ai_score"))
-    panel = panel.join(day_ai, ["ticker", "date"], "left")
+    # The fill has dealt the panel out by ticker and day, so this mean moves no rows.
+    panel = panel.withColumn("_ai", initial_ai).withColumn(
+        "daily_avg_ai_score", F.avg("_ai").over(Window.partitionBy("ticker", "date")))
     sentiment = (0.5 * F.col("article_sentiment") + 0.3 * F.col("daily_avg_ticker_sentiment")
                  + 0.2 * F.col("average_market_sentiment"))
     health = (25 * F.coalesce(F.col("rating_score"), F.lit(2)) + 0.5 * F.col("analyst_score")
