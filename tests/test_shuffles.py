@@ -61,3 +61,14 @@ def test_forward_returns_reach_past_midnight(spark):
     arts = spark.createDataFrame([("AAAA", at(23, 44), "x")], "ticker string, publish_date timestamp_ntz, title string")
     r = prices.article_forward_returns(arts, polls).first()
     assert (r.current_price, r.ret_0, r.fwd_15, r.fwd_30) == (10.0, 0.1, None, 0.3)
+
+
+def test_a_wide_download_may_have_more_columns_than_a_table(spark):
+    """Five columns for each of 4,000 tickers, made up for the test."""
+    tickers = spark.range(4000).selectExpr("'T_' || id AS ticker", "'stock' AS kind")
+    header = tickers.orderBy("ticker").agg(F.flatten(F.transform(F.array_sort(F.collect_list("ticker")), lambda t: F.array(
+        *[F.concat(t, F.lit(f"_{f}")) for f in prices.WIDE_FIELDS]))).alias("names"))
+    wide = header.select(F.lit(dt.date(2025, 1, 2)).alias("trade_date"), F.transform("names", lambda n: F.when(
+        n.endswith("_volume"), "7").otherwise("1.5")).alias("cells"))
+    bars = prices.long_bars(wide, tickers, header)
+    assert bars.where("close = 1.5 AND volume = 7").count() == 4000 and bars.select("ticker").distinct().count() == 4000
