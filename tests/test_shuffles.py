@@ -12,6 +12,8 @@ from tickerflow.derived import Derived
 from tickerflow.operators import news, prices
 from tickerflow.operators.fills import fill_both_ways
 from tickerflow.plans import article_facts
+from tickerflow.session import new_work_dir
+from tickerflow.sources import io
 
 
 def dealt_by(df) -> list[str]:
@@ -63,6 +65,14 @@ def test_forward_returns_reach_past_midnight(spark):
     assert (r.current_price, r.ret_0, r.fwd_15, r.fwd_30) == (10.0, 0.1, None, 0.3)
 
 
+def test_csv_is_written_in_files_of_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(io, "CSV_ROWS_PER_FILE", 10)
+    df, path = spark.range(35).selectExpr("id", "'a\n' || id AS t").coalesce(1), new_work_dir(spark, "csv")
+    io.write_csv(df, path)
+    assert spark.read.text(path).select("_metadata.file_path").distinct().count() == 4
+    assert sorted(map(tuple, io.read_csv(spark, path, df.schema).collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_a_wide_download_may_have_more_columns_than_a_table(spark):
     """Five columns for each of 4,000 tickers, made up for the test."""
     tickers = spark.range(4000).selectExpr("'T_' || id AS ticker", "'stock' AS kind")

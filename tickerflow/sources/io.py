@@ -33,6 +33,13 @@ CSV_OPTIONS = {
 }
 
 
+# Tables hold many texts, which this packs a third smaller than the default.
+COMPRESSION = "zstd"
+
+# A CSV file with line breaks inside quotes can't be split among tasks when it is read.
+CSV_ROWS_PER_FILE = 200_000
+
+
 def _file_system(spark: SparkSession, path: str):
     """The store that holds ``path``, and the path as that store takes it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -60,13 +67,13 @@ def write_overwrite(df: DataFrame, path: str, keep_when_empty: bool = False) ->
     """Replace a table; with ``keep_when_empty`` an empty result leaves the old contents."""
     if keep_when_empty and df.isEmpty():
         return False
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
     return True
 
 
 def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append without a key check (callers anti-join first when keys matter)."""
-    writer = df.write.mode("append")
+    writer = df.write.mode("append").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -103,7 +110,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", run_ts: dt.date
     """CSV export with header: ``overwrite``, ``append``, or (with ``run_ts``) a new snapshot folder."""
     if run_ts is not None:
         return write_csv_snapshot(df, path, run_ts)
-    _marker_texts(df, written=True).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    _marker_texts(df, written=True).write.mode(mode).options(**CSV_OPTIONS) \
+        .option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
     return path
 
 
@@ -114,7 +122,8 @@ def snapshot_path(folder: str, run_ts: dt.datetime) -> str:
 def write_csv_snapshot(df: DataFrame, folder: str, run_ts: dt.datetime) -> str:
     """Write a new time-stamped CSV snapshot folder; returns its path."""
     path = snapshot_path(folder, run_ts)
-    _marker_texts(df, written=True).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    _marker_texts(df, written=True).write.mode("errorifexists").options(**CSV_OPTIONS) \
+        .option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
     return path
 
 
