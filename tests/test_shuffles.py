@@ -12,7 +12,7 @@ from tickerflow.derived import Derived
 from tickerflow.operators import news, prices
 from tickerflow.operators.fills import fill_both_ways
 from tickerflow.plans import article_facts
-from tickerflow.session import new_work_dir
+from tickerflow.session import TASK_SIZES, ensure_small_tasks, new_work_dir
 from tickerflow.sources import io
 
 
@@ -45,6 +45,14 @@ def test_a_fill_deals_rows_out_by_ticker_and_day(spark):
     assert set(dealt_by(filled)) <= {"ticker, date", "ticker"} and [r.a for r in filled.collect()] == [1.0, 1.0]
 
 
+def test_tasks_stay_small_unless_the_session_says_otherwise(spark):
+    plain, own, key = spark.newSession(), spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    own.conf.set(key, "8m")
+    ensure_small_tasks(plain)
+    ensure_small_tasks(own)
+    assert (plain.conf.get(key), own.conf.get(key)) == (TASK_SIZES[key], "8m")
+
+
 def test_merge_pairs_equal_titles_and_keeps_the_rest(spark):
     at, other = dt.datetime(2025, 1, 1, 10), {c: None for c in news.MERGED_FIELDS}
     rows = [("a", "AAAA", at, "x", "pa", None), ("b", "AAAA", at, "x", "pb", "lb"), ("a", "AAAA", at, None, "pa", None),
