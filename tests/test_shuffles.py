@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickerflow.derived import Derived
 from tickerflow.operators import news, prices
 from tickerflow.operators.fills import fill_both_ways
-from tickerflow.plans import article_facts
+from tickerflow.plans import article_facts, article_signals
 from tickerflow.session import TASK_SIZES, ensure_small_tasks, new_work_dir
 from tickerflow.sources import io
 
@@ -45,6 +45,27 @@ def test_a_fill_deals_rows_out_by_ticker_and_day(spark):
     assert set(dealt_by(filled)) <= {"ticker, date", "ticker"} and [r.a for r in filled.collect()] == [1.0, 1.0]
 
 
+@pytest.fixture()
+def planned_at_once(spark):
+    """Plans as for large tables, with all shuffles that Spark would use twice already found."""
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="module")
+def facts(spark, d):
+    return article_facts.run(spark, d, new_work_dir(spark, "facts"))
+
+
+def test_signals_take_the_values_of_their_day_in_the_last_shuffle(d, facts, planned_at_once):
+    assert [k for k in dealt_by(article_signals.build(d, facts)) if k in ("ticker, day", "ticker, title")][0] == "ticker, day"
+
+
 def test_tasks_stay_small_unless_the_session_says_otherwise(spark):
     plain, own, key = spark.newSession(), spark.newSession(), "spark.sql.files.maxPartitionBytes"
     own.conf.set(key, "8m")

@@ -49,9 +49,10 @@ def build(d: Derived, facts: DataFrame, known: DataFrame | None = None) -> DataF
         C.compare_status(target, before(target), "Increase", "Decrease").alias("price_change_status"),
         C.pct_change(target, before(target)).alias("target_pct_change"))
     weights = d.t.publishers.select(F.col("publisher").alias("_pub"), F.col("weight").cast("long").alias("publisher_weight"))
-    out = (facts.join(by_day, ["ticker", "day"], "left")
+    # By title first: articles then do not take the values of their day along to another shuffle.
+    out = (facts.join(d.impacts.select("ticker", "title", "impact"), ["ticker", "title"], "left")
            .join(weights, F.col("publisher") == F.col("_pub"), "left").drop("_pub")
-           .join(d.impacts.select("ticker", "title", "impact"), ["ticker", "title"], "left"))
+           .join(by_day, ["ticker", "day"], "left"))
     return out.select(
         "unique_id", "ticker", "publish_date", "day", "publisher", "title",
         F.col("average_sentiment").alias("article_sentiment"),
