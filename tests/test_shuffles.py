@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickerflow.derived import Derived
 from tickerflow.operators import news, prices
 from tickerflow.operators.fills import fill_both_ways
-from tickerflow.plans import article_facts, article_signals
+from tickerflow.plans import article_facts, article_signals, score_panel
 from tickerflow.session import TASK_SIZES, ensure_small_tasks, new_work_dir
 from tickerflow.sources import io
 
@@ -66,6 +66,12 @@ def test_signals_take_the_values_of_their_day_in_the_last_shuffle(d, facts, plan
     assert [k for k in dealt_by(article_signals.build(d, facts)) if k in ("ticker, day", "ticker, title")][0] == "ticker, day"
 
 
+def test_the_panel_is_dealt_out_once(spark, d, facts, planned_at_once):
+    signals = article_signals.append_new(spark, article_signals.build(d, facts), new_work_dir(spark, "signals"))
+    plan = score_panel.build(signals, d.t.tickers)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"[-+] Exchange hashpartitioning\(.*REPARTITION_BY_COL", plan)) == 1
+
+
 def test_tasks_stay_small_unless_the_session_says_otherwise(spark):
     plain, own, key = spark.newSession(), spark.newSession(), "spark.sql.files.maxPartitionBytes"
     own.conf.set(key, "8m")

@@ -47,8 +47,10 @@ def densify(signals: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def build(signals: DataFrame, tickers: DataFrame) -> DataFrame:
-    panel = fill_both_ways(densify(signals, tickers).select("unique_id", "ticker", "date", "publish_date",
-                                                           "title", *FILL_COLUMNS), FILL_COLUMNS)
+    panel = densify(signals, tickers).where("ticker IS NOT NULL AND date IS NOT NULL").select(
+        "unique_id", "ticker", "date", "publish_date", "title", *FILL_COLUMNS)
+    # With the title in the order, both steps of the fill read the same columns, so Spark deals the panel out once.
+    panel = fill_both_ways(panel, FILL_COLUMNS, order=("publish_date", "unique_id", "title"))
     sectors = tickers.select("ticker", F.col("sector").alias("stock_category"))
     panel = panel.join(sectors, "ticker", "left")
     initial_ai = (F.col("impact") * F.col("publisher_weight")).cast("double")
