@@ -70,3 +70,15 @@ def test_letter_runs_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "Größe, ÉTÉ x9yāz"), (2, None), (3, "")], "doc_id long, text string")
     assert [r.word for r in letter_runs(docs).collect()] == ["größe", "ÉtÉ", "x", "y", "z"]
     assert group_spellings(letter_runs(docs.limit(0))).count() == 0
+
+
+def test_many_words_are_looked_up_in_turns(monkeypatch):
+    """All errors of all words at once would fill a task's memory."""
+    words = sorted({word for word in made_up_words(random.Random(7)) if len(word) >= 6})
+    index, halves = SuffixIndex(sorted(words, key=lambda w: w[::-1])), np.array([len(word) // 2 for word in words])
+    whole, sizes = index.one_error(words, halves), []
+    one_error = SuffixIndex.one_error
+    monkeypatch.setattr(SuffixIndex, "one_error", lambda self, some, exact: sizes.append(len(some)) or one_error(self, some, exact))
+    in_turns = index.one_error_in_turns(words, halves, at_once=10)
+    assert set(zip(*in_turns)) == set(zip(*whole)) and len(in_turns[0]) == len(whole[0]) > 0
+    assert max(sizes) == 10 and sum(sizes) == len(words)

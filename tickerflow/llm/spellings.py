@@ -104,7 +104,7 @@ def near_words(frames: Iterator[pd.DataFrame], slice_words: int) -> Iterator[pd.
             turned = (lambda word: word[::-1]) if side == "left" else (lambda word: word)
             held = held.assign(read=held["word"].map(turned)).sort_values("read")
             halves = asked["half"].str.len().to_numpy()
-            who, what = SuffixIndex(held["read"].tolist()).one_error(asked["word"].map(turned).tolist(), halves)
+            who, what = SuffixIndex(held["read"].tolist()).one_error_in_turns(asked["word"].map(turned).tolist(), halves)
             parts, part = asked["parts"].to_numpy()[who], asked["part"].to_numpy()[who]
             here = held["draw"].to_numpy()[what] % parts == part  # other parts of the half may lie in this slice too
             who, what = who[here], what[here]
@@ -158,6 +158,12 @@ class SuffixIndex:
         row, code = np.divmod(np.concatenate([seen, every]), len(self.alphabet))
         return row[code > 0], code[code > 0]
 
+    def one_error_in_turns(self, words: list[str], exact: np.ndarray, at_once: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`one_error` for so few words at once that their many possible errors take little memory."""
+        found = [(first + who, what) for first in range(0, len(words), at_once)
+                 for who, what in [self.one_error(words[first:first + at_once], exact[first:first + at_once])]]
+        return tuple(map(np.concatenate, zip(*found)))
+
     def one_error(self, words: list[str], exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``asked, found``: pairs of places in ``words`` and in the index, of words that are one letter apart.
 
