@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_bag
 from tickerflow.derived import Derived
 from tickerflow.operators import news, prices
 from tickerflow.operators.fills import fill_both_ways
@@ -66,6 +67,20 @@ def test_signals_take_the_values_of_their_day_in_the_last_shuffle(d, facts, plan
     assert [k for k in dealt_by(article_signals.build(d, facts)) if k in ("ticker, day", "ticker, title")][0] == "ticker, day"
 
 
+def test_articles_leave_the_values_of_their_day_behind(d, facts, planned_at_once):
+    plan = article_signals.build(d, facts)._jdf.queryExecution().executedPlan().toString()
+    scans = [re.findall(r"(\w+)#", scan) for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
+    articles = [scan for scan in scans if {"title", "publisher"} <= set(scan)]
+    assert articles and not [scan for scan in articles if {"rating_score", "close", "market_return", "unique_id"} & set(scan)]
+
+
+def test_later_steps_store_facts_without_texts(spark, d, facts):
+    folder = new_work_dir(spark, "steps")
+    signals = article_signals.run(spark, d, folder)
+    assert not {"summary", "link", "related_tickers"} & set(spark.read.parquet(f"{folder}/article_facts").columns)
+    assert_same_bag(signals.toPandas(), article_signals.build(d, facts).toPandas())
+
+
 def test_the_panel_is_dealt_out_once(spark, d, facts, planned_at_once):
     signals = article_signals.append_new(spark, article_signals.build(d, facts), new_work_dir(spark, "signals"))
     plan = score_panel.build(signals, d.t.tickers)._jdf.queryExecution().executedPlan().toString()

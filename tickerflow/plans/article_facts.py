@@ -20,6 +20,8 @@ of earlier ones. :func:`day_summaries` keeps it, and :func:`build` takes it as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ COLUMNS = ["day", "ticker", "bucket", *ORDER, *news.MERGED_FIELDS, "current_pric
            *[f"{kind}_{k}" for kind in ("fwd", "diff") for k in prices.FORWARD_MINUTES], *FILLED, "day_return_pct",
            *DAILY_CHANGES.values(), *SCORES, "day_change_pct", "average_sentiment", "meets_quality",
            "daily_average_sentiment", "target_score_pct_change", "market_sentiment", "market_return", "unique_id"]
+# What later steps read: of an article's texts, they need its title and publisher only.
+WITHOUT_TEXTS = [c for c in COLUMNS if c not in ("source", "link", "summary", "related_tickers")]
 MARKET = {"average_sentiment": "market_sentiment", "ret_0": "market_return"}
 
 
@@ -132,11 +136,12 @@ def day_summaries(facts: DataFrame) -> DataFrame:
             .select("ticker", "day", *same, "first_target_score", *[f"_last.{c}" for c in SCORES]))
 
 
-def build(d: Derived, publishers: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def build(d: Derived, publishers: DataFrame, known: DataFrame | None = None, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """Facts of the articles in ``d``; ``known`` has the summaries of other article days, which fills and changes follow.
 
     What depends on other articles is worked out by ticker and day first. The
-    articles with their texts are then dealt out once, by ticker and day.
+    articles with their texts are then dealt out once, by ticker and day;
+    texts that are not among the ``columns`` stay behind.
     """
     articles = d.merged_articles.withColumn(
         "average_sentiment", C.row_mean(F.col("textblob_sentiment"), F.col("vader_sentiment")))
@@ -153,10 +158,10 @@ def build(d: Derived, publishers: DataFrame, known: DataFrame | None = None) ->
            .join(F.broadcast(market_means(days)), ["day"], "left")  # one row per calendar day
            .withColumn("unique_id", T.article_id(F.col("ticker"), F.col("publish_date"))))
     order = [F.col("link").asc_nulls_last(), F.col("publisher").asc_nulls_last()]
-    return T.dedupe_keep_first(out, ["ticker", "day", *ORDER], order).select(*COLUMNS)
+    return T.dedupe_keep_first(out, ["ticker", "day", *ORDER], order).select(*columns)
 
 
-def run(spark: SparkSession, d: Derived, path: str) -> DataFrame:
+def run(spark: SparkSession, d: Derived, path: str, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """Build and overwrite the article facts table; return it read back."""
-    io.write_overwrite(build(d, d.t.publishers), path)
+    io.write_overwrite(build(d, d.t.publishers, columns=columns), path)
     return spark.read.parquet(path)

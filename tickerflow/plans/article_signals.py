@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tickerflow.derived import Derived
 from tickerflow.functions import columns as C
+from tickerflow.operators.transforms import article_id
 from tickerflow.plans import article_facts
 from tickerflow.session import stored
 from tickerflow.sources import io
@@ -27,32 +28,34 @@ SUMMARY = T.StructType(
         *[c for c in article_facts.FILLED if c != "volume"], "day_return_pct", "daily_average_sentiment",
         "first_target_score", *article_facts.SCORES)])
 ARTICLE = ["ticker", "publish_date", "title"]
+# Equal for all articles of a ticker's day.
+DAILY = ["daily_average_sentiment", "day_return_pct", "rating_score", "analyst_score", "target_median_price", "close"]
+MARKET = list(article_facts.MARKET.values())
 
 
 def build(d: Derived, facts: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Signals of the articles in ``facts``; ``known`` has the summaries of other article days."""
     # Facts are filled forward and equal within a ticker's day, so ratings, their
     # category and the changes against the previous article day all agree.
-    source = {"_tds": "daily_average_sentiment", "_dret": "day_return_pct", "_rating": "rating_score",
-              "_analyst": "analyst_score", "_target": "target_median_price"}
-    days = facts.groupBy("ticker", "day").agg(*[F.max(c).alias(name) for name, c in source.items()])
+    days = facts.groupBy("ticker", "day").agg(*[F.max(c).alias(c) for c in (*DAILY, *MARKET)])
     if known is not None:
-        days = days.unionByName(known.select("ticker", "day", *[F.col(c).alias(name) for name, c in source.items()]))
+        days = days.unionByName(known.select("ticker", "day", *DAILY), allowMissingColumns=True)
     w = Window.partitionBy("ticker").orderBy("day")
-    rating, analyst, target = F.col("_rating"), F.col("_analyst"), F.col("_target")
+    rating, analyst, target = F.col("rating_score"), F.col("analyst_score"), F.col("target_median_price")
     before = lambda c: F.lag(c).over(w)
     by_day = days.select(
-        "ticker", "day", F.lead("_tds").over(w).alias("next_day_sentiment"),
-        F.lead("_dret").over(w).alias("next_day_return_pct"), C.rating_category(rating).alias("rating_category"),
+        "ticker", "day", *DAILY, *MARKET, F.lead("daily_average_sentiment").over(w).alias("next_day_sentiment"),
+        F.lead("day_return_pct").over(w).alias("next_day_return_pct"), C.rating_category(rating).alias("rating_category"),
         C.compare_status(rating, before(rating)).alias("rating_status"),
         C.compare_status(analyst, before(analyst)).alias("analyst_status"),
         C.compare_status(target, before(target), "Increase", "Decrease").alias("price_change_status"),
         C.pct_change(target, before(target)).alias("target_pct_change"))
     weights = d.t.publishers.select(F.col("publisher").alias("_pub"), F.col("weight").cast("long").alias("publisher_weight"))
-    # By title first: articles then do not take the values of their day along to another shuffle.
-    out = (facts.join(d.impacts.select("ticker", "title", "impact"), ["ticker", "title"], "left")
+    # By title first: articles then do not take the values of their day along to either shuffle.
+    out = (facts.drop("unique_id", *DAILY, *MARKET).join(d.impacts.select("ticker", "title", "impact"), ["ticker", "title"], "left")
            .join(weights, F.col("publisher") == F.col("_pub"), "left").drop("_pub")
-           .join(by_day, ["ticker", "day"], "left"))
+           .join(by_day, ["ticker", "day"], "left")
+           .withColumn("unique_id", article_id(F.col("ticker"), F.col("publish_date"))))
     return out.select(
         "unique_id", "ticker", "publish_date", "day", "publisher", "title",
         F.col("average_sentiment").alias("article_sentiment"),
@@ -93,7 +96,7 @@ def append_new(spark: SparkSession, signals: DataFrame, path: str) -> DataFrame:
 
 def run(spark: SparkSession, d: Derived, folder: str) -> DataFrame:
     facts_path = f"{folder}/article_facts"
-    facts = article_facts.run(spark, d, facts_path)
+    facts = article_facts.run(spark, d, facts_path, article_facts.WITHOUT_TEXTS)
     return append_new(spark, build(d, facts), f"{folder}/article_signals")
 
 
