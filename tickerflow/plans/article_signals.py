@@ -136,7 +136,7 @@ def add_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, f
     known = read_days(spark, summaries, SUMMARY).where((F.col("batch") < batch_id) & ~affected)
     latest = F.max_by(F.struct(*SUMMARY.names), "batch")  # a day has one summary for each batch with news of it
     known = known.groupBy("ticker", "day").agg(latest.alias("_s")).select("_s.*")
-    facts = stored(article_facts.build(d, d.t.publishers, known), "article_facts")
+    facts = stored(article_facts.build(d, d.t.publishers, known, article_facts.WITHOUT_TEXTS), "article_facts")
     signals = build(d, facts, known)
     earlier = read_days(spark, target, signals.schema).where((F.col("batch") < batch_id) & affected)
     write_days(unseen(signals, earlier).withColumn("article_day", F.col("day")), target, batch_id)
