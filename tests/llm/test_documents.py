@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 
 from tickerflow.llm import imatch, packing, pieces, secrets, sharding
+from tickerflow.llm.common import held, release
 
 FAKE_KEY = "AKIA" + "Z7Q2M4X9K1P8L3R6"
 FAKE_HEX = "9f3a61c07be2d4850a1b6c7d8e9f0123"
@@ -108,6 +109,22 @@ def test_words_get_the_ids_that_they_have_in_the_whole_text():
         assert own.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1], text
 
 
+def test_words_keep_their_ids_while_rare_ones_are_forgotten():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, most_words=8)
+    for i in range(6):
+        for text in (f"common, word{i} and common. {i}.", f"word{i}, word{i}. other{i} , .. a.", ""):
+            ids, counts = encoder.encode([text, text])
+            assert ids.tolist() == 2 * (encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1]), text
+            assert counts.sum() == len(ids) and len(encoder.words) < 24
+
+
+def test_a_worker_holds_what_one_operator_needs():
+    made = [held(list, "ab"), held(list, "ab"), held(dict), held(list, "ab")]
+    assert made[0] is made[1] and made[1] is not made[3]
+    release()
+    assert held(list, "ab") is not made[3]
+
+
 def test_cuts_fill_their_share_of_a_bin():
     for tokens in range(1, 5000):
         lengths = packing.cut_lengths(tokens, 2048, 32)

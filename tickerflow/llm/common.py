@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -52,6 +52,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_held: dict[tuple, object] = {}
+
+
+def held(make: Callable, *args):
+    """``make(*args)``, kept for the next tasks of this worker process until another operator needs the memory."""
+    key = (make, args)
+    if key not in _held:
+        release()
+        _held[key] = make(*args)
+    return _held[key]
+
+
+def release() -> None:
+    """Let go of what an earlier operator has left in this worker process."""
+    _held.clear()
+
+
 class WordIndex(dict):
     """Numbers words in the order in which they are first looked up.
 

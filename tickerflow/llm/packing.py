@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from unicodedata import is_normalized, normalize
 
 import numpy as np
@@ -18,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import Ragged, WordIndex, in_small_batches
+from tickerflow.llm.common import Ragged, WordIndex, held, in_small_batches
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 # Texts with these go to the tokenizer whole: str.split() takes the first four for
@@ -35,7 +34,7 @@ class WordEncoder:
     count only as they are written, so texts with one in any case stay whole.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, most_words: int = 150_000) -> None:
+    def __init__(self, tokenizer_file: str, end_id: int, most_words: int = 300_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; waiting threads would only burn others
@@ -47,10 +46,8 @@ class WordEncoder:
         self.reset()
 
     def reset(self) -> None:
-        self.words, self.parts = WordIndex(), Ragged(np.int32)  # a word's parts: itself, or letters and a stop
-        self.cores, self.ids = WordIndex(), Ragged(np.uint32)
-        self.words[""] = self.cores[""] = 0  # stands for the end of a document
-        self.parts.append(np.array([0]), np.array([1]))
+        self.words, self.ids = WordIndex(), Ragged(np.uint32)
+        self.words[""] = 0  # stands for the end of a document
         self.ids.append(np.array([self.end_id], np.uint32), np.array([1]))
 
     def forget_rare(self) -> None:
@@ -58,12 +55,9 @@ class WordEncoder:
         kept = self.words.keep_common()
         if len(kept) > self.most_words // 2 or self.words.get("") != 0:
             return self.reset()
-        rows, parts = self.parts.take(kept)
-        ids, lengths = self.ids.take(rows)
-        self.parts, self.ids, self.cores = Ragged(np.int32), Ragged(np.uint32), WordIndex()
-        self.cores.update(self.words)
-        self.parts.append(np.arange(len(kept)), np.ones(len(kept), np.int64))
-        self.ids.append(ids, np.add.reduceat(lengths, np.cumsum(parts) - parts))
+        ids, lengths = self.ids.take(kept)
+        self.ids = Ragged(np.uint32)
+        self.ids.append(ids, lengths)
 
     def split(self, text: str) -> list[str]:
         """The text's words, composed and lowered, or the text itself where its words could get other ids."""
@@ -74,13 +68,22 @@ class WordEncoder:
         return [text] if whole else lowered.split()
 
     def learn(self) -> None:
+        """Store the ids of new words. A word with a stop takes those of its letters, if these are known as a word."""
         fresh, self.words.fresh = self.words.fresh, []
-        parted = [w[-1] in ",." and w[-2:-1].isalpha() and is_normalized("NFC", w) for w in fresh]
-        parts = [part for word, two in zip(fresh, parted) for part in ((word[:-1], word[-1]) if two else (word,))]
-        self.parts.append(self.cores.of(parts), np.array(parted) + 1)
-        for at in range(0, len(self.cores.fresh), 10_000):
-            self.ids.append(*self.encode_apart(self.cores.fresh[at:at + 10_000]))
-        self.cores.fresh = []
+        before = len(self.words) - len(fresh)
+        parted = np.array([w[-1] in ",." and w[-2:-1].isalpha() and is_normalized("NFC", w) for w in fresh])
+        parts = WordIndex()
+        rows = parts.of([part for word, two in zip(fresh, parted.tolist())
+                         for part in ((word[:-1], word[-1]) if two else (word,))])
+        at = np.array([self.words.get(part, before) for part in parts])
+        known, ids = at < before, Ragged(np.uint32)
+        ids.append(*self.ids.take(at[known]))
+        new = [part for part, old in zip(parts, known.tolist()) if not old]
+        for start in range(0, len(new), 10_000):
+            ids.append(*self.encode_apart(new[start:start + 10_000]))
+        place = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1
+        found, lengths = ids.take(place[rows])
+        self.ids.append(found, np.add.reduceat(lengths, np.cumsum(parted + 1) - parted - 1))
 
     def encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words end to end, and the count for each.
@@ -107,18 +110,11 @@ class WordEncoder:
         index = self.words.of([word for words in split for word in words])
         if self.words.fresh:
             self.learn()
-        rows, parts = self.parts.take(index)
-        ids, lengths = self.ids.take(rows)
-        ends = np.cumsum(parts)[np.cumsum([len(words) for words in split]) - 1] - 1
+        ids, lengths = self.ids.take(index)
+        ends = np.cumsum([len(words) for words in split]) - 1
         return ids, np.diff(np.cumsum(lengths)[ends], prepend=0)
 
 
-@cache
-def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
-    """One for each worker process, so that its tasks share the words they have learned."""
-    return WordEncoder(tokenizer_file, end_id)
-
-
 def cut_lengths(tokens: int, capacity: int, slack: int) -> list[int]:
     """Lengths of the pieces of one document.
 
@@ -197,7 +193,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, bins = word_encoder(tokenizer_file, end_id), None
+        encoder, bins = held(WordEncoder, tokenizer_file, end_id), None  # tasks share the words they have learned
         for batch in batches:
             if bins is None and len(batch):
                 bins = Bins(capacity, int(batch["task"].iloc[0]) << 33)
