@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import WordIndex, in_small_batches, making_room
+from tickerflow.llm.common import WordIndex, in_small_batches, making_room, release
 
 WINDOW, STEP = 24, 12
 HIDDEN = 8
@@ -282,6 +282,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release()
         own = Scorer(*shared.value)
         for texts in batches:
             texts = texts.fillna("").tolist()
