@@ -162,6 +162,15 @@ def test_sampled_segmentations_have_their_exact_probability(word):
         assert abs(drawn.count(way) / n - share) < 5 * (share * (1 - share) / n) ** 0.5 + 1e-4
 
 
+def test_rare_words_do_not_stay_in_memory():
+    model = pieces.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 1.0)
+    sampler, key, text = pieces.Sampler(model, 1), np.zeros(1, int), "a few words, one of them 00001 again"
+    sampler.encode(key, [" ".join(f"{i:05x}" for i in range(100_000))])
+    cut = sampler.encode(key, [text])[0]
+    assert len(sampler.words) < 20 and sampler.start.size < 1000
+    assert cut.tolist() == pieces.Sampler(model, 1).encode(key, [text])[0].tolist()
+
+
 def test_lexicon_holds_exactly_the_terms_in_the_band(spark):
     rows = [(i, " ".join(["all", *["half"] * (i % 2), *["rare"] * (i == 0), f"own{i}"])) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)

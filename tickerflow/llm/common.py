@@ -104,12 +104,21 @@ class WordIndex(dict):
 
 
 class Growing:
-    """An array that is appended to in amortised constant time."""
+    """An array that is appended to in amortised constant time.
 
-    def __init__(self, dtype, first: list = ()) -> None:
-        self._held, self.size = np.empty(1024, dtype), 0
+    Memory for ``room`` values is set aside, and only taken as it fills. An
+    array that need not move as it grows leaves no gaps behind.
+    """
+
+    def __init__(self, dtype, first: list = (), room: int = 1024) -> None:
+        self._held, self.size = np.empty(room, dtype), 0
         self.append(np.array(first, dtype))
 
+    def refill(self, values: np.ndarray) -> None:
+        """Hold ``values`` in place of all others."""
+        self.size = 0
+        self.append(values)
+
     def append(self, values: np.ndarray) -> None:
         end = self.size + len(values)
         if end > len(self._held):

@@ -23,6 +23,9 @@ from tickerflow.llm.common import Growing, Ragged, WordIndex, in_small_batches,
 SPACE = "▁"  # how the vocabulary writes a space
 MARKS = " \n.,"  # a word starts with each of these that no piece joins to the character before it
 TINY = 1e-200
+MOST_WORDS = 80_000  # whose ways a worker process remembers
+WORDS_AT_ONCE = 4000  # whose ways are worked out side by side
+CHARACTERS_AT_ONCE = 500_000
 
 
 class Vocabulary:
@@ -107,9 +110,11 @@ class Vocabulary:
         for done, count in enumerate(left.tolist()):
             word = longer[:count]
             at, row = slot[word] + done, first[word] + done
-            sums = np.cumsum(reach[at[:, None] - back] * weights[row], axis=1)
+            inside = back[:done + 1]  # longer pieces would start before the word
+            weight = weights[row, :len(inside)]
+            sums = np.cumsum(reach[at[:, None] - inside] * weight, axis=1)
             total = reach[at + 1] = sums[:, -1]
-            weights[row] = np.where(weights[row] > 0, np.maximum(sums / total[:, None], TINY), 0)
+            weights[row, :len(inside)] = np.where(weight > 0, np.maximum(sums / total[:, None], TINY), 0)
             if (low := at[total < TINY]).size:  # long words: only ratios matter
                 reach[low[:, None] + 1 - back] /= TINY
         place, shorter = np.nonzero(weights)
@@ -143,40 +148,46 @@ class Sampler:
 
     def __init__(self, vocabulary: Vocabulary, seed: int) -> None:
         self.vocabulary, self.seed = vocabulary, seed
+        self.first, self.lengths = (Growing(np.int64, room=2 * MOST_WORDS) for _ in range(2))  # a word's places in what follows
+        self.begin = Growing(np.int64, room=16 * MOST_WORDS)  # a place's choices in what follows
+        self.start, self.piece, self.upto = (Growing(kind, room=48 * MOST_WORDS) for kind in (np.int32, np.int32, np.float64))
         self.reset()
 
     def reset(self) -> None:
         self.words = WordIndex()
-        self.first, self.lengths = Growing(np.int64), Growing(np.int64)  # a word's places in what follows
-        self.begin = Growing(np.int64, [0])  # a place's choices in what follows
-        self.start, self.piece, self.upto = Growing(np.int32), Growing(np.int32), Growing(np.float64)
+        for held in (self.first, self.lengths, self.start, self.piece, self.upto):
+            held.refill(np.zeros(0, int))
+        self.begin.refill(np.zeros(1, int))
 
     def forget_rare(self) -> None:
         """Keep the lattices of common words only; most words of a corpus occur once or twice."""
         kept = self.words.keep_common()
-        if len(kept) > 125_000:
+        if len(kept) > MOST_WORDS // 2:
             return self.reset()
         lengths = self.lengths.values[kept]
         places = spread(self.first.values[kept], lengths)
         counts = self.begin.values[places + 1] - self.begin.values[places]
         ways = spread(self.begin.values[places], counts)
-        self.first, self.lengths = Growing(np.int64, np.cumsum(lengths) - lengths), Growing(np.int64, lengths)
-        self.begin = Growing(np.int64, np.concatenate([[0], np.cumsum(counts)]))
-        self.start, self.piece, self.upto = (Growing(held.values.dtype, held.values[ways])
-                                             for held in (self.start, self.piece, self.upto))
+        self.first.refill(np.cumsum(lengths) - lengths)
+        self.lengths.refill(lengths)
+        self.begin.refill(np.concatenate([[0], np.cumsum(counts)]))
+        for held in (self.start, self.piece, self.upto):
+            held.refill(held.values[ways])
 
     def learn(self) -> None:
-        fresh, self.words.fresh = self.words.fresh, []
-        lengths = np.array([len(w) for w in fresh], np.int64)
-        self.first.append(self.begin.size - 1 + np.cumsum(lengths) - lengths)
-        self.lengths.append(lengths)
-        counts, *ways = self.vocabulary.lattices(fresh)
-        self.begin.append(self.start.size + np.cumsum(counts))
-        for held, values in zip((self.start, self.piece, self.upto), ways):
-            held.append(values)
+        words, self.words.fresh = self.words.fresh, []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            fresh = words[at:at + WORDS_AT_ONCE]
+            lengths = np.array([len(w) for w in fresh], np.int64)
+            self.first.append(self.begin.size - 1 + np.cumsum(lengths) - lengths)
+            self.lengths.append(lengths)
+            counts, *ways = self.vocabulary.lattices(fresh)
+            self.begin.append(self.start.size + np.cumsum(counts))
+            for held, values in zip((self.start, self.piece, self.upto), ways):
+                held.append(values)
 
     def encode(self, keys: np.ndarray, texts: list[str]) -> list[np.ndarray]:
-        if len(self.words) > 250_000:
+        if len(self.words) > MOST_WORDS:
             self.forget_rare()
         split = [self.vocabulary.starts.split(" " + text)[1:] for text in texts]
         places = self.words.of([w for words in split for w in words])
@@ -242,9 +253,9 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, alpha: float =
     def encoded(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         held = sampler(model_file, alpha, seed)
         for keys, texts in batches:
-            found = []
-            for at in range(0, len(texts), 250):
-                found += held.encode(keys[at:at + 250].to_numpy(), texts[at:at + 250].fillna("").tolist())
+            found, whole = [], texts.fillna("")
+            for _, some in whole.groupby(whole.str.len().cumsum() // CHARACTERS_AT_ONCE):
+                found += held.encode(keys[some.index].to_numpy(), some.tolist())
             yield pd.Series([None if text is None else ids.tobytes() for text, ids in zip(texts, found)], dtype=object)
 
     return making_room(in_small_batches(docs), "pieces").withColumn("pieces", encoded(F.xxhash64("doc_id"), "text"))
