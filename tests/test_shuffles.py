@@ -13,7 +13,7 @@ from tickerflow.derived import Derived
 from tickerflow.operators import news, prices
 from tickerflow.operators.fills import fill_both_ways
 from tickerflow.plans import article_facts, article_signals, score_panel
-from tickerflow.session import TASK_SIZES, ensure_small_tasks, new_work_dir
+from tickerflow.session import FIRST_PARTITIONS, TASK_SIZES, ensure_small_tasks, new_work_dir
 from tickerflow.sources import io
 
 
@@ -33,6 +33,22 @@ def test_scoring_and_merging_move_articles_by_ticker_and_time_only(d):
     assert set(dealt_by(merged)) - {"_u"} == {"ticker, publish_date"}
 
 
+def test_landed_news_is_not_sorted_before_it_is_dealt_out(d):
+    plan = news.stage_search(d.t.news_raw)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange hashpartitioning(ticker", 1)[1]
+
+
+def test_shuffles_start_with_many_partitions(spark):
+    before = {key: spark.conf.get(key, None) for key in (FIRST_PARTITIONS, "spark.sql.shuffle.partitions")}
+    for own, expected in (("8", "96"), ("500", None)):
+        spark.conf.unset(FIRST_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", own)
+        ensure_small_tasks(spark)
+        assert spark.conf.get(FIRST_PARTITIONS, None) == expected
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_facts_meet_articles_by_ticker_and_day(d):
     keys = dealt_by(article_facts.build(d, d.t.publishers))
     assert "ticker, day" in keys and not [k for k in keys if "title" in k or "bucket" in k]
