@@ -179,3 +179,10 @@ def test_columns_named_like_added_ones_are_kept(spark, names):
     key = lambda r: str(r[0])
     assert sorted(found.select(*plain.columns).collect(), key=key) == sorted(plain.collect(), key=key)
     assert {tuple(r) for r in found.select(*own).collect()} == {("own",) * len(own)}
+
+
+def test_rare_words_do_not_stay_in_a_scorer():
+    scorer = lambda: toxicity.Scorer(toxicity.Evidence([], np.zeros(0)), toxicity.Network())
+    used, text = scorer(), "a few words"
+    used.scores([" ".join(f"{i:05x}" for i in range(110_000))])
+    assert used.scores([text]) == scorer().scores([text]) and len(used.words) < 10

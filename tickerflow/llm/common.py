@@ -111,7 +111,7 @@ class Growing:
     """
 
     def __init__(self, dtype, first: list = (), room: int = 1024) -> None:
-        self._held, self.size = np.empty(room, dtype), 0
+        self._held, self.size = np.empty((room, *np.shape(first)[1:]), dtype), 0
         self.append(np.array(first, dtype))
 
     def refill(self, values: np.ndarray) -> None:
@@ -122,7 +122,7 @@ class Growing:
     def append(self, values: np.ndarray) -> None:
         end = self.size + len(values)
         if end > len(self._held):
-            larger = np.empty(2 * end, self._held.dtype)
+            larger = np.empty((2 * end, *self._held.shape[1:]), self._held.dtype)
             larger[:self.size] = self.values
             self._held = larger
         self._held[self.size:end] = values

@@ -18,11 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.common import WordIndex, in_small_batches, making_room, release
+from tickerflow.llm.common import Growing, WordIndex, in_small_batches, making_room, release
 
 WINDOW, STEP = 24, 12
 HIDDEN = 8
 INPUTS = 4
+MOST_WORDS = 100_000  # whose inputs a worker process remembers
 PRIOR_DOCS = 5.0
 CUT = 0.3  # a text counts as toxic from this score on
 
@@ -167,25 +168,25 @@ class Scorer:
     def reset(self) -> None:
         self.words = WordIndex()
         self.words[""] = 0
-        self.gates = self.network.gate_inputs(np.zeros((1, INPUTS), np.float32))
+        self.gates = Growing(np.float32, self.network.gate_inputs(np.zeros((1, INPUTS), np.float32)), room=2 * MOST_WORDS)
 
     def forget_rare(self) -> None:
         """Keep the inputs of common words only; most words of a corpus occur once or twice."""
         self.words.uses[0] = 1 << 40  # what stands for no word stays first
-        self.gates = self.gates[self.words.keep_common()]
-        if len(self.words) > 100_000:
+        self.gates.refill(self.gates.values[self.words.keep_common()])
+        if len(self.words) > MOST_WORDS // 2:
             self.reset()
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        if len(self.words) > 200_000:
+        if len(self.words) > MOST_WORDS:
             self.forget_rare()
         split = [text.lower().split() for text in texts]
         places = self.words.of([w for words in split for w in words])
         if self.words.fresh:
-            added = self.network.gate_inputs(self.evidence.of(self.words.fresh))
-            self.gates, self.words.fresh = np.concatenate((self.gates, added)), []
+            self.gates.append(self.network.gate_inputs(self.evidence.of(self.words.fresh)))
+            self.words.fresh = []
         inside, owner = windows(np.array([len(words) for words in split], int))
-        return self.network.worst(self.gates, np.append(places, 0)[inside], owner, len(texts)).astype(float)
+        return self.network.worst(self.gates.values, np.append(places, 0)[inside], owner, len(texts)).astype(float)
 
 
 def train(texts: list[str], toxic: np.ndarray, folds: int = 4, steps: int = 1200, seed: int = 5) -> Scorer:
