@@ -64,6 +64,19 @@ def test_anti_join_new_and_group_steps(spark):
     assert sorted((r.k, r.v) for r in first.collect()) == [("A", 1), ("B", 5)]
 
 
+def test_a_batch_is_read_once_when_nothing_is_stored(spark, sf_small):
+    batch = spark.read.parquet(f"{sf_small}/daily_bars.parquet").select("close", "ticker", "trade_date")
+    keys = ["ticker", "trade_date"]
+    new = TR.anti_join_new(batch, spark.createDataFrame([], batch.schema), keys, bound_col="trade_date")
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert new.columns == [*keys, "close"] and new.count() == batch.count()
+    # A stored key with a NULL matches nothing, and neither does a batch's.
+    odd = spark.createDataFrame([("A", None), (None, dt.date(2025, 1, 1)), ("A", None)], "t string, d date")
+    for stored in (odd.limit(0), odd):
+        assert TR.anti_join_new(odd, stored, ["t", "d"], bound_col="d").count() == 3
+
+
 def test_union_lookup_and_columns(spark):
     a = spark.createDataFrame([("^X", 1)], "ticker string, n int")
     b = spark.createDataFrame([("AB", "t")], "ticker string, title string")

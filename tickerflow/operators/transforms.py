enrich_news: a first load reads landed news once, not twice

Symptom: Staging news into an empty history read the landed table two times for each feed group.
Evidence: The plan had a second scan that only found the batch's time range, to limit a history that had no rows: 1.1 million rows for each of the two groups.
Fix: With nothing stored, the join with the history is left out, and the range with it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2572 -> 1879 s, shuffle 6.28 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.58 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 174 -> 174 MB; at 6 GB of input CPU 10501 -> 6773 s, shuffle 37.00 -> 21.66 GB, spill 0.00 -> 0.00 GB, read 18.82 -> 15.50 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 528 -> 528 MB; with hot keys, at 1 GB of input CPU 2758 -> 1695 s, shuffle 6.71 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.65 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 174 -> 174 MB.

@@ -127,10 +127,14 @@ def anti_join_new(batch: DataFrame, target: DataFrame, keys: Sequence[str],
     With ``bound_col``, the target is first limited to the batch's range of
     that column (usually a time), so Parquet statistics keep the scan of a
     long history small; with ``partition_col`` (the target's date partition
-    column) the same range also prunes whole partitions.
+    column) the same range also prunes whole partitions. With an empty target
+    nothing is looked up: Spark leaves out a join with a table that it knows to
+    be empty, and the batch is not read for its range.
     """
     stored = target
-    if bound_col:
+    if bound_col and target.isEmpty():
+        stored = target.limit(0)
+    elif bound_col:
         lo, hi = batch.agg(F.min(bound_col)).scalar(), batch.agg(F.max(bound_col)).scalar()
         stored = stored.where(F.col(bound_col).between(lo, hi))
         if partition_col and partition_col in target.columns:
