@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_bag, duck
 from tickerflow import jobs, streaming
 from tickerflow.operators import filings as filing_ops
+from tickerflow.operators import news
 from tickerflow.plans import staging
 from tickerflow.sources import io
 from tickerflow.sources.tables import FILINGS, NEWS_RAW
@@ -45,6 +46,23 @@ def test_staging_rerun_appends_nothing(spark, sf001, tmp_path):
     assert second.kept == 0 and second.table.count() == n
 
 
+def test_staged_texts_are_scored_once(spark, sf001, tmp_path):
+    """Articles made up for the test: polled twice, without texts, under a blank ticker."""
+    at = dt.datetime(2025, 1, 2, 12, tzinfo=dt.timezone.utc)
+    article = lambda feed, ticker, title, summary, polarity=None: (
+        feed, ticker, title, summary, None, None, "2025-01-02 10:00:00", None, None, None, None, None, polarity, at)
+    rows = [article("multi", "AAAA", "Not a strong gain", "Profits surge, no loss"), article("search", "AAAA", None, "Weak loss", 0.5),
+            article("headline", "BBBB", None, None), article("search", "BBBB", "Strong gain", None), article("search", " ", "x", "y")]
+    raw = spark.createDataFrame([*rows, *rows], NEWS_RAW)
+    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    got = staging.enrich_news_tables(spark, raw, lexicon, str(tmp_path))
+    assert_same_bag(got.toPandas(), news.enrich_news(raw, lexicon).toPandas(), digits=17)
+    assert got.count() == 4 and got.where("vader_sentiment <> 0").count() == 2
+    for grp in "ab":
+        plan = news.enrich(spark.read.parquet(str(tmp_path / f"staged_{grp}")), lexicon, grp, grp == "b")
+        assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archive_and_alert_reruns_append_nothing(spark, sf001, tmp_path):
     fil = spark.read.parquet(f"{sf001}/filings.parquet")
     raw = spark.read.parquet(f"{sf001}/news_raw.parquet")

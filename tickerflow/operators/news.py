enrich_news: texts are scored once, while they are staged

Symptom: Staged articles were read twice more and shuffled with all their texts again, only to be scored.
Evidence: Scores of headline and multi-ticker texts were worked out during staging, dropped, and worked out again from the stored table. That second pass wrote 296 of the 654 MB shuffled on 0.06 GB.
Fix: Staging stores the scores beside the staged columns, for search articles too, and enrichment takes them from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2572 -> 1879 s, shuffle 6.28 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.58 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 174 -> 174 MB; at 6 GB of input CPU 10501 -> 6773 s, shuffle 37.00 -> 21.66 GB, spill 0.00 -> 0.00 GB, read 18.82 -> 15.50 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 528 -> 528 MB; with hot keys, at 1 GB of input CPU 2758 -> 1695 s, shuffle 6.71 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.65 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 174 -> 174 MB.

@@ -115,13 +115,22 @@ def staged_scored(news: DataFrame, lexicon: DataFrame, groups: str = "ab", histo
     return _staged_fields(scored).select("grp", *STAGED_COLUMNS, *SCORE_COLUMNS)
 
 
-def stage_multi_headline(news: DataFrame, lexicon: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Stage multi-ticker and headline articles with polarity, reliability and diversity."""
-    return staged_scored(news, lexicon, "a", history).select(*STAGED_COLUMNS)
+def stage_multi_headline(news: DataFrame, lexicon: DataFrame, history: DataFrame | None = None,
+                         keep_scores: bool = False) -> DataFrame:
+    """Stage multi-ticker and headline articles with polarity, reliability and diversity.
+
+    ``keep_scores`` adds the other text scores, which :func:`enrich` then takes over.
+    """
+    return staged_scored(news, lexicon, "a", history).select(*STAGED_COLUMNS, *(SCORE_COLUMNS if keep_scores else []))
 
 
-def stage_search(news: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Stage search-feed articles, keeping the polarity measured at extract time."""
+def stage_search(news: DataFrame, history: DataFrame | None = None, lexicon: DataFrame | None = None) -> DataFrame:
+    """Stage search-feed articles, keeping the polarity measured at extract time.
+
+    A ``lexicon`` adds the text scores, which :func:`enrich` then takes over.
+    """
+    if lexicon is not None:
+        return staged_scored(news, lexicon, "b", history).select(*STAGED_COLUMNS, *SCORE_COLUMNS)
     unscored = {c: F.lit(None).cast("double") for c in ("title_polarity", "summary_polarity")}
     staged = _staged_fields(_first_fetched(news, "b", history).withColumns(unscored))
     return staged.withColumn("lexical_diversity", X.lexical_diversity(F.col("summary"))).select(*STAGED_COLUMNS)

@@ -39,6 +39,12 @@ STAGED_SCHEMA = T.StructType([
 
 STAGED_HISTORY_SCHEMA = T.StructType([*STAGED_SCHEMA.fields, T.StructField("publish_day", T.DateType())])
 
+SCORED_HISTORY_SCHEMA = T.StructType([
+    *STAGED_HISTORY_SCHEMA.fields, T.StructField("title_compound", T.DoubleType()),
+    T.StructField("summary_polarity", T.DoubleType()), T.StructField("summary_compound", T.DoubleType()),
+    T.StructField("word_count", T.LongType()),
+])
+
 FILING_HISTORY_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("cik", T.StringType()),
     T.StructField("form_type", T.StringType()), T.StructField("filing_date", T.DateType()),
@@ -104,20 +110,22 @@ def overwrite_if_rows(spark: SparkSession, df: DataFrame, path: str) -> DataFram
     return spark.read.parquet(path)
 
 
-def stage_news(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, group: str, history_path: str) -> LoadReport:
+def stage_news(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, group: str, history_path: str,
+               keep_scores: bool = False) -> LoadReport:
     """Stage one feed group ('a': multi and headline, 'b': search) into its history.
 
     Keys already in the history are skipped and the batch is deduplicated on
-    (ticker, publish_date); rows read, kept and removed are reported.
+    (ticker, publish_date); rows read, kept and removed are reported. With
+    ``keep_scores`` all text scores are stored beside the staged columns.
     """
     history = io.read_parquet_or_empty(spark, history_path, STAGED_HISTORY_SCHEMA)
     feeds = ["multi", "headline"] if group == "a" else ["search"]
     seen = Observation(f"read_{group}")
     batch = raw.where(F.col("feed").isin(feeds)).observe(seen, F.count(F.lit(1)).alias("n"))
     if group == "a":
-        staged = news.stage_multi_headline(batch, lexicon, history)
+        staged = news.stage_multi_headline(batch, lexicon, history, keep_scores)
     else:
-        staged = news.stage_search(batch, history)
+        staged = news.stage_search(batch, history, lexicon if keep_scores else None)
     kept = Observation(f"kept_{group}")
     staged = staged.withColumn(news.HISTORY_PARTITION, F.to_date("publish_date"))
     # A day's rows go to a few tasks, whatever the number of tasks before.
@@ -131,11 +139,15 @@ def stage_news(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, group: s
 
 
 def enrich_news_tables(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, folder: str) -> DataFrame:
-    """Stage both groups from an empty history, score them and replace the two news tables."""
+    """Stage both groups from an empty history, score them and replace the two news tables.
+
+    Texts are scored while they are staged, where the rows of a ticker and time
+    lie together, and are not shuffled for it again.
+    """
     a_hist, b_hist = os.path.join(folder, "staged_a"), os.path.join(folder, "staged_b")
-    stage_news(spark, raw, lexicon, "a", a_hist)
-    stage_news(spark, raw, lexicon, "b", b_hist)
-    staged = [io.read_parquet_or_empty(spark, path, STAGED_HISTORY_SCHEMA).drop(news.HISTORY_PARTITION)
+    stage_news(spark, raw, lexicon, "a", a_hist, keep_scores=True)
+    stage_news(spark, raw, lexicon, "b", b_hist, keep_scores=True)
+    staged = [io.read_parquet_or_empty(spark, path, SCORED_HISTORY_SCHEMA).drop(news.HISTORY_PARTITION)
               for path in (a_hist, b_hist)]
     a = news.enrich(staged[0], lexicon, "a", recompute_polarity=False)
     b = news.enrich(staged[1], lexicon, "b", recompute_polarity=True)
