@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_bag
 from tickerflow.derived import Derived
-from tickerflow.operators import news, prices
+from tickerflow.operators import news, prices, signals
 from tickerflow.operators.fills import fill_both_ways
 from tickerflow.plans import article_facts, article_signals, score_panel
 from tickerflow.session import FIRST_PARTITIONS, TASK_SIZES, ensure_small_tasks, new_work_dir
@@ -90,16 +90,41 @@ def test_articles_leave_the_values_of_their_day_behind(d, facts, planned_at_once
     assert articles and not [scan for scan in articles if {"rating_score", "close", "market_return", "unique_id"} & set(scan)]
 
 
+def test_panel_scores_are_not_joined_by_article(d, planned_at_once):
+    keys = dealt_by(d.panel)
+    assert "ticker, title" in keys and not [k for k in keys if "publish_date" in k]
+
+
+def test_panel_scores_keep_articles_without_any_match(spark):
+    """Made up for the test: two articles of a minute, one of an unknown publisher, and texts without scores."""
+    at = dt.datetime(2025, 1, 1, 23, 55)
+    merged = spark.createDataFrame([("AAAA", at, "x", "P", 0.4, 0.2), ("AAAA", at, "y", None, None, None), ("BBBB", at, "x", "Q", None, 0.1)],
+                                   "ticker string, publish_date timestamp_ntz, title string, publisher string, "
+                                   "textblob_sentiment double, vader_sentiment double")
+    publishers = spark.createDataFrame([("P", 3)], "publisher string, weight int")
+    impacts = spark.createDataFrame([("AAAA", "x", 4), ("AAAA", None, 9)], "ticker string, title string, impact long")
+    texts = ["textblob_sentiment", "vader_sentiment"]
+    scored = signals.publisher_weighted_impact(merged, publishers, impacts, keep=texts)
+    assert_same_bag(scored.drop(*texts).toPandas(), signals.publisher_weighted_impact(merged, publishers, impacts).toPandas())
+    context = scored.withColumns({"day": F.lit(dt.date(2025, 1, 2)), **{
+        c: F.lit(None).cast("double") for c in ("rating_score", "analyst_score", "target_score")}})
+    statuses = spark.createDataFrame([], "symbol string, date date, target_pct_change double")
+    got = signals.panel_scores(signals.sentiment_classes(context), statuses).orderBy("ticker", "title").collect()
+    assert [(r.ticker, r.title, r.ai_score, r.health_score) for r in got] == [
+        ("AAAA", "x", 9.0, None), ("AAAA", "y", 3.0, None), ("BBBB", "x", 0.0, None)]
+    assert [r.sentiment_score and round(r.sentiment_score, 9) for r in got] == [0.28, None, 0.12]
+
+
 def test_later_steps_store_facts_without_texts(spark, d, facts):
     folder = new_work_dir(spark, "steps")
-    signals = article_signals.run(spark, d, folder)
+    scored = article_signals.run(spark, d, folder)
     assert not {"summary", "link", "related_tickers"} & set(spark.read.parquet(f"{folder}/article_facts").columns)
-    assert_same_bag(signals.toPandas(), article_signals.build(d, facts).toPandas())
+    assert_same_bag(scored.toPandas(), article_signals.build(d, facts).toPandas())
 
 
 def test_the_panel_is_dealt_out_once(spark, d, facts, planned_at_once):
-    signals = article_signals.append_new(spark, article_signals.build(d, facts), new_work_dir(spark, "signals"))
-    plan = score_panel.build(signals, d.t.tickers)._jdf.queryExecution().executedPlan().toString()
+    scored = article_signals.append_new(spark, article_signals.build(d, facts), new_work_dir(spark, "signals"))
+    plan = score_panel.build(scored, d.t.tickers)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"[-+] Exchange hashpartitioning\(.*REPARTITION_BY_COL", plan)) == 1
 
 
