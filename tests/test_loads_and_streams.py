@@ -115,6 +115,26 @@ def test_stream_ingest_news_once_per_key_across_restarts(spark, sf001, tmp_path)
     assert keys_a == set(map(tuple, want_a.astype(str).to_numpy()))
 
 
+def test_a_news_stream_moves_only_what_it_stages(spark, sf001, tmp_path, monkeypatch):
+    """Articles made up for the test: polled twice, without texts or link, and under a blank ticker or time."""
+    at = dt.datetime(2025, 1, 2, 12, tzinfo=dt.timezone.utc)
+    rows = [(feed, ticker, title, summary, "P", None, time, ticker, "s", "Story", 0.1, "Neutral", polarity, at)
+            for feed, ticker, title, summary, time, polarity in (
+                ("multi", "AAAA,BBBB", "Strong gain", "Profits surge, no loss", "2025-01-02 10:00:00", None),
+                ("search", "AAAA", None, "Weak loss", "2025-01-02 10:00:00", 0.5), ("headline", "BBBB", None, None, "2025-01-02 10:00:00", None),
+                ("search", None, "x", "y", "2025-01-02 10:00:00", None), ("search", "AAAA", "x", "y", None, None))]
+    raw = spark.createDataFrame([*rows, *rows], NEWS_RAW)
+    raw.write.parquet(str(tmp_path / "landing"))
+    moved, first_arrivals = [], streaming.jobs.first_arrivals
+    monkeypatch.setattr(streaming.jobs, "first_arrivals", lambda stream, *a: moved.extend(stream.columns) or first_arrivals(stream, *a))
+    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    streaming.jobs.ingest_news_stream(spark, str(tmp_path / "landing"), lexicon, str(tmp_path / "staged"), str(tmp_path / "ckpt"))
+    assert "summary" in moved and not {"publisher", "source", "related_tickers", "type"} & set(moved)
+    got = streaming.jobs.read_batches(spark, str(tmp_path / "staged"), streaming.jobs.STAGED_STREAM_COLUMNS)
+    assert got.count() == 3
+    assert_same_bag(got.toPandas(), streaming.jobs.stage_batch(raw, lexicon).toPandas(), digits=17)
+
+
 def test_stream_archive_filings_once_per_key(spark, sf001, tmp_path):
     target, ckpt = str(tmp_path / "history"), str(tmp_path / "ckpt")
     _run_in_pieces(spark, tmp_path, f"{sf001}/filings.parquet", FILINGS,

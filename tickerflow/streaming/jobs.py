@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import filings, news
+from tickerflow.operators.transforms import conform_schema
 from tickerflow.plans import article_signals as signals_plan
 from tickerflow.sources import io
 from tickerflow.sources.tables import FILINGS, NEWS_RAW, table_path
 
 STAGED_STREAM_COLUMNS = ["grp", "ticker", "publish_date", "title", "link", "summary_sentiment",
                          "reliability_score", "lexical_diversity"]
+# The landed columns from which those are made.
+LANDED_STREAM_COLUMNS = ["feed", "ticker", "publish_date", "title", "link", "summary", "summary_polarity", "fetched_at"]
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
@@ -73,9 +76,14 @@ def ingest_news_stream(spark: SparkSession, source: str, lexicon: DataFrame, tar
     stored history is never read, so a batch costs the same however long it is.
     """
     lexicon = lexicon.cache()
-    usable = news.with_staging_key(read_stream(spark, source, NEWS_RAW))
+    usable = news.with_staging_key(read_stream(spark, source, NEWS_RAW)).select(*news.STAGING_KEY, *LANDED_STREAM_COLUMNS)
     new = first_arrivals(usable, news.STAGING_KEY, late_days).drop(*news.STAGING_KEY)
-    run_available(new, lambda batch, batch_id: store_batch(stage_batch(batch, lexicon), target, batch_id), checkpoint)
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        # Staging looks at the other landed columns to choose among the rows of a key, and each key has one row here.
+        store_batch(stage_batch(conform_schema(batch, NEWS_RAW), lexicon), target, batch_id)
+
+    run_available(new, stage, checkpoint)
 
 
 def ingest_news(spark: SparkSession, root: str, folder: str) -> DataFrame:
